@@ -15,6 +15,7 @@ from weftline.errors import WeftlineError
 from weftline.jobs import graph, loading, similarity, text
 from weftline.operators.similarity.joins import BY_FREQUENCY, ORDERS
 from weftline.plans.catalog import QUERIES
+from weftline.settings import session_builder
 from weftline.sources.files import Files
 from weftline.sources.lines import read_lines
 from weftline.sources.scratch import scratch_scope
@@ -86,9 +87,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except SystemExit as usage:
         return 1 if usage.code else 0
     job = options.pop("job")
-    builder = SparkSession.builder.appName(f"weftline {job.__name__}")
     try:
-        job(builder.config("spark.ui.enabled", "false").getOrCreate(), **options)
+        job(session_builder(f"weftline {job.__name__}").getOrCreate(), **options)
     except (WeftlineError, ValueError) as error:
         print(f"weftline: {error}", file=sys.stderr)
         return 1

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.operators.graph.edges import edge_ends, reversed_edges
@@ -20,6 +20,20 @@ from weftline.sources.scratch import materialize
 MIN_ROWS_PER_PARTITION = 20_000
 MAX_ROWS_PER_PARTITION = 4_000_000
 
+WALK_SETTINGS = {
+    # Every step has to line up with the cached edges, which leaves nothing to adapt.
+    "spark.sql.adaptive.enabled": "false",
+    # Rows that are partitioned by node can be joined on node and origin without another shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Lets all steps share their generated code, so that it is compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+
+def _partitions_for(spark: SparkSession, rows: int) -> int:
+    one_per_core = min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_PARTITION)
+    return max(2, one_per_core, math.ceil(rows / MAX_ROWS_PER_PARTITION))
+
 
 def each_direction(rows: DataFrame) -> DataFrame:
     """Every row twice, with ``backward`` false and true."""
@@ -43,9 +57,21 @@ class Walk:
         keys = self.position + self.hubs.slice_key
         return self.moves.hint("merge").join(self.hubs.copy(rows, "node"), keys)
 
+    def gather(self, rows: DataFrame, *by: str) -> GroupedData:
+        """Group the rows that have arrived at each ``node``, and further ``by`` other columns.
+
+        Further columns would scatter a node's groups, and the next ``follow`` would have to shuffle
+        them back. Unless a hub needs that, the rows are shuffled by node alone.
+        """
+        placed = rows.repartition(*self.position) if by and not self.hubs else rows
+        return placed.groupBy(*self.position, *by)
+
 
 class Graph:
-    """Edges and ``nodes`` (node, out_degree, in_degree), both written to shared storage."""
+    """Edges and ``nodes`` (node, out_degree, in_degree), both written to shared storage.
+
+    ``hubs`` holds the busiest nodes, if any has more edges than a whole partition should.
+    """
 
     def __init__(self, edges: DataFrame):
         self._edges = materialize(edges)
@@ -64,11 +90,12 @@ class Graph:
             n_dead_ends=F.count_if(F.col("out_degree") == 0),
         )
         self.nodes = self._nodes.frame.drop("degree")
-        self.hubs = HotKeys.from_counts(self._nodes, "node", "degree")
         self.n_nodes: int = self._nodes.rows
         self.n_edges: int = self._edges.rows
         self.n_dead_ends: int = self._nodes.metrics["n_dead_ends"]
         self.first_node: int | None = self._nodes.metrics["first_node"]
+        fair_share = self.n_edges // _partitions_for(edges.sparkSession, self.n_edges)
+        self.hubs = HotKeys.from_counts(self._nodes, "node", "degree", tolerated=fair_share)
 
     def with_end_values(self, values: DataFrame) -> DataFrame:
         """The edges, with each column ``x`` of a per-node table as ``src_x`` and ``dst_x``."""
@@ -87,20 +114,15 @@ class Graph:
         spread over several partitions. Cached blocks that are lost with an executor are rebuilt
         from shared storage.
 
-        The block fixes the session's number of shuffle partitions and switches adaptive execution
-        off: every step has to line up with the cached edges, which leaves nothing to adapt.
+        The session has ``WALK_SETTINGS`` and a fitting number of shuffle partitions until the
+        block ends.
         """
         spark = self.edges.sparkSession
         rows = (self.n_edges + self.n_nodes) * searches * (2 if two_way else 1)
-        partitions = max(
-            2,
-            min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_PARTITION),
-            math.ceil(rows / MAX_ROWS_PER_PARTITION),
-        )
+        partitions = _partitions_for(spark, rows)
         position = ["node", "backward"] if two_way else ["node"]
         keys = position + self.hubs.slice_key
-        fixed = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}
-        with overridden(spark, fixed):
+        with overridden(spark, {**WALK_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
             moves = (
                 self.hubs.spread(self._moves(two_way), "node", by=["dst"])
                 .repartition(partitions, *keys)

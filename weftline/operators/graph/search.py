@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from weftline.operators.graph.layout import Walk
@@ -50,6 +50,7 @@ class Search:
         self._spark = seeds.sparkSession
         self._walk = walk
         self._label = label
+        self._by = by
         self._keys = [*walk.position, *by]
 
         fresh, stay = F.col("fresh"), F.col("stay")
@@ -63,7 +64,11 @@ class Search:
                 for name, value in {**label.ranked, **label.carried}.items()
             ),
         ]
-        self._least_label = self._least(label)
+        self._least_label = self._least(label).alias("best")
+        self._no_better = [
+            *(F.col(key) == F.col(f"known_{key}") for key in self._keys),
+            F.struct(*label.ranked) >= F.col("known"),
+        ]
 
         resumed = "fresh" in seeds.columns
         self._log: list[Stored] = [materialize(seeds)] if resumed else []
@@ -76,16 +81,19 @@ class Search:
             return F.min(F.struct(*label.ranked, "fresh", *label.carried))
         # Plain numbers let Spark aggregate by hashing; a struct has to be sorted.
         (rank,) = label.ranked
-        before = F.min(F.when(~F.col("fresh"), F.col(rank)))
+        old_rank = F.when(~F.col("fresh"), F.col(rank))
+        improves = ~F.min(rank).eqNullSafe(F.min(old_rank))
         return F.struct(
             F.min(rank).alias(rank),
-            (~F.min(rank).eqNullSafe(before)).alias("fresh"),
-            *(F.min_by(name, rank).alias(name) for name in label.carried),
+            improves.alias("fresh"),
+            *(
+                F.when(improves, F.min_by(name, rank)).otherwise(F.min_by(name, old_rank)).alias(name)
+                for name in label.carried
+            ),
         )
 
-    def _best_of(self, labels: DataFrame) -> DataFrame:
-        best = labels.groupBy(*self._keys).agg(self._least_label.alias("best"))
-        return best.select(*self._keys, "best.*")
+    def _best_of(self, labels: GroupedData) -> DataFrame:
+        return labels.agg(self._least_label).select(*self._keys, "best.*")
 
     def _read(self, entries: Sequence[Stored]) -> DataFrame:
         paths = [entry.folder.path for entry in entries]
@@ -94,12 +102,9 @@ class Search:
     def _improvements(self, labels: DataFrame) -> DataFrame:
         if not self._log:
             return labels
-        rank = F.struct(*self._label.ranked)
-        known = self._read(self._log).select(
-            *(F.col(key).alias(f"known_{key}") for key in self._keys), rank.alias("known")
-        )
-        same_place = [F.col(key) == F.col(f"known_{key}") for key in self._keys]
-        return labels.join(known.hint("merge"), [*same_place, F.col("known") <= rank], "left_anti")
+        keys = [F.col(key).alias(f"known_{key}") for key in self._keys]
+        known = self._read(self._log).select(*keys, F.struct(*self._label.ranked).alias("known"))
+        return labels.join(known.hint("merge"), self._no_better, "left_anti")
 
     def advance(self, max_steps: float = math.inf, **metrics: Column) -> Stored:
         """Run one job. Returns the labels it improved, with ``metrics`` computed over them."""
@@ -110,7 +115,7 @@ class Search:
         labels = self.frontier
         for _ in range(steps):
             offers = self._walk.follow(labels).where(self._is_offer).select(*self._offer)
-            labels = self._best_of(offers)
+            labels = self._best_of(self._walk.gather(offers, *self._by))
         improved = materialize(self._improvements(labels), n_fresh=F.count_if("fresh"), **metrics)
 
         self._log.append(improved)
@@ -122,7 +127,7 @@ class Search:
     def _compact(self) -> None:
         """Merge all log entries but the newest, which the frontier still reads."""
         *older, newest = self._log
-        self._log = [materialize(self._best_of(self._read(older))), newest]
+        self._log = [materialize(self._best_of(self._read(older).groupBy(*self._keys))), newest]
         for entry in older:
             entry.discard()
 
@@ -132,7 +137,7 @@ class Search:
         if not older:
             return newest.frame
         passed_on = self._read(older).withColumn("fresh", F.lit(False))
-        return self._best_of(passed_on.unionByName(newest.frame))
+        return self._best_of(passed_on.unionByName(newest.frame).groupBy(*self._keys))
 
     def labels(self) -> DataFrame:
         return self.state().drop("fresh")

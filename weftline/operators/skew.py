@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftline.settings import HOT_KEY_ROWS, TILE_ROWS
-from weftline.sources.scratch import Stored, materialize
+from weftline.sources.scratch import Stored
 
-# Bounds the broadcast table of hot keys. A key outside the top 100,000 holds less than 1/100,000
-# of the rows, and is joined whole.
-MAX_HOT_KEYS = 100_000
+# Bounds the broadcast table of hot keys. A key outside the top 10,000 holds less than 1/10,000 of
+# the rows, and is joined whole.
+MAX_HOT_KEYS = 10_000
 MAX_SLICES = 100_000
 
 SLICE = "_slice"
@@ -48,9 +48,14 @@ class HotKeys:
         return cls._select(rows.groupBy(key).agg(F.count("*").alias("_rows")), key, "_rows", tiled)
 
     @classmethod
-    def from_counts(cls, counts: Stored, key: str, count: str, *, tiled: bool = False) -> HotKeys:
-        """Use counts that are at hand. Their ``largest`` metric saves a job if nothing is hot."""
-        if (counts.metrics["largest"] or 0) <= cls._limit(counts.frame, tiled):
+    def from_counts(
+        cls, counts: Stored, key: str, count: str, *, tiled: bool = False, tolerated: int = 0
+    ) -> HotKeys:
+        """Use counts that were stored with their maximum as the metric ``largest``.
+
+        If that is within the limit, or within ``tolerated``, nothing is hot and no job runs.
+        """
+        if (counts.metrics["largest"] or 0) <= max(tolerated, cls._limit(counts.frame, tiled)):
             return cls()
         return cls._select(counts.frame, key, count, tiled)
 
@@ -61,18 +66,19 @@ class HotKeys:
     @classmethod
     def _select(cls, counts: DataFrame, key: str, count: str, tiled: bool) -> HotKeys:
         limit = cls._limit(counts, tiled)
-        hot = materialize(
+        hottest = (
             counts.where(F.col(count) > limit)
             .groupBy(F.col(key).alias(_HOT_KEY))
             .agg(F.least(F.ceil(F.sum(count) / limit), F.lit(MAX_SLICES)).alias(_N_SLICES))
             .orderBy(F.desc(_N_SLICES))
-            .limit(MAX_HOT_KEYS),
-            n_slices=F.sum(_N_SLICES),
+            .limit(MAX_HOT_KEYS)
         )
-        if not hot.rows:
-            hot.discard()
+        # Fetched once, so that both sides of a join are sliced by the very same table.
+        fetched = hottest.toArrow()
+        if not fetched.num_rows:
             return cls()
-        return cls(hot.frame, min(hot.metrics["n_slices"], MAX_SLICES), tiled)
+        table = counts.sparkSession.createDataFrame(fetched, hottest.schema)
+        return cls(table, min(sum(fetched[_N_SLICES].to_pylist()), MAX_SLICES), tiled)
 
     @property
     def slice_key(self) -> list[str]:

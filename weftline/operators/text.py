@@ -151,8 +151,9 @@ def approx_heavy_terms(lines: DataFrame, share: float) -> DataFrame:
         )
         .groupBy(quotient(F.col("task"), F.lit(SKETCHES_PER_MERGE)))
         .agg(*merge)
+        # Sketches cannot be combined over no rows, which an aggregate without groups would try.
+        .groupBy(F.lit(True))
         .agg(*merge)
-        .where(F.col("total") > 0)
         .select("total", F.inline(most_frequent).alias("term", "n_lines"))
         .where(F.col("n_lines") >= 0.75 * share * F.col("total"))
         .drop("total")

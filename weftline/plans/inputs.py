@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +26,9 @@ def as_text_files(spark: SparkSession, data_dir: str, table: str, column: str) -
 
 def loads_by_day(rows: DataFrame, timestamp: str, n_loads: int) -> Iterator[tuple[str, DataFrame]]:
     """Split all rows into named loads of consecutive whole days. Undated rows go in the first."""
-    day = F.to_date(timestamp)
-    first, last = (bound or date.min for bound in rows.agg(F.min(day), F.max(day)).first())
-    n_days = (last - first).days + 1
-    starts = [first + timedelta(n_days * index // n_loads) for index in range(n_loads + 1)]
+    day = F.unix_date(F.to_date(timestamp))
+    first, last = (bound or 0 for bound in rows.agg(F.min(day), F.max(day)).first())
+    starts = [first + (last - first + 1) * index // n_loads for index in range(n_loads + 1)]
     for index in range(n_loads):
         in_load = (day >= starts[index]) & (day < starts[index + 1])
         yield f"load {index + 1}", rows.where(in_load | day.isNull() if index == 0 else in_load)

@@ -32,6 +32,19 @@ TILE_ROWS = Setting("spark.weftline.tileRows", 1_000)
 # Edges that a graph search follows in one Spark job before it writes down its progress.
 STEPS_PER_JOB = Setting("spark.weftline.stepsPerJob", 4)
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Iterative jobs run the same plans again and again; this keeps their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder with settings that suit this library. Any other session works as well."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+
 
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
