@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from weftline.operators.graph import search
 from weftline.settings import HOT_KEY_ROWS, TILE_ROWS, overridden, session_builder
 from weftline.sources.scratch import scratch_scope
 
@@ -28,8 +29,9 @@ def spark(session):
 
 
 @pytest.fixture
-def hot(spark):
-    """Lowers the limits so far that a handful of rows makes a key hot."""
+def hot(spark, monkeypatch):
+    """Lowers the limits so far that a handful of rows makes a key hot and a search large."""
+    monkeypatch.setattr(search, "MIN_CACHED_RANKS", 5)
     with overridden(spark, {HOT_KEY_ROWS.key: 6, TILE_ROWS.key: 3}):
         yield
 

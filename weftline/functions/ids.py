@@ -18,6 +18,12 @@ def graded_id(grade: Column) -> Column:
     return F.shiftleft(grade.cast("long"), _SERIAL_BITS) + F.monotonically_increasing_id()
 
 
+def graded_hash(grade: Column, value: Column) -> Column:
+    """Like ``graded_id``, but with a 56-bit hash of ``value`` in place of the serial."""
+    digest = F.shiftrightunsigned(F.xxhash64(value), 64 - _SERIAL_BITS)
+    return F.shiftleft(grade.cast("long"), _SERIAL_BITS) + digest
+
+
 def grade_of(identifier: Column) -> Column:
     """The grade that a ``graded_id`` was made with."""
     return F.shiftright(identifier, _SERIAL_BITS)

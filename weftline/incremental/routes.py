@@ -11,9 +11,9 @@ from weftline.errors import OutputExistsError, WeftlineError
 from weftline.operators.graph.edges import cheapest_edges, edge_ends
 from weftline.operators.graph.layout import Graph
 from weftline.operators.graph.paths import (
-    cost_label,
     empty_routes,
     relax,
+    route_label,
     settle,
     start_at,
     watching_for_cycles,
@@ -61,7 +61,7 @@ class ResumableSearch:
         with scratch_scope(self._spark):
             graph = Graph(self._edges.read())
             with graph.walk() as walk:
-                search = Search(walk, self._progress.read(), cost_label("hops", "route"))
+                search = Search(walk, self._progress.read(), route_label())
                 while not search.settled and search.steps < max_steps:
                     relax(search, graph, until_step=min(search.steps + steps_per_save, max_steps))
                     self._progress.replace(search.state())
@@ -93,7 +93,7 @@ class RouteTable:
             if self._table.exists():
                 kept = watching_for_cycles(materialize(self._intact_routes(graph)).frame)
                 seeds = kept.unionByName(seeds.select(*kept.columns))
-            self._table.replace(settle(graph, seeds, cost_label("hops", "route")))
+            self._table.replace(settle(graph, seeds, route_label()))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -51,8 +51,9 @@ def weak_labels(edges: DataFrame, level: int = 0) -> DataFrame:
     """
     graph = Graph(edges.unionByName(reversed_edges(edges)).distinct())
     seeds = graph.nodes.select("node", _lot(level).alias("lot"), F.col("node").alias("label"))
+    lowest_lot = Label(rank={"lot": F.col("lot")}, carried={"label": F.col("label")})
     with graph.walk() as walk:
-        search = Search(walk, seeds, Label({"lot": F.col("lot")}, {"label": F.col("label")}))
+        search = Search(walk, seeds, lowest_lot)
         search.advance()
     labels = search.labels().select("node", "label")
     if search.settled:
@@ -79,7 +80,9 @@ def _leaders(graph: Graph, attempt: int) -> DataFrame:
         _lot(attempt).alias("lot"),
         F.col("node").alias("leader"),
     )
-    label = Label({"tier": F.col("tier"), "lot": F.col("lot")}, {"leader": F.col("leader")})
+    label = Label(
+        rank={"tier": F.col("tier"), "lot": F.col("lot")}, carried={"leader": F.col("leader")}
+    )
     with graph.walk(two_way=True) as walk:
         found = Search(walk, each_direction(seeds), label).finish()
     backward = F.col("backward")

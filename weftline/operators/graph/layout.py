@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -51,6 +51,7 @@ class Walk:
     moves: DataFrame
     position: list[str]
     hubs: HotKeys
+    cleanup: ExitStack
 
     def follow(self, rows: DataFrame) -> DataFrame:
         """Pair each row with the moves from its node, adding ``dst``, ``stay`` and edge columns."""
@@ -66,6 +67,11 @@ class Walk:
         placed = rows.repartition(*self.position) if by and not self.hubs else rows
         return placed.groupBy(*self.position, *by)
 
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows``, with their partitioning, until the walk ends."""
+        self.cleanup.callback(rows.unpersist)
+        return rows.persist()
+
 
 class Graph:
     """Edges and ``nodes`` (node, out_degree, in_degree), both written to shared storage.
@@ -122,17 +128,12 @@ class Graph:
         partitions = _partitions_for(spark, rows)
         position = ["node", "backward"] if two_way else ["node"]
         keys = position + self.hubs.slice_key
-        with overridden(spark, {**WALK_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
-            moves = (
-                self.hubs.spread(self._moves(two_way), "node", by=["dst"])
-                .repartition(partitions, *keys)
-                .sortWithinPartitions(*keys)
-                .persist()
-            )
-            try:
-                yield Walk(moves, position, self.hubs)
-            finally:
-                moves.unpersist()
+        settings = {**WALK_SETTINGS, "spark.sql.shuffle.partitions": partitions}
+        with overridden(spark, settings), ExitStack() as cleanup:
+            moves = self.hubs.spread(self._moves(two_way), "node", by=["dst"])
+            moves = moves.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+            cleanup.callback(moves.unpersist)
+            yield Walk(moves, position, self.hubs, cleanup)
 
     def _moves(self, two_way: bool) -> DataFrame:
         stays = self.nodes.select(

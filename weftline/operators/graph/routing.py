@@ -34,7 +34,7 @@ def distance_matrix(edges: DataFrame, depots: DataFrame) -> DataFrame:
         .repartition("from_depot")
         .select("from_depot", F.explode("depots").alias("to_depot"))
     )
-    reached = paths_from_each(including_nodes(edges, depots), depots).join(depots, "node", "semi")
+    reached = paths_from_each(including_nodes(edges, depots), depots, ends=depots)
     reached = reached.withColumnsRenamed({"origin": "from_depot", "node": "to_depot"})
     return cells.join(reached, ["from_depot", "to_depot"], "left")
 
@@ -57,7 +57,8 @@ def requested_routes(edges: DataFrame, requests: DataFrame) -> DataFrame:
     either node is off the graph or no route joins them.
     """
     trips = requests.select("request_id", "depot", "pickup").toDF("request_id", "origin", "node")
-    routes = paths_from_each(edges, requests.select(F.col("depot").alias("node")), routes=True)
+    origins = requests.select(F.col("depot").alias("node"))
+    routes = paths_from_each(edges, origins, ends=trips, routes=True)
     answers = balanced_join(trips, routes, ["node", "origin"], "left", by=["request_id"])
     return answers.select("request_id", "dist", "hops", "route")
 
@@ -68,12 +69,13 @@ def landmark_estimates(edges: DataFrame, depots: DataFrame, requests: DataFrame)
     The estimate is never below the true cost, and takes two searches per depot instead of one per
     pickup. It is null if no depot has both legs.
     """
-    legs = paths_from_each(including_nodes(edges, depots), depots, two_way=True)
+    trips = requests.select("request_id", "pickup", "dropoff").dropna()
+    stops = trips.select(F.explode(F.array("pickup", "dropoff")).alias("node"))
+    legs = paths_from_each(including_nodes(edges, depots), depots, ends=stops, two_way=True)
     backward = F.col("backward")
     inbound = legs.where(backward).select("node", "origin", "dist")
     outbound = legs.where(~backward).select("node", "origin", "dist")
 
-    trips = requests.select("request_id", "pickup", "dropoff").dropna()
     to_depot = balanced_join(
         trips, inbound.toDF("pickup", "via_depot", "inbound"), "pickup", by=["request_id"]
     )

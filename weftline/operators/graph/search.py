@@ -16,29 +16,70 @@ from weftline.operators.graph.layout import Walk
 from weftline.settings import STEPS_PER_JOB
 from weftline.sources.scratch import Stored, materialize
 
-# The log of improvements is rewritten as one table when it has more entries than this.
-MAX_LOG_ENTRIES = 12
+# The log of improvements is merged when it has more entries than this.
+MAX_LOG_ENTRIES = 8
+
+# Logged ranks are cached beside the edges once there are this many, and again whenever the log has
+# grown by half. Below that, shuffling them once per job is cheaper than one more join per step.
+MIN_CACHED_RANKS = 500_000
 
 
 @dataclass(frozen=True)
 class Label:
     """The columns of a label, each mapped to its value one edge further on.
 
-    Labels are compared by their ``ranked`` columns in order, and ``carried`` columns ride along.
-    If ``worthwhile`` is given, a label crosses only the edges for which it holds.
+    Labels are compared by their ``rank`` columns in order, then by their ``tie_breaks``, which may
+    be bulky and need a rank that changes along every edge. ``carried`` columns just ride along. If
+    ``worthwhile`` is given, a label crosses only the edges for which it holds.
     """
 
-    ranked: Mapping[str, Column]
+    rank: Mapping[str, Column]
+    tie_breaks: Mapping[str, Column] = field(default_factory=dict)
     carried: Mapping[str, Column] = field(default_factory=dict)
     worthwhile: Column | None = None
 
+    def makes_move(self) -> Column:
+        """Every label stays where it is, and a fresh one is also passed on."""
+        passed_on = F.col("fresh") if self.worthwhile is None else F.col("fresh") & self.worthwhile
+        return F.col("stay") | passed_on
+
+    def after_move(self) -> list[Column]:
+        stay = F.col("stay")
+        columns = {**self.rank, **self.tie_breaks, **self.carried}
+        return [
+            (~stay).alias("fresh"),
+            *(F.when(stay, F.col(name)).otherwise(on).alias(name) for name, on in columns.items()),
+        ]
+
+    def least(self) -> Column:
+        """The aggregate that picks a node's label. On a tie the older, no longer fresh, wins."""
+        if self.tie_breaks or len(self.rank) > 1:
+            return F.min(F.struct(*self.rank, *self.tie_breaks, "fresh", *self.carried))
+        # Spark aggregates plain numbers by hashing, whereas a struct has to be sorted.
+        (rank,) = self.rank
+        old_rank = F.when(~F.col("fresh"), F.col(rank))
+        improves = ~F.min(rank).eqNullSafe(F.min(old_rank))
+        carried = [
+            F.when(improves, F.min_by(name, rank)).otherwise(F.min_by(name, old_rank)).alias(name)
+            for name in self.carried
+        ]
+        return F.struct(F.min(rank).alias(rank), improves.alias("fresh"), *carried)
+
+    def rank_value(self) -> Column:
+        return F.struct(*self.rank) if len(self.rank) > 1 else F.col(*self.rank)
+
+    def cannot_beat(self, known_rank: Column) -> Column:
+        rank = self.rank_value()
+        return rank > known_rank if self.tie_breaks else rank >= known_rank
+
 
 class Search:
     """A relaxation in progress, from ``seeds`` that hold a node and its first label.
 
     Only *fresh* labels, those that improved in the last step, are passed on. One Spark job takes
-    them several steps further and logs the labels that beat what was known. Settled labels are not
-    rewritten, and long ones such as routes stay out of all later steps.
+    them several steps further and logs the labels that beat what was known. Settled labels are
+    never rewritten, and later jobs look only at their ranks. In a large search those are cached in
+    place, so the many small jobs at its end do not shuffle them again.
 
     ``by`` names seed columns that tell independent searches apart. Seeds that are not on the graph
     are dropped. Seeds with a ``fresh`` column, as ``state`` returns them, resume a search.
@@ -53,97 +94,91 @@ class Search:
         self._by = by
         self._keys = [*walk.position, *by]
 
-        fresh, stay = F.col("fresh"), F.col("stay")
-        self._is_offer = stay | (fresh if label.worthwhile is None else fresh & label.worthwhile)
-        self._offer = [
-            F.col("dst").alias("node"),
-            *self._keys[1:],
-            (~stay).alias("fresh"),
-            *(
-                F.when(stay, F.col(name)).otherwise(value).alias(name)
-                for name, value in {**label.ranked, **label.carried}.items()
-            ),
-        ]
-        self._least_label = self._least(label).alias("best")
-        self._no_better = [
-            *(F.col(key) == F.col(f"known_{key}") for key in self._keys),
-            F.struct(*label.ranked) >= F.col("known"),
-        ]
+        self._makes_move = label.makes_move()
+        self._after_move = [F.col("dst").alias("node"), *self._keys[1:], *label.after_move()]
+        self._least = label.least().alias("best")
+        self._is_beaten = [F.col(key) == F.col(f"known_{key}") for key in self._keys]
+        self._is_beaten.append(label.cannot_beat(F.col("known_rank")))
 
         resumed = "fresh" in seeds.columns
-        self._log: list[Stored] = [materialize(seeds)] if resumed else []
-        self.frontier = seeds.where(fresh) if resumed else seeds.withColumn("fresh", F.lit(True))
-
-    @staticmethod
-    def _least(label: Label) -> Column:
-        """The aggregate that picks a node's label. On a tie the older, no longer fresh, wins."""
-        if len(label.ranked) > 1:
-            return F.min(F.struct(*label.ranked, "fresh", *label.carried))
-        # Plain numbers let Spark aggregate by hashing; a struct has to be sorted.
-        (rank,) = label.ranked
-        old_rank = F.when(~F.col("fresh"), F.col(rank))
-        improves = ~F.min(rank).eqNullSafe(F.min(old_rank))
-        return F.struct(
-            F.min(rank).alias(rank),
-            improves.alias("fresh"),
-            *(
-                F.when(improves, F.min_by(name, rank)).otherwise(F.min_by(name, old_rank)).alias(name)
-                for name in label.carried
-            ),
-        )
-
-    def _best_of(self, labels: GroupedData) -> DataFrame:
-        return labels.agg(self._least_label).select(*self._keys, "best.*")
-
-    def _read(self, entries: Sequence[Stored]) -> DataFrame:
-        paths = [entry.folder.path for entry in entries]
-        return self._spark.read.schema(entries[0].frame.schema).parquet(*paths)
-
-    def _improvements(self, labels: DataFrame) -> DataFrame:
-        if not self._log:
-            return labels
-        keys = [F.col(key).alias(f"known_{key}") for key in self._keys]
-        known = self._read(self._log).select(*keys, F.struct(*self._label.ranked).alias("known"))
-        return labels.join(known.hint("merge"), self._no_better, "left_anti")
+        self.frontier = seeds.where("fresh") if resumed else seeds.withColumn("fresh", F.lit(True))
+        # The log is ``_older + _recent``, and ``_cached_ranks`` covers the older part.
+        self._older: list[Stored] = []
+        self._recent: list[Stored] = [materialize(seeds)] if resumed else []
+        self._cached_ranks: DataFrame | None = None
 
     def advance(self, max_steps: float = math.inf, **metrics: Column) -> Stored:
         """Run one job. Returns the labels it improved, with ``metrics`` computed over them."""
-        if len(self._log) > MAX_LOG_ENTRIES:
-            self._compact()
+        self._tidy_log()
         steps = int(min(STEPS_PER_JOB.of(self._spark), max_steps))
-
         labels = self.frontier
         for _ in range(steps):
-            offers = self._walk.follow(labels).where(self._is_offer).select(*self._offer)
-            labels = self._best_of(self._walk.gather(offers, *self._by))
-        improved = materialize(self._improvements(labels), n_fresh=F.count_if("fresh"), **metrics)
-
-        self._log.append(improved)
-        self.frontier = improved.frame.where(F.col("fresh"))
+            moved = self._walk.follow(labels).where(self._makes_move).select(*self._after_move)
+            labels = self._best_of(self._walk.gather(moved, *self._by))
+            if self._older:
+                labels = self._unless_beaten(labels, self._cached_ranks)
+        if self._recent:
+            labels = self._unless_beaten(labels, self._ranks(self._recent))
+        improved = materialize(labels, n_fresh=F.count_if("fresh"), **metrics)
+
+        self._recent.append(improved)
+        self.frontier = improved.frame.where("fresh")
         self.settled = improved.metrics["n_fresh"] == 0
         self.steps += steps
         return improved
 
-    def _compact(self) -> None:
-        """Merge all log entries but the newest, which the frontier still reads."""
-        *older, newest = self._log
-        self._log = [materialize(self._best_of(self._read(older).groupBy(*self._keys))), newest]
-        for entry in older:
-            entry.discard()
-
-    def state(self) -> DataFrame:
-        """The best label of every node reached so far, and whether it is still ``fresh``."""
-        *older, newest = self._log
-        if not older:
-            return newest.frame
-        passed_on = self._read(older).withColumn("fresh", F.lit(False))
-        return self._best_of(passed_on.unionByName(newest.frame).groupBy(*self._keys))
-
-    def labels(self) -> DataFrame:
-        return self.state().drop("fresh")
-
     def finish(self) -> DataFrame:
         """Advance until nothing improves, and return the final labels."""
         while not self.settled:
             self.advance()
         return self.labels()
+
+    def state(self, ends: DataFrame | None = None) -> DataFrame:
+        """The best label of every node reached so far, and whether it is still ``fresh``.
+
+        With ``ends``, only its ``node`` values are reported, and the rest of the log is not merged.
+        """
+        *earlier, newest = self._older + self._recent
+        logged = newest.frame
+        if earlier:
+            logged = logged.unionByName(self._read(earlier).withColumn("fresh", F.lit(False)))
+        if ends is not None:
+            logged = logged.join(ends.select("node").distinct(), "node", "left_semi")
+        return self._best_of(logged.groupBy(*self._keys)) if earlier else logged
+
+    def labels(self, ends: DataFrame | None = None) -> DataFrame:
+        return self.state(ends).drop("fresh")
+
+    def _best_of(self, labels: GroupedData) -> DataFrame:
+        return labels.agg(self._least).select(*self._keys, "best.*")
+
+    def _read(self, entries: Sequence[Stored]) -> DataFrame:
+        paths = [entry.folder.path for entry in entries]
+        return self._spark.read.schema(entries[0].frame.schema).parquet(*paths)
+
+    def _ranks(self, entries: Sequence[Stored]) -> DataFrame:
+        return self._read(entries).select(*self._keys, self._label.rank_value().alias("rank"))
+
+    def _unless_beaten(self, labels: DataFrame, ranks: DataFrame) -> DataFrame:
+        known = ranks.toDF(*(f"known_{name}" for name in ranks.columns))
+        return labels.join(known.hint("merge"), self._is_beaten, "left_anti")
+
+    def _tidy_log(self) -> None:
+        n_older = sum(entry.rows for entry in self._older)
+        n_recent = sum(entry.rows for entry in self._recent)
+        fragmented = len(self._recent) > MAX_LOG_ENTRIES
+        if n_recent > MIN_CACHED_RANKS and (fragmented or n_recent > n_older / 2):
+            self._older, self._recent = self._older + self._recent, []
+            if self._cached_ranks is not None:
+                self._cached_ranks.unpersist()
+            ranks = self._walk.gather(self._ranks(self._older), *self._by)
+            self._cached_ranks = self._walk.cache(
+                ranks.agg(F.min("rank").alias("rank")).sortWithinPartitions(*self._keys)
+            )
+        elif fragmented:
+            # The newest entry stays as it is, since the frontier reads it.
+            *merged, newest = self._recent
+            best = self._best_of(self._read(merged).groupBy(*self._keys))
+            self._recent = [materialize(best), newest]
+            for entry in merged:
+                entry.discard()

@@ -16,12 +16,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftline.functions.ids import MAX_GRADE, grade_of, graded_id, magnitude
+from weftline.functions.ids import MAX_GRADE, grade_of, graded_hash, graded_id, magnitude
 from weftline.functions.numbers import bit_length, quotient
 from weftline.functions.sets import signature
 from weftline.operators.skew import HotKeys
 from weftline.sources.scratch import materialize
 
+# The lengths of the nested lists of most popular elements that ``encode_by_hash`` puts in its plan.
+POPULARITY_TIERS = (10_000, 1_000, 100, 10)
+MIN_POPULAR_FREQ = 200
+
 
 class Weights:
     """How much each element counts. In this base class, every element weighs 1."""
@@ -112,3 +116,25 @@ def encode_by_rarity(memberships: DataFrame, weights: Weights = UNWEIGHTED) -> D
             signature("tokens").alias("signature"),
         )
     )
+
+
+def encode_by_hash(sets: DataFrame) -> DataFrame:
+    """Encode ``(id, probe, elements)`` rows with hashes as tokens, without joining a vocabulary.
+
+    Tokens of grade 0 come first, in random order. The most popular elements are known from a short
+    list and come last: the top 10 after the rest of the top 100, and so on.
+    """
+    top = (
+        sets.select(F.explode("elements").alias("element"))
+        .groupBy(F.xxhash64("element").alias("hashed"))
+        .count()
+        .where(F.col("count") >= MIN_POPULAR_FREQ)
+        .orderBy(F.desc("count"), "hashed")
+        .take(POPULARITY_TIERS[0])
+    )
+    # One SQL literal per tier is far quicker to build than thousands of column literals.
+    tiers = [", ".join(f"{row['hashed']}L" for row in top[:length]) for length in POPULARITY_TIERS]
+    grade = " + ".join(f"int(hashed IN ({tier}))" for tier in tiers) if top else "0"
+    hashed = sets.withColumn("hashes", F.transform("elements", lambda element: F.xxhash64(element)))
+    grades = F.expr(f"transform(hashes, hashed -> {grade})")
+    return encode_naturally(hashed.withColumn("elements", F.zip_with(grades, "hashes", graded_hash)))

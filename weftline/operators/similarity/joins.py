@@ -7,9 +7,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weftline.functions.ids import grade_of
 from weftline.operators.similarity.counting import join_by_counting
-from weftline.operators.similarity.encoding import RarityWeights, encode_by_rarity, encode_naturally
-from weftline.operators.similarity.matching import SUMMARY, Matcher, Matches
+from weftline.operators.similarity.encoding import (
+    RarityWeights,
+    encode_by_hash,
+    encode_by_rarity,
+    encode_naturally,
+)
+from weftline.operators.similarity.matching import Matcher, Matches
 from weftline.operators.similarity.measures import Containment, Jaccard
 from weftline.operators.similarity.stages import (
     memberships_of,
@@ -135,30 +141,21 @@ def rarity_weighted_join(sets: DataFrame, threshold: float) -> DataFrame:
     return _listed(match_sets(sets, Matcher(measure, weights))).drop("overlap")
 
 
-def approx_similarity_join(
-    sets: DataFrame, threshold: float, miss_rate: float = 0.01, hashes_per_band: int = 2
-) -> DataFrame:
-    """Most rows of ``similarity_join`` and no others, without counting or looking up elements.
+def approx_similarity_join(sets: DataFrame, threshold: float, miss_rate: float = 0.01) -> DataFrame:
+    """Nearly all rows of ``similarity_join``, without shuffling the sets' elements one by one.
 
-    Candidates are sets that agree on a band of MinHash values, and each is verified exactly. There
-    are enough bands to miss a pair on the threshold with a chance of at most ``miss_rate``. Closer
-    pairs are missed less often, and equal sets never.
+    Elements are compared by 56-bit hashes, and a set is filed under just a few of its smallest (a
+    bottom-k MinHash sketch). The hashes are a random draw, so it takes only a few to hit an element
+    that a partner shares: a pair is missed with a chance of at most ``miss_rate``, and equal sets
+    never are. Popular elements would crowd their buckets and are kept out of the draw; a set that
+    could match on those alone is filed as in the exact join.
     """
-    if not (0 < miss_rate < 1 and 0 < threshold <= 1 and hashes_per_band >= 1):
-        raise ValueError("needs 0 < threshold <= 1, 0 < miss_rate < 1 and hashes_per_band >= 1")
-    band_differs = 1 - threshold**hashes_per_band
-    n_bands = math.ceil(math.log(miss_rate, band_differs)) if band_differs else 1
+    if not 0 < miss_rate < 1:
+        raise ValueError(f"miss_rate must be above 0 and below 1, not {miss_rate}")
     matcher = Matcher(Jaccard(threshold))
-
-    def band_mates(groups: DataFrame) -> DataFrame:
-        hashed = groups.select(*SUMMARY, F.explode("tokens").alias("token"))
-        hashed = hashed.withColumn("token", F.xxhash64("token"))
-        least = [F.min(F.xxhash64("token", F.lit(i))) for i in range(n_bands * hashes_per_band)]
-        bands = [F.xxhash64(*least[band::n_bands]) for band in range(n_bands)]
-        banded = materialize(hashed.groupBy(*SUMMARY).agg(F.array(*bands).alias("bands"))).frame
-        entries = banded.select(
-            *SUMMARY, F.col("size").alias("limit"), F.explode("bands").alias("bucket")
-        )
-        return matcher.bucket_mates(entries, entries)
-
-    return _listed(matcher.match(encode_naturally(_probing(sets)), band_mates)).drop("overlap")
+    size = F.col("size")
+    n_ordinary = F.size(F.filter("tokens", lambda token: grade_of(token) == 0))
+    chance_of_blank = F.try_divide((1 - threshold) * size, n_ordinary)
+    n_draws = F.when(chance_of_blank < 1, F.ceil(math.log(miss_rate / 2) / F.ln(chance_of_blank)))
+    depth = F.least(n_draws, size).cast("int")
+    return _listed(matcher.match(encode_by_hash(_probing(sets)), depth)).drop("overlap")

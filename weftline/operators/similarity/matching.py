@@ -6,7 +6,6 @@ candidates that survive its filters. Results stay at group level until record pa
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,7 +19,7 @@ from weftline.operators.similarity.measures import Measure
 from weftline.operators.skew import balanced_join
 from weftline.sources.scratch import materialize
 
-# What a bucket entry knows about its group.
+# What an index entry knows about its group.
 SUMMARY = ("group", "probe", "size", "shareable", "signature")
 
 
@@ -59,57 +58,53 @@ class Matcher:
     weights: Weights = UNWEIGHTED
     across: bool = False
 
-    def match(
-        self, encoded: DataFrame, propose: Callable[[DataFrame], DataFrame] | None = None
-    ) -> Matches:
-        """Verify the candidates that ``propose`` finds among the groups; by default, exactly all."""
+    def match(self, encoded: DataFrame, depth: Column | None = None) -> Matches:
+        """Find all similar groups, or with ``depth`` those that meet in that many first tokens."""
         size, shareable = F.col("size"), F.col("shareable")
         records = materialize(encoded).frame
         copies = Copies(records.where(self.measure.could_match_any(shareable, size)))
-        candidates = (propose or self._prefix_candidates)(copies.groups)
+        candidates = self._candidates(*self._prefixes(copies.groups, depth))
         if not self.across:
             repeated = copies.groups.where(F.col("probe") & (F.col("n_copies") > 1))
             candidates = candidates.union(repeated.select("group", "group"))
         return Matches(copies, self._verify(candidates, copies.groups))
 
-    def _prefix_candidates(self, groups: DataFrame) -> DataFrame:
-        """Prefix and position filtering (Xiao, Wang, Lin and Yu, 2008).
+    def _prefixes(self, groups: DataFrame, depth: Column | None) -> tuple[DataFrame, DataFrame]:
+        """Each group's index entries as the smaller set of a pair, and as the larger.
 
-        Two sets overlap by no more than what either has left from their first common token on.
-        So a set is filed only under the tokens from which enough is left, its rarest ones, and
-        under fewer still when it plays the smaller set of a pair.
+        Two sets overlap by no more than the ``rest`` that either has from their first common token
+        on (Xiao, Wang, Lin and Yu, 2008). So a set is filed only under the tokens from which enough
+        is left, its rarest ones, and under fewer still as the smaller set.
         """
-        limit, size = F.col("limit"), F.col("size")
-        entries = groups.select(*SUMMARY, F.posexplode("tokens").alias("position", "token"))
-        entries = entries.withColumns(
-            {"bucket": F.col("token"), "limit": self.weights.from_here_on()}
-        )
-        return self.bucket_mates(
-            smaller=entries.where(self.measure.could_match_larger(limit, size)),
-            larger=entries.where(self.measure.could_match_any(limit, size)),
+        rest, size = F.col("rest"), F.col("size")
+        tokens = F.col("tokens") if depth is None else F.slice("tokens", 1, depth)
+        entries = groups.select(*SUMMARY, F.posexplode(tokens).alias("position", "token"))
+        entries = entries.withColumn("rest", self.weights.from_here_on())
+        return (
+            entries.where(self.measure.could_match_larger(rest, size)),
+            entries.where(self.measure.could_match_any(rest, size)),
         )
 
-    def bucket_mates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        """Distinct ``(group1, group2)`` that share a bucket and may be similar.
+    def _candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        """Distinct ``(group1, group2)`` that are filed under one token and may be similar.
 
-        Both inputs hold ``SUMMARY``, a ``bucket``, and a ``limit`` on the overlap of pairs that
-        meet there. Signatures tighten that limit, and crowded buckets are tiled over many tasks.
+        Signatures bound the overlap further, and a crowded token is tiled over many tasks.
         """
         first, second = (
-            entries.select("bucket", *(F.col(c).alias(f"{c}{side}") for c in (*SUMMARY, "limit")))
+            entries.select("token", *(F.col(c).alias(f"{c}{side}") for c in (*SUMMARY, "rest")))
             for side, entries in ((1, smaller), (2, larger))
         )
         size1, size2 = F.col("size1"), F.col("size2")
         probe1, probe2 = F.col("probe1"), F.col("probe2")
         signature1, signature2 = F.col("signature1"), F.col("signature2")
         most_overlap = F.least(
-            F.col("limit1"),
-            F.col("limit2"),
+            F.col("rest1"),
+            F.col("rest2"),
             F.col("shareable1") - surely_missing(signature1, signature2),
             F.col("shareable2") - surely_missing(signature2, signature1),
         )
         return (
-            balanced_join(second, first, "bucket", by=["group2"], tiled=True)
+            balanced_join(second, first, "token", by=["group2"], tiled=True)
             .where((size1 < size2) | ((size1 == size2) & (F.col("group1") < F.col("group2"))))
             .where(probe1 != probe2 if self.across else probe1 | probe2)
             .where(self.measure.accepts(most_overlap, size1, size2))
