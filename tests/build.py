@@ -64,8 +64,9 @@ def road_network(seed, n_nodes=30):
 def link_graph(seed, n_nodes=40):
     """Links with a hub, repeats, self-loops, separate pieces and null ends."""
     rng = random.Random(seed)
-    links = [(rng.randrange(1, n_nodes), rng.randrange(1, n_nodes)) for _ in range(n_nodes * 3 // 2)]
-    links += [(node, 0) for node in range(1, n_nodes, 2)]
+    pages = range(1, n_nodes)
+    links = [(rng.choice(pages), rng.choice(pages)) for _ in range(n_nodes * 3 // 2)]
+    links += [(node, 0) for node in pages[::2]]
     links += [(0, leaf) for leaf in range(200, 260)]
     ring = [(BIG, 101), (101, 102), (102, BIG), (102, 103)]
     return [*links, *links[:9], *ring, (500, 500), (None, 3), (600, None), (None, None)]

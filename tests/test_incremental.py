@@ -69,7 +69,10 @@ def test_the_newest_change_of_an_edge_wins_across_feeds(spark, either_way, tmp_p
         (5, "new", False, 9, 9, -1.0, march(5)),
         (6, "unknown", True, None, None, None, march(5)),
     ]
-    stragglers = [(7 + i, name, False, 0, 0, 0.0, march(4)) for i, name in enumerate(["gone", "spoilt"])]
+    stragglers = [
+        (7, "gone", False, 0, 0, 0.0, march(4)),
+        (8, "spoilt", False, 0, 0, 0.0, march(4)),
+    ]
 
     network = RoadNetwork(spark, str(tmp_path))
     for changes in (feed + feed, stragglers, feed):
@@ -130,7 +133,8 @@ def test_refreshed_pairs_equal_a_fresh_join(spark, tmp_path):
         (5, 7000, False, ["brand", "new"], march(2)),
         (6, 7001, False, ["new", "brand", "new"], march(2)),
     ]
-    catalog |= {edited: catalog[model], emptied: set(), 7000: {"brand", "new"}, 7001: {"brand", "new"}}
+    catalog |= {edited: catalog[model], emptied: set()}
+    catalog |= {7000: {"brand", "new"}, 7001: {"brand", "new"}}
     del catalog[removed]
     for _ in range(2):
         pairs.apply(frame(spark, SCHEMAS["set_changes"], feed))

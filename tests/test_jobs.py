@@ -67,6 +67,13 @@ def test_the_reversed_graph_is_in_numeric_order_across_files(spark, run, output)
     assert_rows(quarantined(spark, output), [("5",), ("x\t1",)])
 
 
+def test_a_long_list_may_go_on_over_several_lines(hot, run, output):
+    assert run("reverse-graph", [f"{node}\t0" for node in range(40)], "--split-lists") == 0
+    nodes, lists = zip(*(line.split("\t") for line in written_lines(output)), strict=True)
+    assert len(nodes) > 1 and set(nodes) == {"0"}
+    assert ",".join(lists) == ",".join(map(str, range(40)))
+
+
 def test_strict_mode_fails_before_writing(run, output, capsys):
     assert run("reverse-graph", LINKS, "--strict") == 1
     assert "2 malformed lines" in capsys.readouterr().err

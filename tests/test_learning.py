@@ -41,7 +41,8 @@ def test_unlabeled_documents_get_their_subject(spark, either_way):
 
 def test_without_labels_there_is_no_prediction(spark):
     terms = frame(spark, "id long, term string", [(1, "a")])
-    assert_rows(predict_labels(terms, frame(spark, "id long, label string", [(1, None)])), [(1, None)])
+    documents = frame(spark, "id long, label string", [(1, None)])
+    assert_rows(predict_labels(terms, documents), [(1, None)])
 
 
 def test_topics_separate_the_subjects(spark):
@@ -113,7 +114,8 @@ def test_suggestions_are_the_best_of_all_missing_links(spark, either_way):
     for src in nodes_of(links):
         missing = nodes_of(links) - targets[src] - {src}
         best = sorted(missing, key=lambda dst: (-probability(src, dst), -len(sources[dst]), dst))
-        expected += [(src, n, dst, probability(src, dst)) for n, dst in enumerate(best[:3], start=1)]
+        for place, dst in enumerate(best[:3], start=1):
+            expected.append((src, place, dst, probability(src, dst)))
     assert_rows(link_prediction.suggest(frame(spark, EDGES, links), model, k=3), expected)
 
 

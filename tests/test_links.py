@@ -77,7 +77,8 @@ def test_reach_estimates_are_close_also_for_large_neighborhoods(spark, either_wa
     rows = [*LINKS, *((0, leaf) for leaf in range(1000, 4000))]
     targets = targets_of(rows)
     expected = {
-        node: sum(hops <= 3 for hops in hops_from(targets, node).values()) for node in nodes_of(rows)
+        node: sum(hops <= 3 for hops in hops_from(targets, node).values())
+        for node in nodes_of(rows)
     }
     estimates = dict(links.approx_reach_counts(frame(spark, EDGES, rows), max_hops=3).collect())
     assert estimates == pytest.approx(expected, rel=0.1)

@@ -64,6 +64,7 @@ def test_global_rank_has_no_gaps_across_partitions(spark, n_rows):
 
 
 def test_the_latest_row_wins_and_a_null_version_is_oldest(spark):
-    rows = [("z", 1, None, None), ("y", 1, 5, 1), ("x", 1, 5, 2), ("w", 1, 4, 9), (None, 2, None, None)]
+    rows = [("z", 1, None, None), ("y", 1, 5, 1), ("x", 1, 5, 2), ("w", 1, 4, 9)]
+    rows.append((None, 2, None, None))
     table = frame(spark, "value string, key int, day int, serial int", rows)
     assert_rows(latest_per_key(table, "key", ["day", "serial"]), [rows[2], rows[4]])

@@ -55,7 +55,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("avg-word-length", text.avg_word_length)
     command("top-terms", text.top_terms).add_argument("k", type=int, help="the number of terms")
-    command("reverse-graph", graph.reverse_graph)
+    command("reverse-graph", graph.reverse_graph).add_argument(
+        "--split-lists", action="store_true", help="continue very long lists on further lines"
+    )
 
     routes = command("shortest-paths", graph.shortest_paths)
     routes.add_argument("source", type=int, help="the node that routes start from")

@@ -49,3 +49,8 @@ def utf16_length(text: Column | str) -> Column:
     may_hold_four_byte_character = F.octet_length(text) - characters >= 3
     wide_characters = F.regexp_count(text, F.lit(r"[\x{10000}-\x{10FFFF}]"))
     return characters + F.when(may_hold_four_byte_character, wide_characters).otherwise(0)
+
+
+def joined(items: str, separator: str) -> Column:
+    """An array column of any element type as one string."""
+    return F.array_join(F.col(items).cast("array<string>"), separator)

@@ -85,4 +85,5 @@ class SimilarPairs:
         return self._pairs.read()
 
     def _current_sets(self) -> DataFrame:
-        return materialize(self.catalog.read().select(F.col("set_id").alias("id"), "elements")).frame
+        sets = self.catalog.read().select(F.col("set_id").alias("id"), "elements")
+        return materialize(sets).frame

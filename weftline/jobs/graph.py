@@ -4,23 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from weftline.functions.text import joined
 from weftline.jobs.intake import records_of
 from weftline.operators.graph import paths
 from weftline.operators.graph.edges import reverse_adjacency
+from weftline.operators.graph.routing import route_report
+from weftline.operators.lists import list_segments
 from weftline.sources.lines import parse_edges, parse_weighted_edges
-from weftline.sources.reports import joined, write_sorted
+from weftline.sources.reports import write_sorted
 
 
 def reverse_graph(
-    spark: SparkSession, input_path: str, output_path: str, *, strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    *,
+    strict: bool = False,
+    split_lists: bool = False,
 ) -> None:
     """Write, for each node of a tab-separated edge list, the nodes that link to it.
 
-    The output is ``node<TAB>n1,n2,...`` lines, with nodes and neighbors in numeric order.
+    The output is ``node<TAB>n1,n2,...`` lines, with nodes and neighbors in numeric order. A line
+    holds at most 2 GB; with ``split_lists``, a long list goes on over as many lines as it needs.
     """
     with records_of(spark, input_path, parse_edges, output_path, strict) as edges:
-        fields = ["node", joined("neighbors", ",")]
-        write_sorted(reverse_adjacency(edges), output_path, fields, ["node"])
+        if split_lists:
+            lists = list_segments(edges, "dst", "src").toDF("node", "segment", "neighbors")
+        else:
+            lists = reverse_adjacency(edges)
+        order = lists.drop("neighbors").columns
+        write_sorted(lists, output_path, ["node", joined("neighbors", ",")], order)
 
 
 def shortest_paths(
@@ -39,6 +52,5 @@ def shortest_paths(
     same lines are written in parallel, in order across the files.
     """
     with records_of(spark, input_path, parse_weighted_edges, output_path, strict) as edges:
-        routes = paths.shortest_paths(edges, source)
-        fields = ["node", "dist", joined("route", "->")]
-        write_sorted(routes, output_path, fields, ["node"], single_file=not many_files)
+        report = route_report(paths.shortest_paths(edges, source))
+        write_sorted(report, output_path, report.columns, ["node"], single_file=not many_files)

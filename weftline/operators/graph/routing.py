@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weftline.functions.text import joined
 from weftline.operators.graph.paths import including_nodes, nearest_origin, paths_from_each
 from weftline.operators.skew import HotKeys, balanced_join
 
@@ -90,6 +91,12 @@ def landmark_estimates(edges: DataFrame, depots: DataFrame, requests: DataFrame)
     return requests.join(best, "request_id", "left").select("request_id", "best.*")
 
 
+def route_report(routes: DataFrame) -> DataFrame:
+    """``(node, dist, route)`` for the nodes that were reached, with routes as ``a->b->c``."""
+    reached = routes.where(F.col("dist").isNotNull())
+    return reached.select("node", "dist", joined("route", "->").alias("route"))
+
+
 def edge_load(routes: DataFrame) -> DataFrame:
     """``(src, dst, n_routes)``: how many of the given ``route`` arrays take each step."""
     n_steps = F.size("route") - 1

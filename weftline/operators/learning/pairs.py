@@ -88,4 +88,5 @@ def match_probabilities(reports: DataFrame, sets: DataFrame, held_out: Column) -
         )
     ).frame
     model = UNTRAINED_MATCHER.refit(pairs.where(F.col("trains")), "is_match")
-    return pairs.where(~F.col("trains")).select("id1", "id2", model.probability().alias("probability"))
+    probability = model.probability().alias("probability")
+    return pairs.where(~F.col("trains")).select("id1", "id2", probability)

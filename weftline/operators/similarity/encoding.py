@@ -136,5 +136,5 @@ def encode_by_hash(sets: DataFrame) -> DataFrame:
     tiers = [", ".join(f"{row['hashed']}L" for row in top[:length]) for length in POPULARITY_TIERS]
     grade = " + ".join(f"int(hashed IN ({tier}))" for tier in tiers) if top else "0"
     hashed = sets.withColumn("hashes", F.transform("elements", lambda element: F.xxhash64(element)))
-    grades = F.expr(f"transform(hashes, hashed -> {grade})")
-    return encode_naturally(hashed.withColumn("elements", F.zip_with(grades, "hashes", graded_hash)))
+    tokens = F.zip_with(F.expr(f"transform(hashes, hashed -> {grade})"), "hashes", graded_hash)
+    return encode_naturally(hashed.withColumn("elements", tokens))

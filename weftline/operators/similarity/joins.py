@@ -85,9 +85,8 @@ def membership_join(
     if (large.metrics["largest"] or 0) <= array_limit:
         return _join_as_arrays(rows, measure, order)
 
-    sized = materialize(
-        HotKeys.from_counts(large, "id", "size").join(rows, large.frame, "id", "left", by=["element"])
-    ).frame
+    giants = HotKeys.from_counts(large, "id", "size")
+    sized = materialize(giants.join(rows, large.frame, "id", "left", by=["element"])).frame
     pairs = _join_as_arrays(sized.where(size.isNull() | (size <= array_limit)), measure, order)
     if large.rows < 2:
         return pairs

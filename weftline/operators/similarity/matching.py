@@ -16,6 +16,7 @@ from weftline.functions.sets import surely_missing
 from weftline.operators.similarity.copies import Copies
 from weftline.operators.similarity.encoding import UNWEIGHTED, Weights
 from weftline.operators.similarity.measures import Measure
+from weftline.operators.similarity.stages import suffixed
 from weftline.operators.skew import balanced_join
 from weftline.sources.scratch import materialize
 
@@ -90,10 +91,8 @@ class Matcher:
 
         Signatures bound the overlap further, and a crowded token is tiled over many tasks.
         """
-        first, second = (
-            entries.select("token", *(F.col(c).alias(f"{c}{side}") for c in (*SUMMARY, "rest")))
-            for side, entries in ((1, smaller), (2, larger))
-        )
+        first = smaller.select("token", *suffixed([*SUMMARY, "rest"], 1))
+        second = larger.select("token", *suffixed([*SUMMARY, "rest"], 2))
         size1, size2 = F.col("size1"), F.col("size2")
         probe1, probe2 = F.col("probe1"), F.col("probe2")
         signature1, signature2 = F.col("signature1"), F.col("signature2")
@@ -114,10 +113,9 @@ class Matcher:
         )
 
     def _verify(self, candidates: DataFrame, groups: DataFrame) -> DataFrame:
-        groups = groups.select("group", "probe", "n_copies", "size", "tokens")
+        details = ["group", "probe", "n_copies", "size", "tokens"]
         for side in (1, 2):
-            renamed = groups.toDF(*(f"{name}{side}" for name in groups.columns))
-            candidates = candidates.join(renamed, f"group{side}")
+            candidates = candidates.join(groups.select(suffixed(details, side)), f"group{side}")
         figures = F.col("overlap"), F.col("size1"), F.col("size2")
         return (
             candidates.withColumn(

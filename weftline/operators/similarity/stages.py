@@ -7,6 +7,8 @@ work.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ from weftline.operators.skew import HotKeys, balanced_join
 from weftline.sources.scratch import materialize
 
 
+def suffixed(names: Sequence[str], side: int) -> list[Column]:
+    """Columns renamed for one side of a self-join: ``id`` becomes ``id1`` or ``id2``."""
+    return [F.col(name).alias(f"{name}{side}") for name in names]
+
+
 def memberships_of(sets: DataFrame) -> DataFrame:
     """Replace ``elements`` by one row per ``element``."""
     return sets.withColumn("element", F.explode("elements")).drop("elements")
@@ -85,8 +92,8 @@ def prefix_index(ordered_sets: DataFrame, threshold: float) -> DataFrame:
 
 def candidate_pairs(index: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``id1 < id2`` that share an entry of a ``prefix_index`` and are close in size."""
-    index = materialize(index.select("element", "id", "size")).frame
-    first, second = (index.toDF("element", f"id{side}", f"size{side}") for side in (1, 2))
+    index = materialize(index).frame
+    first, second = (index.select("element", *suffixed(["id", "size"], side)) for side in (1, 2))
     size1, size2 = F.col("size1"), F.col("size2")
     return (
         balanced_join(first, second, "element", by=["id1"], tiled=True)

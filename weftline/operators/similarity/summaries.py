@@ -17,6 +17,7 @@ from weftline.operators.ranking import top_per_group
 from weftline.operators.similarity.joins import match_sets
 from weftline.operators.similarity.matching import Matcher, Matches
 from weftline.operators.similarity.measures import Jaccard
+from weftline.operators.skew import balanced_join
 from weftline.sources.scratch import materialize
 
 
@@ -43,12 +44,9 @@ def _shortlists(matches: Matches, length: int) -> DataFrame:
     Entries are ``(similarity, id)``, most similar first, then by id. All members of a group share
     one list, which only the ``length`` smallest ids of another group can enter.
     """
-    front = top_per_group(matches.members, ["group"], ["id"], length)
-    offers = (
-        _from_each_end(matches.links)
-        .where(F.col("probe"))
-        .join(front.select(F.col("group").alias("partner"), "id"), "partner")
-    )
+    front = top_per_group(matches.members, ["group"], ["id"], length).select("group", "id")
+    links = materialize(_from_each_end(matches.links).where("probe")).frame
+    offers = balanced_join(links, front.toDF("partner", "id"), "partner", by=["group"])
     lists = (
         top_per_group(offers, ["group"], [F.desc("similarity"), "id"], length)
         .groupBy("group")

@@ -1,7 +1,7 @@
 WITH
 {{links}},
-incoming AS (SELECT dst AS node, count(*) AS n, count(DISTINCT src) AS d FROM sightings GROUP BY dst),
-outgoing AS (SELECT src AS node, count(*) AS n, count(DISTINCT dst) AS d FROM sightings GROUP BY src)
+incoming(node, n, d) AS (SELECT dst, count(*), count(DISTINCT src) FROM sightings GROUP BY dst),
+outgoing(node, n, d) AS (SELECT src, count(*), count(DISTINCT dst) FROM sightings GROUP BY src)
 SELECT node,
     coalesce(incoming.n, 0) AS in_links, coalesce(outgoing.n, 0) AS out_links,
     coalesce(incoming.d, 0) AS in_neighbors, coalesce(outgoing.d, 0) AS out_neighbors

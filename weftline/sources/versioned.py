@@ -21,6 +21,9 @@ from weftline.sources.files import Files, OwnFolder
 # Names a delivery of rows: free text for a batch load, the batch number for a stream.
 LoadId = str | int
 
+# A table is rewritten as one folder after this many appends, to keep it quick to list.
+MAX_PARTS = 512
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -86,7 +89,10 @@ class VersionedTable:
         return rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
 
     def append(self, rows: DataFrame, load: LoadId | None = None) -> None:
-        self._write(rows, load, keep_rows=True)
+        if len(self.head().parts) < MAX_PARTS:
+            self._write(rows, load, keep_rows=True)
+        else:
+            self.replace(self.read().unionByName(self.conform(rows)), load)
 
     def replace(self, rows: DataFrame, load: LoadId | None = None) -> None:
         """Swap the table's content for ``rows``, which may be computed from ``read()``."""

@@ -22,7 +22,8 @@ class NewInlinksStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "src long, dst long, seen_at timestamp_ntz"
-        self.first_seen = UpsertTable(VersionedTable(spark, f"{path}/first_seen", schema), _earliest)
+        stored = VersionedTable(spark, f"{path}/first_seen", schema)
+        self.first_seen = UpsertTable(stored, _earliest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("src", "dst", "seen_at").dropna()
