@@ -3,7 +3,6 @@ import random
 from collections import defaultdict
 from datetime import datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import area_under_curve, flipped, nodes_of, targets_of, usable

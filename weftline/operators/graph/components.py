@@ -11,8 +11,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftline.operators.graph.edges import complete_links, reversed_edges
-from weftline.operators.graph.layout import Graph, each_direction
+from weftline.operators.graph.edges import complete_links, symmetric_links
+from weftline.operators.graph.layout import Graph, each_direction, side_by_side
 from weftline.operators.graph.search import Label, Search
 from weftline.operators.skew import HotKeys, balanced_join
 from weftline.sources.scratch import materialize
@@ -42,14 +42,17 @@ def _lot(attempt: int) -> Column:
     return F.xxhash64(F.lit(attempt), F.col("node").cast("long"))
 
 
-def weak_labels(edges: DataFrame, level: int = 0) -> DataFrame:
+def weak_labels(edges: DataFrame) -> DataFrame:
     """``(node, label)``, where the label is one and the same node for a whole weak component.
 
     Each node takes the label of the lowest lot within a few steps of it. Nodes with one label are
-    then contracted into one, and the smaller graph is labeled in turn. Lots are random, so every
-    level shrinks the graph by a constant factor, and even a long chain needs only a few levels.
+    then merged into one, and the smaller graph is labeled in turn. Lots are random, so every level
+    shrinks the graph by a constant factor, and even a long chain needs only a few levels.
     """
-    graph = Graph(edges.unionByName(reversed_edges(edges)).distinct())
+    return _label_and_shrink(Graph(symmetric_links(edges)), level=0)
+
+
+def _label_and_shrink(graph: Graph, level: int) -> DataFrame:
     seeds = graph.nodes.select("node", _lot(level).alias("lot"), F.col("node").alias("label"))
     lowest_lot = Label(rank={"lot": F.col("lot")}, carried={"label": F.col("label")})
     with graph.walk() as walk:
@@ -58,14 +61,16 @@ def weak_labels(edges: DataFrame, level: int = 0) -> DataFrame:
     labels = search.labels().select("node", "label")
     if search.settled:
         return labels
-    contracted = graph.with_end_values(labels).select("src_label", "dst_label").toDF("src", "dst")
-    between_groups = contracted.where(F.col("src") != F.col("dst"))
-    return merge_groups(labels, weak_labels(between_groups, level + 1))
+    ends = graph.with_end_values(labels).select("src_label", "dst_label").toDF("src", "dst")
+    smaller = Graph(ends.where(F.col("src") != F.col("dst")).distinct())
+    if not smaller.n_edges:
+        return labels
+    return merge_groups(labels, _label_and_shrink(smaller, level + 1))
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """The groups of nodes that are joined by edges when direction is ignored."""
-    return name_groups(weak_labels(complete_links(edges)))
+    return name_groups(weak_labels(edges))
 
 
 def _leaders(graph: Graph, attempt: int) -> DataFrame:
@@ -85,11 +90,7 @@ def _leaders(graph: Graph, attempt: int) -> DataFrame:
     )
     with graph.walk(two_way=True) as walk:
         found = Search(walk, each_direction(seeds), label).finish()
-    backward = F.col("backward")
-    return found.groupBy("node").agg(
-        F.max(F.when(~backward, F.col("leader"))).alias("above"),
-        F.max(F.when(backward, F.col("leader"))).alias("below"),
-    )
+    return side_by_side(found, "leader", forward="above", backward="below")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -108,10 +109,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
         & (F.col("src") != F.col("dst"))
     )
     placed = whole.nodes.select("node", F.col("node").alias("above")).limit(0)
-    for attempt in count():
-        if not graph.n_edges:
-            break
-        leaders = materialize(_leaders(graph, attempt)).frame
+    attempts = count()
+    while graph.n_edges:
+        leaders = materialize(_leaders(graph, next(attempts))).frame
         placed = placed.unionByName(leaders.where(resolved).select("node", "above"))
         graph = Graph(graph.with_end_values(leaders).where(still_open).select("src", "dst"))
 

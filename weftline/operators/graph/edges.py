@@ -38,6 +38,12 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
+def symmetric_links(edges: DataFrame) -> DataFrame:
+    """The distinct ``(src, dst)`` of the complete edges, each in both directions."""
+    both_ways = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst")
+    return complete_links(edges).select(both_ways).distinct()
+
+
 def edge_ends(edges: DataFrame) -> DataFrame:
     """Two rows per edge, one for the ``node`` at each end; ``outgoing`` is true at its start."""
     start = F.struct(F.col("src").alias("node"), F.lit(True).alias("outgoing"))

@@ -18,7 +18,7 @@ from weftline.sources.scratch import materialize
 # A walk uses every core unless partitions would get smaller than the first figure, and more
 # partitions than cores if they would get larger than the second.
 MIN_ROWS_PER_PARTITION = 20_000
-MAX_ROWS_PER_PARTITION = 4_000_000
+MAX_ROWS_PER_PARTITION = 16_000_000
 
 WALK_SETTINGS = {
     # Every step has to line up with the cached edges, which leaves nothing to adapt.
@@ -40,6 +40,15 @@ def each_direction(rows: DataFrame) -> DataFrame:
     return rows.withColumn("backward", F.explode(F.array(F.lit(False), F.lit(True))))
 
 
+def side_by_side(rows: DataFrame, value: str, forward: str, backward: str) -> DataFrame:
+    """Undo ``each_direction``: one row per node, with each direction's ``value`` in a column."""
+    is_backward = F.col("backward")
+    return rows.groupBy("node").agg(
+        F.max(F.when(~is_backward, F.col(value))).alias(forward),
+        F.max(F.when(is_backward, F.col(value))).alias(backward),
+    )
+
+
 @dataclass(frozen=True)
 class Walk:
     """The moves of a graph, cached, partitioned and sorted by the ``node`` they start from.

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weftline.functions.numbers import quotient
 from weftline.operators.graph.edges import complete_links, undirected_links
-from weftline.operators.graph.layout import Graph, each_direction
+from weftline.operators.graph.layout import Graph, each_direction, side_by_side
 from weftline.operators.graph.search import Label, Search
 from weftline.sources.scratch import materialize
 
@@ -21,15 +22,8 @@ def hop_distances(edges: DataFrame, start: int | None = None) -> DataFrame:
     seeds = graph.nodes.where(is_start).select("node", F.lit(0).alias("hops"))
     with graph.walk(two_way=True) as walk:
         reached = Search(walk, each_direction(seeds), Label({"hops": F.col("hops") + 1})).finish()
-    backward = F.col("backward")
-    return (
-        reached.unionByName(graph.nodes.select("node"), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.min(F.when(~backward, F.col("hops"))).alias("hops_from"),
-            F.min(F.when(backward, F.col("hops"))).alias("hops_to"),
-        )
-    )
+    with_unreached = reached.unionByName(graph.nodes.select("node"), allowMissingColumns=True)
+    return side_by_side(with_unreached, "hops", forward="hops_from", backward="hops_to")
 
 
 def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -121,3 +115,22 @@ def neighbor_overlap(edges: DataFrame) -> DataFrame:
             (n_shared / (F.max("degrees") - n_shared)).alias("similarity"),
         )
     )
+
+
+def clustering_coefficients(edges: DataFrame) -> DataFrame:
+    """``(node, n_neighbors, n_triangles, coefficient)`` for each node that has a neighbor.
+
+    The coefficient is the share of its pairs of neighbors that are linked, ignoring direction. It
+    is null for a node with a single neighbor.
+    """
+    n_neighbors, closed_wedges = F.count("*"), F.sum("n_shared")
+    return (
+        neighbor_overlap(edges)
+        .select(F.explode(F.array("node1", "node2")).alias("node"), "n_shared")
+        .groupBy("node")
+        .agg(
+            n_neighbors.alias("n_neighbors"),
+            quotient(closed_wedges, F.lit(2)).alias("n_triangles"),
+            F.try_divide(closed_wedges, n_neighbors * (n_neighbors - 1.0)).alias("coefficient"),
+        )
+    )

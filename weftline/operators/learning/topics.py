@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftline.operators.ranking import global_rank
+from weftline.operators.ranking import global_rank, top_per_group
 from weftline.operators.text import document_terms
 from weftline.sources.scratch import materialize
 
 # The model is a dense topics-by-terms matrix that every task receives, so its width is bounded.
 MAX_VOCABULARY = 1_000_000
 
-# Each training iteration learns from a fresh draw of about this many documents.
-DOCUMENTS_PER_ITERATION = 4_000
+# Training goes over the whole corpus this often, in mini-batches of at least this many documents.
+MIN_EPOCHS = 2
+MIN_BATCH_DOCUMENTS = 2_000
 
 TOPIC_SCHEMA = "topic int, place int, term string, weight double"
 
@@ -26,59 +27,73 @@ def topics(
     n_topics: int,
     n_terms: int = 10,
     *,
-    vocabulary_size: int = 5_000,
+    vocabulary_size: int = 20_000,
     max_document_share: float = 0.2,
-    iterations: int = 30,
+    iterations: int = 20,
     seed: int = 1,
 ) -> DataFrame:
-    """``(topic, place, term, weight)``: each topic's likeliest terms and their probabilities.
+    """``(topic, place, term, weight)``: each topic's most telling terms and their probabilities.
 
-    The model's vocabulary is the ``vocabulary_size`` most widespread terms that say something: they
-    are in at least two documents, and in at most ``max_document_share`` of them. Counts are damped
-    to ``1 + log2(count)``, which bounds a document's length and keeps a giant one from taking over.
+    The model knows the ``vocabulary_size`` most widespread terms that can tell topics apart: those
+    in at least two documents and in at most ``max_document_share`` of them. A term is telling if
+    it is both likely in a topic and largely confined to it.
     """
     if not 1 <= vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"vocabulary_size must be between 1 and {MAX_VOCABULARY}")
-    uses = materialize(document_terms(lines, document)).frame
-    most_holders = max(2, max_document_share * uses.select(document).distinct().count())
-    by_spread = [F.desc("n_holders"), "term"]
-    vocabulary = global_rank(
-        uses.groupBy("term")
-        .agg(F.count("*").alias("n_holders"))
-        .where(F.col("n_holders").between(2, most_holders))
-        .orderBy(*by_spread)
-        .limit(vocabulary_size),
-        by_spread,
-        "term_index",
-    ).select("term_index", "term")
+    uses = materialize(document_terms(lines, document).toDF("document", "term", "n_uses")).frame
+    vocabulary = _vocabulary(uses, vocabulary_size, max_document_share)
     words = [row["term"] for row in sorted(vocabulary.collect())]
     if not words:
         return lines.sparkSession.createDataFrame([], TOPIC_SCHEMA)
 
-    damped = F.array_repeat("term", (1 + F.log2("n_uses")).cast("int"))
-    bags = (
-        uses.join(F.broadcast(vocabulary), "term", "left_semi")
-        .groupBy(document)
-        .agg(F.flatten(F.collect_list(damped)).alias("bag"))
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, document)
-        .sortWithinPartitions(document)
-    )
     vectorizer = CountVectorizerModel.from_vocabulary(words, inputCol="bag", outputCol="features")
-    vectors = materialize(vectorizer.transform(bags).select("features"))
+    vectors = materialize(vectorizer.transform(_bags(uses, vocabulary)).select("features"))
     model = LDA(
         k=n_topics,
         maxIter=iterations,
         seed=seed,
-        subsamplingRate=min(1.0, DOCUMENTS_PER_ITERATION / vectors.rows),
+        subsamplingRate=min(1.0, max(MIN_EPOCHS / iterations, MIN_BATCH_DOCUMENTS / vectors.rows)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(vectors.frame)
 
-    entries = F.arrays_zip("termIndices", "termWeights")
+    entries = F.inline(F.arrays_zip("termIndices", "termWeights")).alias("term_index", "weight")
+    weight = F.col("weight")
+    confinement = weight / F.sum(weight).over(Window.partitionBy("term_index"))
+    scored = (
+        model.describeTopics(len(words))
+        .select("topic", entries)
+        .withColumn("telling", weight * confinement**3)
+    )
+    best = top_per_group(scored, ["topic"], [F.desc("telling"), "term_index"], n_terms)
+    return best.join(vocabulary, "term_index").select("topic", "place", "term", "weight")
+
+
+def _vocabulary(uses: DataFrame, size: int, max_document_share: float) -> DataFrame:
+    """At most ``size`` rows of ``(term_index, term)``."""
+    most_holders = max(2, max_document_share * uses.select("document").distinct().count())
+    by_spread = [F.desc("n_holders"), "term"]
+    chosen = (
+        uses.groupBy("term")
+        .agg(F.count("*").alias("n_holders"))
+        .where(F.col("n_holders").between(2, most_holders))
+        .orderBy(*by_spread)
+        .limit(size)
+    )
+    return global_rank(chosen, by_spread, "term_index").select("term_index", "term")
+
+
+def _bags(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each document's known terms, in a fixed order of documents so that training repeats.
+
+    Counts are damped to ``1 + log2(count)``, which bounds the length of a bag and keeps a giant
+    document from taking over.
+    """
+    damped = F.array_repeat("term", (1 + F.log2("n_uses")).cast("int"))
     return (
-        model.describeTopics(n_terms)
-        .select("topic", F.posexplode(entries).alias("index", "entry"))
-        .join(F.broadcast(vocabulary), F.col("entry.termIndices") == F.col("term_index"))
-        .select("topic", F.col("index") + 1, "term", "entry.termWeights")
-        .toDF("topic", "place", "term", "weight")
+        uses.join(F.broadcast(vocabulary), "term", "left_semi")
+        .groupBy("document")
+        .agg(F.flatten(F.collect_list(damped)).alias("bag"))
+        .repartition(uses.sparkSession.sparkContext.defaultParallelism, "document")
+        .sortWithinPartitions("document")
     )

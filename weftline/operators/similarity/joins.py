@@ -76,15 +76,12 @@ def membership_join(
     rows = materialize(memberships.select("id", "element").dropna().distinct()).frame
     array_limit = HOT_KEY_ROWS.of(rows.sparkSession)
     size = F.col("size")
-    large = materialize(
-        rows.groupBy("id")
-        .agg(F.count("*").alias("size"))
-        .where(size >= math.floor(measure.threshold * array_limit)),
-        largest=F.max("size"),
-    )
-    if (large.metrics["largest"] or 0) <= array_limit:
+    sizes = rows.groupBy("id").agg(F.count("*").alias("size"))
+    if sizes.where(size > array_limit).isEmpty():
         return _join_as_arrays(rows, measure, order)
 
+    smallest_partner = math.floor(measure.threshold * array_limit)
+    large = materialize(sizes.where(size >= smallest_partner), largest=F.max("size"))
     giants = HotKeys.from_counts(large, "id", "size")
     sized = materialize(giants.join(rows, large.frame, "id", "left", by=["element"])).frame
     pairs = _join_as_arrays(sized.where(size.isNull() | (size <= array_limit)), measure, order)

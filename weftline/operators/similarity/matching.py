@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.sets import surely_missing
@@ -113,6 +113,7 @@ class Matcher:
         )
 
     def _verify(self, candidates: DataFrame, groups: DataFrame) -> DataFrame:
+        """Score candidates exactly. These are plain shuffle joins, which Spark splits if skewed."""
         details = ["group", "probe", "n_copies", "size", "tokens"]
         for side in (1, 2):
             candidates = candidates.join(groups.select(suffixed(details, side)), f"group{side}")

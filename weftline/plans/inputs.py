@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.sources.reports import write_lines
-from weftline.sources.scratch import scratch_folder
-from weftline.sources.tables import read_table
+from weftline.sources.scratch import scratch_folder, scratch_scope
 
 
 def new_output_path(spark: SparkSession) -> str:
@@ -17,11 +16,18 @@ def new_output_path(spark: SparkSession) -> str:
     return f"{scratch_folder(spark, 'job').path}/output"
 
 
-def as_text_files(spark: SparkSession, data_dir: str, table: str, column: str) -> str:
-    """Save a column as text files, one line per row and null as an empty line; returns the path."""
-    path = scratch_folder(spark, "text").path
-    write_lines(read_table(spark, data_dir, table), path, [column])
-    return path
+def run_on_text_files(job: Callable, lines: DataFrame, **arguments) -> str:
+    """Run a file-to-file job on a one-column table, and return the path of its output.
+
+    The table is saved as text files for the length of the job, with null as an empty line.
+    """
+    spark = lines.sparkSession
+    output_path = new_output_path(spark)
+    with scratch_scope(spark):
+        input_path = scratch_folder(spark, "text").path
+        write_lines(lines, input_path, lines.columns)
+        job(spark, input_path, output_path, **arguments)
+    return output_path
 
 
 def loads_by_day(rows: DataFrame, timestamp: str, n_loads: int) -> Iterator[tuple[str, DataFrame]]:

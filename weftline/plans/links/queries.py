@@ -12,7 +12,7 @@ from weftline.operators.graph.communities import communities
 from weftline.operators.learning.link_prediction import predict_links
 from weftline.operators.similarity.joins import membership_join
 from weftline.operators.similarity.measures import Jaccard
-from weftline.plans.inputs import as_text_files, loads_by_day, new_output_path
+from weftline.plans.inputs import loads_by_day, new_output_path, run_on_text_files
 from weftline.sources.reports import read_report
 from weftline.sources.tables import read_table
 from weftline.streaming.links import NewInlinksStream
@@ -25,8 +25,8 @@ def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reverse_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each node, the nodes that link to it, as the file-to-file job writes them."""
-    output = new_output_path(spark)
-    reverse_graph(spark, as_text_files(spark, data_dir, "link_lines", "line"), output)
+    lines = read_table(spark, data_dir, "link_lines").select("line")
+    output = run_on_text_files(reverse_graph, lines)
     return read_report(spark, output, "node long, neighbors string")
 
 
@@ -57,6 +57,11 @@ def link_neighbor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.neighbor_overlap(_sightings(spark, data_dir))
 
 
+def link_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each node's neighbors link to each other, which tells portals from members."""
+    return links.clustering_coefficients(_sightings(spark, data_dir))
+
+
 def link_hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest links from the smallest node to every node, and from every node back to it."""
     return links.hop_distances(_sightings(spark, data_dir))

@@ -10,7 +10,7 @@ from weftline.incremental.routes import ResumableSearch, RouteTable
 from weftline.jobs import graph as jobs
 from weftline.jobs.loading import load_roads
 from weftline.operators.graph import edges, paths, routing
-from weftline.plans.inputs import as_text_files, new_output_path
+from weftline.plans.inputs import new_output_path, run_on_text_files
 from weftline.sources.reports import read_report
 from weftline.sources.tables import read_table
 
@@ -29,9 +29,8 @@ def _main_depot(spark: SparkSession, data_dir: str) -> int | None:
 
 def shortest_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest route from node 0 to every node, as the file-to-file job writes it."""
-    output = new_output_path(spark)
-    lines = as_text_files(spark, data_dir, "road_lines", "line")
-    jobs.shortest_paths(spark, lines, output, source=0)
+    lines = read_table(spark, data_dir, "road_lines").select("line")
+    output = run_on_text_files(jobs.shortest_paths, lines, source=0)
     return read_report(spark, output, "node long, dist double, route string")
 
 
@@ -72,6 +71,11 @@ def routes_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.routes_to(_roads(spark, data_dir), _main_depot(spark, data_dir))
 
 
+def depot_return_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost from the main depot to each node and back, which shows up one-way traps."""
+    return paths.there_and_back(_roads(spark, data_dir), _main_depot(spark, data_dir))
+
+
 def nearest_depot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depot that reaches each node most cheaply."""
     return routing.nearest_depot(_roads(spark, data_dir), _depots(spark, data_dir))

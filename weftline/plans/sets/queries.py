@@ -15,14 +15,14 @@ from weftline.operators.learning.pairs import match_probabilities, tune_threshol
 from weftline.operators.similarity import joins, stages, summaries
 from weftline.operators.similarity.copies import identical_sets
 from weftline.operators.similarity.measures import Jaccard
-from weftline.plans.inputs import as_text_files, new_output_path
+from weftline.plans.inputs import new_output_path, run_on_text_files
 from weftline.sources.reports import read_pairs
 from weftline.sources.scratch import materialize
 from weftline.sources.tables import read_table
 from weftline.streaming.replay import replay
 from weftline.streaming.sets import SetUpsertStream, SimilarityJoinStream
 
-N_OUTPUT_FILES = 4
+N_FILES = 4
 
 
 def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,17 +36,15 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs with a Jaccard similarity of 0.5 or more, as the file-to-file job writes them."""
-    output = new_output_path(spark)
-    lines = as_text_files(spark, data_dir, "set_lines", "line")
-    jobs.similarity_join(spark, lines, output, threshold=0.5, n_files=N_OUTPUT_FILES)
+    lines = read_table(spark, data_dir, "set_lines").select("line")
+    output = run_on_text_files(jobs.similarity_join, lines, threshold=0.5, n_files=N_FILES)
     return read_pairs(spark, output, "similarity")
 
 
 def similarity_join_ranked_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs at 0.8 or more, from the job that also writes element counts and their order."""
-    output = new_output_path(spark)
-    lines = as_text_files(spark, data_dir, "set_lines", "line")
-    jobs.ranked_similarity_join(spark, lines, output, threshold=0.8, n_files=N_OUTPUT_FILES)
+    lines = read_table(spark, data_dir, "set_lines").select("line")
+    output = run_on_text_files(jobs.ranked_similarity_join, lines, threshold=0.8, n_files=N_FILES)
     return read_pairs(spark, output, "similarity")
 
 
@@ -88,10 +86,15 @@ def score_reported_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_reported_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reported pair with its highest score, as the exported files hold them."""
     output = new_output_path(spark)
-    jobs.export_distinct_pairs(_reports(spark, data_dir), output, N_OUTPUT_FILES)
+    jobs.export_distinct_pairs(_reports(spark, data_dir), output, N_FILES)
     return read_pairs(spark, output, "score")
 
 
+def similar_set_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of catalog records with a Jaccard similarity of 0.5 or more."""
+    return joins.similarity_join(_sets(spark, data_dir), 0.5)
+
+
 def best_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each incoming set of the change feed, the most similar other record at 0.5 or more."""
     changes = read_table(spark, data_dir, "set_changes").where(~F.col("removed"))

@@ -10,11 +10,10 @@ from weftline.jobs import text as jobs
 from weftline.operators import text
 from weftline.operators.learning.classify import predict_labels
 from weftline.operators.learning.topics import topics
-from weftline.operators.ranking import global_rank
 from weftline.operators.similarity.counting import join_by_counting
 from weftline.operators.similarity.joins import membership_join
 from weftline.operators.similarity.measures import Jaccard
-from weftline.plans.inputs import as_text_files, loads_by_day, new_output_path
+from weftline.plans.inputs import loads_by_day, new_output_path, run_on_text_files
 from weftline.sources.reports import read_report
 from weftline.sources.scratch import materialize
 from weftline.sources.tables import read_table
@@ -35,18 +34,15 @@ def _each_line_once(corpus: DataFrame, *columns: str) -> DataFrame:
 
 def avg_word_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean word length per initial letter, as the file-to-file job writes it."""
-    output = new_output_path(spark)
-    jobs.avg_word_length(spark, as_text_files(spark, data_dir, "corpus_lines", "text"), output)
+    output = run_on_text_files(jobs.avg_word_length, _corpus(spark, data_dir).select("text"))
     return read_report(spark, output, "letter string, avg_len double")
 
 
 def top_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 terms found in the most lines, as the file-to-file job writes them."""
-    output = new_output_path(spark)
-    jobs.top_terms(spark, as_text_files(spark, data_dir, "corpus_lines", "text"), output, k=100)
-    report = read_report(spark, output, "term string, n_lines long")
-    ranked = global_rank(report, text.most_widespread_first(), "rank")
-    return ranked.select((F.col("rank") + 1).cast("int").alias("place"), "term", "n_lines")
+    k = 100
+    output = run_on_text_files(jobs.top_terms, _corpus(spark, data_dir).select("text"), k=k)
+    return text.rank_terms(read_report(spark, output, "term string, n_lines long"), [], k)
 
 
 def word_table(spark: SparkSession, data_dir: str) -> DataFrame:

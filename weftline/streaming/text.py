@@ -24,6 +24,10 @@ class AvgWordLengthStream(StreamJob):
             spark, f"{path}/averages", "letter string, n_words long, avg_len double"
         )
 
+    def settings(self) -> dict[str, str]:
+        """Every partition checkpoints a state store per batch, and 26 letters need few."""
+        return {"spark.sql.shuffle.partitions": "4"}
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return avg_word_length(stream)
 
