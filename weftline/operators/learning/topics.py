@@ -1,99 +1,117 @@
-"""Topics of a corpus by latent Dirichlet allocation."""
+"""Topics of a corpus, by non-negative factorization of its TF-IDF matrix.
 
-from __future__ import annotations
-
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+Documents and terms each get one loading per topic, and take turns to fit theirs to the other side's
+by least squares, with negative loadings set to 0 (Berry et al., 2007). Both sides stay tables, so
+every document and the whole vocabulary take part; only a topics-by-topics matrix is collected.
+"""
 
-from weftline.operators.ranking import global_rank, top_per_group
-from weftline.operators.text import document_terms
-from weftline.sources.scratch import materialize
+from __future__ import annotations
 
-# The model is a dense topics-by-terms matrix that every task receives, so its width is bounded.
-MAX_VOCABULARY = 1_000_000
+from itertools import combinations_with_replacement
 
-# Training goes over the whole corpus this often, in mini-batches of at least this many documents.
-MIN_EPOCHS = 2
-MIN_BATCH_DOCUMENTS = 2_000
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-TOPIC_SCHEMA = "topic int, place int, term string, weight double"
+from weftline.operators.graph.layout import Graph, Walk
+from weftline.operators.ranking import top_per_group
+from weftline.operators.skew import HotKeys
+from weftline.operators.text import weighed_terms
+from weftline.sources.scratch import Stored, materialize
 
 
 def topics(
-    lines: DataFrame,
-    document: str,
-    n_topics: int,
-    n_terms: int = 10,
-    *,
-    vocabulary_size: int = 20_000,
-    max_document_share: float = 0.2,
-    iterations: int = 20,
-    seed: int = 1,
+    lines: DataFrame, document: str, n_topics: int, n_terms: int = 10, iterations: int = 8
 ) -> DataFrame:
-    """``(topic, place, term, weight)``: each topic's most telling terms and their probabilities.
+    """``(topic, place, term, weight)``: each topic's heaviest terms.
 
-    The model knows the ``vocabulary_size`` most widespread terms that can tell topics apart: those
-    in at least two documents and in at most ``max_document_share`` of them. A term is telling if
-    it is both likely in a topic and largely confined to it.
+    ``document`` names an integer id column. A topic's weights over all terms have length 1. A
+    corpus with too little variety gives fewer topics or terms than were asked for.
     """
-    if not 1 <= vocabulary_size <= MAX_VOCABULARY:
-        raise ValueError(f"vocabulary_size must be between 1 and {MAX_VOCABULARY}")
-    uses = materialize(document_terms(lines, document).toDF("document", "term", "n_uses")).frame
-    vocabulary = _vocabulary(uses, vocabulary_size, max_document_share)
-    words = [row["term"] for row in sorted(vocabulary.collect())]
-    if not words:
-        return lines.sparkSession.createDataFrame([], TOPIC_SCHEMA)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(words, inputCol="bag", outputCol="features")
-    vectors = materialize(vectorizer.transform(_bags(uses, vocabulary)).select("features"))
-    model = LDA(
-        k=n_topics,
-        maxIter=iterations,
-        seed=seed,
-        subsamplingRate=min(1.0, max(MIN_EPOCHS / iterations, MIN_BATCH_DOCUMENTS / vectors.rows)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(vectors.frame)
-
-    entries = F.inline(F.arrays_zip("termIndices", "termWeights")).alias("term_index", "weight")
-    weight = F.col("weight")
-    confinement = weight / F.sum(weight).over(Window.partitionBy("term_index"))
-    scored = (
-        model.describeTopics(len(words))
-        .select("topic", entries)
-        .withColumn("telling", weight * confinement**3)
+    if n_topics < 1 or iterations < 1:
+        raise ValueError("n_topics and iterations must be at least 1")
+    uses, vocabulary = weighed_terms(lines, document)
+    graph = Graph(_unit_vectors(uses, document))
+    with graph.walk(two_way=True) as walk:
+        fit = _Factorization(walk, n_topics)
+        loadings = fit.random_loadings(graph.nodes.where(F.col("out_degree") > 0))
+        for _ in range(2 * iterations - 1):
+            loadings = fit.other_side(loadings)
+
+    lengths = np.sqrt(fit.gram(loadings).diagonal()).tolist()
+    weights = (
+        loadings.frame.select("node", F.posexplode(F.array(*fit.columns)).alias("topic", "loading"))
+        .where(F.col("loading") > 0)
+        .join(vocabulary, F.col("node") == F.col("term_id"))
+        .withColumn("weight", F.col("loading") / F.get(F.lit(lengths), "topic"))
     )
-    best = top_per_group(scored, ["topic"], [F.desc("telling"), "term_index"], n_terms)
-    return best.join(vocabulary, "term_index").select("topic", "place", "term", "weight")
-
-
-def _vocabulary(uses: DataFrame, size: int, max_document_share: float) -> DataFrame:
-    """At most ``size`` rows of ``(term_index, term)``."""
-    most_holders = max(2, max_document_share * uses.select("document").distinct().count())
-    by_spread = [F.desc("n_holders"), "term"]
-    chosen = (
-        uses.groupBy("term")
-        .agg(F.count("*").alias("n_holders"))
-        .where(F.col("n_holders").between(2, most_holders))
-        .orderBy(*by_spread)
-        .limit(size)
-    )
-    return global_rank(chosen, by_spread, "term_index").select("term_index", "term")
+    best = top_per_group(weights, ["topic"], [F.desc("weight"), "term"], n_terms)
+    return best.select("topic", "place", "term", "weight")
 
 
-def _bags(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each document's known terms, in a fixed order of documents so that training repeats.
+def _unit_vectors(uses: DataFrame, document: str) -> DataFrame:
+    """Edges from documents to terms, weighted so that a giant document counts like any other.
 
-    Counts are damped to ``1 + log2(count)``, which bounds the length of a bag and keeps a giant
-    document from taking over.
+    A term of a single document ties it to no other, and so belongs to no topic.
     """
-    damped = F.array_repeat("term", (1 + F.log2("n_uses")).cast("int"))
+    weight = (1 + F.ln("n_uses")) * F.col("rarity")
+    shared = uses.where((F.col("n_holders") > 1) & (F.col("rarity") > 0))
+    edges = shared.select(document, "term_id", weight).toDF("src", "dst", "weight")
+    edges = materialize(edges).frame
+    lengths = materialize(
+        edges.groupBy("src").agg(
+            F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"), F.count("*").alias("n_terms")
+        ),
+        largest=F.max("n_terms"),
+    )
     return (
-        uses.join(F.broadcast(vocabulary), "term", "left_semi")
-        .groupBy("document")
-        .agg(F.flatten(F.collect_list(damped)).alias("bag"))
-        .repartition(uses.sparkSession.sparkContext.defaultParallelism, "document")
-        .sortWithinPartitions("document")
+        HotKeys.from_counts(lengths, "src", "n_terms")
+        .join(edges, lengths.frame, "src", by=["dst"])
+        .select("src", "dst", (F.col("weight") / F.col("length")).alias("weight"))
     )
+
+
+class _Factorization:
+    """Loadings are ``(node, backward, *columns)`` rows; ``backward`` is true for terms."""
+
+    def __init__(self, walk: Walk, n_topics: int):
+        self._walk = walk
+        self.columns = [f"topic{index}" for index in range(n_topics)]
+        self._sums = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in self.columns]
+        self._products = {
+            first + second: F.expr(f"sum({first} * {second})")
+            for first, second in combinations_with_replacement(sorted(self.columns), 2)
+        }
+
+    def random_loadings(self, documents: DataFrame) -> Stored:
+        """A repeatable start in which each document leans towards a few topics."""
+        draws = {name: F.abs(F.hash("node", F.lit(name)) / 2**31) ** 3 for name in self.columns}
+        start = documents.select("node", F.lit(False).alias("backward")).withColumns(draws)
+        return materialize(start, **self._products)
+
+    def gram(self, loadings: Stored) -> np.ndarray:
+        """The dot products of all pairs of loading columns."""
+        products, names = loadings.metrics, self.columns
+        return np.array([[products[min(a, b) + max(a, b)] or 0.0 for b in names] for a in names])
+
+    def other_side(self, loadings: Stored) -> Stored:
+        """The terms' best loadings given the documents', or the reverse. Discards the given."""
+        inverse = np.linalg.pinv(self.gram(loadings), rcond=1e-10).tolist()
+        solved = [
+            f"greatest(0D, {self._weighted_sum(row)}) AS {name}"
+            for name, row in zip(self.columns, inverse, strict=True)
+        ]
+        fitted = materialize(
+            self._walk.follow(loadings.frame)
+            .where(~F.col("stay"))
+            .groupBy("dst", "backward")
+            .agg(*self._sums)
+            .selectExpr("dst AS node", "NOT backward AS backward", *solved),
+            **self._products,
+        )
+        loadings.discard()
+        return fitted
+
+    def _weighted_sum(self, factors: list[float]) -> str:
+        pairs = zip(factors, self.columns, strict=True)
+        return " + ".join(f"{factor}D * {name}" for factor, name in pairs)

@@ -94,22 +94,33 @@ def inverted_index(lines: DataFrame, document: str) -> DataFrame:
     )
 
 
-def keywords(lines: DataFrame, document: str, k: int) -> DataFrame:
-    """``(document, place, term, score)``: each document's ``k`` best terms by TF-IDF.
+def weighed_terms(lines: DataFrame, document: str) -> tuple[DataFrame, DataFrame]:
+    """``document_terms`` joined with the vocabulary, and that vocabulary.
 
-    A score is the term's number of uses in the document times ``ln(N / documents holding it)``,
-    where N counts the documents that have a term. Ties go to the smaller term.
+    It has ``term``, a surrogate ``term_id``, ``n_holders`` for the documents that hold the term,
+    and ``rarity``, which is ``ln(N / n_holders)`` where N counts the documents that have any term.
     """
     uses = materialize(document_terms(lines, document)).frame
     n_documents = uses.select(document).distinct().count()
-    spread = materialize(
-        uses.groupBy("term").agg(F.count("*").alias("n_holders")), largest=F.max("n_holders")
-    )
-    scored = (
-        HotKeys.from_counts(spread, "term", "n_holders")
-        .join(uses, spread.frame, "term", by=[document])
-        .withColumn("score", F.col("n_uses") * F.ln(n_documents / F.col("n_holders")))
+    vocabulary = materialize(
+        uses.groupBy("term")
+        .agg(F.count("*").alias("n_holders"))
+        .withColumn("rarity", F.ln(n_documents / F.col("n_holders")))
+        .withColumn("term_id", F.monotonically_increasing_id()),
+        largest=F.max("n_holders"),
     )
+    widespread = HotKeys.from_counts(vocabulary, "term", "n_holders")
+    return widespread.join(uses, vocabulary.frame, "term", by=[document]), vocabulary.frame
+
+
+def keywords(lines: DataFrame, document: str, k: int) -> DataFrame:
+    """``(document, place, term, score)``: each document's ``k`` best terms by TF-IDF.
+
+    A score is the term's number of uses in the document times its rarity (see ``weighed_terms``).
+    Ties go to the smaller term.
+    """
+    uses, _ = weighed_terms(lines, document)
+    scored = uses.withColumn("score", F.col("n_uses") * F.col("rarity"))
     best = top_per_group(scored, [document], [F.desc("score"), "term"], k)
     return best.select(document, "place", "term", "score")
 
