@@ -73,7 +73,7 @@ def link_graph(seed, n_nodes=40):
 
 
 def set_catalog(seed):
-    """Sets in families of edited copies, with a popular element, twins, tiny and empty sets."""
+    """Sets in families of edited copies, with a popular element, twins, long and empty sets."""
     rng = random.Random(seed)
     sets = []
     for family in range(8):
@@ -82,6 +82,7 @@ def set_catalog(seed):
         for _ in range(rng.randrange(2, 7)):
             sets.append(set(current))
             current ^= set(rng.sample(pool, rng.randrange(3)))
+    sets += [{f"long{start + index}" for index in range(120)} for start in range(0, 100, 10)]
     sets += [{"copy", "of", "this", "popular"}] * 12
     sets += [{"copy", "of", "this", f"unique{index}"} for index in range(8)]
     sets += [{"popular", f"lone{index}"} for index in range(8)]

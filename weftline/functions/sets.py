@@ -26,3 +26,12 @@ def signature(elements: Column | str) -> Column:
 def surely_missing(own_signature: Column, other_signature: Column) -> Column:
     """A lower bound on the number of elements that one set holds and the other lacks."""
     return F.bit_count(own_signature.bitwiseAND(F.bitwise_not(other_signature)))
+
+
+def computed_once(value: Column) -> Column:
+    """Shield a costly column, such as an intersection, from filters on it.
+
+    Spark would push such a filter down and repeat the expression for each mention of the column. It
+    cannot push a filter through a generator, here one that yields a single row.
+    """
+    return F.explode(F.array(value))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,7 @@ class Copies:
         )
         self.groups = self._groups.frame
 
-    def large_groups(self) -> HotKeys:
-        """The values of ``group`` whose members are too many to be paired in one task."""
-        return HotKeys.from_counts(self._groups, "group", "n_copies", tiled=True)
-
-    def members(self) -> DataFrame:
+    def assignments(self) -> DataFrame:
         """Every record's ``id`` beside the columns of its group.
 
         The digest only finds hot groups. Records are matched on their whole content, so a hash
@@ -44,8 +42,31 @@ class Copies:
         )
         return self.groups.where(alone).withColumn("id", F.col("first_id")).unionByName(copied)
 
+    @cached_property
+    def members(self) -> DataFrame:
+        """``(group, id)`` for every record."""
+        return materialize(self.assignments().select("group", "id")).frame
+
+    @cached_property
+    def _large_groups(self) -> HotKeys:
+        return HotKeys.from_counts(self._groups, "group", "n_copies", tiled=True)
+
+    def per_member(self, rows: DataFrame, group: str = "group", member: str = "id") -> DataFrame:
+        """Repeat each row for every record of its ``group``, whose id goes in ``member``."""
+        return self._large_groups.join(self.members.toDF(group, member), rows, group, by=[member])
+
+    def expand(self, links: DataFrame) -> DataFrame:
+        """Repeat each ``group1 <= group2`` row for every unordered pair ``(id1, id2)`` of records.
+
+        The group with fewer copies is expanded first, so a key can be crowded in the second join
+        only if its group is a large one.
+        """
+        pairs = self.per_member(self.per_member(links, "group1", "id1"), "group2", "id2")
+        return pairs.where((F.col("group1") != F.col("group2")) | (F.col("id1") < F.col("id2")))
+
 
 def identical_sets(sets: DataFrame) -> DataFrame:
     """``(id, keeper_id, n_copies)`` per non-empty set; the keeper is the smallest equal record."""
     records = sets.where(F.size("elements") > 0).select("id", F.sort_array("elements").alias("set"))
-    return Copies(records).members().select("id", F.col("first_id").alias("keeper_id"), "n_copies")
+    assigned = Copies(records).assignments()
+    return assigned.select("id", F.col("first_id").alias("keeper_id"), "n_copies")

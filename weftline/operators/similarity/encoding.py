@@ -34,6 +34,9 @@ class Weights:
         """The sort class of an element held by ``freq`` records; rarer ones are lower."""
         return magnitude(freq)
 
+    def of(self, token: Column) -> Column:
+        return F.lit(1)
+
     def of_unique_element(self) -> int:
         return 1
 
@@ -57,16 +60,19 @@ class RarityWeights(Weights):
     def grade(self, freq: Column) -> Column:
         return MAX_GRADE - bit_length(quotient(F.lit(self.n_sets), freq))
 
+    def of(self, token: Column) -> Column:
+        return MAX_GRADE - grade_of(token)
+
     def of_unique_element(self) -> int:
         return self.n_sets.bit_length()
 
     def total(self, tokens: Column) -> Column:
         zero = F.lit(0).cast("long")
-        return F.aggregate(tokens, zero, lambda total, token: total + MAX_GRADE - grade_of(token))
+        return F.aggregate(tokens, zero, lambda total, token: total + self.of(token))
 
     def from_here_on(self) -> Column:
         from_the_end = Window.partitionBy("group").orderBy(F.desc("position"))
-        return F.sum(MAX_GRADE - grade_of(F.col("token"))).over(from_the_end)
+        return F.sum(self.of(F.col("token"))).over(from_the_end)
 
 
 UNWEIGHTED = Weights()

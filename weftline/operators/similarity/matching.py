@@ -1,18 +1,19 @@
 """Finds which groups of equally encoded sets are similar.
 
-Candidates come from an equi-join of narrow rows, and the token arrays are fetched only for the
-candidates that survive its filters. Results stay at group level until record pairs are asked for.
+Two sets overlap by no more than what either has left from their first common token on (Xiao, Wang,
+Lin and Yu, 2008). So a set is filed only under the tokens from which enough is left, its rarest
+ones, and candidates come from an equi-join of these narrow entries. Token arrays are fetched only
+for the candidates that pass all filters. Results stay at group level until pairs are asked for.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftline.functions.sets import surely_missing
+from weftline.functions.sets import computed_once, surely_missing
 from weftline.operators.similarity.copies import Copies
 from weftline.operators.similarity.encoding import UNWEIGHTED, Weights
 from weftline.operators.similarity.measures import Measure
@@ -21,7 +22,12 @@ from weftline.operators.skew import balanced_join
 from weftline.sources.scratch import materialize
 
 # What an index entry knows about its group.
-SUMMARY = ("group", "probe", "size", "shareable", "signature")
+SUMMARY = ("group", "probe", "size", "shareable", "signature", "margin")
+
+# Long sets often share one rare token by chance. They are filed under a *margin* of further tokens,
+# and a similar pair then has to meet under more than that many (Wang, Li and Feng, 2012). The
+# margin is this share of the least overlap that the set needs.
+MARGIN_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -36,69 +42,62 @@ class Matches:
     copies: Copies
     links: DataFrame
 
-    @cached_property
-    def members(self) -> DataFrame:
-        """``(group, id, probe)`` for every record that took part."""
-        return materialize(self.copies.members().select("group", "id", "probe")).frame
-
     def record_pairs(self) -> DataFrame:
-        """Each link once for every unordered pair of its records, which are ``id1`` and ``id2``."""
-        large = self.copies.large_groups()
-        members = self.members.select("group", "id")
-        # The group with fewer copies is expanded first, so the second join is the one to tile.
-        half = large.join(members.toDF("group1", "id1"), self.links, "group1", by=["id1"])
-        pairs = large.join(members.toDF("group2", "id2"), half, "group2", by=["id2"])
-        return pairs.where((F.col("group1") != F.col("group2")) | (F.col("id1") < F.col("id2")))
+        return self.copies.expand(self.links)
 
 
 @dataclass(frozen=True)
 class Matcher:
-    """Matches encoded sets. At least one set of a pair is a ``probe``; if ``across``, just one."""
+    """Matches encoded sets. At least one set of a pair is a ``probe``; if ``across``, just one.
+
+    With ``depth``, a set is filed under at most that many tokens, and pairs can be missed.
+    """
 
     measure: Measure
     weights: Weights = UNWEIGHTED
     across: bool = False
+    depth: Column | None = None
 
-    def match(self, encoded: DataFrame, depth: Column | None = None) -> Matches:
-        """Find all similar groups, or with ``depth`` those that meet in that many first tokens."""
+    def match(self, encoded: DataFrame) -> Matches:
         size, shareable = F.col("size"), F.col("shareable")
         records = materialize(encoded).frame
         copies = Copies(records.where(self.measure.could_match_any(shareable, size)))
-        candidates = self._candidates(*self._prefixes(copies.groups, depth))
+        candidates = self._candidates(self._entries(copies.groups))
         if not self.across:
             repeated = copies.groups.where(F.col("probe") & (F.col("n_copies") > 1))
             candidates = candidates.union(repeated.select("group", "group"))
         return Matches(copies, self._verify(candidates, copies.groups))
 
-    def _prefixes(self, groups: DataFrame, depth: Column | None) -> tuple[DataFrame, DataFrame]:
-        """Each group's index entries as the smaller set of a pair, and as the larger.
-
-        Two sets overlap by no more than the ``rest`` that either has from their first common token
-        on (Xiao, Wang, Lin and Yu, 2008). So a set is filed only under the tokens from which enough
-        is left, its rarest ones, and under fewer still as the smaller set.
-        """
-        rest, size = F.col("rest"), F.col("size")
-        tokens = F.col("tokens") if depth is None else F.slice("tokens", 1, depth)
-        entries = groups.select(*SUMMARY, F.posexplode(tokens).alias("position", "token"))
-        entries = entries.withColumn("rest", self.weights.from_here_on())
+    def _entries(self, groups: DataFrame) -> DataFrame:
+        """``SUMMARY`` for each ``token``, with the ``rest`` of the set from that token on."""
+        if self.depth is None:
+            tokens = F.col("tokens")
+            margin = F.floor(F.col("size") * self.measure.threshold * MARGIN_SHARE)
+        else:
+            tokens, margin = F.slice("tokens", 1, self.depth), F.lit(0)
         return (
-            entries.where(self.measure.could_match_larger(rest, size)),
-            entries.where(self.measure.could_match_any(rest, size)),
+            groups.withColumn("margin", margin)
+            .select(*SUMMARY, F.posexplode(tokens).alias("position", "token"))
+            .withColumn("rest", self.weights.from_here_on())
         )
 
-    def _candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        """Distinct ``(group1, group2)`` that are filed under one token and may be similar.
+    def _candidates(self, entries: DataFrame) -> DataFrame:
+        """Distinct ``(group1, group2)`` that meet under enough tokens to be possibly similar.
 
-        Signatures bound the overlap further, and a crowded token is tiled over many tasks.
+        The smaller set of a pair needs fewer entries than the larger. Signatures rule out most
+        chance meetings of short sets, and a crowded token is tiled over many tasks.
         """
+        reach, size = F.col("rest") + F.col("margin"), F.col("size")
+        smaller = entries.where(self.measure.could_match_larger(reach, size))
+        larger = entries.where(self.measure.could_match_any(reach, size))
         first = smaller.select("token", *suffixed([*SUMMARY, "rest"], 1))
         second = larger.select("token", *suffixed([*SUMMARY, "rest"], 2))
-        size1, size2 = F.col("size1"), F.col("size2")
+
+        size1, size2, margin = F.col("size1"), F.col("size2"), F.col("margin1")
         probe1, probe2 = F.col("probe1"), F.col("probe2")
         signature1, signature2 = F.col("signature1"), F.col("signature2")
         most_overlap = F.least(
-            F.col("rest1"),
-            F.col("rest2"),
+            F.least("rest1", "rest2") + margin,
             F.col("shareable1") - surely_missing(signature1, signature2),
             F.col("shareable2") - surely_missing(signature2, signature1),
         )
@@ -107,9 +106,11 @@ class Matcher:
             .where((size1 < size2) | ((size1 == size2) & (F.col("group1") < F.col("group2"))))
             .where(probe1 != probe2 if self.across else probe1 | probe2)
             .where(self.measure.accepts(most_overlap, size1, size2))
+            .groupBy("group1", "group2", margin)
+            .agg(F.sum(self.weights.of(F.col("token"))).alias("met"))
+            .where(F.col("met") > margin)
             .select(F.least("group1", "group2"), F.greatest("group1", "group2"))
             .toDF("group1", "group2")
-            .distinct()
         )
 
     def _verify(self, candidates: DataFrame, groups: DataFrame) -> DataFrame:
@@ -118,10 +119,9 @@ class Matcher:
         for side in (1, 2):
             candidates = candidates.join(groups.select(suffixed(details, side)), f"group{side}")
         figures = F.col("overlap"), F.col("size1"), F.col("size2")
+        overlap = self.weights.total(F.array_intersect("tokens1", "tokens2"))
         return (
-            candidates.withColumn(
-                "overlap", self.weights.total(F.array_intersect("tokens1", "tokens2"))
-            )
+            candidates.withColumn("overlap", computed_once(overlap))
             .drop("tokens1", "tokens2")
             .where(self.measure.accepts(*figures))
             .withColumn("similarity", self.measure.score(*figures))

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.numbers import is_finite
+from weftline.functions.sets import computed_once
 from weftline.operators.lists import sorted_lists
 from weftline.operators.ranking import global_rank
+from weftline.operators.similarity.copies import Copies
 from weftline.operators.similarity.measures import Jaccard
 from weftline.operators.skew import HotKeys, balanced_join
 from weftline.sources.scratch import materialize
@@ -91,17 +93,25 @@ def prefix_index(ordered_sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def candidate_pairs(index: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``id1 < id2`` that share an entry of a ``prefix_index`` and are close in size."""
-    index = materialize(index).frame
-    first, second = (index.select("element", *suffixed(["id", "size"], side)) for side in (1, 2))
+    """Pairs ``id1 < id2`` that share an entry of a ``prefix_index`` and are close in size.
+
+    Records with the same prefix and size are joined as one, and paired up only at the end.
+    """
+    prefix = F.sort_array(F.collect_list("element")).alias("prefix")
+    copies = Copies(materialize(index.groupBy("id", "size").agg(prefix)).frame)
+    first, second = (
+        copies.groups.select(F.explode("prefix").alias("key"), *suffixed(["group", "size"], side))
+        for side in (1, 2)
+    )
     size1, size2 = F.col("size1"), F.col("size2")
-    return (
-        balanced_join(first, second, "element", by=["id1"], tiled=True)
-        .where(F.col("id1") < F.col("id2"))
+    links = (
+        balanced_join(first, second, "key", by=["group1"], tiled=True)
+        .where(F.col("group1") <= F.col("group2"))
         .where(Jaccard(threshold).accepts(F.least(size1, size2), size1, size2))
-        .select("id1", "id2")
+        .select("group1", "group2")
         .distinct()
     )
+    return copies.expand(links).select(*smaller_id_first())
 
 
 def smaller_id_first() -> list[Column]:
@@ -124,7 +134,7 @@ def compare_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         *pairs.columns,
         F.size("elements1").alias("size1"),
         F.size("elements2").alias("size2"),
-        F.size(F.array_intersect("elements1", "elements2")).alias("overlap"),
+        computed_once(F.size(F.array_intersect("elements1", "elements2"))).alias("overlap"),
     ).withColumn("similarity", F.coalesce(score, F.lit(0.0)))
 
 

@@ -44,7 +44,7 @@ def _shortlists(matches: Matches, length: int) -> DataFrame:
     Entries are ``(similarity, id)``, most similar first, then by id. All members of a group share
     one list, which only the ``length`` smallest ids of another group can enter.
     """
-    front = top_per_group(matches.members, ["group"], ["id"], length).select("group", "id")
+    front = top_per_group(matches.copies.members, ["group"], ["id"], length).select("group", "id")
     links = materialize(_from_each_end(matches.links).where("probe")).frame
     offers = balanced_join(links, front.toDF("partner", "id"), "partner", by=["group"])
     lists = (
@@ -52,8 +52,7 @@ def _shortlists(matches: Matches, length: int) -> DataFrame:
         .groupBy("group")
         .agg(F.sort_array(F.collect_list(F.struct("place", "similarity", "id"))).alias("shortlist"))
     )
-    listed = matches.copies.large_groups().join(matches.members, lists, "group", by=["id"])
-    return listed.select("id", "shortlist")
+    return matches.copies.per_member(lists).select("id", "shortlist")
 
 
 def _shortlist_without(excluded: str) -> Column:
@@ -122,10 +121,8 @@ def clusters(sets: DataFrame, threshold: float) -> DataFrame:
     """
     matches = match_sets(sets, Matcher(Jaccard(threshold)))
     linked = weak_labels(matches.links.select("group1", "group2").toDF("src", "dst"))
-    labels = matches.copies.large_groups().join(
-        matches.members, linked.withColumnRenamed("node", "group"), "group", by=["id"]
-    )
-    named = name_groups(materialize(labels.select(F.col("id").alias("node"), "label")).frame)
+    labels = matches.copies.per_member(linked.toDF("group", "label"), member="node")
+    named = name_groups(materialize(labels.select("node", "label")).frame)
     return sets.join(named.withColumnRenamed("node", "id"), "id", "left").select(
         "id",
         F.coalesce("component", "id").alias("cluster_id"),
