@@ -80,7 +80,7 @@ def membership_join(
     if sizes.where(size > array_limit).isEmpty():
         return _join_as_arrays(rows, measure, order)
 
-    smallest_partner = math.floor(measure.threshold * array_limit)
+    smallest_partner = math.floor(measure.size_ratio * array_limit)
     large = materialize(sizes.where(size >= smallest_partner), largest=F.max("size"))
     giants = HotKeys.from_counts(large, "id", "size")
     sized = materialize(giants.join(rows, large.frame, "id", "left", by=["element"])).frame

@@ -29,6 +29,10 @@ SUMMARY = ("group", "probe", "size", "shareable", "signature", "margin")
 # margin is this share of the least overlap that the set needs.
 MARGIN_SHARE = 1 / 16
 
+# Intersecting two arrays takes as long as the larger is. If partners can differ in size by more
+# than this ratio, the smaller one's tokens are looked up instead.
+MIN_ARRAY_SIZE_RATIO = 1 / 10
+
 
 @dataclass(frozen=True)
 class Matches:
@@ -84,8 +88,8 @@ class Matcher:
     def _candidates(self, entries: DataFrame) -> DataFrame:
         """Distinct ``(group1, group2)`` that meet under enough tokens to be possibly similar.
 
-        The smaller set of a pair needs fewer entries than the larger. Signatures rule out most
-        chance meetings of short sets, and a crowded token is tiled over many tasks.
+        The first has the smaller sets, and needs fewer entries than the second. Signatures rule out
+        most chance meetings of short sets, and a crowded token is tiled over many tasks.
         """
         reach, size = F.col("rest") + F.col("margin"), F.col("size")
         smaller = entries.where(self.measure.could_match_larger(reach, size))
@@ -109,20 +113,40 @@ class Matcher:
             .groupBy("group1", "group2", margin)
             .agg(F.sum(self.weights.of(F.col("token"))).alias("met"))
             .where(F.col("met") > margin)
-            .select(F.least("group1", "group2"), F.greatest("group1", "group2"))
-            .toDF("group1", "group2")
+            .select("group1", "group2")
         )
 
     def _verify(self, candidates: DataFrame, groups: DataFrame) -> DataFrame:
         """Score candidates exactly. These are plain shuffle joins, which Spark splits if skewed."""
-        details = ["group", "probe", "n_copies", "size", "tokens"]
-        for side in (1, 2):
-            candidates = candidates.join(groups.select(suffixed(details, side)), f"group{side}")
+        if self.measure.size_ratio >= MIN_ARRAY_SIZE_RATIO:
+            overlap = self.weights.total(F.array_intersect("tokens1", "tokens2"))
+            links = _described(candidates, groups).withColumn("overlap", computed_once(overlap))
+        else:
+            links = _described(self._look_up_overlaps(candidates, groups), groups)
         figures = F.col("overlap"), F.col("size1"), F.col("size2")
-        overlap = self.weights.total(F.array_intersect("tokens1", "tokens2"))
         return (
-            candidates.withColumn("overlap", computed_once(overlap))
-            .drop("tokens1", "tokens2")
+            links.drop("tokens1", "tokens2")
             .where(self.measure.accepts(*figures))
             .withColumn("similarity", self.measure.score(*figures))
         )
+
+    def _look_up_overlaps(self, candidates: DataFrame, groups: DataFrame) -> DataFrame:
+        held = groups.select(F.col("group").alias("group2"), F.explode("tokens").alias("token"))
+        return (
+            candidates.join(groups.select(F.col("group").alias("group1"), "tokens"), "group1")
+            .select("group1", "group2", F.explode("tokens").alias("token"))
+            .join(held, ["group2", "token"], "left_semi")
+            .groupBy("group1", "group2")
+            .agg(F.sum(self.weights.of(F.col("token"))).alias("overlap"))
+        )
+
+
+def _described(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Put the lower group of each pair first, and add both groups' columns."""
+    pairs = pairs.withColumns(
+        {"group1": F.least("group1", "group2"), "group2": F.greatest("group1", "group2")}
+    )
+    details = ["group", "probe", "n_copies", "size", "tokens"]
+    for side in (1, 2):
+        pairs = pairs.join(groups.select(suffixed(details, side)), f"group{side}")
+    return pairs

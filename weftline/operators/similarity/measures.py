@@ -32,6 +32,11 @@ class Measure(ABC):
     def score(overlap: Column, size1: Column, size2: Column) -> Column:
         """Grows with the overlap, and never grows with either size."""
 
+    @property
+    @abstractmethod
+    def size_ratio(self) -> float:
+        """How small a set can be next to a partner, as a share of that one's size."""
+
     def accepts(self, overlap: Column, size1: Column, size2: Column) -> Column:
         return (overlap >= self.min_overlap) & (self.score(overlap, size1, size2) >= self.threshold)
 
@@ -51,6 +56,10 @@ class Jaccard(Measure):
     def score(overlap: Column, size1: Column, size2: Column) -> Column:
         return F.try_divide(overlap, size1 + size2 - overlap)
 
+    @property
+    def size_ratio(self) -> float:
+        return self.threshold
+
 
 class Containment(Measure):
     """The overlap divided by the smaller set."""
@@ -58,3 +67,7 @@ class Containment(Measure):
     @staticmethod
     def score(overlap: Column, size1: Column, size2: Column) -> Column:
         return F.try_divide(overlap, F.least(size1, size2))
+
+    @property
+    def size_ratio(self) -> float:
+        return 0.0
