@@ -91,6 +91,13 @@ def test_unreachable_negative_cycles_and_cycles_of_weight_zero_are_harmless(spar
     assert_rows(distances, [(0, 0.0), (1, 1.0), (2, 2.0)])
 
 
+def test_floating_point_error_does_not_make_a_cycle_negative(spark):
+    assert 0.1 + 0.7 - 0.7 < 0.1
+    roads = frame(spark, WEIGHTED, [(0, 1, 0.0), (1, 2, 0.1), (2, 3, 0.7), (3, 2, -0.7)])
+    assert_rows(paths.shortest_distances(roads, 0), [(0, 0.0), (1, 0.0), (2, 0.1), (3, 0.8)])
+    assert_rows(paths.negative_cycle_screen(roads), [(0, 4, False)])
+
+
 @pytest.mark.parametrize("max_hops", [0, 2, 6])
 def test_hop_limited_routes_may_go_through_negative_cycles(spark, max_hops):
     edges = [*ROADS, *ring([3, 4], -1)]

@@ -24,6 +24,7 @@ from weftline.sources.scratch import materialize, scratch_scope
 from weftline.sources.versioned import VersionedTable
 
 ROUTE_SCHEMA = "node long, dist double, hops int, route array<long>"
+PROGRESS_SCHEMA = f"{ROUTE_SCHEMA}, looped boolean, anchor long, anchor_dist double, fresh boolean"
 
 
 class ResumableSearch:
@@ -36,9 +37,7 @@ class ResumableSearch:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._edges = VersionedTable(spark, f"{path}/edges", "src long, dst long, weight double")
-        self._progress = VersionedTable(
-            spark, f"{path}/progress", f"{ROUTE_SCHEMA}, looped boolean, anchor long, fresh boolean"
-        )
+        self._progress = VersionedTable(spark, f"{path}/progress", PROGRESS_SCHEMA)
 
     def has_begun(self) -> bool:
         return self._progress.exists()
