@@ -73,6 +73,12 @@ def test_neighbor_overlap_equals_intersecting_neighborhoods(either_way, graph):
     assert_rows(links.neighbor_overlap(graph), expected)
 
 
+def test_clustering_is_the_share_of_linked_neighbor_pairs(spark):
+    rows = [(1, 2), (2, 1), (2, 3), (3, 1), (1, 4), (1, 1), (5, 5), (None, 1)]
+    expected = [(1, 3, 1, 1 / 3), (2, 2, 1, 1.0), (3, 2, 1, 1.0), (4, 1, 0, None)]
+    assert_rows(links.clustering_coefficients(frame(spark, EDGES, rows)), expected)
+
+
 def test_reach_estimates_are_close_also_for_large_neighborhoods(spark, either_way):
     rows = [*LINKS, *((0, leaf) for leaf in range(1000, 4000))]
     targets = targets_of(rows)

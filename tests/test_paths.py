@@ -114,6 +114,12 @@ def test_routes_to_a_target_name_the_smallest_next_node(roads):
     assert_rows(paths.routes_to(roads, 3), expected)
 
 
+def test_a_one_way_trap_has_no_cost_for_the_way_back(spark):
+    edges = [(0, 1, 2.0), (1, 0, 3.0), (1, 2, -1.0), (3, 0, 4.0), (8, 9, 1.0)]
+    expected = [(0, 0.0, 0.0), (1, 2.0, 3.0), (2, 1.0, None), (3, None, 4.0)]
+    assert_rows(paths.there_and_back(frame(spark, WEIGHTED, edges), 0), expected)
+
+
 def test_each_node_gets_its_nearest_depot(roads, depots):
     expected = []
     for node in set().union(*FROM.values()):

@@ -8,6 +8,7 @@ from tests.build import column, frame
 from tests.compare import assert_rows
 from weftline.errors import ConcurrentWriteError, WeftlineError
 from weftline.settings import HOT_KEY_ROWS, overridden
+from weftline.sources import versioned
 from weftline.sources.files import Files
 from weftline.sources.scratch import materialize, scratch_scope, shared_root
 from weftline.sources.versioned import Commit, UpsertTable, VersionedTable
@@ -55,6 +56,15 @@ def test_each_load_is_written_once_even_across_runs(spark, tmp_path):
     assert_rows(table().read(), [(1,), (3,), (4,), (6,)])
 
 
+def test_many_appends_are_rewritten_as_one_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PARTS", 2)
+    table = VersionedTable(spark, str(tmp_path), "n long")
+    for batch in (0, 1, 2, 2):
+        table.append(numbers(spark, batch), batch)
+    assert len(table.head().parts) == 1
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "n long")
     table.replace(numbers(spark, 1))

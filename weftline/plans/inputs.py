@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.sources.reports import write_lines
@@ -32,9 +32,13 @@ def run_on_text_files(job: Callable, lines: DataFrame, **arguments) -> str:
 
 def loads_by_day(rows: DataFrame, timestamp: str, n_loads: int) -> Iterator[tuple[str, DataFrame]]:
     """Split all rows into named loads of consecutive whole days. Undated rows go in the first."""
-    day = F.unix_date(F.to_date(timestamp))
+    moment = F.col(timestamp)
+    day = F.unix_date(F.to_date(moment))
     first, last = (bound or 0 for bound in rows.agg(F.min(day), F.max(day)).first())
-    starts = [first + (last - first + 1) * index // n_loads for index in range(n_loads + 1)]
-    for index in range(n_loads):
-        in_load = (day >= starts[index]) & (day < starts[index + 1])
-        yield f"load {index + 1}", rows.where(in_load | day.isNull() if index == 0 else in_load)
+
+    def start_of(load: int) -> Column:
+        return F.date_from_unix_date(F.lit(first + (last - first + 1) * load // n_loads))
+
+    for load in range(n_loads):
+        in_load = (moment >= start_of(load)) & (moment < start_of(load + 1))
+        yield f"load {load + 1}", rows.where(in_load | moment.isNull() if load == 0 else in_load)
