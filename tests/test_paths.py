@@ -106,6 +106,12 @@ def test_hop_limited_routes_may_go_through_negative_cycles(spark, max_hops):
     assert_rows(paths.routes_within(frame(spark, WEIGHTED, edges), 3, max_hops), expected)
 
 
+def test_extending_routes_adds_one_edge(roads):
+    best = best_routes(ROADS, 3, max_hops=2)
+    expected = [(node, *best.get(node, [None] * 3)) for node in nodes_of(ROADS)]
+    assert_rows(paths.extend_routes(roads, paths.routes_within(roads, 3, max_hops=1)), expected)
+
+
 def test_routes_to_a_target_name_the_smallest_next_node(roads):
     ways = {node: best_routes(ROADS, node).get(3) for node in best_routes(flipped(ROADS), 3)}
     expected = [
