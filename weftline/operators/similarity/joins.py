@@ -148,9 +148,10 @@ def approx_similarity_join(sets: DataFrame, threshold: float, miss_rate: float =
     """
     if not 0 < miss_rate < 1:
         raise ValueError(f"miss_rate must be above 0 and below 1, not {miss_rate}")
+    matcher = Matcher(Jaccard(threshold), depth="depth")
     size = F.col("size")
     n_ordinary = F.size(F.filter("tokens", lambda token: grade_of(token) == 0))
     chance_of_blank = F.try_divide((1 - threshold) * size, n_ordinary)
     n_draws = F.when(chance_of_blank < 1, F.ceil(math.log(miss_rate / 2) / F.ln(chance_of_blank)))
-    matcher = Matcher(Jaccard(threshold), depth=F.least(n_draws, size).cast("int"))
-    return _listed(matcher.match(encode_by_hash(_probing(sets)))).drop("overlap")
+    encoded = encode_by_hash(_probing(sets)).withColumn("depth", F.least(n_draws, size).cast("int"))
+    return _listed(matcher.match(encoded)).drop("overlap")

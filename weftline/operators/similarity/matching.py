@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.sets import computed_once, surely_missing
@@ -54,13 +54,14 @@ class Matches:
 class Matcher:
     """Matches encoded sets. At least one set of a pair is a ``probe``; if ``across``, just one.
 
-    With ``depth``, a set is filed under at most that many tokens, and pairs can be missed.
+    If ``depth`` names a column, a set is filed under at most that many tokens, and pairs can be
+    missed.
     """
 
     measure: Measure
     weights: Weights = UNWEIGHTED
     across: bool = False
-    depth: Column | None = None
+    depth: str | None = None
 
     def match(self, encoded: DataFrame) -> Matches:
         size, shareable = F.col("size"), F.col("shareable")
@@ -78,7 +79,7 @@ class Matcher:
             tokens = F.col("tokens")
             margin = F.floor(F.col("size") * self.measure.threshold * MARGIN_SHARE)
         else:
-            tokens, margin = F.slice("tokens", 1, self.depth), F.lit(0)
+            tokens, margin = F.slice("tokens", 1, F.col(self.depth)), F.lit(0)
         return (
             groups.withColumn("margin", margin)
             .select(*SUMMARY, F.posexplode(tokens).alias("position", "token"))
