@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from tests.brute_force import similar_pairs
-from tests.build import set_catalog, text_file, written_files, written_lines
+from tests.build import frame, set_catalog, text_file, written_files, written_lines
 from tests.compare import assert_rows
 from weftline.cli import main
+from weftline.jobs.loading import load_links
 from weftline.settings import overridden
 from weftline.sources import scratch
 
@@ -142,6 +143,13 @@ def test_loaders_write_a_typed_table_and_a_quarantine(spark, run, output, comman
     assert_rows(quarantined(spark, output), [("oops",)])
 
 
+def test_a_quarantined_line_keeps_its_id_and_every_line_is_in_the_ledger(spark, output):
+    lines = frame(spark, "line_id long, line string", [(1, "4\t5"), (2, " 4 5 "), (3, None)])
+    expected = [(1, "ok", 4, 5), (2, "malformed", None, None), (3, "blank", None, None)]
+    assert_rows(load_links(lines, output), expected)
+    assert_rows(spark.read.parquet(f"{output}-quarantine"), [(2, " 4 5 ")])
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.errors import OutputExistsError, WeftlineError
-from weftline.operators.graph.edges import cheapest_edges, edge_ends
-from weftline.operators.graph.layout import Graph
-from weftline.operators.graph.paths import (
+from weftline.operators.graph.costs import (
     empty_routes,
     relax,
     route_label,
@@ -18,6 +16,8 @@ from weftline.operators.graph.paths import (
     start_at,
     watching_for_cycles,
 )
+from weftline.operators.graph.edges import cheapest_edges, edge_ends
+from weftline.operators.graph.layout import Graph
 from weftline.operators.graph.search import Search
 from weftline.operators.skew import balanced_join
 from weftline.sources.scratch import materialize, scratch_scope

@@ -3,4 +3,8 @@
 Sets come in two shapes. ``sets`` has one ``(id, elements)`` row per record, with unique ids and
 arrays of distinct, non-null elements. ``memberships`` has one ``(id, element)`` row per element,
 and suits sets that may be too large for a row.
+
+The operators are in ``joins``, ``summaries`` and ``stages``. A join turns its sets into tokens
+(``encoding``), groups equal ones (``copies``), and finds the similar groups (``matching``) under
+one of the ``measures``. Sets that cannot be arrays go through ``counting`` instead.
 """
