@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
     routes = command("shortest-paths", graph.shortest_paths)
     routes.add_argument("source", type=int, help="the node that routes start from")
-    routes.add_argument("--many-files", action="store_true", help="write the report in parallel")
+    routes.add_argument("--many-files", action="store_true", help="leave the report in its parts")
 
     plain = command("similarity-join", similarity.similarity_join)
     ranked = command("ranked-similarity-join", similarity.ranked_similarity_join)

@@ -49,7 +49,7 @@ def shortest_paths(
 
     The input is ``edge_id src dst weight`` lines, and the output is one file of
     ``node<TAB>distance<TAB>source->...->node`` lines in numeric node order. With ``many_files`` the
-    same lines are written in parallel, in order across the files.
+    sorted parts are left as they are, in order across the files.
     """
     with records_of(spark, input_path, parse_weighted_edges, output_path, strict) as edges:
         report = route_report(paths.shortest_paths(edges, source))

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from weftline.operators import text
 from weftline.sources.files import Files
 from weftline.sources.lines import read_text
-from weftline.sources.reports import write_lines, write_sorted
+from weftline.sources.reports import write_lines
 
 
 def avg_word_length(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -17,7 +17,8 @@ def avg_word_length(spark: SparkSession, input_path: str, output_path: str) -> N
     """
     Files(spark).require_absent(output_path)
     averages = text.avg_word_length(read_text(spark, input_path))
-    write_sorted(averages, output_path, ["letter", "avg_len"], ["letter"], single_file=True)
+    alphabet = averages.coalesce(1).sortWithinPartitions("letter")
+    write_lines(alphabet, output_path, ["letter", "avg_len"])
 
 
 def top_terms(spark: SparkSession, input_path: str, output_path: str, k: int) -> None:

@@ -13,6 +13,9 @@ from weftline.sources.scratch import materialize
 # ``monotonically_increasing_id`` keeps a row's position within its partition in this many bits.
 _POSITION_BITS = 33
 
+# Up to this many first rows are found with a heap in each task, and more by sorting all rows.
+MAX_HEAP_ROWS = 10_000
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
@@ -44,6 +47,14 @@ def global_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return placed.withColumn(name, start + position).drop("_serial")
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows in ``order``, in that order. No task holds a large ``k`` of them."""
+    if k <= MAX_HEAP_ROWS:
+        return rows.orderBy(*order).limit(max(k, 0))
+    ranked = global_rank(rows, order, "_rank")
+    return ranked.where(F.col("_rank") < float(k)).orderBy("_rank").drop("_rank")
+
+
 def latest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``version``; a null version is the oldest.
 

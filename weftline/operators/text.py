@@ -11,19 +11,42 @@ from pyspark.sql import functions as F
 from weftline.functions.numbers import quotient
 from weftline.functions.text import cased_words, distinct_terms, terms, utf16_length
 from weftline.operators.lists import sorted_lists
-from weftline.operators.ranking import top_per_group
+from weftline.operators.ranking import first_rows, top_per_group
 from weftline.operators.skew import HotKeys
 from weftline.sources.scratch import materialize
 
+WORDS = "words"
+TERMS = "terms"
+_TOKENIZERS = {WORDS: cased_words, TERMS: terms}
+
 # Frequent-item sketches are merged in two levels, this many per task in the first.
 SKETCHES_PER_MERGE = 512
 
 
-def word_table(lines: DataFrame) -> DataFrame:
-    """Replace ``text`` by one row per word: ``word_no`` counts from 1 within the line."""
+def word_table(lines: DataFrame, dialect: str = WORDS) -> DataFrame:
+    """Replace ``text`` by one row per word: ``word_no`` counts from 1 within the line.
+
+    ``dialect`` chooses the tokenizer, ``WORDS`` or ``TERMS``.
+    """
+    if dialect not in _TOKENIZERS:
+        raise ValueError(f"dialect must be one of {sorted(_TOKENIZERS)}, not {dialect!r}")
+    others = [name for name in lines.columns if name != "text"]
+    found = F.posexplode(_TOKENIZERS[dialect]("text")).alias("word_no", "word")
+    numbered = {"word_no": F.col("word_no") + 1, "word": F.lower("word")}
+    return lines.select(*others, found).withColumns(numbered)
+
+
+def position_index(lines: DataFrame, line: str) -> DataFrame:
+    """One row per ``term`` and line, with the line's columns and the term's ``positions`` in it.
+
+    Rows with the same ``line`` id are copies and count once. That takes the only shuffle.
+    """
     others = [name for name in lines.columns if name != "text"]
-    words = lines.select(*others, F.posexplode(cased_words("text")).alias("word_no", "word"))
-    return words.withColumns({"word_no": F.col("word_no") + 1, "word": F.lower("word")})
+    return (
+        word_table(lines.dropDuplicates([line]), TERMS)
+        .groupBy(F.col("word").alias("term"), *others)
+        .agg(F.sort_array(F.collect_list("word_no")).alias("positions"))
+    )
 
 
 def term_sets(lines: DataFrame) -> DataFrame:
@@ -75,7 +98,7 @@ def most_widespread_first() -> list[Column]:
 
 def top_terms(lines: DataFrame, k: int) -> DataFrame:
     """The ``k`` terms found in the most lines, in order. A ``k`` of 0 or less gives none."""
-    return term_line_counts(lines).orderBy(*most_widespread_first()).limit(max(k, 0))
+    return first_rows(term_line_counts(lines), most_widespread_first(), k)
 
 
 def rank_terms(counts: DataFrame, by: Sequence[str], k: int) -> DataFrame:

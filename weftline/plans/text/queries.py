@@ -79,6 +79,12 @@ def term_article_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.toDF("term", "n_articles", "article_ids")
 
 
+def term_position_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of every term by line and position, for phrase and proximity search."""
+    lines = _corpus(spark, data_dir).select("line_id", "article_id", "text")
+    return text.position_index(lines, "line_id")
+
+
 def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's five most telling terms by TF-IDF."""
     return text.keywords(_each_line_once(_corpus(spark, data_dir), "article_id"), "article_id", k=5)

@@ -1,10 +1,11 @@
 """The few file operations that Spark's readers and writers do not offer.
 
-They go through Hadoop's ``FileSystem``, so every path that Spark can read works here too.
+They use the same file-system interface as Spark, so every path that it can read works here too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import closing
 from uuid import uuid4
 
@@ -17,12 +18,12 @@ class Files:
     """Folder listings, renames and small metadata files."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):
-        location = self._hadoop_path(path)
-        return location.getFileSystem(self._hadoop_conf), location
+        location = self._path(path)
+        return location.getFileSystem(self._settings), location
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
@@ -43,10 +44,10 @@ class Files:
 
     def on_file_system(self, uri: str, path: str) -> str:
         """``path`` as the file system at ``uri`` sees it, unless it names its own."""
-        if self._hadoop_path(path).toUri().getScheme():
+        if self._path(path).toUri().getScheme():
             return path
         system, _ = self._locate(uri)
-        return system.makeQualified(self._hadoop_path(path)).toString()
+        return system.makeQualified(self._path(path)).toString()
 
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a path that is still free."""
@@ -54,7 +55,7 @@ class Files:
         if system.exists(destination):
             raise FileExistsError(target)
         system.mkdirs(destination.getParent())
-        if not system.rename(self._hadoop_path(source), destination):
+        if not system.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
 
     def read_text(self, path: str) -> str:
@@ -70,6 +71,17 @@ class Files:
             stream.write(bytearray(text.encode()))
         self.rename(draft, path)
 
+    def concatenate(self, sources: Iterable[str], target: str) -> None:
+        """Stream files end to end into a new one, which readers see either whole or not at all."""
+        folder, _, name = target.rpartition("/")
+        draft = f"{folder}/_{name}.{uuid4().hex}.draft"
+        system, location = self._locate(draft)
+        with closing(system.create(location, False)) as whole:
+            for source_system, source in map(self._locate, sources):
+                with closing(source_system.open(source)) as part:
+                    part.transferTo(whole)
+        self.rename(draft, target)
+
     def new_folder(self, parent: str, label: str) -> OwnFolder:
         """Reserve a name under ``parent`` that nothing else can be using."""
         name = f"{label}-{uuid4().hex}"

@@ -6,7 +6,6 @@ size, and yields counts that decide the next step without another pass over the
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -26,14 +25,11 @@ _application_folders: dict[str, OwnFolder] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local master may go without one."""
+    """The folder that all executors can reach. A local master may go on its warehouse instead."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if not spark.sparkContext.master.startswith("local"):
+    if not root and not spark.sparkContext.master.startswith("local"):
         raise WeftlineError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="weftline-"))
-    return spark.sparkContext.getCheckpointDir()
+    return root or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
