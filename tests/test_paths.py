@@ -98,6 +98,29 @@ def test_floating_point_error_does_not_make_a_cycle_negative(spark):
     assert_rows(paths.negative_cycle_screen(roads), [(0, 4, False)])
 
 
+def test_a_cycle_of_weight_zero_is_never_taken_at_whatever_hop_it_begins(spark):
+    edges, expected = [], [(0, 0.0, 0, [0])]
+    for hop in range(1, 9):
+        chain = [0, *range(100 * hop, 100 * hop + hop + 1)]
+        weights = [0.0] * (hop - 1) + [0.1, 0.7, -0.7]
+        edges += zip(chain, [*chain[1:], chain[-2]], weights, strict=True)
+        dists = [0.0] * hop + [0.1, 0.8]
+        expected += [(chain[n], dists[n], n, chain[: n + 1]) for n in range(1, hop + 2)]
+    assert_rows(paths.shortest_paths(frame(spark, WEIGHTED, edges), 0), expected)
+    assert_rows(paths.routes_within(frame(spark, WEIGHTED, edges), 0, 12), expected)
+    ways_home = [(*row[:3], row[3][-2] if row[2] else None) for row in expected]
+    assert_rows(paths.routes_to(frame(spark, WEIGHTED, flipped(edges)), 0), ways_home)
+
+
+@pytest.mark.parametrize(("large", "small"), [(1e15, -1.0), (1e308, -5e-324)])
+def test_large_weights_do_not_hide_a_negative_cycle(spark, large, small):
+    with pytest.raises(NegativeCycleError):
+        paths.shortest_distances(frame(spark, WEIGHTED, [(0, 1, large), (1, 1, small)]), 0)
+    edges = [(1, 2, -large), (2, 3, small), (3, 1, large), (5, 6, -large), (6, 5, large)]
+    screened = paths.negative_cycle_screen(frame(spark, WEIGHTED, edges))
+    assert_rows(screened, [(1, 3, True), (5, 2, False)])
+
+
 @pytest.mark.parametrize("max_hops", [0, 2, 6])
 def test_hop_limited_routes_may_go_through_negative_cycles(spark, max_hops):
     edges = [*ROADS, *ring([3, 4], -1)]

@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.errors import OutputExistsError, WeftlineError
 from weftline.operators.graph.costs import (
+    Network,
     empty_routes,
     relax,
     route_label,
     settle,
-    start_at,
     watching_for_cycles,
 )
 from weftline.operators.graph.edges import cheapest_edges, edge_ends
-from weftline.operators.graph.layout import Graph
 from weftline.operators.graph.search import Search
+from weftline.operators.ranking import latest_per_key
 from weftline.operators.skew import balanced_join
 from weftline.sources.scratch import materialize, scratch_scope
-from weftline.sources.versioned import VersionedTable
+from weftline.sources.versioned import UpsertTable, VersionedTable
 
-ROUTE_SCHEMA = "node long, dist double, hops int, route array<long>"
-PROGRESS_SCHEMA = f"{ROUTE_SCHEMA}, looped boolean, anchor long, anchor_dist double, fresh boolean"
+# Distances are stored as exact decimal text, so that a later run can go on adding to them.
+ROUTE_SCHEMA = "node long, dist string, hops int, route array<long>"
+PROGRESS_SCHEMA = f"{ROUTE_SCHEMA}, looped boolean, anchor long, anchor_dist string, fresh boolean"
+_DISTANCES = ("dist", "anchor_dist")
 
 
 class ResumableSearch:
@@ -51,25 +55,28 @@ class ResumableSearch:
             raise OutputExistsError(f"{self._progress.path} already holds a search")
         self._edges.replace(cheapest_edges(edges))
         start = edge_ends(self._edges.read()).where(F.col("node") == F.lit(source)).select("node")
-        self._progress.replace(empty_routes(start.distinct()).withColumn("fresh", F.lit(True)))
+        seed = empty_routes(start.distinct(), F.lit("0"))
+        self._progress.replace(seed.withColumn("fresh", F.lit(True)))
 
     def run(self, max_steps: float = math.inf, steps_per_save: int = 8) -> None:
         """Go on from the last save until the search is finished or has taken ``max_steps`` more."""
         if not self.has_begun():
             raise WeftlineError(f"{self._progress.path} holds no search")
         with scratch_scope(self._spark):
-            graph = Graph(self._edges.read())
+            graph = Network(self._edges.read())
+            saved = self._progress.read().withColumns({n: graph.costs.of(n) for n in _DISTANCES})
+            as_text = {name: graph.costs.text(F.col(name)) for name in _DISTANCES}
             with graph.walk() as walk:
-                search = Search(walk, self._progress.read(), route_label())
+                search = Search(walk, saved, route_label(graph.costs))
                 while not search.settled and search.steps < max_steps:
                     relax(search, graph, until_step=min(search.steps + steps_per_save, max_steps))
-                    self._progress.replace(search.state())
+                    self._progress.replace(search.state().withColumns(as_text))
 
     def routes(self) -> DataFrame:
         """``(node, dist, hops, route)``, exactly as an unbroken search gives them."""
         if not self.is_finished():
             raise WeftlineError(f"the search in {self._progress.path} is not finished")
-        return self._progress.read().select("node", "dist", "hops", "route")
+        return self._progress.read().select("node", F.col("dist").cast("double"), "hops", "route")
 
 
 class RouteTable:
@@ -78,44 +85,71 @@ class RouteTable:
     def __init__(self, spark: SparkSession, path: str, source: int | None):
         self._spark = spark
         self._source = source
-        self._table = VersionedTable(spark, path, ROUTE_SCHEMA)
+        table = VersionedTable(spark, path, f"{ROUTE_SCHEMA}, version long")
+        self._rows = UpsertTable(table, partial(latest_per_key, key="node", version=["version"]))
 
     def refresh(self, edges: DataFrame) -> None:
         """Make the table equal ``shortest_paths(edges, source)``.
 
-        The search starts from every stored route that still holds, so it only has to spread as far
-        as the changes reach. Nodes that are no longer reached are deleted.
+        One step over the edges finds where the stored routes can be bettered, and the search goes
+        on from there alone. Only changed routes are written, and a marker for each lost one.
         """
         with scratch_scope(self._spark):
-            graph = Graph(cheapest_edges(edges))
-            seeds = start_at(graph, self._source)
-            if self._table.exists():
-                kept = watching_for_cycles(materialize(self._intact_routes(graph)).frame)
-                seeds = kept.unionByName(seeds.select(*kept.columns))
-            self._table.replace(settle(graph, seeds, route_label()))
+            if self._rows.table.exists():
+                stored = materialize(self._stored()).frame
+                graph = Network(edges, known=stored)
+                changes = self._changes(graph, stored.withColumn("dist", graph.costs.of("dist")))
+            else:
+                graph = Network(edges)
+                changes = settle(graph, graph.start_at(self._source), route_label(graph.costs))
+            changes = changes.withColumn("dist", graph.costs.text(F.col("dist")))
+            self._rows.upsert(changes.withColumn("version", F.lit(self._rows.table.head().version)))
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-    def _intact_routes(self, graph: Graph) -> DataFrame:
-        """The stored routes on which no edge has gone or become dearer.
-
-        The routes form a tree, so it is enough to test each one's last edge and then drop the
-        routes that pass a node whose last edge failed.
+        """``(node, dist, hops, route)``"""
+        return self._stored().withColumn("dist", F.col("dist").cast("double"))
+
+    def _stored(self) -> DataFrame:
+        return self._rows.read().where(F.col("dist").isNotNull()).drop("version")
+
+    def _changes(self, graph: Network, stored: DataFrame) -> DataFrame:
+        broken = self._broken_nodes(graph, stored)
+        kept = stored.where(F.col("hops") > 0).join(broken, "node", "left_anti")
+        start = graph.start_at(self._source).select(*stored.columns)
+        seeds = watching_for_cycles(kept.unionByName(start))
+        seeds = seeds.withColumns({"fresh": F.lit(True), "changed": F.col("hops") == 0})
+
+        # With the route in its rank, a label that only equals the stored one goes no further.
+        plain = route_label(graph.costs)
+        rank = {**plain.rank, **plain.tie_breaks}
+        carried = {**plain.carried, "changed": F.lit(True)}
+        with graph.walk() as walk:
+            search = Search(walk, seeds, replace(plain, rank=rank, tie_breaks={}, carried=carried))
+            relax(search, graph, until_step=1)
+            relax(search, graph)
+        return search.labels().where("changed").join(broken, "node", "full")
+
+    def _broken_nodes(self, graph: Network, stored: DataFrame) -> DataFrame:
+        """The nodes whose stored route starts elsewhere, or has an edge that is gone or dearer.
+
+        The routes form a tree, so it is enough to test each one's last edge and then find the
+        routes that pass a node whose last edge failed. The start always counts as broken.
         """
-        stored = self.read()
-        routes = stored.where((F.col("hops") > 0) & (F.get("route", 0) == F.lit(self._source)))
-        last_edges = routes.select(
+        last_edges = stored.where(F.col("hops") > 0).select(
             F.get("route", F.col("hops") - 1).alias("src"), F.col("node").alias("dst"), "dist"
         )
         starts = stored.select(F.col("node").alias("src"), F.col("dist").alias("dist_before"))
-        holds = F.col("dist_before") + F.col("weight") <= F.col("dist")
+        holds = graph.costs.add(F.col("dist_before"), F.col("weight")) <= F.col("dist")
         cut_off = materialize(
             balanced_join(last_edges, starts, "src", by=["dst"])
             .join(graph.edges, ["src", "dst"], "left")
             .where(~F.coalesce(holds, F.lit(False)))
             .select(F.col("dst").alias("via"))
-        ).frame
-        stops = routes.select("node", F.explode(F.slice("route", 2, F.col("hops"))).alias("via"))
-        broken = balanced_join(stops, cut_off, "via", "left_semi", by=["node"])
-        return routes.join(broken, "node", "left_anti")
+        )
+        elsewhere = ~F.get("route", 0).eqNullSafe(F.lit(self._source))
+        broken = stored.where(elsewhere | (F.col("hops") == 0)).select("node")
+        if not cut_off.rows:
+            return broken
+        stops = stored.select("node", F.explode("route").alias("via"))
+        below = balanced_join(stops, cut_off.frame, "via", "left_semi", by=["node"])
+        return materialize(broken.union(below.select("node")).distinct()).frame

@@ -60,9 +60,11 @@ def _label_and_shrink(graph: Graph, level: int) -> DataFrame:
         search.advance()
     labels = search.labels().select("node", "label")
     if search.settled:
+        graph.discard()
         return labels
     ends = graph.with_end_values(labels).select("src_label", "dst_label").toDF("src", "dst")
     smaller = Graph(ends.where(F.col("src") != F.col("dst")).distinct())
+    graph.discard()
     if not smaller.n_edges:
         return labels
     return merge_groups(labels, _label_and_shrink(smaller, level + 1))
@@ -113,7 +115,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     while graph.n_edges:
         leaders = materialize(_leaders(graph, next(attempts))).frame
         placed = placed.unionByName(leaders.where(resolved).select("node", "above"))
+        searched = graph
         graph = Graph(graph.with_end_values(leaders).where(still_open).select("src", "dst"))
+        if searched is not whole:
+            searched.discard()
 
     labels = whole.nodes.join(placed, "node", "left")
     labels = labels.select("node", F.coalesce("above", "node").alias("label"))

@@ -10,19 +10,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.errors import NegativeCycleError
+from weftline.functions.exact import Exact, digit_counts
+from weftline.operators.graph.edges import cheapest_edges
 from weftline.operators.graph.layout import Graph
 from weftline.operators.graph.search import Label, Search
 
 CYCLE_WATCH = ("looped", "anchor", "anchor_dist")
 
-# A lap that gains less than this share of the numbers being added is floating-point error.
-SUM_ERROR = 1e-14
-
 # A search that still improves after this many steps per node can only be in a negative cycle.
 MAX_STEPS_PER_NODE = 4
 
+# No route is longer, since ``hops`` is a 32-bit integer.
+_MAX_HOPS = 2**31
+
+
+class Network(Graph):
+    """The cheapest usable edges of a graph, with each ``weight`` as an exact number of ``costs``.
+
+    Sums are exact, so a lap of weight 0 never looks like a gain, and a negative one always does.
+    ``known`` may hold a ``dist`` column of earlier results that searches are to start from.
+    """
+
+    def __init__(self, edges: DataFrame, known: DataFrame | None = None):
+        super().__init__(cheapest_edges(edges), **digit_counts("weight"))
+        digits = [(self.metrics["before"], self.metrics["after"])]
+        if known is not None:
+            digits.append(known.agg(*digit_counts("dist").values()).first())
+        self.costs = Exact.fitting(*map(max, zip(*digits, strict=True)), n_terms=_MAX_HOPS)
+        self.edges = self.edges.withColumn("weight", self.costs.of("weight"))
 
-def distance_label() -> Label:
+    def start_at(self, source: int | None) -> DataFrame:
+        """The seed of a search from ``source``; none if it is not on the graph."""
+        start = self.nodes.select("node").where(F.col("node") == F.lit(source))
+        return empty_routes(start, self.costs.zero())
+
+    def rounded(self, labels: DataFrame) -> DataFrame:
+        """The labels with ``dist`` as the nearest double."""
+        return labels.withColumn("dist", self.costs.rounded(F.col("dist")))
+
+
+def distance_label(costs: Exact) -> Label:
     """The label of a search for ``dist`` and ``hops``.
 
     Routes arrive in order of length and the earlier one wins a tie, so ``hops`` is the fewest edges
@@ -32,11 +59,10 @@ def distance_label() -> Label:
     1, 2, 4, 8, ... edges (Brent's cycle detection). It may come back to that ``anchor`` only at a
     lower cost, and is then marked as ``looped``.
     """
-    dst, weight = F.col("dst"), F.col("weight")
-    dist, hops = F.col("dist") + weight, F.col("hops") + 1
+    dst, hops = F.col("dst"), F.col("hops") + 1
+    dist = costs.add(F.col("dist"), F.col("weight"))
     anchor, anchor_dist = F.col("anchor"), F.col("anchor_dist")
     moves_anchor = F.bit_count(hops) == 1
-    gains = dist < anchor_dist - SUM_ERROR * (F.abs(anchor_dist) + F.abs(weight))
     return Label(
         rank={"dist": dist},
         carried={
@@ -45,21 +71,21 @@ def distance_label() -> Label:
             "anchor": F.when(moves_anchor, dst).otherwise(anchor),
             "anchor_dist": F.when(moves_anchor, dist).otherwise(anchor_dist),
         },
-        worthwhile=(dst != anchor) | gains,
+        worthwhile=(dst != anchor) | (dist < anchor_dist),
     )
 
 
-def tie_broken_label(**tie_break: Column) -> Label:
+def tie_broken_label(costs: Exact, **tie_break: Column) -> Label:
     """``distance_label``, choosing by one more column among routes of equal cost and length."""
-    plain = distance_label()
+    plain = distance_label(costs)
     carried = dict(plain.carried)
     rank = {**plain.rank, "hops": carried.pop("hops")}
     return replace(plain, rank=rank, tie_breaks=tie_break, carried=carried)
 
 
-def route_label() -> Label:
+def route_label(costs: Exact) -> Label:
     """The label of a search for ``dist``, ``hops`` and the ``route`` itself."""
-    return tie_broken_label(route=F.array_append("route", F.col("dst")))
+    return tie_broken_label(costs, route=F.array_append("route", F.col("dst")))
 
 
 def watching_for_cycles(labels: DataFrame) -> DataFrame:
@@ -69,12 +95,12 @@ def watching_for_cycles(labels: DataFrame) -> DataFrame:
     )
 
 
-def empty_routes(nodes: DataFrame) -> DataFrame:
+def empty_routes(nodes: DataFrame, zero: Column) -> DataFrame:
     """Seeds for any of the labels here: each node reaches itself at no cost."""
     node = F.col("node")
     labels = nodes.withColumns(
         {
-            "dist": F.lit(0.0),
+            "dist": zero,
             "hops": F.lit(0),
             "route": F.array(node),
             "previous": F.lit(None).cast("long"),
@@ -84,11 +110,6 @@ def empty_routes(nodes: DataFrame) -> DataFrame:
     return watching_for_cycles(labels)
 
 
-def start_at(graph: Graph, source: int | None) -> DataFrame:
-    """The seed of a search from ``source``; none if it is not on the graph."""
-    return empty_routes(graph.nodes.select("node").where(F.col("node") == F.lit(source)))
-
-
 def relax(search: Search, graph: Graph, until_step: float = math.inf) -> None:
     """Advance a cheapest-route search until it settles or has taken ``until_step`` steps."""
     first_looped = F.min(F.when(F.col("looped"), F.col("node")))

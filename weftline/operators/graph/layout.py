@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.operators.graph.edges import edge_ends, reversed_edges
@@ -86,10 +86,12 @@ class Graph:
     """Edges and ``nodes`` (node, out_degree, in_degree), both written to shared storage.
 
     ``hubs`` holds the busiest nodes, if any has more edges than a whole partition should.
+    ``metrics`` are aggregates over the edges, to be gathered while these are written.
     """
 
-    def __init__(self, edges: DataFrame):
-        self._edges = materialize(edges)
+    def __init__(self, edges: DataFrame, **metrics: Column):
+        self._edges = materialize(edges, **metrics)
+        self.metrics = self._edges.metrics
         self.edges = self._edges.frame
         outgoing = F.col("outgoing")
         self._nodes = materialize(
@@ -112,6 +114,11 @@ class Graph:
         fair_share = self.n_edges // _partitions_for(edges.sparkSession, self.n_edges)
         self.hubs = HotKeys.from_counts(self._nodes, "node", "degree", tolerated=fair_share)
 
+    def discard(self) -> None:
+        """Remove both tables, once nothing will read them any more."""
+        self._edges.discard()
+        self._nodes.discard()
+
     def with_end_values(self, values: DataFrame) -> DataFrame:
         """The edges, with each column ``x`` of a per-node table as ``src_x`` and ``dst_x``."""
         edges = self.edges

@@ -11,13 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weftline.functions.numbers import quotient
 from weftline.functions.text import joined
 from weftline.operators.graph.paths import including_nodes, nearest_origin, paths_from_each
+from weftline.operators.ranking import global_rank
 from weftline.operators.skew import HotKeys, balanced_join
 
-# A matrix lists its depots in one array, and has this number squared of rows.
-MAX_MATRIX_DEPOTS = 100_000
-
 
 def nearest_depot(edges: DataFrame, depots: DataFrame) -> DataFrame:
     """``(node, depot, dist)``: the depot that reaches each node most cheaply."""
@@ -27,14 +26,13 @@ def nearest_depot(edges: DataFrame, depots: DataFrame) -> DataFrame:
 
 def distance_matrix(edges: DataFrame, depots: DataFrame) -> DataFrame:
     """``(from_depot, to_depot, dist, hops)`` for every ordered pair; null where no route exists."""
-    if depots.count() > MAX_MATRIX_DEPOTS:
-        raise ValueError(f"a matrix takes at most {MAX_MATRIX_DEPOTS} depots; use paths_from_each")
-    cells = (
-        depots.agg(F.collect_list("node").alias("depots"))
-        .withColumn("from_depot", F.explode("depots"))
-        .repartition("from_depot")
-        .select("from_depot", F.explode("depots").alias("to_depot"))
+    numbered = global_rank(depots.select("node"), ["node"], "number")
+    n_depots, cell = numbered.count(), F.col("id")
+    cells = depots.sparkSession.range(n_depots**2).select(
+        quotient(cell, F.lit(n_depots)).alias("row"), (cell % n_depots).alias("column")
     )
+    cells = cells.join(numbered.toDF("from_depot", "row"), "row")
+    cells = cells.join(numbered.toDF("to_depot", "column"), "column").drop("row", "column")
     reached = paths_from_each(including_nodes(edges, depots), depots, ends=depots)
     reached = reached.withColumnsRenamed({"origin": "from_depot", "node": "to_depot"})
     return cells.join(reached, ["from_depot", "to_depot"], "left")
