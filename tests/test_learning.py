@@ -54,6 +54,12 @@ def test_topics_separate_the_subjects(spark):
     assert sorted(map(sorted, subjects.values())) == [["city"], ["farm"], ["sea"]]
 
 
+def test_articles_made_only_of_their_own_terms_take_part(spark):
+    lines = frame(spark, "doc long, text string", [(1, "ant bee"), (2, "cat dog")])
+    found = {row.term for row in topics(lines, "doc", n_topics=10).collect()}
+    assert found == {"ant", "bee", "cat", "dog"}
+
+
 def test_the_best_threshold_is_the_highest_with_the_top_f1(spark):
     sets = sets_frame(spark, {1: "abcd", 2: "abc", 3: "ab", 4: "a", 5: "", 6: ""})
     reports = [(1, 2, None, True), (2, 1, 0.1, False), (1, 3, 0.2, True), (1, 4, 0.9, False)]
@@ -96,11 +102,11 @@ def test_the_matcher_ranks_held_out_pairs_without_seeing_their_verdicts(spark):
 def test_suggestions_are_the_best_of_all_missing_links(spark, either_way):
     links = sorted(set(usable(link_graph(seed=3))))
     targets, sources = targets_of(links), targets_of(flipped(links))
-    model, limit = link_prediction.UNTRAINED_MODEL, link_prediction.DIRECTORY_LINKS
+    model = link_prediction.UNTRAINED_MODEL
 
     def probability(src, dst):
         between = targets[src] & sources[dst]
-        weight = sum(max(0, round(math.log(limit / len(targets[via])), 6)) for via in between)
+        weight = sum(math.ceil(1e6 * math.log1p(8 / len(targets[via]))) for via in between) / 1e6
         log_odds = (
             model.intercept
             + model.weights["recommended"] * math.log1p(weight)
@@ -118,6 +124,16 @@ def test_suggestions_are_the_best_of_all_missing_links(spark, either_way):
     assert_rows(link_prediction.suggest(frame(spark, EDGES, links), model, k=3), expected)
 
 
+def test_a_huge_directory_counts_without_being_listed_for_each_of_its_readers(spark):
+    readers, listed = range(1, 101), range(1_000, 2_000)
+    links = [(reader, 0) for reader in readers] + [(0, page) for page in listed] + [(1_999, 1)]
+    table = frame(spark, EDGES, links)
+    missing = link_prediction.missing_links(table, 3, table.limit(0)).where("src <= 100").collect()
+    assert len(missing) < 20 * len(readers)
+    assert all(row.recommended > 0 for row in missing if row.dst in listed)
+    assert (1, 1_999) in {(row.src, row.dst) for row in missing}
+
+
 def test_learned_suggestions_find_links_that_were_held_out(spark):
     rng = random.Random(1)
     sites = [range(start, start + 8) for start in range(0, 320, 8)]

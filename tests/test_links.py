@@ -8,6 +8,7 @@ from tests import brute_force
 from tests.brute_force import flipped, hops_from, nodes_of, targets_of, usable
 from tests.build import EDGES, frame, link_graph
 from tests.compare import assert_rows
+from weftline.operators.graph import communities as louvain
 from weftline.operators.graph import components, edges, links
 from weftline.operators.graph.communities import communities
 from weftline.operators.graph.layout import Graph
@@ -125,3 +126,13 @@ def test_communities_recover_planted_sites_despite_a_portal(spark):
     assert {(row.community, row.community_size) for row in found} == set(
         Counter(community.values()).items()
     )
+
+
+def test_a_long_ring_gets_as_many_sweeps_and_levels_as_it_needs(spark, monkeypatch):
+    walks, wishes = [], louvain._wishes
+    monkeypatch.setattr(louvain, "_wishes", lambda *given: walks.append(given[0]) or wishes(*given))
+    ring = [(node, (node + 1) % 3000) for node in range(3000)]
+    community = dict(row[:2] for row in communities(frame(spark, EDGES, ring)).collect())
+    sweeps_per_level = Counter(map(id, walks))
+    assert len(sweeps_per_level) > 4 and max(sweeps_per_level.values()) > 7
+    assert brute_force.modularity(ring, community) > 0.99 * (1 - 2 / 3000**0.5)

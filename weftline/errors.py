@@ -17,5 +17,9 @@ class NegativeCycleError(WeftlineError):
     """A search reached a cycle of negative weight, so cheapest routes do not exist."""
 
 
+class NotConvergedError(WeftlineError):
+    """An iteration stopped making progress before it was finished."""
+
+
 class ConcurrentWriteError(WeftlineError):
     """Another writer committed to a table first."""

@@ -19,24 +19,30 @@ from weftline.operators.skew import HotKeys
 from weftline.operators.text import weighed_terms
 from weftline.sources.scratch import Stored, materialize
 
+# The rarity that a term keeps even if every document holds it.
+MIN_RARITY = 0.001
+
+# Setting loadings to 0 can make a turn worse, so the fit ends only after this many without gain.
+PATIENCE = 2
+
 
 def topics(
-    lines: DataFrame, document: str, n_topics: int, n_terms: int = 10, iterations: int = 8
+    lines: DataFrame, document: str, n_topics: int, n_terms: int = 10, tolerance: float = 0.003
 ) -> DataFrame:
     """``(topic, place, term, weight)``: each topic's heaviest terms.
 
     ``document`` names an integer id column. A topic's weights over all terms have length 1. A
-    corpus with too little variety gives fewer topics or terms than were asked for.
+    corpus with too little variety gives fewer topics or terms than were asked for. The fit ends
+    when it no longer explains more of the matrix by a share of ``tolerance``.
     """
-    if n_topics < 1 or iterations < 1:
-        raise ValueError("n_topics and iterations must be at least 1")
+    if n_topics < 1 or not tolerance > 0:
+        raise ValueError("n_topics and tolerance must be positive")
     uses, vocabulary = weighed_terms(lines, document)
     graph = Graph(_unit_vectors(uses, document))
     with graph.walk(two_way=True) as walk:
         fit = _Factorization(walk, n_topics)
-        loadings = fit.random_loadings(graph.nodes.where(F.col("out_degree") > 0))
-        for _ in range(2 * iterations - 1):
-            loadings = fit.other_side(loadings)
+        start = fit.random_loadings(graph.nodes.where(F.col("out_degree") > 0))
+        loadings = fit.converge(start, tolerance)
 
     lengths = np.sqrt(fit.gram(loadings).diagonal()).tolist()
     weights = (
@@ -52,12 +58,10 @@ def topics(
 def _unit_vectors(uses: DataFrame, document: str) -> DataFrame:
     """Edges from documents to terms, weighted so that a giant document counts like any other.
 
-    A term of a single document ties it to no other, and so belongs to no topic.
+    Every term takes part, whether one document holds it or all do.
     """
-    weight = (1 + F.ln("n_uses")) * F.col("rarity")
-    shared = uses.where((F.col("n_holders") > 1) & (F.col("rarity") > 0))
-    edges = shared.select(document, "term_id", weight).toDF("src", "dst", "weight")
-    edges = materialize(edges).frame
+    weight = (1 + F.ln("n_uses")) * F.greatest("rarity", F.lit(MIN_RARITY))
+    edges = materialize(uses.select(document, "term_id", weight).toDF("src", "dst", "weight")).frame
     lengths = materialize(
         edges.groupBy("src").agg(
             F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"), F.count("*").alias("n_terms")
@@ -94,23 +98,45 @@ class _Factorization:
         products, names = loadings.metrics, self.columns
         return np.array([[products[min(a, b) + max(a, b)] or 0.0 for b in names] for a in names])
 
+    def converge(self, documents: Stored, tolerance: float) -> Stored:
+        """The terms' loadings in the best fit that is reached from those of the ``documents``."""
+        best, most_explained, n_idle = None, 0.0, 0
+        while n_idle < PATIENCE:
+            terms = self.other_side(documents)
+            squared_length = (self.gram(documents) * self.gram(terms)).sum()
+            explained = terms.metrics["agreement"] ** 2 / squared_length if squared_length else 0.0
+            n_idle = 0 if explained > most_explained * (1 + tolerance) else n_idle + 1
+            documents.discard()
+            if n_idle < PATIENCE:
+                documents = self.other_side(terms)
+            if explained >= most_explained:
+                best, terms, most_explained = terms, best, explained
+            if terms:
+                terms.discard()
+        return best
+
     def other_side(self, loadings: Stored) -> Stored:
-        """The terms' best loadings given the documents', or the reverse. Discards the given."""
+        """The terms' best loadings given the documents', or the reverse.
+
+        The metric ``agreement`` is the inner product of the matrix with that of the two sides.
+        """
         inverse = np.linalg.pinv(self.gram(loadings), rcond=1e-10).tolist()
         solved = [
             f"greatest(0D, {self._weighted_sum(row)}) AS {name}"
             for name, row in zip(self.columns, inverse, strict=True)
         ]
-        fitted = materialize(
+        products = (f"sums[{index}] * {name}" for index, name in enumerate(self.columns))
+        sums = f"array({', '.join(self.columns)}) AS sums"
+        return materialize(
             self._walk.follow(loadings.frame)
             .where(~F.col("stay"))
             .groupBy("dst", "backward")
             .agg(*self._sums)
-            .selectExpr("dst AS node", "NOT backward AS backward", *solved),
+            .selectExpr("dst AS node", "NOT backward AS backward", sums, *solved)
+            .select("node", "backward", *self.columns, F.expr(" + ".join(products)).alias("share")),
+            agreement=F.sum("share"),
             **self._products,
         )
-        loadings.discard()
-        return fitted
 
     def _weighted_sum(self, factors: list[float]) -> str:
         pairs = zip(factors, self.columns, strict=True)
