@@ -91,26 +91,37 @@ def encode_naturally(sets: DataFrame) -> DataFrame:
     )
 
 
-def encode_by_rarity(memberships: DataFrame, weights: Weights = UNWEIGHTED) -> DataFrame:
-    """Encode ``(id, probe, element)`` rows with integer tokens that sort rarest first.
-
-    Elements that only one record holds count towards its size but get no token. Records that
-    differ only in such elements are thus encoded alike, and are compared as one.
-    """
-    vocabulary = materialize(
+def count_elements(
+    memberships: DataFrame, weights: Weights = UNWEIGHTED, min_freq: int = 2
+) -> Stored:
+    """``(element, freq, token)`` for the elements of at least ``min_freq`` rows."""
+    return materialize(
         memberships.groupBy("element")
         .agg(F.count("*").alias("freq"))
-        .where(F.col("freq") > 1)
+        .where(F.col("freq") >= min_freq)
         .withColumn("token", graded_id(weights.grade(F.col("freq")))),
         largest=F.max("freq"),
     )
+
+
+def encode_by_rarity(
+    memberships: DataFrame, weights: Weights = UNWEIGHTED, vocabulary: Stored | None = None
+) -> DataFrame:
+    """Encode ``(id, probe, element)`` rows with integer tokens that sort rarest first.
+
+    Elements that only one record holds count towards its size but get no token. Records that
+    differ only in such elements are thus encoded alike, and are compared as one. Unweighted rows
+    may repeat. ``vocabulary`` is their ``count_elements``, if the caller has that already.
+    """
+    vocabulary = vocabulary or count_elements(memberships, weights)
+    tokens = vocabulary.frame.where(F.col("freq") > 1).drop("freq")
     shareable = weights.total(F.col("tokens"))
     return (
         HotKeys.from_counts(vocabulary, "element", "freq")
-        .join(memberships, vocabulary.frame.drop("freq"), "element", "left", by=["id"])
+        .join(memberships, tokens, "element", "left", by=["id"])
         .groupBy("id", "probe")
         .agg(
-            F.sort_array(F.collect_list("token")).alias("tokens"),
+            F.sort_array(F.collect_set("token")).alias("tokens"),
             F.count_if(F.col("token").isNull()).alias("n_unique"),
         )
         .select(

@@ -25,7 +25,7 @@ from weftline.operators.similarity.stages import (
 )
 from weftline.operators.skew import HotKeys
 from weftline.settings import HOT_KEY_ROWS
-from weftline.sources.scratch import materialize
+from weftline.sources.scratch import Stored, materialize
 
 # How the elements of a set are ordered before its prefix is taken. Both orders give the same pairs.
 # Natural order saves the pass that counts elements, but is slow if some of them are popular.
@@ -101,19 +101,43 @@ def _join_as_arrays(rows: DataFrame, measure: Jaccard, order: str) -> DataFrame:
     return _listed(Matcher(measure).match(encoded))
 
 
-def pairs_with_new(new_sets: DataFrame, old_sets: DataFrame, threshold: float) -> DataFrame:
-    """The rows that ``similarity_join`` gains when ``new_sets`` are added to ``old_sets``.
+def parts_join(
+    parts: DataFrame, measure: Jaccard, order: str = BY_FREQUENCY, vocabulary: Stored | None = None
+) -> DataFrame:
+    """``membership_join`` for stored ``(id, elements)`` rows; those with one id are one set.
 
-    No id may be in both. A partner of a new set must hold one of that set's prefix elements, so the
-    old sets are scanned for these, and only the ones that have any enter the join.
+    Unless a set is too large for an array, the parts are united while they are encoded.
     """
+    _require_order(order)
+    sizes = parts.groupBy("id").agg(F.sum(F.size("elements")).alias("size"))
+    oversized = sizes.where(F.col("size") > HOT_KEY_ROWS.of(parts.sparkSession))
+    if order == NATURAL or not oversized.isEmpty():
+        return membership_join(memberships_of(parts), measure, order)
+    encoded = encode_by_rarity(memberships_of(_probing(parts)), vocabulary=vocabulary)
+    return _listed(Matcher(measure).match(encoded))
+
+
+def possible_partners(new_sets: DataFrame, old_sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``id`` of each old set that holds a prefix element of a new one, as a partner must."""
     clues = materialize(
         prefix_index(order_by_rarity(new_sets), threshold).select("element").distinct()
     ).frame
-    related = memberships_of(old_sets).join(clues, "element", "left_semi").select("id")
-    matcher = Matcher(Jaccard(threshold))
+    return memberships_of(old_sets).join(clues, "element", "left_semi").select("id")
+
+
+def pairs_with_partners(new_sets: DataFrame, partners: DataFrame, threshold: float) -> DataFrame:
+    """``(id1, id2, similarity)`` for the pairs of a new set with another or with a partner."""
+    return _listed(match_sets(new_sets, Matcher(Jaccard(threshold)), partners)).drop("overlap")
+
+
+def pairs_with_new(new_sets: DataFrame, old_sets: DataFrame, threshold: float) -> DataFrame:
+    """The rows that ``similarity_join`` gains when ``new_sets`` are added to ``old_sets``.
+
+    No id may be in both. The old sets are scanned, and only possible partners enter the join.
+    """
+    related = possible_partners(new_sets, old_sets, threshold)
     nearby = materialize(old_sets.join(related, "id", "left_semi")).frame
-    return _listed(match_sets(new_sets, matcher, nearby)).drop("overlap")
+    return pairs_with_partners(new_sets, nearby, threshold)
 
 
 def containment_join(sets: DataFrame, threshold: float) -> DataFrame:
@@ -142,9 +166,9 @@ def approx_similarity_join(sets: DataFrame, threshold: float, miss_rate: float =
 
     Elements are compared by 56-bit hashes, and a set is filed under just a few of its smallest (a
     bottom-k MinHash sketch). The hashes are a random draw, so it takes only a few to hit an element
-    that a partner shares: a pair is missed with a chance of at most ``miss_rate``, and equal sets
-    never are. Popular elements would crowd their buckets and are kept out of the draw; a set that
-    could match on those alone is filed as in the exact join.
+    that a partner shares: a pair is missed with a chance of at most ``miss_rate``. Popular elements
+    would crowd their buckets and are kept out of the draw; a set that could match on those alone is
+    filed as in the exact join. A set that has copies loses no pair, so one miss is only one pair.
     """
     if not 0 < miss_rate < 1:
         raise ValueError(f"miss_rate must be above 0 and below 1, not {miss_rate}")

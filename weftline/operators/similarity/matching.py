@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.sets import computed_once, surely_missing
+from weftline.operators.graph.components import weak_labels
 from weftline.operators.similarity.copies import Copies
 from weftline.operators.similarity.encoding import UNWEIGHTED, Weights
 from weftline.operators.similarity.measures import Measure
 from weftline.operators.similarity.stages import suffixed
-from weftline.operators.skew import balanced_join
+from weftline.operators.skew import HotKeys, balanced_join
+from weftline.settings import TILE_ROWS
 from weftline.sources.scratch import materialize
 
 # What an index entry knows about its group.
@@ -33,6 +35,9 @@ MARGIN_SHARE = 1 / 16
 # than this ratio, the smaller one's tokens are looked up instead.
 MIN_ARRAY_SIZE_RATIO = 1 / 10
 
+# A spanning match looks for families under tokens with more entries than this share of a tile.
+CROWD_SHARE = 1 / 4
+
 
 @dataclass(frozen=True)
 class Matches:
@@ -54,61 +59,106 @@ class Matches:
 class Matcher:
     """Matches encoded sets. At least one set of a pair is a ``probe``; if ``across``, just one.
 
-    If ``depth`` names a column, a set is filed under at most that many tokens, and pairs can be
-    missed.
+    If ``depth`` names a column, a set is filed under about that many tokens, and links between two
+    sets without copies can be missed. If ``spanning``, links may be left out between groups that a
+    chain of other links connects.
     """
 
     measure: Measure
     weights: Weights = UNWEIGHTED
     across: bool = False
     depth: str | None = None
+    spanning: bool = False
 
     def match(self, encoded: DataFrame) -> Matches:
         size, shareable = F.col("size"), F.col("shareable")
         records = materialize(encoded).frame
         copies = Copies(records.where(self.measure.could_match_any(shareable, size)))
-        candidates = self._candidates(self._entries(copies.groups))
+        entries = self._entries(copies.groups)
+        if self.spanning:
+            candidates = self._spanning_candidates(entries, copies.groups)
+        else:
+            candidates = self._candidates(self._meetings(entries, entries))
         if not self.across:
             repeated = copies.groups.where(F.col("probe") & (F.col("n_copies") > 1))
             candidates = candidates.union(repeated.select("group", "group"))
         return Matches(copies, self._verify(candidates, copies.groups))
 
     def _entries(self, groups: DataFrame) -> DataFrame:
-        """``SUMMARY`` for each ``token``, with the ``rest`` of the set from that token on."""
-        if self.depth is None:
-            tokens = F.col("tokens")
-            margin = F.floor(F.col("size") * self.measure.threshold * MARGIN_SHARE)
-        else:
-            tokens, margin = F.slice("tokens", 1, F.col(self.depth)), F.lit(0)
-        return (
+        """``SUMMARY`` for each ``token`` of a prefix, with the set's ``rest`` from there on."""
+        size, position = F.col("size"), F.col("position")
+        margin = F.lit(0) if self.depth else F.floor(size * self.measure.threshold * MARGIN_SHARE)
+        entries = (
             groups.withColumn("margin", margin)
-            .select(*SUMMARY, F.posexplode(tokens).alias("position", "token"))
+            .select("*", F.posexplode("tokens").alias("position", "token"))
+            .drop("tokens")
             .withColumn("rest", self.weights.from_here_on())
+            .where(self.measure.could_match_any(F.col("rest") + F.col("margin"), size))
         )
+        if self.depth:
+            of_copies = entries.where(F.col("n_copies") > 1).select("token")
+            deeper = entries.where(position >= F.col(self.depth)).join(of_copies, "token", "semi")
+            entries = entries.where(position < F.col(self.depth)).unionByName(deeper)
+        return entries.select(*SUMMARY, "token", "rest")
 
-    def _candidates(self, entries: DataFrame) -> DataFrame:
-        """Distinct ``(group1, group2)`` that meet under enough tokens to be possibly similar.
+    def _meetings(self, smaller: DataFrame, larger: DataFrame, crowded_side: int = 2) -> DataFrame:
+        """Pairs of entries with one token. A crowded token is tiled over many tasks.
 
-        The first has the smaller sets, and needs fewer entries than the second. Signatures rule out
-        most chance meetings of short sets, and a crowded token is tiled over many tasks.
+        The first of a pair is to have the smaller set, and needs fewer entries than the second.
         """
-        reach, size = F.col("rest") + F.col("margin"), F.col("size")
-        smaller = entries.where(self.measure.could_match_larger(reach, size))
-        larger = entries.where(self.measure.could_match_any(reach, size))
+        reach = F.col("rest") + F.col("margin")
+        smaller = smaller.where(self.measure.could_match_larger(reach, F.col("size")))
         first = smaller.select("token", *suffixed([*SUMMARY, "rest"], 1))
         second = larger.select("token", *suffixed([*SUMMARY, "rest"], 2))
+        sides = (first, second) if crowded_side == 1 else (second, first)
+        return balanced_join(*sides, "token", by=[f"group{crowded_side}"], tiled=True)
+
+    def _spanning_candidates(self, entries: DataFrame, groups: DataFrame) -> DataFrame:
+        """Like ``_candidates``, but linear rather than quadratic in a family of near copies.
 
+        The groups under a crowded token are first compared with one of their number, which connects
+        the families. Those of the token's largest family then need not meet each other.
+        """
+        limit = CROWD_SHARE * TILE_ROWS.of(groups.sparkSession)
+        crowds = materialize(
+            entries.groupBy("token")
+            .agg(F.min_by("group", F.xxhash64("group")).alias("leader"), F.count("*").alias("n"))
+            .where(F.col("n") > limit),
+            largest=F.max("n"),
+        )
+        if not crowds.rows:
+            return self._candidates(self._meetings(entries, entries))
+        hot = HotKeys.from_counts(crowds, "token", "n")
+        stars = hot.join(entries, crowds.frame, "token", by=["group"]).where("group != leader")
+        stars = stars.select("leader", "group").distinct().toDF("group1", "group2")
+        stars = materialize(self._verify(stars, groups).select("group1", "group2")).frame
+
+        families = weak_labels(stars.toDF("src", "dst")).toDF("group", "family")
+        entries = materialize(entries.join(families, "group", "left")).frame
+        largest = entries.dropna(subset="family").groupBy("token", "family").count()
+        largest = largest.groupBy("token").agg(F.max(F.struct("count", "family")).alias("largest"))
+        connected = (F.col("family") == F.col("largest.family")).eqNullSafe(True)
+        entries = materialize(hot.join(entries, largest, "token", "left", by=["group"])).frame
+        inside, outside = entries.where(connected), entries.where(~connected)
+        meetings = self._meetings(outside, entries).unionByName(self._meetings(inside, outside, 1))
+        return self._candidates(meetings).union(stars).distinct()
+
+    def _candidates(self, meetings: DataFrame) -> DataFrame:
+        """Distinct ``(group1, group2)`` that meet under enough tokens to be possibly similar.
+
+        Signatures rule out most chance meetings of short sets.
+        """
         size1, size2, margin = F.col("size1"), F.col("size2"), F.col("margin1")
         probe1, probe2 = F.col("probe1"), F.col("probe2")
         signature1, signature2 = F.col("signature1"), F.col("signature2")
+        in_order = (size1 < size2) | ((size1 == size2) & (F.col("group1") < F.col("group2")))
         most_overlap = F.least(
             F.least("rest1", "rest2") + margin,
             F.col("shareable1") - surely_missing(signature1, signature2),
             F.col("shareable2") - surely_missing(signature2, signature1),
         )
         return (
-            balanced_join(second, first, "token", by=["group2"], tiled=True)
-            .where((size1 < size2) | ((size1 == size2) & (F.col("group1") < F.col("group2"))))
+            meetings.where(in_order)
             .where(probe1 != probe2 if self.across else probe1 | probe2)
             .where(self.measure.accepts(most_overlap, size1, size2))
             .groupBy("group1", "group2", margin)

@@ -62,15 +62,21 @@ def frequency_ranks(frequencies: DataFrame) -> DataFrame:
     return global_rank(frequencies, ["freq", "element"], "element_rank")
 
 
-def order_by_rarity(sets: DataFrame) -> DataFrame:
-    """The same sets, each in the order of ``frequency_ranks``."""
+def order_by_rarity(sets: DataFrame, frequencies: DataFrame | None = None) -> DataFrame:
+    """The same sets, each in the order of ``frequency_ranks``.
+
+    Given ``frequencies`` fix the order in place of the sets' own; elements they lack come first.
+    """
     sets = sets.select("id", "elements")
     memberships = memberships_of(sets)
-    frequencies = materialize(element_frequencies(memberships), largest=F.max("freq"))
+    if frequencies is None:
+        counted = materialize(element_frequencies(memberships), largest=F.max("freq"))
+        frequencies, popular = counted.frame, HotKeys.from_counts(counted, "element", "freq")
+    else:
+        popular = HotKeys.find(memberships, "element")
     rarest_first = F.sort_array(F.collect_list(F.struct("freq", "element")))
     ordered = (
-        HotKeys.from_counts(frequencies, "element", "freq")
-        .join(memberships, frequencies.frame, "element", by=["id"])
+        popular.join(memberships, frequencies, "element", "left", by=["id"])
         .groupBy("id")
         .agg(rarest_first["element"].alias("elements"))
     )

@@ -119,7 +119,7 @@ def clusters(sets: DataFrame, threshold: float) -> DataFrame:
 
     A cluster is named after its smallest id, and a record without a match is a cluster of one.
     """
-    matches = match_sets(sets, Matcher(Jaccard(threshold)))
+    matches = match_sets(sets, Matcher(Jaccard(threshold), spanning=True))
     linked = weak_labels(matches.links.select("group1", "group2").toDF("src", "dst"))
     labels = matches.copies.per_member(linked.toDF("group", "label"), member="node")
     named = name_groups(materialize(labels.select("node", "label")).frame)

@@ -15,6 +15,7 @@ from weftline.operators.learning.pairs import match_probabilities, tune_threshol
 from weftline.operators.similarity import joins, stages, summaries
 from weftline.operators.similarity.copies import identical_sets
 from weftline.operators.similarity.measures import Jaccard
+from weftline.operators.similarity.suggestions import suggest_elements
 from weftline.plans.inputs import new_output_path, run_on_text_files
 from weftline.sources.reports import read_pairs
 from weftline.sources.scratch import materialize
@@ -30,6 +31,11 @@ def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(F.col("set_id").alias("id"), as_set("elements").alias("elements"))
 
 
+def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    items = read_table(spark, data_dir, "lineitem")
+    return items.select("l_orderkey", "l_partkey").toDF("id", "element")
+
+
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pair_reports")
 
@@ -137,8 +143,18 @@ def similar_set_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of orders whose sets of parts have a Jaccard similarity of 0.5 or more."""
-    items = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
-    return joins.membership_join(items.toDF("id", "element"), Jaccard(0.5)).drop("overlap")
+    return joins.membership_join(_baskets(spark, data_dir), Jaccard(0.5)).drop("overlap")
+
+
+def suggest_basket_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each order, the orders that are 0.5 or more similar, and what else they bought.
+
+    Parts are about equally popular, so the join takes them in their natural order and saves the
+    pass that counts them.
+    """
+    baskets = _baskets(spark, data_dir)
+    pairs = joins.membership_join(baskets, Jaccard(0.5), joins.NATURAL)
+    return suggest_elements(baskets, pairs).toDF("order_key", "similar_orders", "suggested_parts")
 
 
 def approx_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
