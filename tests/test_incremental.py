@@ -1,6 +1,7 @@
 import random
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import best_routes, similar_pairs, usable
@@ -8,8 +9,9 @@ from tests.build import EDGES, WEIGHTED, frame, link_graph, road_network, set_ca
 from tests.compare import assert_rows
 from weftline.errors import OutputExistsError, WeftlineError
 from weftline.incremental.catalog import SimilarPairs
+from weftline.incremental.components import Components
 from weftline.incremental.inlinks import InlinkLists
-from weftline.incremental.network import RoadNetwork
+from weftline.incremental.network import EDGE, RoadNetwork
 from weftline.incremental.routes import ResumableSearch, RouteTable
 from weftline.incremental.vocabulary import Vocabulary
 from weftline.plans.inputs import loads_by_day
@@ -139,3 +141,30 @@ def test_refreshed_pairs_equal_a_fresh_join(spark, tmp_path):
     for _ in range(2):
         pairs.apply(frame(spark, SCHEMAS["set_changes"], feed))
         assert_rows(pairs.read(), similar_pairs(catalog, 0.5))
+
+
+def test_small_changes_write_few_rows(spark, tmp_path):
+    def n_rows():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    inlinks = InlinkLists(spark, f"{tmp_path}/inlinks")
+    components = Components(spark, f"{tmp_path}/components")
+    network = RoadNetwork(spark, f"{tmp_path}/network")
+    routes = RouteTable(spark, f"{tmp_path}/routes", source=1)
+    pairs = SimilarPairs(spark, f"{tmp_path}/pairs", 0.5)
+    tree = spark.range(2, 500).selectExpr("string(id)", "id DIV 2", "id", "1D").toDF(*EDGE)
+    network.create(tree)
+    routes.refresh(tree)
+    pairs.create(tree.selectExpr("dst AS set_id", "array(string(src)) AS elements"))
+    for table in (inlinks, components):
+        table.add(tree, "first")
+    files, n_before = set(tmp_path.rglob("*.parquet")), n_rows()
+
+    network.merge(frame(spark, SCHEMAS["road_changes"], [(1, "499", False, 1, 499, 1.0, march(1))]))
+    routes.refresh(network.edges())
+    pairs.apply(frame(spark, SCHEMAS["set_changes"], [(1, 2, False, ["9"], march(1))]))
+    for table in (inlinks, components):
+        table.add(frame(spark, EDGES, [(0, 7)]), "second")
+    assert files <= set(tmp_path.rglob("*.parquet")) and n_rows() - n_before < 15
+    assert_rows(routes.read().where("node = 499"), [(499, 1.0, 1, [1, 499])])
+    assert_rows(components.read().drop("node").distinct(), [(0, 500)])

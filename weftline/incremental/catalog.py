@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from weftline.functions.sets import as_set
 from weftline.incremental import CHANGE_ORDER
 from weftline.operators.ranking import latest_per_key
-from weftline.operators.similarity.joins import pairs_with_new, similarity_join
+from weftline.operators.similarity.joins import (
+    pairs_with_partners,
+    possible_partners,
+    similarity_join,
+)
 from weftline.sources.scratch import materialize, scratch_scope
 from weftline.sources.versioned import LoadId, UpsertTable, VersionedTable
 
@@ -45,45 +49,66 @@ class SetCatalog:
         """``(set_id, elements, change_id)``; ``change_id`` is null for an unchanged record."""
         return self._table.read().where(~F.col("removed")).select("set_id", "elements", "change_id")
 
+    def sets(self, ids: DataFrame | None = None) -> DataFrame:
+        """The current ``(id, elements)`` of all records, or only of those with a given ``id``."""
+        rows = self._table.read(None if ids is None else ids.toDF("set_id"))
+        return materialize(_as_sets(rows)).frame
+
+    def all_versions(self) -> DataFrame:
+        """``(id, elements)`` as stored, superseded ones too, which takes no shuffle."""
+        return _as_sets(self._table.table.read())
+
+
+def _as_sets(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("removed")).select(F.col("set_id").alias("id"), "elements")
+
+
+def _valid_pairs(rows: DataFrame) -> DataFrame:
+    """Apply the markers, which are rows without ``id2``: each voids its record's older pairs."""
+    is_marker = F.col("id2").isNull()
+    markers = latest_per_key(rows.where(is_marker), "id1", ["version"])
+    pairs = rows.where(~is_marker)
+    voided = markers.select("id1", "version").toDF("changed_id", "changed_in")
+    for end in ("id1", "id2"):
+        is_stale = (F.col(end) == F.col("changed_id")) & (F.col("version") < F.col("changed_in"))
+        pairs = pairs.join(voided, is_stale, "left_anti")
+    return pairs.unionByName(markers)
+
 
 class SimilarPairs:
-    """A catalog together with its Jaccard join, of which only the changed part is recomputed."""
+    """A catalog together with its Jaccard join, of which only the changed part is rewritten."""
 
     def __init__(self, spark: SparkSession, path: str, threshold: float):
         self.catalog = SetCatalog(spark, f"{path}/catalog")
         self._spark = spark
         self._threshold = threshold
-        self._pairs = VersionedTable(spark, f"{path}/pairs", PAIR_SCHEMA)
+        table = VersionedTable(spark, f"{path}/pairs", f"{PAIR_SCHEMA}, version long")
+        self._pairs = UpsertTable(table, _valid_pairs)
 
     def create(self, records: DataFrame) -> None:
         """Store the initial records and their pairs. Does nothing if that was done before."""
         self.catalog.create(records)
-        if self._pairs.exists():
+        if self._pairs.table.exists():
             return
         with scratch_scope(self._spark):
-            self._pairs.replace(similarity_join(self._current_sets(), self._threshold))
+            pairs = similarity_join(self.catalog.sets(), self._threshold)
+            self._pairs.table.append(pairs.withColumn("version", F.lit(0)))
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a feed into the catalog, and replace the pairs of every record that it names.
 
+        The catalog is scanned, but only the named records and their possible partners are compared.
         If a run stops between the two tables, applying the same feed again completes it.
         """
         self.catalog.apply(changes)
         with scratch_scope(self._spark):
             named = materialize(changes.select(F.col("set_id").alias("id")).distinct()).frame
-            sets = self._current_sets()
-            changed = materialize(sets.join(named, "id", "left_semi")).frame
-            gained = pairs_with_new(changed, sets.join(named, "id", "left_anti"), self._threshold)
-            kept = (
-                self.read()
-                .join(named.toDF("id1"), "id1", "left_anti")
-                .join(named.toDF("id2"), "id2", "left_anti")
-            )
-            self._pairs.replace(kept.unionByName(gained))
+            changed = self.catalog.sets(named)
+            related = possible_partners(changed, self.catalog.all_versions(), self._threshold)
+            nearby = self.catalog.sets(related.join(named, "id", "left_anti"))
+            gained = pairs_with_partners(changed, nearby, self._threshold)
+            rows = gained.unionByName(named.toDF("id1"), allowMissingColumns=True)
+            self._pairs.upsert(rows.withColumn("version", F.lit(self._pairs.table.head().version)))
 
     def read(self) -> DataFrame:
-        return self._pairs.read()
-
-    def _current_sets(self) -> DataFrame:
-        sets = self.catalog.read().select(F.col("set_id").alias("id"), "elements")
-        return materialize(sets).frame
+        return self._pairs.read().where(F.col("id2").isNotNull()).drop("version")

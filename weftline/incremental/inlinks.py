@@ -6,45 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.operators.graph.edges import complete_links
-from weftline.operators.lists import list_segments
-from weftline.settings import HOT_KEY_ROWS
-from weftline.sources.scratch import scratch_scope
+from weftline.operators.lists import list_segments, sorted_lists
 from weftline.sources.versioned import VersionedTable
 
 
-def _merged(segments: DataFrame) -> DataFrame:
-    neighbors = F.sort_array(F.flatten(F.collect_list("neighbors")))
-    return segments.groupBy("node").agg(neighbors.alias("neighbors"))
-
-
 class InlinkLists:
     """Per node: the start of every link to it, in ascending order, repeats included.
 
-    A long list is stored as several sorted segments. Once a segment is half full it is closed, and
-    later loads copy it over without shuffling it, so a portal's list never gathers in one task
-    while loading.
+    A load stores only its own lists, and readers merge those of all loads. A portal's list is
+    sorted in parallel, by ranges of its values, both when it is stored and when it is read.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._table = VersionedTable(spark, path, "node long, neighbors array<long>")
+        self._table = VersionedTable(spark, path, "dst long, items array<long>")
 
     def add(self, links: DataFrame, load: str) -> None:
-        """Merge ``(src, dst)`` rows in. Earlier loads are not needed again."""
-        if self._table.head().includes(load):
-            return
-        closed = F.size("neighbors") * 2 >= HOT_KEY_ROWS.of(self._spark)
-        with scratch_scope(self._spark):
-            arriving = list_segments(complete_links(links), "dst", "src").select("dst", "items")
-            segments = self.segments().union(arriving)
-            updated = segments.where(closed).unionByName(_merged(segments.where(~closed)))
-            self._table.replace(updated, load)
+        """Merge ``(src, dst)`` rows in. Earlier loads are neither read nor rewritten."""
+        if not self._table.head().includes(load):
+            self._table.append(list_segments(complete_links(links), "dst", "src"), load)
 
     def segments(self) -> DataFrame:
-        """``(node, neighbors)`` as stored: one row for most nodes, several for a long list."""
-        return self._table.read()
+        """``(node, segment, neighbors)``: one row for most nodes, several for a long list."""
+        return list_segments(self._links(), "dst", "src").toDF("node", "segment", "neighbors")
 
     def read(self) -> DataFrame:
         """``(node, n_links, neighbors)`` with each list whole, which has to fit in a row."""
-        n_links = F.size("neighbors").cast("long").alias("n_links")
-        return _merged(self.segments()).select("node", n_links, "neighbors")
+        lists = sorted_lists(self._links(), "dst", "src")
+        n_links = F.size("items").cast("long")
+        return lists.select("dst", n_links, "items").toDF("node", "n_links", "neighbors")
+
+    def _links(self) -> DataFrame:
+        return self._table.read().select("dst", F.explode("items").alias("src"))

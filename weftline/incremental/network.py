@@ -9,8 +9,7 @@ from weftline.incremental import CHANGE_ORDER
 from weftline.operators.graph.edges import is_usable
 from weftline.operators.ranking import latest_per_key
 from weftline.operators.skew import balanced_join
-from weftline.sources.scratch import scratch_scope
-from weftline.sources.versioned import VersionedTable
+from weftline.sources.versioned import UpsertTable, VersionedTable
 
 EDGE = ("edge_id", "src", "dst", "weight")
 
@@ -19,6 +18,15 @@ QUARANTINED = "quarantined"
 REMOVED = "removed"
 
 
+def _current_rows(rows: DataFrame) -> DataFrame:
+    """Each edge id's newest change, or all its initial rows if it has none."""
+    is_initial = F.col("change_id").isNull()
+    newest = latest_per_key(rows.where(~is_initial), "edge_id", CHANGE_ORDER)
+    changed = newest.select("edge_id")
+    untouched = balanced_join(rows.where(is_initial), changed, "edge_id", "left_anti", by=EDGE)
+    return untouched.unionByName(newest)
+
+
 class RoadNetwork:
     """Edges by ``edge_id``, each live, quarantined for a missing end or weight, or removed.
 
@@ -27,35 +35,24 @@ class RoadNetwork:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._table = VersionedTable(
-            spark,
-            path,
+        schema = (
             "edge_id string, src long, dst long, weight double, status string, "
-            "changed_at timestamp_ntz, change_id long",
+            "changed_at timestamp_ntz, change_id long"
         )
+        self._table = UpsertTable(VersionedTable(spark, path, schema), _current_rows)
 
     def create(self, edges: DataFrame) -> None:
         """Store the initial edges, equal rows once. Does nothing if that was done before."""
         rows = edges.select(*EDGE).distinct().withColumn("removed", F.lit(False))
         rows = rows.withColumns({name: F.lit(None) for name in CHANGE_ORDER})
-        self._table.replace(self._with_status(rows), load="initial edges")
+        self._table.table.append(self._with_status(rows), load="initial edges")
 
     def merge(self, changes: DataFrame) -> None:
-        """Let each edge id's newest change replace all rows of that id, in one atomic commit."""
-        stored = self._table.read()
-        is_initial = F.col("change_id").isNull()
-        all_changes = stored.where(~is_initial).unionByName(self._with_status(changes))
-        newest = latest_per_key(all_changes, "edge_id", CHANGE_ORDER)
-        with scratch_scope(self._spark):
-            untouched = balanced_join(
-                stored.where(is_initial),
-                changes.select("edge_id").distinct(),
-                "edge_id",
-                "left_anti",
-                by=EDGE,
-            )
-            self._table.replace(untouched.unionByName(newest))
+        """Let each edge id's newest change replace all rows of that id, in one atomic commit.
+
+        Only the changes are written. Readers apply them, until the table is next compacted.
+        """
+        self._table.upsert(self._with_status(changes))
 
     def edges(self) -> DataFrame:
         return self._table.read().where(F.col("status") == LIVE).select(*EDGE)

@@ -6,33 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.operators.text import line_terms
-from weftline.sources.versioned import VersionedTable
+from weftline.sources.versioned import UpsertTable, VersionedTable
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.min("first_on").alias("first_on"),
+        F.max("last_on").alias("last_on"),
+    )
 
 
 class Vocabulary:
     """Per term: the lines that contain it, and the first and last day one of them was written."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(
-            spark, path, "term string, n_lines long, first_on date, last_on date"
-        )
+        schema = "term string, n_lines long, first_on date, last_on date"
+        self._table = UpsertTable(VersionedTable(spark, path, schema), _totals)
 
     def add(self, lines: DataFrame, load: str) -> None:
-        """Count ``(text, written_at)`` rows in. Earlier text is not needed again."""
+        """Count ``(text, written_at)`` rows in. Only the load's own terms are written."""
         day = F.to_date("written_at")
-        uses = line_terms(
-            lines, [F.lit(1).alias("n_lines"), day.alias("first_on"), day.alias("last_on")]
-        )
-        merged = (
-            uses.unionByName(self.read())
-            .groupBy("term")
-            .agg(
-                F.sum("n_lines").alias("n_lines"),
-                F.min("first_on").alias("first_on"),
-                F.max("last_on").alias("last_on"),
-            )
-        )
-        self._table.replace(merged, load)
+        once = [F.lit(1).alias("n_lines"), day.alias("first_on"), day.alias("last_on")]
+        self._table.upsert(line_terms(lines, once), load)
 
     def read(self) -> DataFrame:
         return self._table.read()

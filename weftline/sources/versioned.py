@@ -149,6 +149,7 @@ class UpsertTable:
         else:
             self.table.replace(self._resolve(self.table.read().unionByName(rows)), load)
 
-    def read(self) -> DataFrame:
-        """One row per key."""
-        return self._resolve(self.table.read())
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """One row per key. Given a table of ``keys``, only their rows are resolved."""
+        rows = self.table.read()
+        return self._resolve(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
