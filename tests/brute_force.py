@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from weftline.functions.text import TERM_SEPARATORS, WORD_SEPARATORS
 
@@ -31,7 +31,7 @@ def nodes_of(edges):
 
 def best_routes(edges, source, max_hops=None):
     """node -> (dist, hops, route), by extending every route by every edge."""
-    best = {source: (0.0, 0, (source,))}
+    best = {source: (0, 0, (source,))}
     for _ in range(len(nodes_of(edges)) if max_hops is None else max_hops):
         before = dict(best)
         for src, dst, weight in usable(edges):
@@ -42,6 +42,47 @@ def best_routes(edges, source, max_hops=None):
     return best
 
 
+def alternative_routes(edges, source):
+    """The rows of ``alternative_routes``, from a list of all routes that repeat no node."""
+    roads = {(src, dst): weight for src, dst, weight in sorted(usable(edges), reverse=True)}
+    routes = [(0, 0, (source,))]
+    for dist, hops, route in routes:
+        steps = [(dst, weight) for (src, dst), weight in roads.items() if src == route[-1]]
+        routes += [(dist + w, hops + 1, (*route, dst)) for dst, w in steps if dst not in route]
+    for node in {route[-1] for _, _, route in routes} - {source}:
+        first, *others = sorted(entry for entry in routes if entry[2][-1] == node)
+        closures = [
+            (*road, next((d for d, _, route in others if road not in pairwise(route)), None))
+            for road in pairwise(first[2])
+        ]
+        worst = max(closures, key=lambda closure: math.inf if closure[2] is None else closure[2])
+        yield node, first[0], *(others[0][::2] if others else (None, None)), *worst
+
+
+def spanning_forest(edges):
+    """(node1, node2, weight, component), by taking the roads in order unless they close a cycle."""
+    pieces, taken = {node: {node} for node in nodes_of(edges)}, []
+    for weight, a, b in sorted((weight, min(a, b), max(a, b)) for a, b, weight in usable(edges)):
+        if pieces[a] is not pieces[b]:
+            small, large = sorted((pieces[a], pieces[b]), key=len)
+            large |= small
+            pieces |= dict.fromkeys(small, large)
+            taken.append((a, b, weight))
+    return [(*road, min(pieces[road[0]])) for road in taken]
+
+
+def core_numbers(links):
+    """(node, n_neighbors, core), by removing a node of least degree again and again."""
+    near = {node: others - {node} for node, others in targets_of(links + flipped(links)).items()}
+    degrees, core = {node: len(others) for node, others in near.items()}, 0
+    while near:
+        node = min(near, key=lambda node: len(near[node]))
+        core = max(core, len(near[node]))
+        for other in near.pop(node):
+            near[other].remove(node)
+        yield node, degrees[node], core
+
+
 def targets_of(links):
     targets = defaultdict(set)
     for src, dst, *_ in usable(links):

@@ -1,9 +1,11 @@
 """Comparing results as unordered rows, with a tolerance for floating-point sums."""
 
 import math
+import re
 
 import duckdb
 
+from weftline.settings import overridden
 from weftline.sources.tables import SCHEMAS
 
 
@@ -42,6 +44,20 @@ def assert_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def plan_of(frame):
+    """The physical plan that a DataFrame would get if no table were small."""
+    with overridden(frame.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        return frame.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(plans):
+    """No step needs Python, a product or a sort in one task, and only hot keys are broadcast."""
+    for plan in plans:
+        assert not re.search(r"Python|Pandas|CartesianProduct|NestedLoop", plan)
+        assert all("_hot_key" in join for join in re.findall(r"BroadcastHashJoin.*", plan))
+        assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+
+
 def database(data_dir):
     """An in-process DuckDB with a view over each table."""
     connection = duckdb.connect()

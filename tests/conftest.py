@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.compare import plan_of
 from weftline.operators.graph import search
 from weftline.settings import HOT_KEY_ROWS, TILE_ROWS, overridden, session_builder
 from weftline.sources.scratch import scratch_scope
@@ -43,11 +44,31 @@ def either_way(request):
         request.getfixturevalue("hot")
 
 
+def sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """Collects the physical plan of everything that is written, without automatic broadcasts."""
+    frame_class, found = type(spark.range(0)), []
+    writer_of = frame_class.write.fget
+
+    def recording_writer(frame):
+        found.append(plan_of(frame))
+        return writer_of(frame)
+
+    monkeypatch.setattr(frame_class, "write", property(recording_writer))
+    return found
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")

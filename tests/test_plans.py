@@ -4,52 +4,22 @@ import re
 
 import pytest
 
+from tests.compare import assert_scalable, plan_of
+from weftline.operators.text import top_terms
 from weftline.plans.catalog import QUERIES
-from weftline.settings import overridden
 
-# One query for each family of operators.
-SAMPLE = [
-    "article_keywords",
-    "terms_used_together",
-    "link_neighbor_overlap",
-    "link_weak_components",
-    "depot_distance_matrix",
-    "element_frequency_ranks",
-    "top_similar_sets",
-    "rarity_weighted_join",
-    "tune_similarity_threshold",
-]
 
+def test_a_sort_in_one_task_would_be_noticed(spark):
+    with pytest.raises(AssertionError):
+        assert_scalable([plan_of(spark.range(9).repartition(1).sortWithinPartitions("id"))])
 
-@pytest.fixture
-def plan_of(capsys):
-    def plan_of(frame):
-        capsys.readouterr()
-        frame.explain()
-        return capsys.readouterr().out
 
-    return plan_of
-
-
-@pytest.mark.parametrize("name", SAMPLE)
-def test_no_step_needs_python_a_product_a_broadcast_or_a_global_window(
-    spark, small_dir, plan_of, monkeypatch, name
-):
-    plans = []
-    frame_class = type(spark.range(0))
-    observe = frame_class.observe
-
-    def record_intermediate_plan(frame, *arguments):
-        plans.append(plan_of(frame))
-        return observe(frame, *arguments)
-
-    monkeypatch.setattr(frame_class, "observe", record_intermediate_plan)
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        plans.append(plan_of(QUERIES[name](spark, small_dir)))
-    assert len(plans) > 1
-    for plan in plans:
-        assert not re.search(r"Python|Pandas|CartesianProduct|Broadcast", plan)
-        assert not re.search(r"Window \[.*\], \[\], ", plan)
+def test_any_number_of_top_terms_is_sorted_in_parallel(spark, plans):
+    lines = spark.range(3).selectExpr("repeat('a', id + 1) || ' b' AS text")
+    terms = top_terms(lines, 10**9)
+    assert [row.term for row in terms.collect()] == ["b", "a", "aa", "aaa"]
+    assert_scalable([*plans, plan_of(terms)])
+    assert "TakeOrdered" not in plan_of(terms)
 
 
 @pytest.mark.parametrize(
@@ -57,18 +27,18 @@ def test_no_step_needs_python_a_product_a_broadcast_or_a_global_window(
     [("term_line_counts", "text:string"), ("mutual_links", "src:bigint,dst:bigint")],
 )
 def test_counts_read_only_their_columns_and_combine_before_one_shuffle(
-    spark, small_dir, plan_of, name, read_schema
+    spark, small_dir, name, read_schema
 ):
     plan = plan_of(QUERIES[name](spark, small_dir))
     assert f"ReadSchema: struct<{read_schema}>" in plan
     assert plan.count("Exchange") == 1 and "partial_count" in plan.split("Exchange")[1]
 
 
-def test_filters_reach_the_scan(spark, small_dir, plan_of):
+def test_filters_reach_the_scan(spark, small_dir):
     plan = plan_of(QUERIES["node_degrees"](spark, small_dir))
     assert "PushedFilters: [IsNotNull(src), IsNotNull(dst)]" in plan
 
 
-def test_a_ranking_is_cut_before_its_shuffle(spark, small_dir, plan_of):
+def test_a_ranking_is_cut_before_its_shuffle(spark, small_dir):
     plan = plan_of(QUERIES["top_terms_per_genre"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -3,16 +3,22 @@
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import chain
 
 import pytest
 
 from tests import brute_force
 from tests.build import EDGES, WEIGHTED, frame, sets_frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
+from weftline.incremental.components import Components
 from weftline.incremental.routes import RouteTable
+from weftline.operators.graph.backbone import spanning_forest
 from weftline.operators.graph.components import strong_components
-from weftline.operators.graph.paths import negative_cycle_screen
+from weftline.operators.graph.cores import core_numbers
+from weftline.operators.graph.detours import alternative_routes
+from weftline.operators.graph.paths import negative_cycle_screen, routes_to, shortest_paths
+from weftline.operators.graph.routing import edge_load
 from weftline.operators.similarity import joins
 
 
@@ -52,6 +58,52 @@ def test_strong_components(spark, rng):
     assert_rows(strong_components(frame(spark, EDGES, chain(*graphs))), expected)
 
 
+@pytest.mark.parametrize("climb", [0, 10**20, -(10**60)])
+def test_routes_over_weights_in_tenths(spark, rng, climb):
+    network, best, next_nodes = [], {}, {0: None}
+    for graph in separate_graphs(rng, 200, [0, 0, 1, 2]):
+        edges = [(a, b, Fraction(w + 7 * (b % 3 - a % 3), 10)) for a, b, w in graph]
+        edges.append((0, graph[0][0], Fraction(climb)))
+        network += [(src, dst, float(weight)) for src, dst, weight in edges]
+        best |= brute_force.best_routes(edges, 0)
+        for src, dst, weight in sorted(edges, reverse=True):
+            if src in best and (best[src][0] + weight, best[src][1] + 1) == best[dst][:2]:
+                next_nodes[dst] = src
+    expected = sorted((node, float(dist), *rest) for node, (dist, *rest) in best.items())
+    routes = shortest_paths(frame(spark, WEIGHTED, network), 0)
+    assert rows_of(routes) == expected
+    assert_rows(edge_load(routes).select("src", "dst"), [row[3][-2:] for row in expected[1:]])
+    ways_home = routes_to(frame(spark, WEIGHTED, brute_force.flipped(network)), 0)
+    assert rows_of(ways_home) == [(*row[:3], next_nodes[row[0]]) for row in expected]
+
+
+def test_alternative_routes(spark, either_way, rng):
+    network, expected = [(0, None, 1.0)], []
+    for graph in separate_graphs(rng, 200, [0.0, 1.0, 1.0, 2.5]):
+        edges = [(src, dst, weight + dst % 3 - src % 3) for src, dst, weight in graph]
+        edges += [(0, src, 1.0) for src, _, _ in graph[: rng.randrange(1, 3)]]
+        edges.append((graph[-1][1], 0, 9.0))
+        network += edges
+        expected += brute_force.alternative_routes(edges, 0)
+    assert_rows(alternative_routes(frame(spark, WEIGHTED, network), 0), expected)
+
+
+def test_spanning_forests_and_core_numbers(spark, hot, rng):
+    edges = [*chain(*separate_graphs(rng, 100, [-1.0, 0.0, 1.0, math.nan])), (None, 1, 1.0)]
+    edges += [(5, node, 1.0) for node in range(10, 900, 2)] + [(7, 7, 0.0)]
+    assert_rows(spanning_forest(frame(spark, WEIGHTED, edges)), brute_force.spanning_forest(edges))
+    links = [edge[:2] for edge in edges] + [(node, node + 1) for node in range(2000, 2020)]
+    assert_rows(core_numbers(frame(spark, EDGES, links)), brute_force.core_numbers(links))
+
+
+def test_stored_components(spark, hot, rng, tmp_path):
+    links = [edge[:2] for edge in chain(*separate_graphs(rng, 200, [0]))]
+    links = [*rng.sample(links, len(links) // 2), (None, 3), (4, 4)]
+    for load in (0, 1, 1, 2, 3):
+        Components(spark, str(tmp_path)).add(frame(spark, EDGES, links[load::4]), f"load {load}")
+    assert_rows(Components(spark, str(tmp_path)).read(), brute_force.weak_components(links))
+
+
 def test_refreshed_routes(spark, rng, tmp_path):
     graphs = separate_graphs(rng, 300, [0.0, 1.0, 1.0])
     table = RouteTable(spark, str(tmp_path), source=0)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from weftline.incremental.components import Components
 from weftline.incremental.inlinks import InlinkLists
 from weftline.jobs.graph import reverse_graph
 from weftline.jobs.loading import load_links
 from weftline.operators.graph import components, edges, links
 from weftline.operators.graph.communities import communities
+from weftline.operators.graph.cores import core_numbers
 from weftline.operators.learning.link_prediction import predict_links
 from weftline.operators.similarity.joins import membership_join
 from weftline.operators.similarity.measures import Jaccard
@@ -77,6 +80,11 @@ def link_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.strong_components(_sightings(spark, data_dir))
 
 
+def link_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep in the graph's dense core each node lies, beside its plain number of neighbors."""
+    return core_numbers(_sightings(spark, data_dir))
+
+
 def link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's PageRank after ten iterations."""
     return links.pagerank(_sightings(spark, data_dir), iterations=10)
@@ -105,6 +113,19 @@ def merge_reverse_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.read()
 
 
+def refresh_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored components before 4 March 2024, and after the later links came in three loads."""
+    sightings = _sightings(spark, data_dir)
+    is_later = (F.col("seen_at") >= F.lit("2024-03-04").cast("timestamp_ntz")).eqNullSafe(True)
+    stored = Components(spark, new_output_path(spark))
+    stored.add(sightings.where(~is_later), "old graph")
+    before = stored.read().select("node", F.col("component").alias("old_component"))
+    for name, load in loads_by_day(sightings.where(is_later), "seen_at", n_loads=3):
+        stored.add(load, name)
+    after = stored.read().toDF("node", "new_component", "new_size")
+    return before.join(after, "node", "right")
+
+
 def stream_new_inlinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's new and total incoming links per day, after all sightings have streamed in."""
     return replay(_sightings(spark, data_dir), NewInlinksStream)

@@ -9,7 +9,7 @@ from weftline.incremental.network import RoadNetwork
 from weftline.incremental.routes import ResumableSearch, RouteTable
 from weftline.jobs import graph as jobs
 from weftline.jobs.loading import load_roads
-from weftline.operators.graph import edges, paths, routing
+from weftline.operators.graph import backbone, detours, edges, paths, routing
 from weftline.plans.inputs import new_output_path, run_on_text_files
 from weftline.sources.reports import read_report
 from weftline.sources.tables import read_table
@@ -38,8 +38,12 @@ def shortest_paths_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheapest routes from a search that is stopped early and finished from its saved state."""
     path = new_output_path(spark)
     interrupted = ResumableSearch(spark, path)
-    interrupted.begin(_roads(spark, data_dir), _main_depot(spark, data_dir))
-    interrupted.run(max_steps=2)
+    roads, source = _roads(spark, data_dir), _main_depot(spark, data_dir)
+    interrupted.begin(roads, source)
+    # A first step leaves work to do unless the source leads nowhere.
+    leads_on = (F.col("src") == F.lit(source)) & (F.col("src") != F.col("dst"))
+    if not roads.where(leads_on & edges.is_usable()).isEmpty():
+        interrupted.run(max_steps=1)
 
     restarted = ResumableSearch(spark, path)
     restarted.run()
@@ -110,6 +114,16 @@ def route_edge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.edge_load(routes)
 
 
+def alternative_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's second-cheapest route from the main depot, and the closure that hurts it most."""
+    return detours.alternative_routes(_roads(spark, data_dir), _main_depot(spark, data_dir))
+
+
+def road_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest roads that keep every connected piece of the network connected."""
+    return backbone.spanning_forest(_roads(spark, data_dir))
+
+
 def negative_cycle_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected pieces of the network, and which hold a cycle that would break routing."""
     return paths.negative_cycle_screen(_roads(spark, data_dir))
