@@ -72,7 +72,7 @@ def test_scores_equal_those_of_sequential_models(spark, either_plan):
 
 def test_every_context_gives_a_distribution_and_long_texts_count_whole(spark):
     model = ppm.train_ppm(documents(spark, [(1, "abracadabra alakazam", "a")]), ppm.MAX_ORDER)
-    trie = Entries(model.trie.frame.toArrow())
+    trie = Entries(model.trie.toArrow())
     for context in (b"abraca", b"zzzzra", b"qqqqqq", bytes([START] * 6)):
         grams = int.from_bytes(b"\1" + context + b"\0", "big") + np.array([*range(START), END])
         assert (10 ** ppm._code(model.order, trie, grams)[1]).sum() == pytest.approx(1)

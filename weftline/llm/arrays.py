@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -23,8 +24,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of every value among the distinct values, and those."""
-    encoded = pa.array(values).dictionary_encode()
-    return np.asarray(encoded.indices), np.asarray(encoded.dictionary)
+    return pd.factorize(values, size_hint=min(len(values), 2**16))
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

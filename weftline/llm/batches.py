@@ -39,9 +39,11 @@ def pieces(sizes: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
 
 
-def text_pieces(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, list[bytes]]]:
+def text_pieces(
+    texts: pa.Array | pa.ChunkedArray, limit: int = PIECE_BYTES
+) -> Iterator[tuple[slice, list[bytes]]]:
     """The ``pieces`` of a text column, each with its texts in UTF-8. A null text is empty."""
-    for rows in pieces(np.asarray(pc.binary_length(texts).fill_null(0))):
+    for rows in pieces(np.asarray(pc.binary_length(texts).fill_null(0)), limit):
         yield rows, np.asarray(texts[rows].cast(pa.large_binary()).fill_null(b"")).tolist()
 
 

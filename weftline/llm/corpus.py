@@ -79,10 +79,6 @@ def store(frame: DataFrame, **metrics: Column) -> Stored:
         return materialize(frame, bytes=size, **metrics)
 
 
-def fits_broadcast(table: Stored) -> bool:
-    return table.metrics["bytes"] <= BROADCAST_BYTES.of(table.frame.sparkSession)
-
-
 def join_stored(
     rows: DataFrame,
     table: Stored,
@@ -95,7 +91,7 @@ def join_stored(
 
     Give ``by`` if a key can be hot in ``rows``; it names columns that differ within a key.
     """
-    if fits_broadcast(table):
+    if table.metrics["bytes"] <= BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(table.frame), on, how)
     if by:
         return balanced_join(rows, table.frame, on, how, by=by)

@@ -1,9 +1,9 @@
 """Counts keys that are cut from texts, and scores texts against a table of such keys.
 
-A language model is a table with a ``key`` column, and grows with its corpus. One that is measured
-to be small is broadcast. Otherwise the texts are dealt into blocks, each block asks for its
-distinct keys once, and a join delivers just those entries. A key that every text holds is thus
-asked for once per block, and is not hot. Both ways give the same scores.
+A language model is a table with a ``key`` column. It grows with its corpus, so it is never
+broadcast. Instead the texts are dealt into blocks, each block asks for its distinct keys once, and
+a join delivers just those entries. A key that every text holds is thus asked for once per block,
+and is not hot.
 """
 
 from __future__ import annotations
@@ -13,18 +13,20 @@ from collections.abc import Callable, Iterable, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from weftline.llm.arrays import factorize
 from weftline.llm.batches import Columns, map_batches, map_cogroups, map_groups, text_pieces
-from weftline.llm.corpus import KEY, fits_broadcast
+from weftline.llm.corpus import KEY
 from weftline.settings import Setting
-from weftline.sources.scratch import Stored
 
 # The average amount of text in a block.
 BLOCK_BYTES = Setting("spark.weftline.textBlockBytes", 16 * 2**20)
 
+# Texts are cut about this many bytes at a time, and the distinct keys of each cut are valued once.
+CUT_BYTES = 2**20
+
 # Cuts texts into keys. It yields arrays of keys, each with the number of the text they come from.
 Cutter = Callable[[Sequence[bytes]], Iterable[tuple[np.ndarray, np.ndarray]]]
 
@@ -47,7 +49,7 @@ Valuer = Callable[[Entries, np.ndarray], Sequence[np.ndarray]]
 
 def _tally(texts: pa.Array | pa.ChunkedArray, cut: Cutter) -> Columns:
     found, counts = [], []
-    for _, piece in text_pieces(texts):
+    for _, piece in text_pieces(texts, CUT_BYTES):
         for keys, _ in cut(piece):
             codes, distinct = factorize(keys)
             found.append(distinct)
@@ -66,7 +68,7 @@ def count_keys(documents: DataFrame, cut: Cutter) -> DataFrame:
 
 def sum_values(
     texts: DataFrame,
-    table: Stored,
+    table: DataFrame,
     cut: Cutter,
     value: Valuer,
     names: Sequence[str],
@@ -80,24 +82,25 @@ def sum_values(
 
     def summed(rows: pa.Table | pa.RecordBatch, found: pa.Table) -> Columns:
         entries, sums = Entries(found), np.zeros((len(names), rows.num_rows))
-        for part, piece in text_pieces(rows["text"]):
+        for part, piece in text_pieces(rows["text"], CUT_BYTES):
             for keys, owners in cut(piece):
                 codes, distinct = factorize(keys)
                 for total, values in zip(sums, value(entries, distinct), strict=True):
                     total[part] += np.bincount(owners, values[codes], minlength=len(piece))
         return {**{name: rows[name] for name in KEY}, **dict(zip(names, sums, strict=True))}
 
-    spark = texts.sparkSession
-    if fits_broadcast(table):
-        shared = spark.sparkContext.broadcast(table.frame.toArrow())
-        return map_batches(texts, lambda batch: [summed(batch, shared.value)], schema)
-
     def requests(block: pa.Table) -> Columns:
         keys = needed(_tally(block["text"], cut)["key"])
         return {"block": np.full(len(keys), block["block"][0].as_py()), "key": keys}
 
+    spark = texts.sparkSession
     n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 32)).first()[0] or 0
-    n_blocks = n_bytes // BLOCK_BYTES.of(spark) + 1
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(n_blocks))).groupBy("block")
-    delivered = map_groups(blocks, requests, "block long, key long").join(table.frame, "key")
-    return map_cogroups(blocks, delivered.groupBy("block"), summed, schema)
+    one_per_core = min(spark.sparkContext.defaultParallelism, n_bytes // CUT_BYTES)
+    n_blocks = max(n_bytes // BLOCK_BYTES.of(spark) + 1, one_per_core)
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_blocks, "block").groupBy("block")
+
+    blocks = by_block(texts.withColumn("block", F.pmod(F.hash(*KEY), F.lit(n_blocks))))
+    delivered = map_groups(blocks, requests, "block int, key long").join(table, "key")
+    return map_cogroups(blocks, by_block(delivered), summed, schema)

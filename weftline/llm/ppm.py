@@ -30,10 +30,8 @@ from pyspark.sql import functions as F
 
 from weftline.functions.numbers import bit_length
 from weftline.llm.arrays import offsets_of
-from weftline.llm.batches import PIECE_BYTES
 from weftline.llm.corpus import Corpus, given_id, store
-from weftline.llm.lookup import Entries, count_keys, sum_values
-from weftline.sources.scratch import Stored
+from weftline.llm.lookup import CUT_BYTES, Entries, count_keys, sum_values
 
 # A key has room for this many bytes of context beside the predicted one.
 MAX_ORDER = 6
@@ -48,9 +46,9 @@ _FOLDED = bytes.maketrans(
 
 @dataclass(frozen=True)
 class PpmModel:
-    """A trained trie with contexts of up to ``order`` bytes."""
+    """A trained trie with contexts of up to ``order`` bytes. Any writer can save the table."""
 
-    trie: Stored
+    trie: DataFrame
     order: int
 
 
@@ -79,7 +77,7 @@ def train_ppm(documents: DataFrame, order: int = 4) -> PpmModel:
     trie = store(counts.frame.join(contexts, "key", "full").fillna(0))
     longest.discard()
     counts.discard()
-    return PpmModel(trie, order)
+    return PpmModel(trie.frame, order)
 
 
 def ppm_scores(documents: DataFrame, model: PpmModel) -> DataFrame:
@@ -118,8 +116,8 @@ def _grams(order: int, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.
     bounds = offsets_of([len(text) for text in framed])
     last_eight = np.ndarray(bounds[-1], ">i8", b"".join([bytes(7), *framed]), strides=(1,))
     mark = 256 ** (order + 1)
-    for start in range(0, len(last_eight), 2 * PIECE_BYTES):
-        keys = last_eight[start : start + 2 * PIECE_BYTES] & (mark - 1) | mark
+    for start in range(0, len(last_eight), 2 * CUT_BYTES):
+        keys = last_eight[start : start + 2 * CUT_BYTES] & (mark - 1) | mark
         owners = np.repeat(np.arange(len(texts)), np.diff(bounds.clip(start, start + len(keys))))
         predicted = keys & 0xFF != _START[0]
         yield keys[predicted], owners[predicted]

@@ -38,7 +38,7 @@ def baseline_scores(documents: DataFrame, training: DataFrame, smoothing: float
         return [np.ones(len(keys)), counts > 0, np.log10((counts + smoothing) / mass)]
 
     names = ["n_tokens", "n_known", "base_score"]
-    return sum_values(Corpus(documents).texts, vocabulary, _tokens, value, names).select(
+    return sum_values(Corpus(documents).texts, vocabulary.frame, _tokens, value, names).select(
         given_id(),
         "digest",
         F.col("n_tokens").cast("long"),
