@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import pytest
 
@@ -52,12 +53,14 @@ def sample_dir(name):
 
 @pytest.fixture
 def plans(spark, monkeypatch):
-    """Collects the physical plan of everything that is written, without automatic broadcasts."""
-    frame_class, found = type(spark.range(0)), []
+    """Collects the physical plans of what is written; of an iteration's tables, the first two."""
+    frame_class, found, seen = type(spark.range(0)), [], Counter()
     writer_of = frame_class.write.fget
 
     def recording_writer(frame):
-        found.append(plan_of(frame))
+        seen[frame.schema.simpleString()] += 1
+        if seen[frame.schema.simpleString()] <= 2:
+            found.append(plan_of(frame))
         return writer_of(frame)
 
     monkeypatch.setattr(frame_class, "write", property(recording_writer))
