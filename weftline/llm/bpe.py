@@ -30,6 +30,9 @@ from weftline.llm.corpus import Corpus
 # Splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The amount of text whose distinct words are encoded together. More saves time and takes memory.
+BATCH_BYTES = 11 * 2**20
+
 # The query rewrites a word once per contraction, which is quadratic in its length. Words of more
 # bytes than this get the same contractions, in the same order, from a priority queue.
 MAX_QUERY_WORD_BYTES = 255
@@ -194,6 +197,7 @@ def _chained(lists: pa.ListArray, chosen: pa.Array, sizes: np.ndarray) -> pa.Lis
 def _distinct(parts: list[pa.Array]) -> tuple[pa.Array, pa.ChunkedArray]:
     """The distinct strings of several arrays, and the place of every string among these."""
     encoded = pa.chunked_array(parts, pa.string()).dictionary_encode().chunks
+    pa.default_memory_pool().release_unused()
     places = pa.chunked_array([chunk.indices for chunk in encoded], pa.int32())
     return encoded[-1].dictionary if encoded else pa.array([], pa.string()), places
 
@@ -215,13 +219,9 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of the texts, a piece at a time."""
-        parts, counts = zip(*(_phrases(piece) for _, piece in text_pieces(texts)), strict=True)
-        phrases, places = _distinct(list(parts))
-        del parts
-        ids = self._encode_phrases(phrases)
-        for sizes in counts:
-            yield _chained(ids, places[: sizes.sum()].combine_chunks(), sizes)
-            places = places[sizes.sum() :]
+        for rows in pieces(np.asarray(pc.binary_length(texts).fill_null(0)), BATCH_BYTES):
+            yield from self._encode_batch(texts[rows])
+            pa.default_memory_pool().release_unused()
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """The bytes of each list. A very long one is decoded in several parts."""
@@ -237,6 +237,15 @@ class _Codec:
         self._database.register(name, rows)
         return self._database.sql(statement).to_arrow_table()
 
+    def _encode_batch(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        parts, counts = zip(*(_phrases(piece) for _, piece in text_pieces(texts)), strict=True)
+        phrases, places = _distinct(list(parts))
+        del parts
+        ids = self._encode_phrases(phrases)
+        for sizes in counts:
+            yield _chained(ids, places[: sizes.sum()].combine_chunks(), sizes)
+            places = places[sizes.sum() :]
+
     def _encode_phrases(self, phrases: pa.Array) -> pa.ListArray:
         parts, sizes = [], []
         for rows in pieces(np.asarray(pc.binary_length(phrases))):
