@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_ROWS, assert_extras_untouched, documents, prose, words_of
-from weftline.llm.line_frequency import LineRules, strip_boilerplate
+from weftline.llm.line_frequency import LineRules, find_boilerplate
 from weftline.llm.queries import judged_by_rules, quality_rules, read_table
 from weftline.llm.text_figures import FIGURES, with_text_figures
 
@@ -47,7 +47,8 @@ def test_boilerplate_goes_per_host_and_depleted_documents_are_rejected(spark, ei
     rows += [(n, mirrored, "hot") for n in range(70, 100)]
     rows += [(100, f"{menu.format(1)}\n{prose(rng, 9)}", "quiet"), rows[11], *ODD_ROWS]
     rules = LineRules(max_documents=3, max_share=0.1, min_words=3)
-    result = strip_boilerplate(documents(spark, rows), rules=rules).collect()
+    corpus = documents(spark, rows)
+    result = find_boilerplate(corpus, rules=rules).strip(corpus).collect()
     assert_rows([(*row[:2], *row[-3:]) for row in result], stripped(rows, rules))
     assert_extras_untouched(result)
     assert {row.doc_id for row in result if row.n_removed_lines} == {*range(60), *range(64, 68)}

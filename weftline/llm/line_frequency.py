@@ -18,7 +18,7 @@ from weftline.sources.scratch import Stored
 
 @dataclass(frozen=True)
 class LineRules:
-    """The limits of ``strip_boilerplate``.
+    """The limits on lines and on documents.
 
     A line is boilerplate if it is in more than ``max_documents`` documents of a host, and in more
     than ``max_share`` of them. A document is depleted if it is left with fewer than ``min_words``
@@ -31,25 +31,51 @@ class LineRules:
     min_kept_share: float = 0.5
 
 
-def strip_boilerplate(
-    documents: DataFrame, host: Column | str = "source", rules: LineRules = LineRules()
-) -> DataFrame:
-    """Remove each host's boilerplate from ``text``, and tell which documents are worth keeping.
+@dataclass(frozen=True)
+class Boilerplate:
+    """What ``find_boilerplate`` found: the lines to remove from each document that has any."""
+
+    tallies: Stored
+    host: Column | str
+    rules: LineRules
+
+    def strip(self, documents: DataFrame) -> DataFrame:
+        """Remove these lines from the same documents, and tell which are worth keeping.
+
+        Every row is returned, with ``n_removed_lines``, ``n_removed_words`` and ``kept``. A null
+        text stays null; like an empty one it has no words, and so is depleted.
+        """
+        corpus, rules = Corpus(documents, host=F.xxhash64(self.host)), self.rules
+        numbers, n_words = F.col("removed.number"), F.col("n_text_words")
+        n_lines = F.zeroifnull(F.array_size(numbers)).cast("long")
+        n_lost = F.zeroifnull(_sum(F.col("removed.n_words")))
+        n_needed = F.greatest(F.lit(rules.min_words), rules.min_kept_share * n_words)
+        cleaned = once(lines_of("text"), lambda lines: join_lines_except(lines, numbers))
+        return corpus.restore(
+            join_stored(corpus.rows, self.tallies, [*KEY, "host"], "left"),
+            text=F.when(n_lines > 0, cleaned).otherwise(F.col("text")),
+            n_removed_lines=n_lines,
+            n_removed_words=n_lost,
+            kept=F.coalesce(n_words - n_lost >= n_needed, F.lit(True)),
+        )
 
-    Every row is returned, with ``n_removed_lines``, ``n_removed_words`` and ``kept``.
+
+def find_boilerplate(
+    documents: DataFrame, host: Column | str = "source", rules: LineRules = LineRules()
+) -> Boilerplate:
+    """Count the documents that hold each line on each host, and note the lines above the limits.
 
     Lines are compared in lower case, with every number as 0 and with runs of white space as one.
     Blank lines stay. Documents are counted by their distinct texts: a page that is merely mirrored
     many times is no boilerplate, and is left to deduplication. Rows with a null host form one host.
-    A null text stays null; like an empty one it has no words, and so is depleted.
     """
     corpus = Corpus(documents, host=F.xxhash64(host))
     lines = store(_hashed_lines(corpus.rows))
-    boilerplate = _boilerplate(lines.frame, rules)
+    frequent = _frequent_lines(lines.frame, rules)
 
     removed = F.col("n_texts").isNotNull()
     tallies = store(
-        join_stored(lines.frame, boilerplate, "line", "left", by=KEY)
+        join_stored(lines.frame, frequent, "line", "left", by=KEY)
         .groupBy(*KEY, "host")
         .agg(
             F.collect_set(F.when(removed, F.struct("number", "n_words"))).alias("removed"),
@@ -58,20 +84,7 @@ def strip_boilerplate(
         .where((F.size("removed") > 0) | (F.col("n_text_words") < rules.min_words))
     )
     lines.discard()
-
-    rows = join_stored(corpus.rows, tallies, [*KEY, "host"], "left")
-    n_lines = F.zeroifnull(F.array_size("removed")).cast("long")
-    n_lost = F.zeroifnull(_sum(F.col("removed.n_words")))
-    n_left = F.col("n_text_words") - n_lost
-    depleted = (n_left < rules.min_words) | (n_left < rules.min_kept_share * F.col("n_text_words"))
-    cleaned = once(lines_of("text"), lambda each: join_lines_except(each, F.col("removed.number")))
-    return corpus.restore(
-        rows,
-        text=F.when(n_lines > 0, cleaned).otherwise(F.col("text")),
-        n_removed_lines=n_lines,
-        n_removed_words=n_lost,
-        kept=~F.coalesce(depleted, F.lit(False)),
-    )
+    return Boilerplate(tallies, host, rules)
 
 
 def _sum(numbers: Column) -> Column:
@@ -103,7 +116,7 @@ def _hashed_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def _boilerplate(lines: DataFrame, rules: LineRules) -> Stored:
+def _frequent_lines(lines: DataFrame, rules: LineRules) -> Stored:
     """``(line, n_texts)`` for the lines above the limits.
 
     Distinct counts are shuffled by what they count first, which spreads a hot host or line.

@@ -14,7 +14,7 @@ from weftline.llm.classifier import train_classifier
 from weftline.llm.graph_search import nearest_neighbors
 from weftline.llm.licenses import scan_licenses
 from weftline.llm.line_dedup import remove_repeated_lines
-from weftline.llm.line_frequency import strip_boilerplate
+from weftline.llm.line_frequency import find_boilerplate
 from weftline.llm.mixing import cycling_weights, plan_mix
 from weftline.llm.near_duplicates import jaccard_classes
 from weftline.llm.nn_descent import build_graph
@@ -83,8 +83,8 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_by_rules(documents: DataFrame) -> DataFrame:
-    """``strip_boilerplate`` per source, also rejecting texts that came short or repetitive."""
-    judged = strip_boilerplate(with_text_figures(documents), host="source")
+    """Strip each source's boilerplate, and also reject texts that came short or repetitive."""
+    judged = find_boilerplate(documents, host="source").strip(with_text_figures(documents))
     failed = is_short_or_repetitive()
     return judged.withColumns({"base_failed": failed, "kept": F.col("kept") & ~failed})
 
