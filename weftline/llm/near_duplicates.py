@@ -113,10 +113,22 @@ def _candidates(corpus: Corpus, sets: DataFrame, forest: Forest) -> Stored:
 
 
 def _classes_of_sets(sets: DataFrame, links: DataFrame) -> Stored:
-    """``(set, first_doc, first_digest, class_size, n_links)`` for the sets that have a link."""
-    labels = weak_labels(links.select("set", "peer").toDF("src", "dst")).toDF("set", "label")
-    found = links.unionByName(labels, allowMissingColumns=True).groupBy("set")
-    found = found.agg(F.sum("n_links").alias("n_links"), F.max("label").alias("label"))
+    """``(set, first_doc, first_digest, class_size, n_links)`` for the sets that have a link.
+
+    A set is labeled with its least peer. Only the few sets with several peers join labels up, so
+    the search for components never sees the members of a large family.
+    """
+    least_peer = F.array_min("peers")
+    found = links.groupBy("set").agg(
+        F.sum("n_links").alias("n_links"), F.collect_set("peer").alias("peers")
+    )
+    bridges = found.select(least_peer.alias("src"), F.explode("peers").alias("dst"))
+    bridges = store(bridges.where(F.col("src") != F.col("dst")).distinct())
+    found = found.select("set", "n_links", least_peer.alias("label"))
+    if bridges.rows:
+        merged = store(weak_labels(bridges.frame).toDF("label", "merged"))
+        found = join_stored(found, merged, "label", "left", by=["set"])
+        found = found.select("set", "n_links", F.coalesce("merged", "label").alias("label"))
     linked = store(
         sets.drop("signature")
         .join(found, "set", "left")
