@@ -32,7 +32,8 @@ class Network(Graph):
     """
 
     def __init__(self, edges: DataFrame, known: DataFrame | None = None):
-        super().__init__(cheapest_edges(edges), **digit_counts("weight"))
+        printed = cheapest_edges(edges).withColumn("weight", F.col("weight").cast("string"))
+        super().__init__(printed, **digit_counts("weight"))
         digits = [(self.metrics["before"], self.metrics["after"])]
         if known is not None:
             digits.append(known.agg(*digit_counts("dist").values()).first())
