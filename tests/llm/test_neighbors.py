@@ -1,13 +1,17 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tests.compare import assert_rows
+from weftline.errors import NotConvergedError
+from weftline.llm import graph_search
 from weftline.llm.graph_search import nearest_neighbors
 from weftline.llm.neighbor_lists import BLOCK_VALUES
 from weftline.llm.nn_descent import build_graph
 from weftline.llm.queries import nearest_embeddings, read_table
+from weftline.llm.recall import measure_recall
 from weftline.settings import HOT_KEY_ROWS, overridden
 
 
@@ -50,6 +54,23 @@ def test_new_queries_cross_blocks_clusters_and_a_flood_of_copies(spark):
         assert recall(result, brute_force(rows, queries, 10)) >= 0.95
 
 
+def test_a_search_that_finds_too_little_is_widened_or_fails(spark, monkeypatch):
+    rows = [(n, [n + 1.0, 1.0]) for n in range(100)]
+    queries = [(500, [1.0, 0.0]), (501, [-1.0, 0.0])]
+    graph = build_graph(vectors(spark, rows), degree=2, tolerance=1)
+    unlinked = replace(graph, links=graph.links.limit(0))
+    result = nearest_neighbors(unlinked, vectors(spark, queries), k=10, beam_width=16)
+    assert_rows(result, brute_force(rows, queries, 10))
+
+    lists = [(0, [1.0, 0.0], [100.0, 98.0, 5.0]), (1, [0.0, 1.0], [1.0, 1.0, 1.0]), (2, [1.0], [])]
+    lists = spark.createDataFrame(lists, "owner long, vector array<double>, scores array<double>")
+    assert measure_recall(graph, lists, k=3, n_probes=5) == pytest.approx(5 / 9)
+
+    monkeypatch.setattr(graph_search, "MAX_BEAM_WIDTH", 16)
+    with pytest.raises(NotConvergedError, match="recall"):
+        nearest_neighbors(unlinked, vectors(spark, queries), k=10, beam_width=16)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(7, [1.0, 0.0]), (3, [1.0, 0.0]), (5, [1.0, 2.0]), (-1, [-2.0, 1.0]), (9, [1.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]

@@ -3,6 +3,9 @@
 Each query keeps a beam of the nearest nodes that it has seen. A step follows the links of the nodes
 that have just entered the beam, and sends the query to the blocks that hold their ends. The search
 is over when nothing enters any beam. No task sees more of the graph than one block.
+
+A beam of a given width finds less as a graph grows. So the recall is measured against brute force
+on a sample of the queries, and the beam is widened until that is high enough.
 """
 
 from __future__ import annotations
@@ -16,9 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weftline.errors import NotConvergedError
+from weftline.functions.numbers import quotient
 from weftline.llm.arrays import nest, runs_of, unnest
 from weftline.llm.batches import Columns, map_batches, map_cogroups, pieces
 from weftline.llm.corpus import store
+from weftline.llm.lines import indexes
 from weftline.llm.neighbor_lists import (
     OFFERS,
     Blocks,
@@ -30,12 +36,17 @@ from weftline.llm.neighbor_lists import (
     usable_vectors,
 )
 from weftline.llm.nn_descent import NeighborGraph
+from weftline.llm.recall import measure_recall
 from weftline.operators.ranking import global_rank, top_per_group
 from weftline.operators.skew import HotKeys, balanced_join
+from weftline.sources.scratch import Stored
 
-# Every search starts at this many evenly spread nodes.
+# A search starts at this many evenly spread nodes, and at twice as many when its beam is doubled.
 ENTRY_NODES = 64
 
+# A search that would need a wider beam than this fails.
+MAX_BEAM_WIDTH = 2**14
+
 # In the load on a block, this many requested nodes or vector components count as one row.
 _VALUES_PER_ROW = 64
 
@@ -48,26 +59,49 @@ def nearest_neighbors(
     vector_column: str = "embedding",
     *,
     beam_width: int = 192,
+    min_recall: float = 0.92,
+    n_probes: int = 256,
     skip_own_id: bool = False,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for each query.
 
     ``score`` is the exact inner product in double precision, ``rank`` counts from 1, and the
     smaller id wins a tie. With ``skip_own_id``, a query does not find the row with its own id. A
-    query whose vector is in the graph also starts at that node. A wider beam finds more.
+    query whose vector is in the graph also starts at that node.
+
+    While a sample of ``n_probes`` queries has found less than ``min_recall`` of its nearest
+    distinct vectors, all queries are searched again with a beam twice as wide.
 
     Queries are cleaned like the rows of ``build_graph``. One that takes no part has no rows, and if
     the graph has fewer than ``k`` rows, all are returned. Queries with one id share one result.
     """
-    if k < 1 or beam_width < 1:
-        raise ValueError("k and beam_width must be at least 1")
+    if min(k, beam_width, n_probes) < 1 or not 0 <= min_recall <= 1:
+        raise ValueError("k, beam_width and n_probes must be positive, and min_recall from 0 to 1")
     asked = usable_vectors(queries, id_column, vector_column)
     asked = store(global_rank(asked, ["id", "digest"], "owner"))
-    width = max(beam_width, k + 1)
-    blocks = blocks_for(asked, graph.blocks.width, 3 * width)
 
-    spread = {index * graph.n_nodes // ENTRY_NODES for index in range(ENTRY_NODES)}
-    entries = F.lit(sorted(spread)[: graph.n_nodes]).cast("array<long>")
+    width, n_entries = max(beam_width, k + 1), ENTRY_NODES
+    beams = _search(graph, asked, width, n_entries)
+    while n_entries < graph.n_nodes:
+        recall = measure_recall(graph, beams.frame, k + skip_own_id, n_probes)
+        if recall >= min_recall:
+            break
+        if 2 * width > MAX_BEAM_WIDTH:
+            raise NotConvergedError(f"the recall is still {recall:.3f} with a beam of {width}")
+        beams.discard()
+        width, n_entries = 2 * width, 2 * n_entries
+        beams = _search(graph, asked, width, n_entries)
+
+    found = beams.frame.join(asked.frame.select("owner", F.col("id").alias("query_id")), "owner")
+    return _nearest_rows(found, graph, k, skip_own_id)
+
+
+def _search(graph: NeighborGraph, asked: Stored, width: int, n_entries: int) -> Stored:
+    """The final beams of the queries, as neighbor lists of ``width`` places."""
+    blocks = blocks_for(asked, graph.blocks.width, 3 * width)
+    n_nodes, n_spread = F.lit(graph.n_nodes).cast("long"), F.lit(n_entries)
+    spread = F.transform(indexes(n_spread), lambda index: quotient(index * n_nodes, n_spread))
+    entries = F.filter(F.array_distinct(spread), lambda node: node < n_nodes)
     starts = balanced_join(asked.frame, graph.nodes.drop("vector"), "digest", "left", by=["owner"])
     ahead = starts.select("owner", F.array_compact(F.array_append(entries, F.col("node"))))
 
@@ -81,9 +115,7 @@ def nearest_neighbors(
         beams = stored.frame
         if stored.metrics["n_fresh"]:
             ahead = _follow_links(beams, graph)
-
-    found = beams.join(asked.frame.select("owner", F.col("id").alias("query_id")), "owner")
-    return _nearest_rows(found, graph, k, skip_own_id)
+    return stored
 
 
 def _follow_links(beams: DataFrame, graph: NeighborGraph) -> DataFrame:
