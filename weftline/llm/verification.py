@@ -59,6 +59,9 @@ def verify_groups(members: DataFrame, threshold: float) -> DataFrame:
     if crowded.rows:
         crowds = join_stored(entries, crowded, "group", by=["set"])
         cliques = _cliques(crowds, threshold)
+        # Sets of one clique may meet in a small group too, where they must not be counted again.
+        tiles = join_stored(tiles.drop("clique"), cliques, ["set", "n_copies"], "left")
+        tiles = tiles.withColumn("clique", F.coalesce("clique", "set"))
         tiles = tiles.unionByName(_tiles(join_stored(crowds.drop("n_copies"), cliques, "set")))
         counted = _links_within(cliques.frame)
     compare = partial(_compare, threshold)
