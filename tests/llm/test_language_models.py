@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, folded_words, prose
-from weftline.llm import ppm
+from weftline.llm import lookup, ppm
 from weftline.llm.lookup import Entries
 from weftline.llm.queries import language_model_scores, read_table
 from weftline.llm.unigram import baseline_scores
@@ -70,6 +70,21 @@ def test_scores_equal_those_of_sequential_models(spark, either_plan):
     assert_rows(baseline_scores(corpus, training).drop("digest"), expected)
 
 
+def test_a_flood_of_equal_rows_does_not_gather_in_one_block(spark, large, monkeypatch):
+    block_rows, map_groups = [], lookup.map_groups
+
+    def counting(blocks, *arguments):
+        block_rows.extend(row["count"] for row in blocks.count().collect())
+        return map_groups(blocks, *arguments)
+
+    monkeypatch.setattr(lookup, "map_groups", counting)
+    rows = [(None, "the very same row", "a")] * 300 + [(7, None, "a")] * 300 + ODD_ROWS
+    scores = baseline_scores(documents(spark, rows), documents(spark, ODD_ROWS))
+    texts = [text for _, text, _ in ODD_ROWS]
+    assert_rows(scores.drop("digest"), [(n, *baseline(texts, text)) for n, text, _ in rows])
+    assert sum(block_rows) == len(ODD_ROWS) + 2
+
+
 def test_every_context_gives_a_distribution_and_long_texts_count_whole(spark):
     model = ppm.train_ppm(documents(spark, [(1, "abracadabra alakazam", "a")]), ppm.MAX_ORDER)
     trie = Entries(model.trie.toArrow())

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from weftline.llm.arrays import factorize
 from weftline.llm.batches import Columns, map_batches, map_cogroups, map_groups, text_pieces
-from weftline.llm.corpus import KEY
-from weftline.settings import Setting
+from weftline.llm.corpus import KEY, join_stored, store
+from weftline.operators.skew import HotKeys
+from weftline.settings import HOT_KEY_ROWS, Setting
 
 # The average amount of text in a block.
 BLOCK_BYTES = Setting("spark.weftline.textBlockBytes", 16 * 2**20)
@@ -77,6 +78,7 @@ def sum_values(
     """``(*KEY, *names)`` for each row of ``texts``: the sums of the values of its keys.
 
     ``needed`` tells which entries ``value`` may look up for some keys; by default just their own.
+    Equal rows fall into one block, so a row whose repeats would fill a block is valued just once.
     """
     schema = ", ".join([*(f"{name} long" for name in KEY), *(f"{name} double" for name in names)])
 
@@ -94,13 +96,38 @@ def sum_values(
         return {"block": np.full(len(keys), block["block"][0].as_py()), "key": keys}
 
     spark = texts.sparkSession
-    n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 32)).first()[0] or 0
+    texts = texts.withColumn("lot", F.xxhash64(*KEY))
+    n_bytes, floods = _measure(texts)
     one_per_core = min(spark.sparkContext.defaultParallelism, n_bytes // CUT_BYTES)
     n_blocks = max(n_bytes // BLOCK_BYTES.of(spark) + 1, one_per_core)
 
     def by_block(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(n_blocks, "block").groupBy("block")
 
-    blocks = by_block(texts.withColumn("block", F.pmod(F.hash(*KEY), F.lit(n_blocks))))
-    delivered = map_groups(blocks, requests, "block int, key long").join(table, "key")
-    return map_cogroups(blocks, by_block(delivered), summed, schema)
+    def valued(rows: DataFrame) -> DataFrame:
+        block = F.pmod("lot", F.lit(n_blocks)).cast("int").alias("block")
+        blocks = by_block(rows.select(*KEY, "text", block))
+        delivered = map_groups(blocks, requests, "block int, key long").join(table, "key")
+        return map_cogroups(blocks, by_block(delivered), summed, schema)
+
+    if not floods:
+        return valued(texts)
+    repeats = floods.hot_rows(texts, "lot")
+    answered = join_stored(repeats.select(*KEY), store(valued(repeats.distinct())), KEY)
+    return valued(floods.other_rows(texts, "lot")).unionByName(answered)
+
+
+def _measure(texts: DataFrame) -> tuple[int, HotKeys]:
+    """The bytes of all rows, and each ``lot`` whose repeated rows alone exceed a block."""
+    spark = texts.sparkSession
+    size = F.zeroifnull(F.octet_length("text")).cast("long") + 32
+    rows_per_byte = HOT_KEY_ROWS.of(spark) / BLOCK_BYTES.of(spark)
+    load = (F.sum(size) - F.max(size)) * rows_per_byte
+    loads = store(
+        texts.groupBy("lot").agg(F.sum(size).alias("size"), load.alias("load")),
+        total=F.zeroifnull(F.sum("size")),
+        largest=F.max("load"),
+    )
+    floods = HotKeys.from_counts(loads, "lot", "load")
+    loads.discard()
+    return loads.metrics["total"], floods
