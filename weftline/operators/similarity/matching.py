@@ -10,18 +10,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.sets import computed_once, surely_missing
 from weftline.operators.graph.components import weak_labels
+from weftline.operators.ranking import top_per_group
 from weftline.operators.similarity.copies import Copies
 from weftline.operators.similarity.encoding import UNWEIGHTED, Weights
 from weftline.operators.similarity.measures import Measure
 from weftline.operators.similarity.stages import suffixed
 from weftline.operators.skew import HotKeys, balanced_join
 from weftline.settings import TILE_ROWS
-from weftline.sources.scratch import materialize
+from weftline.sources.scratch import Stored, materialize
 
 # What an index entry knows about its group.
 SUMMARY = ("group", "probe", "size", "shareable", "signature", "margin")
@@ -35,7 +36,7 @@ MARGIN_SHARE = 1 / 16
 # than this ratio, the smaller one's tokens are looked up instead.
 MIN_ARRAY_SIZE_RATIO = 1 / 10
 
-# A spanning match looks for families under tokens with more entries than this share of a tile.
+# Families of near copies are looked for under tokens with more entries than this share of a tile.
 CROWD_SHARE = 1 / 4
 
 
@@ -61,7 +62,8 @@ class Matcher:
 
     If ``depth`` names a column, a set is filed under about that many tokens, and links between two
     sets without copies can be missed. If ``spanning``, links may be left out between groups that a
-    chain of other links connects.
+    chain of other links connects. With ``shortlist``, a link may be left out if, for either set,
+    that many records are more similar than the other, or as similar and with a smaller id.
     """
 
     measure: Measure
@@ -69,6 +71,7 @@ class Matcher:
     across: bool = False
     depth: str | None = None
     spanning: bool = False
+    shortlist: int | None = None
 
     def match(self, encoded: DataFrame) -> Matches:
         size, shareable = F.col("size"), F.col("shareable")
@@ -77,6 +80,8 @@ class Matcher:
         entries = self._entries(copies.groups)
         if self.spanning:
             candidates = self._spanning_candidates(entries, copies.groups)
+        elif self.shortlist:
+            candidates = self._shortlist_candidates(entries, copies.groups)
         else:
             candidates = self._candidates(self._meetings(entries, entries))
         if not self.across:
@@ -113,19 +118,19 @@ class Matcher:
         sides = (first, second) if crowded_side == 1 else (second, first)
         return balanced_join(*sides, "token", by=[f"group{crowded_side}"], tiled=True)
 
+    def _meetings_except(self, entries: DataFrame, apart: Column) -> DataFrame:
+        """``_meetings`` without those of two entries for which ``apart`` is true."""
+        apart = apart.eqNullSafe(True)
+        inside, outside = entries.where(apart), entries.where(~apart)
+        return self._meetings(outside, entries).unionByName(self._meetings(inside, outside, 1))
+
     def _spanning_candidates(self, entries: DataFrame, groups: DataFrame) -> DataFrame:
         """Like ``_candidates``, but linear rather than quadratic in a family of near copies.
 
         The groups under a crowded token are first compared with one of their number, which connects
         the families. Those of the token's largest family then need not meet each other.
         """
-        limit = CROWD_SHARE * TILE_ROWS.of(groups.sparkSession)
-        crowds = materialize(
-            entries.groupBy("token")
-            .agg(F.min_by("group", F.xxhash64("group")).alias("leader"), F.count("*").alias("n"))
-            .where(F.col("n") > limit),
-            largest=F.max("n"),
-        )
+        crowds = _crowds(entries)
         if not crowds.rows:
             return self._candidates(self._meetings(entries, entries))
         hot = HotKeys.from_counts(crowds, "token", "n")
@@ -137,12 +142,37 @@ class Matcher:
         entries = materialize(entries.join(families, "group", "left")).frame
         largest = entries.dropna(subset="family").groupBy("token", "family").count()
         largest = largest.groupBy("token").agg(F.max(F.struct("count", "family")).alias("largest"))
-        connected = (F.col("family") == F.col("largest.family")).eqNullSafe(True)
         entries = materialize(hot.join(entries, largest, "token", "left", by=["group"])).frame
-        inside, outside = entries.where(connected), entries.where(~connected)
-        meetings = self._meetings(outside, entries).unionByName(self._meetings(inside, outside, 1))
+        meetings = self._meetings_except(entries, F.col("family") == F.col("largest.family"))
         return self._candidates(meetings).union(stars).distinct()
 
+    def _shortlist_candidates(self, entries: DataFrame, groups: DataFrame) -> DataFrame:
+        """Like ``_candidates``, without the pairs of near copies that no shortlist has room for.
+
+        Sets of one size that agree from some token on are equally similar to any set that first
+        meets them there, so only those with the smallest ids can be chosen. Under a crowded token,
+        the ones *behind* these need not meet each other, and so cannot be held to a margin.
+        """
+        crowds = _crowds(entries)
+        if not crowds.rows:
+            return self._candidates(self._meetings(entries, entries))
+        hot = HotKeys.from_counts(crowds, "token", "n")
+        crowded = hot.join(entries, crowds.frame, "token", "left_semi", by=["group"])
+        crowded = materialize(crowded.select("group", "token")).frame
+        tail = F.filter("tokens", lambda token: token >= F.col("token"))
+        tails = crowded.join(groups, "group").withColumn("tail", tail)
+        front = top_per_group(tails, ["tail", "size", "probe"], ["first_id"], self.shortlist)
+        behind = (
+            crowded.join(front, ["group", "token"], "left_anti")
+            .groupBy("group")
+            .agg(F.collect_list("token").alias("behind"))
+        )
+        margin = F.when(F.col("behind").isNull(), F.col("margin")).otherwise(0)
+        entries = entries.join(behind, "group", "left").withColumns(
+            {"margin": margin, "behind": F.array_contains("behind", F.col("token"))}
+        )
+        return self._candidates(self._meetings_except(materialize(entries).frame, F.col("behind")))
+
     def _candidates(self, meetings: DataFrame) -> DataFrame:
         """Distinct ``(group1, group2)`` that meet under enough tokens to be possibly similar.
 
@@ -192,6 +222,16 @@ class Matcher:
         )
 
 
+def _crowds(entries: DataFrame) -> Stored:
+    """``(token, leader, n)`` for the tokens with many entries; any one of their groups leads."""
+    return materialize(
+        entries.groupBy("token")
+        .agg(F.min_by("group", F.xxhash64("group")).alias("leader"), F.count("*").alias("n"))
+        .where(F.col("n") > CROWD_SHARE * TILE_ROWS.of(entries.sparkSession)),
+        largest=F.max("n"),
+    )
+
+
 def _described(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Put the lower group of each pair first, and add both groups' columns."""
     pairs = pairs.withColumns(

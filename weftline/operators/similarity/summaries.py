@@ -61,7 +61,7 @@ def _shortlist_without(excluded: str) -> Column:
 
 def top_neighbors(sets: DataFrame, threshold: float, k: int) -> DataFrame:
     """``(id, place, neighbor_id, similarity)``: each record's ``k`` most similar other records."""
-    matches = match_sets(sets, Matcher(Jaccard(threshold)))
+    matches = match_sets(sets, Matcher(Jaccard(threshold), shortlist=k + 1))
     return (
         _shortlists(matches, k + 1)
         .select("id", F.posexplode(F.slice(_shortlist_without("id"), 1, k)).alias("index", "entry"))
@@ -76,7 +76,7 @@ def best_matches(incoming: DataFrame, catalog: DataFrame, threshold: float) -> D
     ``incoming`` has an ``own_id`` column naming the catalog record that it must not be matched
     with, or null. The smallest id wins a tie.
     """
-    matches = match_sets(incoming, Matcher(Jaccard(threshold), across=True), catalog)
+    matches = match_sets(incoming, Matcher(Jaccard(threshold), across=True, shortlist=2), catalog)
     return (
         incoming.join(_shortlists(matches, 2), "id", "left")
         .select("id", F.get(_shortlist_without("own_id"), 0).alias("best"))
