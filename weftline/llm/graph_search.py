@@ -11,12 +11,13 @@ on a sample of the queries, and the beam is widened until that is high enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.errors import NotConvergedError
@@ -39,6 +40,7 @@ from weftline.llm.nn_descent import NeighborGraph
 from weftline.llm.recall import measure_recall
 from weftline.operators.ranking import global_rank, top_per_group
 from weftline.operators.skew import HotKeys, balanced_join
+from weftline.settings import HOT_KEY_ROWS
 from weftline.sources.scratch import Stored
 
 # A search starts at this many evenly spread nodes, and at twice as many when its beam is doubled.
@@ -107,22 +109,28 @@ def _search(graph: NeighborGraph, asked: Stored, width: int, n_entries: int) ->
 
     beams, stored = empty_lists(asked.frame), None
     while stored is None or stored.metrics["n_fresh"]:
-        requests = store(_requests(beams, ahead.toDF("owner", "ahead"), graph.blocks, width))
-        offers = _score(requests.frame, graph, width)
+        requests = _requests(beams, ahead.toDF("owner", "ahead"), graph.blocks, width)
+        requests = store(requests, largest=_most_load(graph.blocks, asked.rows))
+        offers = _score(requests, graph, width)
         earlier, stored = stored, improve(beams, offers, blocks, width)
         for table in filter(None, (requests, earlier)):
             table.discard()
         beams = stored.frame
         if stored.metrics["n_fresh"]:
-            ahead = _follow_links(beams, graph)
+            ahead = _follow_links(stored, graph)
     return stored
 
 
-def _follow_links(beams: DataFrame, graph: NeighborGraph) -> DataFrame:
-    """``(owner, ahead)``: the links of each beam's fresh nodes."""
+def _follow_links(beams: Stored, graph: NeighborGraph) -> DataFrame:
+    """``(owner, ahead)``: the links of each beam's fresh nodes.
+
+    A beam holds a node once, so the nodes are counted only if enough beams could make one hot.
+    """
     fresh = F.filter("neighbors", lambda _, place: F.col("fresh")[place])
-    frontier = beams.select("owner", F.explode(fresh).alias("node"))
-    followed = balanced_join(frontier, graph.links, "node", by=["owner"])
+    frontier = beams.frame.select("owner", F.explode(fresh).alias("node"))
+    may_be_hot = min(beams.rows, beams.metrics["n_fresh"]) > HOT_KEY_ROWS.of(frontier.sparkSession)
+    hubs = HotKeys.find(frontier, "node") if may_be_hot else HotKeys()
+    followed = hubs.join(frontier, graph.links, "node", by=["owner"])
     return followed.groupBy("owner").agg(F.flatten(F.collect_list("links")))
 
 
@@ -148,17 +156,24 @@ def _requests(beams: DataFrame, ahead: DataFrame, blocks: Blocks, width: int) ->
     )
 
 
-def _score(requests: DataFrame, graph: NeighborGraph, width: int) -> DataFrame:
+def _load(blocks: Blocks) -> Column:
+    return (F.size("nodes") + blocks.width) / _VALUES_PER_ROW
+
+
+def _most_load(blocks: Blocks, n_queries: int) -> Column:
+    """Aggregates requests to a bound on the load of any block, which a query asks only once."""
+    return F.least(F.sum(_load(blocks)), n_queries * F.max(_load(blocks)))
+
+
+def _score(requests: Stored, graph: NeighborGraph, width: int) -> DataFrame:
     """The offers that answer ``requests``. A busy block serves its queries in slices."""
     blocks = graph.blocks
-    load = F.sum(F.size("nodes") + blocks.width) / _VALUES_PER_ROW
-    loads = store(requests.groupBy("block").agg(load.alias("load")), largest=F.max("load"))
-    busy = HotKeys.from_counts(loads, "block", "load")
-    loads.discard()
+    loads = requests.frame.groupBy("block").agg(F.sum(_load(blocks)).alias("load"))
+    busy = HotKeys.from_counts(replace(requests, frame=loads), "block", "load")
     keys = ["block", *busy.slice_key]
     return map_cogroups(
         busy.copy(graph.nodes.select("node", "vector", blocks.of("node")), "block").groupBy(*keys),
-        busy.spread(requests, "block", by=["owner"]).groupBy(*keys),
+        busy.spread(requests.frame, "block", by=["owner"]).groupBy(*keys),
         partial(_inner_products, blocks, width),
         OFFERS,
     )
