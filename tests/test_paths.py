@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from itertools import pairwise, product
 
@@ -10,6 +11,7 @@ from weftline.errors import NegativeCycleError
 from weftline.operators.graph import paths, routing, search
 from weftline.operators.graph.edges import cheapest_edges, weighted_adjacency
 from weftline.operators.graph.layout import Graph
+from weftline.operators.graph.trips import routes_between
 from weftline.settings import STEPS_PER_JOB, overridden
 
 ROADS = road_network(seed=1)
@@ -179,6 +181,16 @@ def test_every_request_gets_its_route_or_nulls(spark, hot, roads):
     assert_rows(routing.requested_routes(roads, table), expected)
 
 
+def test_routes_between_the_nodes_of_a_grid_full_of_ties_equal_brute_force(spark):
+    names = {(x, y): (7 * (5 * x + y)) % 25 for x, y in product(range(5), repeat=2)}
+    streets = [(a, b) for a, b in product(names, repeat=2) if math.dist(a, b) == 1]
+    edges = [(names[a], names[b], 0.0 if a[0] == b[0] == 2 else 1.0) for a, b in streets]
+    trips = [(origin, node) for origin in (0, 9) for node in (0, 3, 18, 22)]
+    expected = [(origin, node, *best_routes(edges, origin)[node]) for origin, node in trips]
+    wanted = frame(spark, "origin long, node long", [*trips, trips[0], (0, None), (None, 0)])
+    assert_rows(routes_between(frame(spark, WEIGHTED, edges), wanted), expected)
+
+
 def test_trips_are_estimated_through_the_best_depot(spark, hot, roads, depots):
     places = [0, 5, 7, 11, 230, 901, OFF_GRAPH, 6666, None]
     requests = [(number, *trip) for number, trip in enumerate(product(places, places))]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from weftline.functions.numbers import quotient
 from weftline.functions.text import joined
 from weftline.operators.graph.paths import including_nodes, nearest_origin, paths_from_each
+from weftline.operators.graph.trips import routes_between
 from weftline.operators.ranking import global_rank
 from weftline.operators.skew import HotKeys, balanced_join
 
@@ -56,8 +57,7 @@ def requested_routes(edges: DataFrame, requests: DataFrame) -> DataFrame:
     either node is off the graph or no route joins them.
     """
     trips = requests.select("request_id", "depot", "pickup").toDF("request_id", "origin", "node")
-    origins = requests.select(F.col("depot").alias("node"))
-    routes = paths_from_each(edges, origins, ends=trips, routes=True)
+    routes = routes_between(edges, trips)
     answers = balanced_join(trips, routes, ["node", "origin"], "left", by=["request_id"])
     return answers.select("request_id", "dist", "hops", "route")
 
