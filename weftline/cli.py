@@ -1,27 +1,22 @@
-"""The command line. The exit status is 0 on success and 1 on any failure."""
+"""The command line of the text, graph and set jobs."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
-import logging
-import sys
 from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import SparkSession
 
-from weftline.errors import WeftlineError
+from weftline.commands import run_command
 from weftline.jobs import graph, loading, similarity, text
 from weftline.operators.similarity.joins import BY_FREQUENCY, ORDERS
 from weftline.plans.catalog import QUERIES
-from weftline.settings import session_builder
 from weftline.sources.files import Files
 from weftline.sources.lines import read_lines
 from weftline.sources.scratch import scratch_scope
 
-logger = logging.getLogger(__name__)
-
 
 def run_query(spark: SparkSession, input_path: str, output_path: str, name: str) -> None:
     """Run a ready-made query over a folder of tables and write its result as Parquet."""
@@ -83,18 +78,5 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job in the session that ``spark-submit`` configured, or in a local one."""
-    try:
-        options = vars(_parser().parse_args(arguments))
-    except SystemExit as usage:
-        return 1 if usage.code else 0
-    job = options.pop("job")
-    try:
-        job(session_builder(f"weftline {job.__name__}").getOrCreate(), **options)
-    except (WeftlineError, ValueError) as error:
-        print(f"weftline: {error}", file=sys.stderr)
-        return 1
-    except Exception:
-        logger.exception("the job failed")
-        return 1
-    return 0
+    """Run one job, and return the exit status."""
+    return run_command(_parser(), arguments)
