@@ -7,9 +7,14 @@ first stage, and pass through the others; an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weftline.commands import run_command
 from weftline.llm.bpe import Vocabulary, encode_and_decode
 from weftline.llm.corpus import Corpus, store
 from weftline.llm.line_dedup import remove_repeated_lines
@@ -17,6 +22,7 @@ from weftline.llm.lines import trimmed
 from weftline.llm.mixing import cycling_weights, plan_mix
 from weftline.llm.near_duplicates import drop_near_duplicates
 from weftline.llm.queries import SOURCE_WEIGHTS, judged_by_rules, read_table
+from weftline.llm.runs import run_stages
 
 
 def _set_aside(docs: DataFrame) -> Corpus:
@@ -81,3 +87,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.discard()
         docs, earlier = written.frame, written
     return docs
+
+
+def prepare_corpus(spark: SparkSession, data_dir: str, run_dir: str) -> None:
+    """Keep every stage's result under ``run_dir``, and print its name, rows and folder."""
+    for stage in run_stages(spark, STAGES, data_dir, run_dir):
+        print(stage.name, stage.n_rows, stage.output_path, sep="\t")
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Clean, deduplicate, mix and tokenize a corpus. Run it again to go on after a stop."""
+    parser = argparse.ArgumentParser(prog="corpus_pipeline", description=main.__doc__)
+    parser.set_defaults(job=prepare_corpus)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("run_dir", help="a folder for the results of the stages")
+    return run_command(parser, arguments)
+
+
+if __name__ == "__main__":
+    sys.exit(main())
