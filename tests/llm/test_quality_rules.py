@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_ROWS, assert_extras_untouched, documents, prose, words_of
 from weftline.llm.line_frequency import LineRules, find_boilerplate
@@ -29,10 +31,14 @@ def stripped(rows, rules):
         texts[host].add(text)
         for line in filter(None, map(normal, (text or "").split("\n"))):
             holders[host, line].add(text)
+
+    def limit(host, line):
+        share = rules.max_share if len(words_of(line)) <= rules.max_short_words else 0
+        return max(rules.max_documents, share * len(texts[host]))
+
     for doc_id, text, host in rows:
-        limit = max(rules.max_documents, rules.max_share * len(texts[host]))
         lines = (text or "").split("\n")
-        rest = [line for line in lines if len(holders[host, normal(line)]) <= limit]
+        rest = [line for line in lines if len(holders[host, normal(line)]) <= limit(host, line)]
         before, after = len(words_of(text)), len(words_of(" ".join(rest)))
         kept = after >= max(rules.min_words, rules.min_kept_share * before)
         yield doc_id, text and "\n".join(rest), len(lines) - len(rest), before - after, kept
@@ -46,12 +52,36 @@ def test_boilerplate_goes_per_host_and_depleted_documents_are_rejected(spark, ei
     rows += [(n, f"{prose(rng, 9)}\n {rare.upper()}\r\n{rare}", None) for n in range(64, 68)]
     rows += [(n, mirrored, "hot") for n in range(70, 100)]
     rows += [(100, f"{menu.format(1)}\n{prose(rng, 9)}", "quiet"), rows[11], *ODD_ROWS]
+    rows += [(n, f"{prose(rng, 9)}\nThank you", "hot") for n in range(101, 105)]
+    rows += [(n, f"{prose(rng, 9)}\nThank you", None) for n in range(105, 109)]
     rules = LineRules(max_documents=3, max_share=0.1, min_words=3)
     corpus = documents(spark, rows)
     result = find_boilerplate(corpus, rules=rules).strip(corpus).collect()
     assert_rows([(*row[:2], *row[-3:]) for row in result], stripped(rows, rules))
     assert_extras_untouched(result)
-    assert {row.doc_id for row in result if row.n_removed_lines} == {*range(60), *range(64, 68)}
+    assert {row.doc_id for row in result if row.n_removed_lines} == {*range(68), *range(105, 109)}
+
+
+def test_a_template_goes_however_large_its_host_is(spark):
+    # The pages and their footers are made up for the test.
+    template, number = prose(random.Random(7), 40), F.col("id")
+    own_words = F.repeat(F.concat(F.translate(number, "0123456789", "abcdefghij"), F.lit(" ")), 20)
+    footer = (
+        F.when(number < 50, template)
+        .when(number < 54, "All rights reserved")
+        .when(number < 57, "Only three pages have this line")
+        .when(number < 107, "Thank you")
+        .when(number < 308, "Log in")
+    )
+    corpus = spark.range(100_000).select(
+        number.alias("doc_id"),
+        F.concat_ws("\n", own_words, footer).alias("text"),
+        F.lit("hot").alias("source"),
+    )
+    changed = find_boilerplate(corpus).strip(corpus).where("n_removed_lines > 0 OR NOT kept")
+    expected = [(n, 40, False) for n in range(50)] + [(n, 3, True) for n in range(50, 54)]
+    expected += [(n, 2, True) for n in range(107, 308)]
+    assert_rows(changed.select("doc_id", "n_removed_words", "kept"), expected)
 
 
 def test_figures_of_odd_and_very_long_texts(spark):

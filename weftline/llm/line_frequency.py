@@ -20,15 +20,17 @@ from weftline.sources.scratch import Stored
 class LineRules:
     """The limits on lines and on documents.
 
-    A line is boilerplate if it is in more than ``max_documents`` documents of a host, and in more
-    than ``max_share`` of them. A document is depleted if it is left with fewer than ``min_words``
-    words, or with less than ``min_kept_share`` of those it had.
+    A line is boilerplate if it is in more than ``max_documents`` documents of a host, however large
+    that is. Lines of up to ``max_short_words`` words recur by chance as a host grows, so they must
+    also be in more than ``max_share`` of its documents. A document is depleted if it is left with
+    fewer than ``min_words`` words, or with less than ``min_kept_share`` of those it had.
     """
 
     max_documents: int = 3
     max_share: float = 0.002
     min_words: int = 20
     min_kept_share: float = 0.5
+    max_short_words: int = 2
 
 
 @dataclass(frozen=True)
@@ -121,7 +123,7 @@ def _frequent_lines(lines: DataFrame, rules: LineRules) -> Stored:
 
     Distinct counts are shuffled by what they count first, which spreads a hot host or line.
     """
-    n_texts = F.col("n_texts")
+    n_texts, is_short = F.col("n_texts"), F.col("n_words") <= rules.max_short_words
     hosts = store(
         lines.where(F.col("number") == 0)
         .groupBy("host")
@@ -129,12 +131,12 @@ def _frequent_lines(lines: DataFrame, rules: LineRules) -> Stored:
     )
     shared = store(
         lines.where(F.col("line").isNotNull())
-        .groupBy("host", "line")
+        .groupBy("host", "line", "n_words")
         .agg(F.count_distinct("digest").alias("n_texts"))
         .where(n_texts > rules.max_documents)
     )
     return store(
         join_stored(shared.frame, hosts, "host", by=["line"])
-        .where(n_texts > rules.max_share * F.col("n_host_texts"))
+        .where(~is_short | (n_texts > rules.max_share * F.col("n_host_texts")))
         .select("line", "n_texts")
     )
