@@ -44,7 +44,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that came earlier, and drop the documents this empties."""
+    """Delete repeated runs that reach 3 lines or 50 words, and drop the documents this empties."""
     corpus = _set_aside(docs)
     survives = (F.col("n_removed_lines") == 0) | (trimmed(F.col("text")) != "")
     return _with_new_texts(docs, corpus, remove_repeated_lines(corpus.rows).where(survives))

@@ -3,22 +3,24 @@ import random
 import pytest
 
 from tests.compare import assert_rows
-from tests.llm.corpora import ODD_ROWS, assert_extras_untouched, documents, in_corpus_order
+from tests.llm.corpora import ODD_ROWS, assert_extras_untouched, documents, in_corpus_order, prose
 from weftline.llm.line_dedup import remove_repeated_lines
 from weftline.llm.queries import line_dedup, read_table
 
 
-def brute_force(corpus, length):
+def brute_force(corpus, min_lines, min_words=50):
     """``(doc_id, n_removed_lines, text)`` from a scan that remembers every window of lines."""
     seen, results = set(), {}
     for doc_id, text in in_corpus_order(corpus):
         lines = (text or "").split("\n")
         bare = [line.encode().strip() for line in lines]
         filled, gone = [at for at, line in enumerate(bare) if line], set()
-        for numbers in zip(*(filled[skip:] for skip in range(length)), strict=False):
-            window = tuple(bare[number] for number in numbers)
-            gone.update(range(numbers[0], numbers[-1] + 1) if window in seen else ())
-            seen.add(window)
+        for length in range(1, min_lines + 1):
+            for numbers in zip(*(filled[skip:] for skip in range(length)), strict=False):
+                window = tuple(bare[number] for number in numbers)
+                if length == min_lines or len(b" ".join(window).split()) >= min_words:
+                    gone.update(range(numbers[0], numbers[-1] + 1) if window in seen else ())
+                    seen.add(window)
         rest = "\n".join(line for at, line in enumerate(lines) if at not in gone)
         results[doc_id, text] = doc_id, len(gone), rest if gone else text
     return [results[tuple(key)] for key in corpus.select("doc_id", "text").collect()]
@@ -37,6 +39,23 @@ def test_later_runs_are_deleted_exactly(spark, either_plan, min_lines):
     assert_extras_untouched(result)
 
 
+def test_one_or_two_lines_go_from_fifty_words_on(spark, either_plan):
+    rng = random.Random(8)
+    long, almost, half, other, less = (prose(rng, n_words) for n_words in (50, 49, 25, 25, 24))
+    long, almost = long.replace(" ", "\t"), almost.replace(" ", " \t ")
+    untouched = [long, almost, almost, f"{half}\n{other}", f"{half}\n{less}", f"{half}\n{less}"]
+    cases = [(text, 0, text) for text in untouched] + [
+        (long, 1, ""),
+        (f"above\n {long}\r\nbelow", 1, "above\nbelow"),
+        (f"{long}\nbelow\nnew", 2, "new"),
+        (f"{half}\n\n{other}\nend", 3, "end"),
+        (f"{almost} more\nbetween\n{almost} more", 1, f"{almost} more\nbetween"),
+    ]
+    corpus = documents(spark, [(n, text, "a") for n, (text, _, _) in enumerate(cases)])
+    result = remove_repeated_lines(corpus).select("doc_id", "n_removed_lines", "text")
+    assert_rows(result, [(n, *outcome) for n, (_, *outcome) in enumerate(cases)])
+
+
 def test_a_very_long_copy_is_deleted_whole(spark):
     text = "\n".join(f"line {number}" for number in range(60_000))
     result = remove_repeated_lines(documents(spark, [(1, text, "a"), (2, f"{text}\nnew", "a")]))

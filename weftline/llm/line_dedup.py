@@ -3,7 +3,8 @@
 In every window of ``min_lines`` line hashes, the least is a *fingerprint*. Equal windows choose the
 same line, so every repeated run is sure to share a fingerprint with its earlier occurrence. Each
 position of a fingerprint is joined with the first one, never with all the others, and the match is
-extended both ways. Built-in functions do all of the work.
+extended both ways. A run that is too short for a window but has ``min_words`` words is a
+fingerprint as a whole. Built-in functions do all of the work.
 """
 
 from __future__ import annotations
@@ -13,38 +14,48 @@ from pyspark.sql import functions as F
 
 from weftline.llm.corpus import KEY, Corpus, join_stored, later_occurrences, store
 from weftline.llm.lines import indexes, join_lines_except, lines_of, once, trimmed
+from weftline.llm.words import WHITE_SPACE
 
 _PLACE = [*KEY, "position"]
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every run of at least ``min_lines`` lines that also starts earlier in corpus order.
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 3, min_words: int = 50
+) -> DataFrame:
+    """Delete every long run of whole lines that also starts earlier in corpus order.
 
+    A run is long if it has at least ``min_lines`` lines or at least ``min_words`` words.
     Every row is returned, with its shortened ``text`` and ``n_removed_lines``. The earlier run may
     be in the same text, and may overlap the later. A full copy is left with an empty text.
 
     Lines are compared without the white space around them. Blank lines neither count nor break a
-    run, and go only if they lie inside a deleted window. Null texts and texts of fewer than
-    ``min_lines`` lines stay as they are.
+    run, and go only if they lie inside a deleted window. Null texts stay as they are.
     """
     if min_lines < 1:
         raise ValueError(f"min_lines must be at least 1, not {min_lines}")
+    if min_words < 1:
+        raise ValueError(f"min_words must be at least 1, not {min_words}")
     corpus = Corpus(documents)
     prints = store(_fingerprints(corpus.texts, min_lines))
     matches = store(_extended_matches(prints.frame))
     prints.discard()
+    wordy = store(_wordy_windows(corpus.texts, min_lines, min_words))
     repeats = store(
         _repeated_windows(matches.frame, min_lines)
+        .withColumn("length", F.lit(min_lines))
+        .union(later_occurrences(wordy.frame).select(*KEY, "start", "length"))
         .groupBy(*KEY)
-        .agg(F.collect_set("start").alias("starts"))
+        .agg(F.collect_set(F.struct("start", "length")).alias("runs"))
+        .select(*KEY, F.col("runs.start").alias("starts"), F.col("runs.length").alias("lengths"))
     )
     matches.discard()
+    wordy.discard()
 
     def shortened(lines: Column) -> Column:
         def result(gone: Column) -> Column:
             return F.struct(join_lines_except(lines, gone).alias("rest"), F.size(gone).alias("n"))
 
-        return once(_line_numbers(lines, F.col("starts"), min_lines), result)
+        return once(_line_numbers(lines, F.col("starts"), F.col("lengths")), result)
 
     outcome = F.when(F.col("starts").isNotNull(), once(lines_of("text"), shortened))
     rows = join_stored(corpus.rows, repeats, KEY, "left").withColumn("outcome", outcome)
@@ -55,6 +66,10 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
     )
 
 
+def _filled_lines() -> Column:
+    return F.array_remove(F.transform(lines_of("text"), trimmed), "")
+
+
 def _fingerprints(texts: DataFrame, min_lines: int) -> DataFrame:
     """``(*KEY, position, fingerprint, before, after)``; positions count the lines with a word.
 
@@ -79,11 +94,35 @@ def _fingerprints(texts: DataFrame, min_lines: int) -> DataFrame:
         starts = indexes(F.size(hashes) - min_lines + 1)
         return F.transform(F.array_distinct(F.transform(starts, least_of_window)), described)
 
-    filled = F.array_remove(F.transform(lines_of("text"), trimmed), "")
-    hashes = F.transform(filled, lambda line: F.xxhash64(line))
+    hashes = F.transform(_filled_lines(), lambda line: F.xxhash64(line))
     return texts.select(*KEY, F.inline(once(hashes, chosen)))
 
 
+def _wordy_windows(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """``(*KEY, start, length, window)`` for the runs with too few lines but with enough words."""
+
+    def measured(line: Column) -> Column:
+        # Words beyond ``min_words`` cannot change the outcome, so they are not counted.
+        n_words = F.size(F.split(line, f"[{WHITE_SPACE}]+", min_words))
+        return F.struct(F.xxhash64(line).alias("hash"), n_words.alias("n_words"))
+
+    def windows(lines: Column) -> Column:
+        def of_length(length: Column) -> Column:
+            def is_wordy(start: Column) -> Column:
+                counts = F.slice(lines, start + 1, length)["n_words"]
+                return F.aggregate(counts, F.lit(0), lambda total, n: total + n) >= min_words
+
+            def described(start: Column) -> Column:
+                window = F.xxhash64(F.slice(lines, start + 1, length)["hash"]).alias("window")
+                return F.struct(start.alias("start"), length.alias("length"), window)
+
+            return F.transform(F.filter(indexes(F.size(lines) - length + 1), is_wordy), described)
+
+        return F.flatten(F.transform(indexes(F.lit(min_lines - 1)), lambda n: of_length(n + 1)))
+
+    return texts.select(*KEY, F.inline(once(F.transform(_filled_lines(), measured), windows)))
+
+
 def _extended_matches(prints: DataFrame) -> DataFrame:
     """The rows of repeated fingerprints, and for how many lines each agrees with the first.
 
@@ -133,11 +172,13 @@ def _repeated_windows(matches: DataFrame, min_lines: int) -> DataFrame:
     return windows.where(matched).select(*KEY, "start").union(hidden.select(*KEY, "start"))
 
 
-def _line_numbers(lines: Column, starts: Column, min_lines: int) -> Column:
+def _line_numbers(lines: Column, starts: Column, lengths: Column) -> Column:
     """The distinct numbers, among all ``lines``, of those that the windows at ``starts`` span."""
 
     def spanned(filled: Column) -> Column:
-        spans = F.transform(starts, lambda at: F.sequence(filled[at], filled[at + min_lines - 1]))
-        return F.array_distinct(F.flatten(spans))
+        def span(start: Column, length: Column) -> Column:
+            return F.sequence(filled[start], filled[start + length - 1])
+
+        return F.array_distinct(F.flatten(F.zip_with(starts, lengths, span)))
 
     return once(F.filter(indexes(F.size(lines)), lambda at: trimmed(lines[at]) != ""), spanned)

@@ -117,8 +117,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without the runs of three lines or more that came earlier."""
-    shortened = remove_repeated_lines(read_table(spark, data_dir), min_lines=3)
+    """The documents without the runs of lines that came earlier and reach 3 lines or 50 words."""
+    shortened = remove_repeated_lines(read_table(spark, data_dir), min_lines=3, min_words=50)
     return shortened.select("doc_id", "n_removed_lines", "text")
 
 
