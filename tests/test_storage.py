@@ -4,12 +4,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.build import column, frame
+from tests.build import column, frame, written_files
 from tests.compare import assert_rows
 from weftline.errors import ConcurrentWriteError, WeftlineError
 from weftline.settings import HOT_KEY_ROWS, overridden
 from weftline.sources import versioned
 from weftline.sources.files import Files
+from weftline.sources.reports import write_sorted
 from weftline.sources.scratch import materialize, scratch_scope, shared_root
 from weftline.sources.versioned import Commit, UpsertTable, VersionedTable
 
@@ -18,6 +19,42 @@ def numbers(spark, *values):
     return column(spark, "n long", values)
 
 
+def assert_one_sorted_file(spark, folder, n_rows):
+    rows = spark.range(n_rows, 0, -1)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_sorted(rows, str(folder), ["id"], ["id"], single_file=True)
+    assert written_files(folder) == [[str(n + 1) for n in range(n_rows)]]
+    assert sorted(path.name for path in folder.glob("[!.]*")) == ["_SUCCESS", "part-00000.txt"]
+
+
+@pytest.fixture
+def storage_with_concat(spark):
+    """Switches to Hadoop's raw local file system, which unlike the usual one offers ``concat``."""
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    raw = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    for key, value in raw.items():
+        settings.set(key, value)
+    yield
+    for key in raw:
+        settings.unset(key)
+
+
+@pytest.mark.parametrize("n_rows", [0, 1000])
+def test_the_storage_joins_a_report(spark, storage_with_concat, tmp_path, monkeypatch, n_rows):
+    monkeypatch.setattr(Files, "concatenate", lambda *_: pytest.fail("the parts were streamed"))
+    assert_one_sorted_file(spark, tmp_path / "report", n_rows)
+
+
+@pytest.mark.parametrize("offered", [False, True])
+def test_a_report_is_copied_if_concat_is_missing_or_refused(spark, tmp_path, monkeypatch, offered):
+    if offered:
+        monkeypatch.setattr(Files, "can_concat", lambda *_: True)
+    assert_one_sorted_file(spark, tmp_path / "report", 1000)
+
+
 def test_intermediate_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     outer = materialize(numbers(spark, 1))
     with scratch_scope(spark):

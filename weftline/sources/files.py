@@ -5,14 +5,19 @@ They use the same file-system interface as Spark, so every path that it can read
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException, UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 from weftline.errors import OutputExistsError
 
+_log = logging.getLogger(__name__)
+
 
 class Files:
     """Folder listings, renames and small metadata files."""
@@ -20,6 +25,7 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._gateway = spark.sparkContext._gateway
 
     def _locate(self, path: str):
         location = self._path(path)
@@ -71,6 +77,40 @@ class Files:
             stream.write(bytearray(text.encode()))
         self.rename(draft, path)
 
+    def can_concat(self, path: str) -> bool:
+        """Whether the file system of ``path`` offers to join files by itself, as HDFS does."""
+        system, location = self._locate(path)
+        return system.hasPathCapability(location, "fs.capability.paths.concat")
+
+    def join_parts(self, folder: OwnFolder, names: Sequence[str], target: str) -> None:
+        """Make one new file of the named ones in ``folder``, which may be used up by this.
+
+        If ``can_concat(target)``, the storage joins them, and ``folder`` must be on the same file
+        system. Where it cannot or refuses to, they are streamed through this process.
+        """
+        sources = [f"{folder.path}/{name}" for name in names]
+        draft = f"{folder.path}/_{uuid4().hex}.draft"
+        if self.can_concat(target) and self._concat_in_storage(sources, draft):
+            self.rename(draft, target)
+        else:
+            self.concatenate(sources, target)
+
+    def _concat_in_storage(self, sources: Sequence[str], target: str) -> bool:
+        system, location = self._locate(target)
+        # HDFS joins only files that are not empty and lie in the target's folder.
+        filled = [part for part in map(self._path, sources) if system.getFileStatus(part).getLen()]
+        parts = self._gateway.new_array(self._path, len(filled))
+        for index, part in enumerate(filled):
+            parts[index] = part
+        system.create(location, False).close()
+        try:
+            if filled:
+                system.concat(location, parts)
+        except (Py4JJavaError, IllegalArgumentException, UnsupportedOperationException) as refusal:
+            _log.warning("the storage did not join the parts, so they are copied: %s", refusal)
+            return False
+        return True
+
     def concatenate(self, sources: Iterable[str], target: str) -> None:
         """Stream files end to end into a new one, which readers see either whole or not at all."""
         folder, _, name = target.rpartition("/")
