@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +22,25 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's first ``k`` rows, numbered from 1 in ``place``.
 
-    Spark applies the limit before the shuffle too, so a hot group sends at most ``k`` rows per
-    input partition (for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``).
+    Spark applies a small limit before the shuffle too, so a hot group sends at most ``k`` rows per
+    input partition. A larger limit is applied to each partition's share of the group first.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+    def first_of(candidates: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shares = rows.withColumn("_part", F.spark_partition_id())
+        rows = first_of(shares, *group, "_part").drop("_part")
+    return first_of(rows, *group)
+
+
+def _start_of(partition: Column, sizes: Mapping[int, int]) -> Column:
+    """The sum of the ``sizes`` of all earlier partitions."""
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    # One SQL literal is far quicker to build than a column literal per partition.
+    return F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), partition)
 
 
 def global_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -42,9 +56,26 @@ def global_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     position = F.col("_serial").bitwiseAND((1 << _POSITION_BITS) - 1)
 
     sizes = dict(placed.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    start = F.get(F.lit(list(starts)).cast("array<long>"), partition)
-    return placed.withColumn(name, start + position).drop("_serial")
+    return placed.withColumn(name, _start_of(partition, sizes) + position).drop("_serial")
+
+
+def running_total(
+    rows: DataFrame, order: Sequence[Column | str], amount: str, name: str
+) -> DataFrame:
+    """Add the sum of the integer ``amount`` over all earlier rows in ``order``.
+
+    As in ``global_rank``, each range is summed by itself and only its total is collected.
+    """
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    placed, own_range = materialize(ranges).frame, F.col("_range")
+    totals = dict(placed.groupBy(own_range).agg(F.sum(amount)).collect())
+    earlier = Window.partitionBy(own_range).orderBy(*order)
+    within = F.zeroifnull(F.sum(amount).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+    return (
+        placed.repartitionById(max(totals, default=0) + 2, own_range)
+        .withColumn(name, _start_of(own_range, totals) + within)
+        .drop("_range")
+    )
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
