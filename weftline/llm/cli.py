@@ -26,6 +26,9 @@ QUERIES: Sequence[Query] = (
     queries.nearest_embeddings,
     queries.source_mix,
     queries.token_digests,
+    queries.packed_sequences,
+    queries.dataset_manifest,
+    queries.phrase_collocations,
 )
 
 

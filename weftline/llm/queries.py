@@ -1,7 +1,7 @@
 """The operators with production parameters, over a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and
-``embeddings`` (vec_id, embedding).
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 
 from weftline.llm.bpe import Vocabulary, encode_and_decode
 from weftline.llm.classifier import train_classifier
+from weftline.llm.collocations import best_collocations, find_collocations
 from weftline.llm.graph_search import nearest_neighbors
 from weftline.llm.licenses import scan_licenses
 from weftline.llm.line_dedup import remove_repeated_lines
 from weftline.llm.line_frequency import find_boilerplate
+from weftline.llm.manifest import FIELDS, build_manifest, folded_root, leaf_hash, proof_hash
 from weftline.llm.mixing import cycling_weights, plan_mix
 from weftline.llm.near_duplicates import jaccard_classes
 from weftline.llm.nn_descent import build_graph
+from weftline.llm.packing import pack_documents
 from weftline.llm.ppm import ppm_scores, train_ppm
 from weftline.llm.site_priors import classify_with_sites
 from weftline.llm.suffix_dedup import remove_repeated_passages
 from weftline.llm.text_figures import FIGURES, is_short_or_repetitive, with_text_figures
+from weftline.llm.token_ids import load_tokenizer
 from weftline.llm.unigram import baseline_scores
 
 # The weights that the sources of a mix get in turn.
@@ -132,3 +136,41 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at 0.8 or more on shingles of five words."""
     return jaccard_classes(read_table(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    pieces = pack_documents(read_table(spark, data_dir), load_tokenizer(), 1024).pieces()
+    checksum = F.crc32("packed_ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hash of the whole dataset, and for each document the proof that it is part of it."""
+    return build_manifest(read_table(spark, data_dir)).entries().drop("notes")
+
+
+def manifest_proofs(documents: DataFrame, received_text: str) -> DataFrame:
+    """Each document's hashes, and whether its proof also holds for the text that was received."""
+    received = leaf_hash([received_text if name == "text" else name for name in FIELDS])
+    return (
+        build_manifest(documents, notes={"received": received})
+        .entries()
+        .select(
+            *("doc_id", "leaf", "subroot", "root"),
+            proof_hash().alias("proof_sha256"),
+            folded_root(F.col("notes.received")).alias("folded_root"),
+        )
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases of two or three words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words.
+    """
+    best = best_collocations(find_collocations(read_table(spark, data_dir)), 2000)
+    return best.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")
