@@ -71,6 +71,36 @@ def spanning_forest(edges):
     return [(*road, min(pieces[road[0]])) for road in taken]
 
 
+def stretches(edges, kept):
+    """(src, next_node, dst, weight, route), by walking from every junction to the next."""
+    roads = {(a, b): weight for a, b, weight in sorted(usable(edges), reverse=True) if a != b}
+    near = targets_of([*roads, *flipped(roads)])
+    junctions = {node for node in near if node in kept or len(near[node]) != 2}
+    pieces = [hops_from(near, node).keys() for node in near]
+    junctions |= {min(piece) for piece in pieces if not piece & junctions}
+    for route in (list(road) for road in roads if road[0] in junctions):
+        while route[-1] not in junctions:
+            route += near[route[-1]] - {route[-2]}
+        if all(road in roads for road in pairwise(route)):
+            yield route[0], route[1], route[-1], sum(map(roads.get, pairwise(route))), route
+
+
+def failure_points(edges):
+    """The rows of ``failure_points``, by closing each road and node in turn."""
+    roads = {(min(a, b), max(a, b)) for a, b, _ in usable(edges) if a != b}
+    near = targets_of([*roads, *flipped(roads)])
+    for a, b in [*roads, *((node, node) for node in near)]:
+        piece = hops_from(near, a).keys()
+        rest = {node: near[node] - {a, b} if a == b or node in (a, b) else near[node] for node in piece}
+        unseen, sizes = piece - {a} if a == b else set(piece), []
+        while unseen:
+            part = hops_from(rest, min(unseen)).keys()
+            unseen -= part
+            sizes.append(len(part))
+        if len(sizes) > 1:
+            yield "node" if a == b else "road", a, b, min(piece), len(sizes), sum(sizes) - max(sizes)
+
+
 def core_numbers(links):
     """(node, n_neighbors, core), by removing a node of least degree again and again."""
     near = {node: others - {node} for node, others in targets_of(links + flipped(links)).items()}

@@ -57,6 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     routes = command("shortest-paths", graph.shortest_paths)
     routes.add_argument("source", type=int, help="the node that routes start from")
     routes.add_argument("--many-files", action="store_true", help="leave the report in its parts")
+    command("simplify-roads", graph.simplify_roads).add_argument(
+        "keep", type=int, nargs="*", help="nodes that must not be merged into a shortcut"
+    )
+    command("audit-roads", graph.audit_roads)
 
     plain = command("similarity-join", similarity.similarity_join)
     ranked = command("ranked-similarity-join", similarity.ranked_similarity_join)

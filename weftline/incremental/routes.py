@@ -1,9 +1,12 @@
-"""Cheapest routes that outlive a run: a search that can be stopped, and one that is refreshed."""
+"""Cheapest routes that outlive a run: a search that can be stopped, and one that is refreshed.
+
+Both store one row of fixed size per node, which names the node before it on its route.
+"""
 
 from __future__ import annotations
 
 import math
-from dataclasses import replace
+import operator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +17,37 @@ from weftline.operators.graph.costs import (
     Network,
     empty_routes,
     relax,
-    route_label,
-    settle,
+    tie_broken_label,
     watching_for_cycles,
 )
 from weftline.operators.graph.edges import cheapest_edges, edge_ends
-from weftline.operators.graph.search import Search
+from weftline.operators.graph.predecessors import (
+    TREE,
+    RouteSearch,
+    branches,
+    branching_label,
+    on_tree,
+    route_tree,
+)
+from weftline.operators.graph.trees import euler_tour, unfold_routes
 from weftline.operators.ranking import latest_per_key
 from weftline.operators.skew import balanced_join
 from weftline.sources.scratch import materialize, scratch_scope
 from weftline.sources.versioned import UpsertTable, VersionedTable
 
 # Distances are stored as exact decimal text, so that a later run can go on adding to them.
-ROUTE_SCHEMA = "node long, dist string, hops int, route array<long>"
-PROGRESS_SCHEMA = f"{ROUTE_SCHEMA}, looped boolean, anchor long, anchor_dist string, fresh boolean"
+TREE_SCHEMA = "node long, parent long, dist string, hops int"
+PROGRESS_SCHEMA = (
+    f"{TREE_SCHEMA}, order long, looped boolean, anchor long, anchor_dist string, fresh boolean"
+)
 _DISTANCES = ("dist", "anchor_dist")
 
 
+def _with_routes(tree: DataFrame) -> DataFrame:
+    routes = unfold_routes(tree.select(*TREE))
+    return routes.select("node", F.col("dist").cast("double"), "hops", "route")
+
+
 class ResumableSearch:
     """A ``shortest_paths`` search that saves its graph and its progress in a folder.
 
@@ -55,8 +72,8 @@ class ResumableSearch:
             raise OutputExistsError(f"{self._progress.path} already holds a search")
         self._edges.replace(cheapest_edges(edges))
         start = edge_ends(self._edges.read()).where(F.col("node") == F.lit(source)).select("node")
-        seed = empty_routes(start.distinct(), F.lit("0"))
-        self._progress.replace(seed.withColumn("fresh", F.lit(True)))
+        unmoved = {"parent": F.lit(None), "order": F.lit(0), "fresh": F.lit(True)}
+        self._progress.replace(empty_routes(start.distinct(), F.lit("0")).withColumns(unmoved))
 
     def run(self, max_steps: float = math.inf, steps_per_save: int = 8) -> None:
         """Go on from the last save until the search is finished or has taken ``max_steps`` more."""
@@ -67,16 +84,16 @@ class ResumableSearch:
             saved = self._progress.read().withColumns({n: graph.costs.of(n) for n in _DISTANCES})
             as_text = {name: graph.costs.text(F.col(name)) for name in _DISTANCES}
             with graph.walk() as walk:
-                search = Search(walk, saved, route_label(graph.costs))
+                search = RouteSearch(walk, saved, tie_broken_label(graph.costs))
                 while not search.settled and search.steps < max_steps:
                     relax(search, graph, until_step=min(search.steps + steps_per_save, max_steps))
-                    self._progress.replace(search.state().withColumns(as_text))
+                    self._progress.replace(search.progress().withColumns(as_text))
 
     def routes(self) -> DataFrame:
         """``(node, dist, hops, route)``, exactly as an unbroken search gives them."""
         if not self.is_finished():
             raise WeftlineError(f"the search in {self._progress.path} is not finished")
-        return self._progress.read().select("node", F.col("dist").cast("double"), "hops", "route")
+        return _with_routes(self._progress.read())
 
 
 class RouteTable:
@@ -85,71 +102,79 @@ class RouteTable:
     def __init__(self, spark: SparkSession, path: str, source: int | None):
         self._spark = spark
         self._source = source
-        table = VersionedTable(spark, path, f"{ROUTE_SCHEMA}, version long")
+        table = VersionedTable(spark, path, f"{TREE_SCHEMA}, version long")
         self._rows = UpsertTable(table, partial(latest_per_key, key="node", version=["version"]))
 
     def refresh(self, edges: DataFrame) -> None:
         """Make the table equal ``shortest_paths(edges, source)``.
 
-        One step over the edges finds where the stored routes can be bettered, and the search goes
-        on from there alone. Only changed routes are written, and a marker for each lost one.
+        The subtrees below edges that have changed or gone are given up. The search then starts only
+        at edges that lead into those or better a stored route, and takes as many steps as the
+        changes reach. Only changed rows are written, and a marker for each lost node.
         """
         with scratch_scope(self._spark):
-            if self._rows.table.exists():
-                stored = materialize(self._stored()).frame
-                graph = Network(edges, known=stored)
-                changes = self._changes(graph, stored.withColumn("dist", graph.costs.of("dist")))
+            root = F.max(F.when(F.col("parent").isNull(), F.col("node")))
+            stored = materialize(self._tree(), root=root)
+            graph = Network(edges, known=stored.frame if stored.rows else None)
+            same_start = stored.rows and stored.metrics["root"] == self._source
+            if same_start and not graph.start_at(self._source).isEmpty():
+                tour = _checked_tour(graph, stored.frame.withColumn("dist", graph.costs.of("dist")))
+                found, lost = _new_routes(graph, tour), tour.where(~F.col("intact"))
             else:
-                graph = Network(edges)
-                changes = settle(graph, graph.start_at(self._source), route_label(graph.costs))
+                found, lost = route_tree(graph, self._source), stored.frame
+            changes = found.join(lost.select("node"), "node", "full")
             changes = changes.withColumn("dist", graph.costs.text(F.col("dist")))
             self._rows.upsert(changes.withColumn("version", F.lit(self._rows.table.head().version)))
 
+    def distances(self) -> DataFrame:
+        """``(node, dist)``"""
+        return self._tree().select("node", F.col("dist").cast("double"))
+
     def read(self) -> DataFrame:
-        """``(node, dist, hops, route)``"""
-        return self._stored().withColumn("dist", F.col("dist").cast("double"))
+        """``(node, dist, hops, route)``. Unfolding the routes takes a few jobs."""
+        return _with_routes(self._tree())
 
-    def _stored(self) -> DataFrame:
+    def _tree(self) -> DataFrame:
         return self._rows.read().where(F.col("dist").isNotNull()).drop("version")
 
-    def _changes(self, graph: Network, stored: DataFrame) -> DataFrame:
-        broken = self._broken_nodes(graph, stored)
-        kept = stored.where(F.col("hops") > 0).join(broken, "node", "left_anti")
-        start = graph.start_at(self._source).select(*stored.columns)
-        seeds = watching_for_cycles(kept.unionByName(start))
-        seeds = seeds.withColumns({"fresh": F.lit(True), "changed": F.col("hops") == 0})
-
-        # With the route in its rank, a label that only equals the stored one goes no further.
-        plain = route_label(graph.costs)
-        rank = {**plain.rank, **plain.tie_breaks}
-        carried = {**plain.carried, "changed": F.lit(True)}
-        with graph.walk() as walk:
-            search = Search(walk, seeds, replace(plain, rank=rank, tie_breaks={}, carried=carried))
-            relax(search, graph, until_step=1)
-            relax(search, graph)
-        return search.labels().where("changed").join(broken, "node", "full")
-
-    def _broken_nodes(self, graph: Network, stored: DataFrame) -> DataFrame:
-        """The nodes whose stored route starts elsewhere, or has an edge that is gone or dearer.
-
-        The routes form a tree, so it is enough to test each one's last edge and then find the
-        routes that pass a node whose last edge failed. The start always counts as broken.
-        """
-        last_edges = stored.where(F.col("hops") > 0).select(
-            F.get("route", F.col("hops") - 1).alias("src"), F.col("node").alias("dst"), "dist"
-        )
-        starts = stored.select(F.col("node").alias("src"), F.col("dist").alias("dist_before"))
-        holds = graph.costs.add(F.col("dist_before"), F.col("weight")) <= F.col("dist")
-        cut_off = materialize(
-            balanced_join(last_edges, starts, "src", by=["dst"])
-            .join(graph.edges, ["src", "dst"], "left")
-            .where(~F.coalesce(holds, F.lit(False)))
-            .select(F.col("dst").alias("via"))
-        )
-        elsewhere = ~F.get("route", 0).eqNullSafe(F.lit(self._source))
-        broken = stored.where(elsewhere | (F.col("hops") == 0)).select("node")
-        if not cut_off.rows:
-            return broken
-        stops = stored.select("node", F.explode("route").alias("via"))
-        below = balanced_join(stops, cut_off.frame, "via", "left_semi", by=["node"])
-        return materialize(broken.union(below.select("node")).distinct()).frame
+
+def _checked_tour(graph: Network, tree: DataFrame) -> DataFrame:
+    """The tree's ``euler_tour``. A node is ``intact`` if all edges of its route are as they were."""
+    parents = tree.select("node", "dist").toDF("src", "dist_before")
+    last_edges = tree.where(F.col("parent").isNotNull()).select("parent", "node").toDF("src", "dst")
+    arrivals = (
+        balanced_join(last_edges, parents, "src", by=["dst"])
+        .join(graph.edges, ["src", "dst"])
+        .select("dst", graph.costs.add(F.col("dist_before"), F.col("weight")))
+        .toDF("node", "arrival")
+    )
+    holds = F.col("parent").isNull() | F.col("arrival").eqNullSafe(F.col("dist"))
+    checked = tree.join(arrivals, "node", "left").select(*TREE, holds.alias("intact"))
+    return euler_tour(checked, intact=operator.and_)
+
+
+def _new_routes(graph: Network, tour: DataFrame) -> DataFrame:
+    """The ``TREE`` rows of the nodes whose best route is not an intact one."""
+    label = branching_label(graph.costs)
+    intact = tour.where("intact").select(*TREE, "enter", on_tree().alias("branch"))
+    starts = intact.select("node", "dist", "hops", "enter")
+    starts = starts.toDF("src", "src_dist", "src_hops", "src_enter")
+    ends = intact.select("node", "parent", F.struct(*label.rank)).toDF("dst", "dst_parent", "known")
+
+    known = F.col("known")
+    is_cheap = graph.costs.add(F.col("src_dist"), F.col("weight")) <= known["dist"]
+    exits = graph.hubs.join(graph.edges, starts, "src", by=["dst"])
+    exits = graph.hubs.join(exits, ends, "dst", "left", by=["src"])
+    exits = exits.where(~F.col("src").eqNullSafe(F.col("dst_parent")) & (known.isNull() | is_cheap))
+    seeds = (
+        branches(tour, materialize(exits).frame, graph.costs)
+        .where(known.isNull() | (F.struct(*label.rank) < known))
+        .groupBy("node")
+        .agg(F.min(F.struct(*label.rank, "parent")).alias("best"))
+        .select("node", "best.*", F.lit(True).alias("fresh"))
+        .unionByName(intact.drop("enter").withColumn("fresh", F.lit(False)))
+    )
+    with graph.walk() as walk:
+        search = RouteSearch(walk, watching_for_cycles(seeds), label)
+        relax(search, graph)
+    return search.labels().where(F.col("branch.height") <= 0).select(*TREE)

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weftline.functions.text import joined
 from weftline.jobs.intake import records_of
 from weftline.operators.graph import paths
+from weftline.operators.graph.chains import shortcut_edges
 from weftline.operators.graph.edges import reverse_adjacency
+from weftline.operators.graph.failures import failure_points
 from weftline.operators.graph.routing import route_report
 from weftline.operators.lists import list_segments
 from weftline.sources.lines import parse_edges, parse_weighted_edges
 from weftline.sources.reports import write_sorted
+from weftline.sources.scratch import scratch_scope
 
 
 def reverse_graph(
@@ -54,3 +60,38 @@ def shortest_paths(
     with records_of(spark, input_path, parse_weighted_edges, output_path, strict) as edges:
         report = route_report(paths.shortest_paths(edges, source))
         write_sorted(report, output_path, report.columns, ["node"], single_file=not many_files)
+
+
+def simplify_roads(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    keep: Sequence[int] = (),
+    *,
+    strict: bool = False,
+) -> None:
+    """Write a smaller network with the same distances between junctions and the nodes to keep.
+
+    The input is ``edge_id src dst weight`` lines. The output is a Parquet table with one weighted
+    edge per stretch between two junctions, and the route that it stands for.
+    """
+    kept = spark.range(1).select(F.explode(F.lit(list(keep)).cast("array<long>")).alias("node"))
+    with records_of(spark, input_path, parse_weighted_edges, output_path, strict) as edges:
+        store_shortcuts(edges, kept, output_path)
+
+
+def store_shortcuts(edges: DataFrame, kept: DataFrame, output_path: str) -> None:
+    """``simplify_roads`` for edges and nodes that are already in tables."""
+    with scratch_scope(edges.sparkSession):
+        shortcut_edges(edges, kept).write.parquet(output_path)
+
+
+def audit_roads(
+    spark: SparkSession, input_path: str, output_path: str, *, strict: bool = False
+) -> None:
+    """Write a Parquet table of the roads and nodes whose closure alone would split a network.
+
+    The input is ``edge_id src dst weight`` lines.
+    """
+    with records_of(spark, input_path, parse_weighted_edges, output_path, strict) as edges:
+        failure_points(edges).write.parquet(output_path)

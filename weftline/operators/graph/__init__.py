@@ -2,7 +2,7 @@
 
 ``edges`` have 64-bit integer ``src`` and ``dst`` columns, and weighted ones a double ``weight``.
 
-The operators are in ``edges``, ``paths``, ``routing``, ``links``, ``components`` and
-``communities``. Those that iterate are built on ``layout``, which places a graph on the cluster
-once, ``search``, which passes labels over it, and ``costs``, the labels for cheapest routes.
+The operators that iterate are built on ``layout``, which places a graph on the cluster once, and
+``search``, which passes labels over it. ``costs`` and ``predecessors`` have the labels for cheapest
+routes, and ``trees`` works on the forests that searches leave behind.
 """

@@ -37,7 +37,7 @@ def merge_groups(labels: DataFrame, coarser: DataFrame) -> DataFrame:
     return materialize(both.select("node", F.coalesce("merged", "label").alias("label"))).frame
 
 
-def _lot(attempt: int) -> Column:
+def lot(attempt: int) -> Column:
     """A pseudo-random order of the nodes. Hashing one 64-bit value is one-to-one, so none tie."""
     return F.xxhash64(F.lit(attempt), F.col("node").cast("long"))
 
@@ -53,7 +53,7 @@ def weak_labels(edges: DataFrame) -> DataFrame:
 
 
 def _label_and_shrink(graph: Graph, level: int) -> DataFrame:
-    seeds = graph.nodes.select("node", _lot(level).alias("lot"), F.col("node").alias("label"))
+    seeds = graph.nodes.select("node", lot(level).alias("lot"), F.col("node").alias("label"))
     lowest_lot = Label(rank={"lot": F.col("lot")}, carried={"label": F.col("label")})
     with graph.walk() as walk:
         search = Search(walk, seeds, lowest_lot)
@@ -84,7 +84,7 @@ def _leaders(graph: Graph, attempt: int) -> DataFrame:
     seeds = graph.nodes.select(
         "node",
         (-F.ceil(F.log2(reach + 1))).alias("tier"),
-        _lot(attempt).alias("lot"),
+        lot(attempt).alias("lot"),
         F.col("node").alias("leader"),
     )
     label = Label(

@@ -85,7 +85,10 @@ def tie_broken_label(costs: Exact, **tie_break: Column) -> Label:
 
 
 def route_label(costs: Exact) -> Label:
-    """The label of a search for ``dist``, ``hops`` and the ``route`` itself."""
+    """A label with the ``route`` itself, for the few steps of a search with a limit on ``hops``.
+
+    The best routes under such a limit form no tree, so predecessors could not stand for them.
+    """
     return tie_broken_label(costs, route=F.array_append("route", F.col("dst")))
 
 

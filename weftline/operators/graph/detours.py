@@ -1,21 +1,28 @@
 """Second-best routes, and the road that each node depends on most.
 
 The cheapest routes from one source form a tree. Closing the tree's road into some node affects only
-the nodes below that one, so one search per road, kept within its subtree, gives every *detour*. All
-these searches advance together, and hold one label per node and road of that node's route. Any
-second route avoids some road of the first, and so is the best of a node's detours.
+the nodes below that one, which are one interval of an Euler tour. So one search per road, kept
+within its interval, gives every *detour*. All these searches advance together, with one label of
+fixed size per node and road above it. Any second route avoids some road of the first, and so is the
+best of a node's detours. Only that one is unfolded into a route.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftline.operators.graph.costs import Network, route_label, settle, watching_for_cycles
+from weftline.operators.graph.costs import Network
 from weftline.operators.graph.layout import Graph
-from weftline.sources.scratch import materialize
+from weftline.operators.graph.predecessors import RouteSearch, branches, branching_label, route_tree
+from weftline.operators.graph.trees import euler_tour, in_subtree, unfold_routes
+from weftline.settings import HOT_KEY_ROWS
+from weftline.sources.scratch import Stored, materialize
+
+# A closure is named by the tour's number for the road's end. No road of the tree ends at the source.
+_NO_CLOSURE = 0
 
 
 def alternative_routes(edges: DataFrame, source: int | None) -> DataFrame:
@@ -28,57 +35,91 @@ def alternative_routes(edges: DataFrame, source: int | None) -> DataFrame:
     """
     network = Network(edges)
     costs = network.costs
-    tree = materialize(
-        settle(network, network.start_at(source), route_label(costs)), mean_hops=F.avg("hops")
-    )
-    detours = _detours(network, tree.frame, round(tree.metrics["mean_hops"] or 1))
+    tour = euler_tour(route_tree(network, source))
+    closures = _closures(tour)
+    search = _detours(network, tour, closures)
+    detours = materialize(search.labels()).frame
 
-    roads = F.arrays_zip(F.slice("route", 1, F.col("hops")), F.slice("route", 2, F.col("hops")))
-    closures = (
-        tree.frame.select("node", "dist", F.posexplode(roads).alias("place", "road"))
-        .select("node", "dist", "place", "road.*")
-        .toDF("node", "least", "place", "before", "closed")
-    )
     dist = F.col("dist")
-    harm = F.struct(dist.isNull(), dist, -F.col("place"), "before", "closed")
-    second = F.when(dist.isNotNull(), F.struct(dist, "hops", "route"))
-    return (
-        closures.join(detours, ["node", "closed"], "left")
+    harm = F.struct(dist.isNull(), dist, -F.col("closed"), "worst_src", "worst_dst")
+    worst = (
+        closures.frame.join(detours, ["node", "closed"], "left")
         .groupBy("node")
-        .agg(F.min("least").alias("least"), F.min(second).alias("alt"), F.max(harm).alias("worst"))
-        .select(
-            "node",
-            costs.rounded(F.col("least")).alias("dist"),
-            costs.rounded(F.col("alt.dist")).alias("alt_dist"),
-            F.col("alt.route").alias("alt_route"),
-            F.col("worst.before").alias("worst_src"),
-            F.col("worst.closed").alias("worst_dst"),
-            costs.rounded(F.col("worst.dist")).alias("worst_dist"),
-        )
+        .agg(F.min("least").alias("least"), F.max(harm).alias("worst"))
+    )
+    seconds = detours.groupBy("node").agg(F.min_by("closed", F.struct(*search.route_order, "closed")))
+    routes = _routes(tour, detours, seconds.toDF("node", "closed"))
+    return worst.join(routes, "node", "left").select(
+        "node",
+        costs.rounded(F.col("least")).alias("dist"),
+        costs.rounded(dist).alias("alt_dist"),
+        F.col("route").alias("alt_route"),
+        "worst.worst_src",
+        "worst.worst_dst",
+        costs.rounded(F.col("worst.dist")).alias("worst_dist"),
+    )
+
+
+def _closures(tour: DataFrame) -> Stored:
+    """One row per ``node`` and road above it. Long intervals are spelled out by several tasks."""
+    start, stride = F.col("start"), HOT_KEY_ROWS.of(tour.sparkSession)
+    last = F.col("closed") + F.col("n_affected") - 1
+    return materialize(
+        tour.where(F.col("parent").isNotNull())
+        .select("parent", "node", "enter", "size")
+        .toDF("worst_src", "worst_dst", "closed", "n_affected")
+        .withColumn("start", F.explode(F.sequence("closed", last, F.lit(stride))))
+        .repartition("closed", "start")
+        .withColumn("enter", F.explode(F.sequence(start, F.least(start + stride - 1, last))))
+        .join(tour.select("enter", "node", F.col("dist").alias("least")), "enter")
+        .drop("enter", "start")
     )
 
 
-def _detours(network: Network, tree: DataFrame, mean_hops: int) -> DataFrame:
-    """``(node, closed, dist, hops, route)``: the best route without the road into ``closed``.
+def _detours(network: Network, tour: DataFrame, closures: Stored) -> RouteSearch:
+    """The finished search for the best route to each ``node`` without the road that is ``closed``.
 
-    A detour enters the subtree below ``closed`` by some other road, from a node whose own route is
+    A detour enters the affected subtree by some other road, from a node whose own route is
     unaffected, and then stays inside.
     """
-    label = route_label(network.costs)
-    src, dst = F.col("src"), F.col("dst")
-    roads = Graph(network.with_end_values(tree).drop("dst_dist", "dst_hops"))
-    arrival = F.struct(
-        network.costs.add(F.col("src_dist"), F.col("weight")).alias("dist"),
-        (F.col("src_hops") + 1).alias("hops"),
-        F.array_append("src_route", dst).alias("route"),
+    label = replace(
+        branching_label(network.costs),
+        carried={"n_affected": F.col("n_affected")},
+        worthwhile=in_subtree("dst_enter", "closed", "n_affected"),
+    )
+    roads = Graph(network.with_end_values(tour).drop("src_parent", "dst_dist", "dst_hops"))
+    entrances = branches(tour, roads.edges.where(F.col("src") != F.col("dst_parent")), network.costs)
+    seeds = materialize(
+        roads.hubs.join(entrances, closures.frame, "node", by=["src"])
+        .where(~in_subtree("src_enter", "closed", "n_affected"))
+        .groupBy("node", "closed", "n_affected")
+        .agg(F.min(F.struct(*label.rank, "parent")).alias("best"))
+        .select("node", "closed", "n_affected", "best.*")
     )
-    seeds = (
-        roads.edges.where(src != F.try_element_at("dst_route", F.lit(-2)))
-        .withColumn("closed", F.explode(F.array_except("dst_route", "src_route")))
-        .groupBy(dst.alias("node"), "closed")
-        .agg(F.min(arrival).alias("best"))
-        .select("node", "closed", "best.*")
+    roads.edges = roads.edges.select("src", "dst", "weight", "dst_enter")
+    with roads.walk(searches=1 + closures.rows // max(roads.n_nodes, 1)) as walk:
+        search = RouteSearch(walk, seeds.frame, label, by=["closed"])
+        search.finish()
+    return search
+
+
+def _routes(tour: DataFrame, detours: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``(node, dist, route)`` of the ``chosen`` detours. The first node of each hangs on the tree."""
+
+    def under(closed: Column, node: str) -> Column:
+        pair = F.struct(F.col(node).alias("node"), closed.alias("closed"))
+        return F.when(F.col(node).isNotNull(), pair).alias(node)
+
+    closed = F.coalesce("closed", F.lit(_NO_CLOSURE))
+    has_just_entered = F.col("hops") + F.col("branch.height") == 1
+    forest = (
+        detours.join(chosen.withColumn("chosen", F.lit(True)), ["node", "closed"], "left")
+        .unionByName(tour, allowMissingColumns=True)
+        .select(
+            under(closed, "node"),
+            under(F.when(has_just_entered, _NO_CLOSURE).otherwise(closed), "parent"),
+            *("dist", "hops", "chosen"),
+        )
     )
-    roads.edges = roads.edges.select(src, dst, "weight", "dst_route")
-    inside = replace(label, worthwhile=F.array_contains("dst_route", F.col("closed")))
-    return settle(roads, watching_for_cycles(seeds), inside, by=["closed"], searches=mean_hops)
+    routes = unfold_routes(forest, stop="node.node", wanted=F.col("chosen").isNotNull())
+    return routes.select("node.node", "dist", "route")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weftline.operators.graph.edges import edge_ends, reversed_edges
 from weftline.operators.skew import HotKeys
-from weftline.settings import overridden
+from weftline.settings import moved_to, side_session
 from weftline.sources.scratch import materialize
 
 # A walk uses every core unless partitions would get smaller than the first figure, and more
@@ -59,6 +59,7 @@ class Walk:
 
     moves: DataFrame
     position: list[str]
+    n_partitions: int
     hubs: HotKeys
     cleanup: ExitStack
 
@@ -73,8 +74,10 @@ class Walk:
         Further columns would scatter a node's groups, and the next ``follow`` would have to shuffle
         them back. Unless a hub needs that, the rows are shuffled by node alone.
         """
-        placed = rows.repartition(*self.position) if by and not self.hubs else rows
-        return placed.groupBy(*self.position, *by)
+        rows = moved_to(self.moves.sparkSession, rows)
+        if by and not self.hubs:
+            rows = rows.repartition(self.n_partitions, *self.position)
+        return rows.groupBy(*self.position, *by)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows``, with their partitioning, until the walk ends."""
@@ -136,8 +139,8 @@ class Graph:
         spread over several partitions. Cached blocks that are lost with an executor are rebuilt
         from shared storage.
 
-        The session has ``WALK_SETTINGS`` and a fitting number of shuffle partitions until the
-        block ends.
+        Steps are planned in a session of their own, with ``WALK_SETTINGS`` and a fitting number of
+        shuffle partitions. What they ``materialize`` belongs to the caller's session again.
         """
         spark = self.edges.sparkSession
         rows = (self.n_edges + self.n_nodes) * searches * (2 if two_way else 1)
@@ -145,11 +148,12 @@ class Graph:
         position = ["node", "backward"] if two_way else ["node"]
         keys = position + self.hubs.slice_key
         settings = {**WALK_SETTINGS, "spark.sql.shuffle.partitions": partitions}
-        with overridden(spark, settings), ExitStack() as cleanup:
-            moves = self.hubs.spread(self._moves(two_way), "node", by=["dst"])
+        with ExitStack() as cleanup:
+            moves = moved_to(side_session(spark, settings), self._moves(two_way))
+            moves = self.hubs.spread(moves, "node", by=["dst"])
             moves = moves.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
             cleanup.callback(moves.unpersist)
-            yield Walk(moves, position, self.hubs, cleanup)
+            yield Walk(moves, position, partitions, self.hubs, cleanup)
 
     def _moves(self, two_way: bool) -> DataFrame:
         stays = self.nodes.select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from weftline.functions.numbers import quotient
 from weftline.functions.text import joined
 from weftline.operators.graph.paths import including_nodes, nearest_origin, paths_from_each
+from weftline.operators.graph.trees import subtree_sizes
 from weftline.operators.graph.trips import routes_between
 from weftline.operators.ranking import global_rank
 from weftline.operators.skew import HotKeys, balanced_join
@@ -104,3 +105,9 @@ def edge_load(routes: DataFrame) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.count("*").alias("n_routes"))
     )
+
+
+def tree_load(tree: DataFrame) -> DataFrame:
+    """The ``edge_load`` of all routes of a ``(node, parent)`` tree, without unfolding any."""
+    sized = subtree_sizes(tree.select("node", "parent")).where(F.col("parent").isNotNull())
+    return sized.select("parent", "node", "size").toDF("src", "dst", "n_routes")

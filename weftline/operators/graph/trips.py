@@ -1,19 +1,13 @@
-"""Cheapest routes between given pairs of nodes, without keeping a route for every node.
-
-The searches from the origins carry only costs, and end with one *visit* per origin and node. An
-edge is *tight* if it leads from one visit to another at exactly that one's cost and number of
-edges. Routes are then built along just those tight edges that lead on to the end of some trip.
-"""
+"""Cheapest routes between given pairs of nodes, without building a route for every node."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftline.operators.graph.costs import Network, distance_label, empty_routes, settle
-from weftline.operators.graph.edges import reversed_edges
-from weftline.operators.graph.layout import Graph
-from weftline.operators.graph.search import Label, Search
+from weftline.operators.graph.costs import Network, empty_routes, relax, tie_broken_label
+from weftline.operators.graph.predecessors import RouteSearch
+from weftline.operators.graph.trees import unfold_routes
 from weftline.sources.scratch import materialize
 
 
@@ -21,56 +15,23 @@ def routes_between(edges: DataFrame, trips: DataFrame) -> DataFrame:
     """``(origin, node, dist, hops, route)`` for each distinct ``(origin, node)`` of ``trips``.
 
     Routes are chosen as by ``shortest_paths``, and a trip without one has no row. A negative cycle
-    that any origin reaches raises ``NegativeCycleError``, wherever its trips end.
+    that any origin reaches raises ``NegativeCycleError``, wherever its trips end. The searches
+    advance together and leave one tree per origin, from which just the trips' routes are unfolded.
     """
     network = Network(edges)
-    trips = materialize(trips.select("origin", "node").distinct()).frame
+    trips = materialize(trips.select("origin", "node").dropna("any", subset="origin").distinct()).frame
     origins = materialize(trips.select(F.col("origin").alias("node")).distinct())
-    seeds, label = empty_routes(origins.frame, network.costs.zero()), distance_label(network.costs)
-    visits = settle(network, seeds, label, by=["origin"], searches=origins.rows)
-    visits = materialize(visits.withColumn("visit", F.monotonically_increasing_id()))
-
-    ends = materialize(visits.frame.join(trips, ["node", "origin"], "left_semi")).frame
-    steps = _leading_to(_tight_edges(network, visits.frame), ends)
-    routes = _routes_along(steps, visits.frame.where(F.col("hops") == 0))
-    for table in (network, visits, steps):
-        table.discard()
-    route = F.coalesce("route", F.array("node")).alias("route")
-    answers = network.rounded(ends).join(routes, "visit", "left")
-    return answers.select("origin", "node", "dist", "hops", route)
-
-
-def _tight_edges(network: Network, visits: DataFrame) -> DataFrame:
-    """``(src, dst, stop)``: two visits, and the node of the second."""
-    left = visits.withColumnsRenamed({"node": "src", "visit": "earlier"})
-    arrivals = network.hubs.join(network.edges, left, "src", by=["dst"]).select(
-        F.col("dst").alias("node"),
-        "origin",
-        network.costs.add(F.col("dist"), F.col("weight")).alias("dist"),
-        (F.col("hops") + 1).alias("hops"),
-        "earlier",
-    )
-    tight = network.hubs.join(arrivals, visits, ["node", "origin", "dist", "hops"], by=["earlier"])
-    return tight.select("earlier", "visit", "node").toDF("src", "dst", "stop")
-
-
-def _leading_to(edges: DataFrame, ends: DataFrame) -> Graph:
-    """The graph of the edges from which some ``visit`` of ``ends`` can be reached."""
-    backward = Graph(reversed_edges(edges))
-    seeds = ends.select(F.col("visit").alias("node"), F.lit(0).alias("mark"))
-    with backward.walk() as walk:
-        marked = Search(walk, seeds, Label({"mark": F.col("mark")})).finish()
-    marked = marked.select(F.col("node").alias("src"))
-    useful = backward.hubs.join(backward.edges, marked, "src", "left_semi", by=["dst"])
-    forward = Graph(reversed_edges(useful))
-    backward.discard()
-    return forward
-
-
-def _routes_along(steps: Graph, starts: DataFrame) -> DataFrame:
-    """``(visit, route)``. All routes to a visit are equally long, so it is settled in one step."""
-    seeds = starts.select("visit", "hops", F.array("node")).toDF("node", "hops", "route")
-    label = Label({"hops": F.col("hops") + 1}, {"route": F.array_append("route", F.col("stop"))})
-    with steps.walk() as walk:
-        found = Search(walk, seeds, label).finish()
-    return found.select(F.col("node").alias("visit"), "route")
+    seeds = empty_routes(origins.frame, network.costs.zero())
+    with network.walk(searches=origins.rows) as walk:
+        search = RouteSearch(walk, seeds, tie_broken_label(network.costs), by=["origin"])
+        relax(search, network)
+
+    def visit(node: str) -> Column:
+        pair = F.struct("origin", F.col(node).alias("node"))
+        return F.when(F.col(node).isNotNull(), pair).alias(node)
+
+    visits = search.labels().join(trips.withColumn("end", F.lit(True)), ["node", "origin"], "left")
+    forest = visits.select(visit("node"), visit("parent"), "dist", "hops", "end")
+    routes = unfold_routes(forest, stop="node.node", wanted=F.col("end").isNotNull())
+    network.discard()
+    return network.rounded(routes).select("node.*", "dist", "hops", "route")

@@ -9,7 +9,7 @@ from weftline.incremental.network import RoadNetwork
 from weftline.incremental.routes import ResumableSearch, RouteTable
 from weftline.jobs import graph as jobs
 from weftline.jobs.loading import load_roads
-from weftline.operators.graph import backbone, detours, edges, paths, routing
+from weftline.operators.graph import backbone, detours, edges, failures, paths, routing
 from weftline.plans.inputs import new_output_path, run_on_text_files
 from weftline.sources.reports import read_report
 from weftline.sources.tables import read_table
@@ -110,8 +110,8 @@ def landmark_trip_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_edge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many nodes' cheapest routes from the main depot run over each edge."""
-    routes = paths.shortest_paths(_roads(spark, data_dir), _main_depot(spark, data_dir))
-    return routing.edge_load(routes)
+    tree = paths.shortest_path_tree(_roads(spark, data_dir), _main_depot(spark, data_dir))
+    return routing.tree_load(tree)
 
 
 def alternative_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +124,18 @@ def road_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
     return backbone.spanning_forest(_roads(spark, data_dir))
 
 
+def simplify_road_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored edge table with one shortcut per stretch between junctions. Depots are junctions."""
+    output = new_output_path(spark)
+    jobs.store_shortcuts(_roads(spark, data_dir), _depots(spark, data_dir), output)
+    return spark.read.parquet(output)
+
+
+def road_failure_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roads and nodes whose closure alone splits the network, and how much that cuts off."""
+    return failures.failure_points(_roads(spark, data_dir))
+
+
 def negative_cycle_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected pieces of the network, and which hold a cycle that would break routing."""
     return paths.negative_cycle_screen(_roads(spark, data_dir))
@@ -141,7 +153,7 @@ def refresh_shortest_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored distances from the main depot before and after the road changes."""
     routes = RouteTable(spark, new_output_path(spark), _main_depot(spark, data_dir))
     routes.refresh(_roads(spark, data_dir))
-    before = routes.read().select("node", F.col("dist").alias("old_dist"))
+    before = routes.distances().toDF("node", "old_dist")
     routes.refresh(merge_road_changes(spark, data_dir))
-    after = routes.read().select("node", F.col("dist").alias("new_dist"))
+    after = routes.distances().toDF("node", "new_dist")
     return before.join(after, "node", "full")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,9 @@ TILE_ROWS = Setting("spark.weftline.tileRows", 1_000)
 # Edges that a graph search follows in one Spark job before it writes down its progress.
 STEPS_PER_JOB = Setting("spark.weftline.stepsPerJob", 4)
 
+# Steps after which a search for distances contracts the graph's chains and goes on over shortcuts.
+STEPS_BEFORE_SHORTCUTS = Setting("spark.weftline.stepsBeforeShortcuts", 40)
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Iterative jobs run the same plans again and again; this keeps their generated code.
@@ -40,6 +44,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_home_sessions: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder with settings that suit this library. Any other session works as well."""
@@ -60,3 +66,26 @@ def overridden(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_session(spark: SparkSession, values: Mapping[str, str | int]) -> SparkSession:
+    """A second session with the same settings but for ``values``, which ``spark`` never sees."""
+    side = spark.newSession()
+    # An isolated session would have all its generated code compiled anew.
+    wanted = {**spark.conf.getAll, "spark.sql.artifact.isolation.enabled": "false", **values}
+    for key, value in wanted.items() - side.conf.getAll.items():
+        side.conf.set(key, str(value))
+    _home_sessions[side] = home_session(spark)
+    return side
+
+
+def home_session(spark: SparkSession) -> SparkSession:
+    """The caller's session behind a ``side_session``; any other session is its own."""
+    return _home_sessions.get(spark, spark)
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, planned by another session. A union belongs to that of its first part."""
+    if rows.sparkSession is spark:
+        return rows
+    return spark.range(0).limit(0).select().unionByName(rows, allowMissingColumns=True)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.errors import WeftlineError
+from weftline.settings import home_session
 from weftline.sources.files import Files, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -81,7 +82,7 @@ class Stored:
 
 def materialize(frame: DataFrame, **metrics: Column) -> Stored:
     """Write ``frame`` to shared storage, computing the named aggregates in the same job."""
-    spark = frame.sparkSession
+    spark = home_session(frame.sparkSession)
     folder = scratch_folder(spark, "table")
     observation = Observation()
     figures = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
