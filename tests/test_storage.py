@@ -1,3 +1,7 @@
+import re
+from ast import literal_eval
+from contextlib import closing
+from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.build import column, frame, written_files
 from tests.compare import assert_rows
 from weftline.errors import ConcurrentWriteError, WeftlineError
-from weftline.settings import HOT_KEY_ROWS, overridden
-from weftline.sources import versioned
+from weftline.settings import BUCKET_ROWS, HOT_KEY_ROWS, RUN_ROWS, overridden
+from weftline.sources import reports, versioned
+from weftline.sources.bucketed import BucketedTable
 from weftline.sources.files import Files
 from weftline.sources.reports import write_sorted
 from weftline.sources.scratch import materialize, scratch_scope, shared_root
@@ -27,19 +32,68 @@ def assert_one_sorted_file(spark, folder, n_rows):
     assert sorted(path.name for path in folder.glob("[!.]*")) == ["_SUCCESS", "part-00000.txt"]
 
 
+class JoiningFileSystem:
+    """Stands in for storage that offers ``concat``, and otherwise is the local file system."""
+
+    def __init__(self, local):
+        self._local = local
+
+    def __getattr__(self, name):
+        return getattr(self._local, name)
+
+    def concat(self, target, parts):
+        whole, *sources = (Path(location.toUri().getPath()) for location in (target, *parts))
+        assert all(source.parent == whole.parent and source.stat().st_size for source in sources)
+        with closing(self._local.create(target, True)) as stream:
+            stream.write(bytearray().join(source.read_bytes() for source in sources))
+
+
 @pytest.fixture
-def storage_with_concat(spark):
-    """Switches to Hadoop's raw local file system, which unlike the usual one offers ``concat``."""
-    settings = spark.sparkContext._jsc.hadoopConfiguration()
-    raw = {
-        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "fs.file.impl.disable.cache": "true",
-    }
-    for key, value in raw.items():
-        settings.set(key, value)
-    yield
-    for key in raw:
-        settings.unset(key)
+def storage_with_concat(monkeypatch):
+    locate = Files._locate
+
+    def on_stand_in(files, path):
+        system, location = locate(files, path)
+        return JoiningFileSystem(system), location
+
+    monkeypatch.setattr(Files, "_locate", on_stand_in)
+    monkeypatch.setattr(Files, "can_concat", lambda *_: True)
+
+
+@pytest.mark.parametrize(("joined_by", "n_files"), [("storage", 3), ("tasks", 3), ("tasks", 1)])
+def test_pairs_are_sorted_in_many_runs_whatever_the_number_of_files(
+    spark, request, plans, tmp_path, monkeypatch, joined_by, n_files
+):
+    if joined_by == "storage":
+        request.getfixturevalue("storage_with_concat")
+    monkeypatch.setattr(Files, "concatenate", lambda *_: pytest.fail("the runs were streamed"))
+    monkeypatch.setattr(reports, "BLOCK_LINES", 7)
+    pairs = [(n % 3 and n % 41 - 9, n * 37 % 1000, 0.5) for n in range(1000)]
+    table = frame(spark, "id1 long, id2 long, score double", pairs)
+    with overridden(spark, {RUN_ROWS.key: 100}):
+        reports.write_pairs(table, str(tmp_path / "out"), "score", n_files)
+
+    written = written_files(tmp_path / "out")
+    files = [[literal_eval(line.removesuffix("\t0.5")) for line in lines] for lines in written]
+    assert len(files) == n_files and all(ids == sorted(ids) for ids in files)
+    assert sorted(chain(*files)) == sorted(pair[:2] for pair in pairs)
+    assert sum(len({id1 for id1, _ in ids}) for ids in files) == 41
+    assert re.search(r"rangepartitioning\(.*, 10\)", plans[-1])
+
+
+def test_a_bucketed_table_keeps_few_parts_and_reads_one_bucket_of_each(spark, tmp_path):
+    def table():
+        return BucketedTable(spark, str(tmp_path), "key long, n long", "key")
+
+    assert table().lookup(numbers(spark, 1).toDF("key")).isEmpty()
+    with overridden(spark, {BUCKET_ROWS.key: 20}):
+        for load, n_rows in [(0, 200), (1, 30), (1, 30), (2, 30), (3, 0)]:
+            table().append(spark.range(n_rows).selectExpr("id % 7 AS key", "id AS n"), load)
+    assert [layout["n_buckets"] for layout in table().head().layouts.values()] == [16, 4, 1]
+    assert table().read().count() == table().lookup(spark.range(99).toDF("key")).count() == 260
+    found = table().lookup(spark.range(1).selectExpr("3 AS key"))
+    assert_rows(found, [(3, n) for n in (*range(3, 200, 7), *range(3, 30, 7), *range(3, 30, 7))])
+    assert len(found.inputFiles()) == 2
 
 
 @pytest.mark.parametrize("n_rows", [0, 1000])

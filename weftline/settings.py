@@ -36,6 +36,12 @@ STEPS_PER_JOB = Setting("spark.weftline.stepsPerJob", 4)
 # Steps after which a search for distances contracts the graph's chains and goes on over shortcuts.
 STEPS_BEFORE_SHORTCUTS = Setting("spark.weftline.stepsBeforeShortcuts", 40)
 
+# Rows per bucket of a stored index, which is about what looking up one key reads.
+BUCKET_ROWS = Setting("spark.weftline.bucketRows", 200_000)
+
+# Lines of a clustered report that one task sorts.
+RUN_ROWS = Setting("spark.weftline.runRows", 2_000_000)
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Iterative jobs run the same plans again and again; this keeps their generated code.

@@ -89,7 +89,8 @@ class Files:
         system. Where it cannot or refuses to, they are streamed through this process.
         """
         sources = [f"{folder.path}/{name}" for name in names]
-        draft = f"{folder.path}/_{uuid4().hex}.draft"
+        beside = sources[0].rpartition("/")[0] if sources else folder.path
+        draft = f"{beside}/_{uuid4().hex}.draft"
         if self.can_concat(target) and self._concat_in_storage(sources, draft):
             self.rename(draft, target)
         else:

@@ -25,6 +25,7 @@ SCHEMAS = {
         "changed_at timestamp_ntz"
     ),
     "pair_reports": "id1 long, id2 long, score double, is_match boolean",
+    "benchmark": "item_id long, text string",
     "lineitem": "l_orderkey long, l_partkey long",
 }
 

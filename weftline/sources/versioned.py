@@ -8,7 +8,7 @@ never seen and the previous version stays readable. A table takes one writer at
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +27,13 @@ MAX_PARTS = 512
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table, with the loads that have gone into it."""
+    """One version of a table, with the loads that have gone into it and any bucket ``layouts``."""
 
     version: int = 0
     parts: list[str] = field(default_factory=list)
     named_loads: list[str] = field(default_factory=list)
     last_batch: int = -1
+    layouts: dict[str, dict] = field(default_factory=dict)
 
     def includes(self, load: LoadId | None) -> bool:
         return load <= self.last_batch if isinstance(load, int) else load in self.named_loads
@@ -81,8 +82,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame stays readable across one further write."""
-        paths = [f"{self.path}/{part}" for part in self.head().parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read_folders(self.head().parts)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in the table's types."""
@@ -104,15 +104,24 @@ class VersionedTable:
         names = self._files.names_in(self.path)
         return [f"{self.path}/{name}" for name in names if name not in needed]
 
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in names]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def _write(self, rows: DataFrame, load: LoadId | None, keep_rows: bool) -> None:
         head = self.head()
         if head.includes(load):
             return
-        folder = self._files.new_folder(self.path, "part")
-        self._written.append(folder)
+        folder = self._new_part()
         self.conform(rows).write.parquet(folder.path)
+        parts = [*head.parts, folder.name] if keep_rows else [folder.name]
+        self._publish(head, head.followed_by(parts, load))
+
+    def _new_part(self) -> OwnFolder:
+        self._written.append(self._files.new_folder(self.path, "part"))
+        return self._written[-1]
 
-        commit = head.followed_by([*head.parts, folder.name] if keep_rows else [folder.name], load)
+    def _publish(self, head: Commit, commit: Commit) -> None:
         try:
             self._files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
         except FileExistsError as error:

@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from weftline.functions.sets import as_set
 from weftline.incremental.catalog import PAIR_SCHEMA, SetCatalog
-from weftline.operators.similarity.joins import pairs_with_partners
-from weftline.operators.similarity.stages import (
-    element_frequencies,
-    memberships_of,
-    order_by_rarity,
-    prefix_index,
-)
-from weftline.sources.scratch import materialize
+from weftline.incremental.set_index import SetIndex
 from weftline.sources.versioned import VersionedTable
 from weftline.streaming.base import StreamJob
 
@@ -38,17 +31,13 @@ class SetUpsertStream(StreamJob):
 class SimilarityJoinStream(StreamJob):
     """Appends each similar pair of ``(set_id, elements)`` records once both have arrived.
 
-    Ids must be unique over the whole stream. The first batch's element counts fix an order for
-    good, and every record is filed once, under its prefix in that order. A batch is joined with
-    this index, and only the earlier records that it meets there are fetched and compared.
+    Ids must be unique over the whole stream. Each batch is matched against a ``SetIndex`` of the
+    earlier ones and then filed there, so its work hardly grows with what came before.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: float):
         super().__init__(spark, path)
-        self._threshold = threshold
-        self._order = VersionedTable(spark, f"{path}/order", "element string, freq long")
-        self._index = VersionedTable(spark, f"{path}/index", "element string, id long")
-        self._seen = VersionedTable(spark, f"{path}/records", "id long, elements array<string>")
+        self._index = SetIndex(spark, f"{path}/index", threshold)
         self._pairs = VersionedTable(spark, f"{path}/pairs", PAIR_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -56,17 +45,10 @@ class SimilarityJoinStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Pairs are committed before records, so a replayed batch is never matched with itself."""
-        arrivals = materialize(batch).frame
-        counts = element_frequencies(memberships_of(arrivals)).where(F.col("freq") > 1)
-        self._order.append(counts, "first batch")
-        prefixes = prefix_index(order_by_rarity(arrivals, self._order.read()), self._threshold)
-        prefixes = materialize(prefixes).frame
+        arrivals = self._index.prepare(batch)
         if not self._pairs.head().includes(batch_id):
-            met = self._index.read().join(prefixes.select("element").distinct(), "element", "semi")
-            nearby = materialize(self._seen.read().join(met, "id", "semi")).frame
-            self._pairs.append(pairs_with_partners(arrivals, nearby, self._threshold), batch_id)
-        self._index.append(prefixes, batch_id)
-        self._seen.append(arrivals, batch_id)
+            self._pairs.append(self._index.pairs_with(arrivals), batch_id)
+        self._index.add(arrivals, batch_id)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
