@@ -17,6 +17,7 @@ from weftline.operators.similarity.encoding import (
 )
 from weftline.operators.similarity.matching import Matcher, Matches
 from weftline.operators.similarity.measures import Containment, Jaccard
+from weftline.operators.similarity.pigeonholes import MIN_THRESHOLD
 from weftline.operators.similarity.stages import (
     memberships_of,
     order_by_rarity,
@@ -27,8 +28,8 @@ from weftline.operators.skew import HotKeys
 from weftline.settings import HOT_KEY_ROWS
 from weftline.sources.scratch import Stored, materialize
 
-# How the elements of a set are ordered before its prefix is taken. Both orders give the same pairs.
-# Natural order saves the pass that counts elements, but is slow if some of them are popular.
+# How the elements of a set are ordered. Both orders give the same pairs. Natural order saves the
+# pass that counts elements; it copes with one popular element, but is slow if many are popular.
 BY_FREQUENCY = "frequency"
 NATURAL = "natural"
 ORDERS = (BY_FREQUENCY, NATURAL)
@@ -55,13 +56,18 @@ def match_sets(sets: DataFrame, matcher: Matcher, others: DataFrame | None = Non
     return matcher.match(encode_by_rarity(memberships_of(records), matcher.weights))
 
 
+def _match_naturally(sets: DataFrame, measure: Jaccard) -> Matches:
+    matcher = Matcher(measure, pigeonholes=measure.threshold >= MIN_THRESHOLD)
+    return matcher.match(encode_naturally(_probing(sets)))
+
+
 def similarity_join(sets: DataFrame, threshold: float, order: str = BY_FREQUENCY) -> DataFrame:
     """``(id1, id2, similarity)`` for every pair ``id1 < id2`` that reaches a Jaccard threshold."""
     _require_order(order)
-    matcher = Matcher(Jaccard(threshold))
+    measure = Jaccard(threshold)
     if order == NATURAL:
-        return _listed(matcher.match(encode_naturally(_probing(sets)))).drop("overlap")
-    return _listed(match_sets(sets, matcher)).drop("overlap")
+        return _listed(_match_naturally(sets, measure)).drop("overlap")
+    return _listed(match_sets(sets, Matcher(measure))).drop("overlap")
 
 
 def membership_join(
@@ -95,9 +101,8 @@ def membership_join(
 def _join_as_arrays(rows: DataFrame, measure: Jaccard, order: str) -> DataFrame:
     if order == NATURAL:
         sets = rows.groupBy("id").agg(F.collect_list("element").alias("elements"))
-        encoded = encode_naturally(_probing(sets))
-    else:
-        encoded = encode_by_rarity(rows.select("id", "element", F.lit(True).alias("probe")))
+        return _listed(_match_naturally(sets, measure))
+    encoded = encode_by_rarity(rows.select("id", "element", F.lit(True).alias("probe")))
     return _listed(Matcher(measure).match(encoded))
 
 

@@ -18,7 +18,9 @@ from weftline.operators.graph.components import weak_labels
 from weftline.operators.ranking import top_per_group
 from weftline.operators.similarity.copies import Copies
 from weftline.operators.similarity.encoding import UNWEIGHTED, Weights
+from weftline.operators.similarity.families import near_members
 from weftline.operators.similarity.measures import Measure
+from weftline.operators.similarity.pigeonholes import pigeonhole_candidates
 from weftline.operators.similarity.stages import suffixed
 from weftline.operators.skew import HotKeys, balanced_join
 from weftline.settings import TILE_ROWS
@@ -46,11 +48,13 @@ class Matches:
 
     ``links`` has one row per unordered pair of similar groups, ``group1 <= group2``, with their
     ``size``, ``n_copies`` and ``probe`` (each suffixed 1 and 2), ``overlap`` and ``similarity``. A
-    group whose members are similar to each other is linked to itself.
+    group whose members are similar to each other is linked to itself. If there are
+    ``near_members``, the links between two of one family are left to ``families.count_partners``.
     """
 
     copies: Copies
     links: DataFrame
+    near_members: DataFrame | None = None
 
     def record_pairs(self) -> DataFrame:
         return self.copies.expand(self.links)
@@ -63,7 +67,9 @@ class Matcher:
     If ``depth`` names a column, a set is filed under about that many tokens, and links between two
     sets without copies can be missed. If ``spanning``, links may be left out between groups that a
     chain of other links connects. With ``shortlist``, a link may be left out if, for either set,
-    that many records are more similar than the other, or as similar and with a smaller id.
+    that many records are more similar than the other, or as similar and with a smaller id. If
+    ``counting``, families of near copies are set apart to be counted. With ``pigeonholes``, sets are
+    not filed under prefixes, so their tokens need not be rarest first.
     """
 
     measure: Measure
@@ -72,13 +78,19 @@ class Matcher:
     depth: str | None = None
     spanning: bool = False
     shortlist: int | None = None
+    counting: bool = False
+    pigeonholes: bool = False
 
     def match(self, encoded: DataFrame) -> Matches:
         size, shareable = F.col("size"), F.col("shareable")
         records = materialize(encoded).frame
         copies = Copies(records.where(self.measure.could_match_any(shareable, size)))
-        entries = self._entries(copies.groups)
-        if self.spanning:
+        entries, members = self._entries(copies.groups), None
+        if self.pigeonholes:
+            candidates = pigeonhole_candidates(copies.groups, self.measure)
+        elif self.counting:
+            candidates, members = self._uncounted_candidates(entries, copies.groups)
+        elif self.spanning:
             candidates = self._spanning_candidates(entries, copies.groups)
         elif self.shortlist:
             candidates = self._shortlist_candidates(entries, copies.groups)
@@ -87,7 +99,7 @@ class Matcher:
         if not self.across:
             repeated = copies.groups.where(F.col("probe") & (F.col("n_copies") > 1))
             candidates = candidates.union(repeated.select("group", "group"))
-        return Matches(copies, self._verify(candidates, copies.groups))
+        return Matches(copies, self._verify(candidates, copies.groups), members)
 
     def _entries(self, groups: DataFrame) -> DataFrame:
         """``SUMMARY`` for each ``token`` of a prefix, with the set's ``rest`` from there on."""
@@ -124,28 +136,53 @@ class Matcher:
         inside, outside = entries.where(apart), entries.where(~apart)
         return self._meetings(outside, entries).unionByName(self._meetings(inside, outside, 1))
 
-    def _spanning_candidates(self, entries: DataFrame, groups: DataFrame) -> DataFrame:
-        """Like ``_candidates``, but linear rather than quadratic in a family of near copies.
+    def _families(
+        self, entries: DataFrame, groups: DataFrame, crowds: Stored
+    ) -> tuple[DataFrame, DataFrame]:
+        """``(group, family)`` for families of near copies, and the links that connect them.
 
-        The groups under a crowded token are first compared with one of their number, which connects
-        the families. Those of the token's largest family then need not meet each other.
+        The groups under a crowded token are compared with just one of their number.
         """
-        crowds = _crowds(entries)
-        if not crowds.rows:
-            return self._candidates(self._meetings(entries, entries))
         hot = HotKeys.from_counts(crowds, "token", "n")
         stars = hot.join(entries, crowds.frame, "token", by=["group"]).where("group != leader")
         stars = stars.select("leader", "group").distinct().toDF("group1", "group2")
         stars = materialize(self._verify(stars, groups).select("group1", "group2")).frame
+        return weak_labels(stars.toDF("src", "dst")).toDF("group", "family"), stars
 
-        families = weak_labels(stars.toDF("src", "dst")).toDF("group", "family")
+    def _meetings_across(self, entries: DataFrame, families: DataFrame, crowds: Stored) -> DataFrame:
+        """``_meetings`` without those within the largest of the ``families`` under each token."""
         entries = materialize(entries.join(families, "group", "left")).frame
         largest = entries.dropna(subset="family").groupBy("token", "family").count()
         largest = largest.groupBy("token").agg(F.max(F.struct("count", "family")).alias("largest"))
+        hot = HotKeys.from_counts(crowds, "token", "n")
         entries = materialize(hot.join(entries, largest, "token", "left", by=["group"])).frame
-        meetings = self._meetings_except(entries, F.col("family") == F.col("largest.family"))
+        return self._meetings_except(entries, F.col("family") == F.col("largest.family"))
+
+    def _spanning_candidates(self, entries: DataFrame, groups: DataFrame) -> DataFrame:
+        """Like ``_candidates``, but linear rather than quadratic in a family of near copies."""
+        crowds = _crowds(entries)
+        if not crowds.rows:
+            return self._candidates(self._meetings(entries, entries))
+        families, stars = self._families(entries, groups, crowds)
+        meetings = self._meetings_across(entries, families, crowds)
         return self._candidates(meetings).union(stars).distinct()
 
+    def _uncounted_candidates(
+        self, entries: DataFrame, groups: DataFrame
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The ``_candidates`` but for those of two ``near_members`` of one family; and these."""
+        crowds = _crowds(entries)
+        if not crowds.rows:
+            return self._candidates(self._meetings(entries, entries)), None
+        families, _ = self._families(entries, groups, crowds)
+        members = near_members(materialize(groups.join(families, "group")).frame)
+        families = members.select("group", "family")
+        pairs = self._candidates(self._meetings_across(entries, families, crowds))
+        for side in (1, 2):
+            pairs = pairs.join(families.select(suffixed(families.columns, side)), f"group{side}", "left")
+        counted = (F.col("family1") == F.col("family2")).eqNullSafe(True)
+        return pairs.where(~counted).select("group1", "group2"), members
+
     def _shortlist_candidates(self, entries: DataFrame, groups: DataFrame) -> DataFrame:
         """Like ``_candidates``, without the pairs of near copies that no shortlist has room for.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from weftline.functions.numbers import quotient
 from weftline.operators.graph.components import name_groups, weak_labels
 from weftline.operators.ranking import top_per_group
+from weftline.operators.similarity.families import count_partners
 from weftline.operators.similarity.joins import match_sets
 from weftline.operators.similarity.matching import Matcher, Matches
 from weftline.operators.similarity.measures import Jaccard
@@ -87,10 +88,15 @@ def best_matches(incoming: DataFrame, catalog: DataFrame, threshold: float) -> D
 def threshold_sweep(sets: DataFrame, percents: Sequence[int]) -> DataFrame:
     """``(threshold_pct, n_pairs, n_records)``: the size of the join at each of several thresholds.
 
-    One join at the lowest threshold serves them all.
+    One join at the lowest threshold serves them all. The pairs within a large family of near copies
+    are counted without being listed.
     """
     percents = sorted(set(percents))
-    matches = match_sets(sets, Matcher(Jaccard(percents[0] / 100)))
+    measure = Jaccard(percents[0] / 100)
+    matches = match_sets(sets, Matcher(measure, counting=True))
+    tallies = _from_each_end(matches.links).select("group", "n_copies", "similarity", "n_partners")
+    if matches.near_members is not None:
+        tallies = tallies.unionByName(count_partners(matches.near_members, measure))
     n_copies = F.col("n_copies")
 
     def partners(percent: int) -> Column:
@@ -106,8 +112,7 @@ def threshold_sweep(sets: DataFrame, percents: Sequence[int]) -> DataFrame:
         )
 
     return (
-        _from_each_end(matches.links)
-        .groupBy("group", "n_copies")
+        tallies.groupBy("group", "n_copies")
         .agg(*map(partners, percents))
         .agg(F.array(*map(totals, percents)).alias("sweep"))
         .select(F.inline("sweep"))
