@@ -21,6 +21,39 @@ def terms(text):
     return [piece for piece in pieces if piece and "a" <= piece[0] <= "z"]
 
 
+def edit_distance(first, second):
+    row = list(range(len(second) + 1))
+    for one in first:
+        above, row = row, [row[0] + 1]
+        for place, other in enumerate(second):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (one != other)))
+    return row[-1]
+
+
+def spelling_variants(counts, chosen=None):
+    """The rows of ``spelling_variants`` for the ``chosen`` terms or all, from every distance."""
+    for term in chosen or counts:
+        options = [
+            (-counts[other], n_edits, other)
+            for other in counts
+            if 5 * abs(len(term) - len(other)) <= (longer := max(len(term), len(other)))
+            and 5 * (n_edits := edit_distance(term, other)) <= longer
+        ]
+        _, n_edits, preferred = min(options)
+        yield term, counts[term], len(options) - 1, preferred, n_edits
+
+
+def recurring_phrases(texts, min_lines):
+    counts = Counter()
+    for line in map(terms, texts):
+        spans = combinations(range(len(line)), 2)
+        counts.update({" ".join(line[first : last + 1]) for first, last in spans})
+    frequent = {phrase: count for phrase, count in counts.items() if count >= min_lines}
+    for phrase, count in frequent.items():
+        if sum(n == count and f" {phrase} " in f" {other} " for other, n in frequent.items()) == 1:
+            yield phrase, phrase.count(" ") + 1, count
+
+
 def usable(edges):
     return [edge for edge in edges if None not in edge and all(map(math.isfinite, edge))]
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weftline.incremental.search_index import SearchIndex
 from weftline.incremental.vocabulary import Vocabulary
 from weftline.jobs import text as jobs
-from weftline.operators import text
+from weftline.operators import phrases, spelling, text
 from weftline.operators.learning.classify import predict_labels
 from weftline.operators.learning.topics import topics
 from weftline.operators.similarity.counting import join_by_counting
@@ -85,6 +86,25 @@ def term_position_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.position_index(lines, "line_id")
 
 
+def search_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most relevant articles for each benchmark text, from a stored index of the corpus."""
+    index = SearchIndex(spark, new_output_path(spark))
+    index.build(_each_line_once(_corpus(spark, data_dir), "article_id"), "article_id")
+    queries = read_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query")
+    return index.search(queries, k=10).toDF("item_id", "place", "article_id", "score")
+
+
+def term_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each term's near spellings, at one edit per five characters, and the most widespread one."""
+    lines = _each_line_once(_corpus(spark, data_dir))
+    return spelling.spelling_variants(text.term_line_counts(lines), chars_per_edit=5)
+
+
+def recurring_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of any length in five lines or more, unless a longer one is in all those lines."""
+    return phrases.recurring_phrases(_each_line_once(_corpus(spark, data_dir)), min_lines=5)
+
+
 def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's five most telling terms by TF-IDF."""
     return text.keywords(_each_line_once(_corpus(spark, data_dir), "article_id"), "article_id", k=5)
