@@ -48,9 +48,18 @@ def test_any_texts_are_split_and_merged_as_tiktoken_does(codec, expected_ids, te
     assert codec.decode(ids) == [(text or "").encode() for text in texts]
 
 
+@pytest.mark.parametrize("window", [4, 16, 1024])
+def test_the_window_changes_no_token(codec, expected_ids, monkeypatch, window):
+    monkeypatch.setattr(bpe, "WINDOW_BYTES", window)
+    texts = ["b" + "a" * 300, "ha" * 150, "=" * 333, "!" + "-" * 130, "日本語" * 9]
+    texts.append(prose(random.Random(8), 20).replace(" ", ""))
+    (ids,) = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(expected_ids, texts))
+
+
 def test_round_trip_of_odd_rows_ties_long_words_and_a_long_text(spark, vocabulary, expected_ids):
     rng = random.Random(7)
-    limit = bpe.MAX_QUERY_WORD_BYTES
+    limit = bpe.WINDOW_BYTES
     texts = ["a" * length for length in (5, 7, limit, limit + 1, 50_000)] + ["<|endoftext|>"]
     texts += [" " * 999, prose(rng, 2_000).replace(" ", ""), prose(rng, 300_000, 999)]
     rows = [(n, text, "a") for n, text in enumerate(texts)] + ODD_ROWS

@@ -9,11 +9,13 @@ ordered aggregation. Nothing is shuffled, and the database lives and dies within
 from __future__ import annotations
 
 import base64
-import heapq
 import os
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
 import duckdb
 import numpy as np
@@ -33,40 +35,37 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The amount of text whose distinct words are encoded together. More saves time and takes memory.
 BATCH_BYTES = 11 * 2**20
 
-# The query rewrites a word once per contraction, which is quadratic in its length. Words of more
-# bytes than this get the same contractions, in the same order, from a priority queue.
-MAX_QUERY_WORD_BYTES = 255
+# The query rewrites a word once per contraction, which is quadratic in its length. So it reads a
+# word in overlapping windows of this size, whose tokens ``_Codec._spliced`` puts together exactly.
+WINDOW_BYTES = 256
 
-# A token knows its byte span and its right neighbor. Of the best pair, the left row goes and the
-# right one becomes the merged token, whose id is the pair's rank.
+_DATABASE_SETTINGS = {"threads": "1", "temp_directory": "", "memory_limit": "256MiB"}
+
+# A token knows its place in the word and its right neighbor. Of the best pair, the left row is gone
+# and the right one becomes the merged token, whose id is the pair's rank.
 CONTRACT_PAIRS = """
-WITH RECURSIVE tokens(word, start, stop, id, next_id, final) AS (
-    SELECT word, start, start + 1, id, next_id, false FROM word_bytes
+WITH RECURSIVE tokens(word, place, id, next_id, final) AS (
+    SELECT word, place, id, next_id, false FROM word_bytes
     UNION ALL (
         WITH least AS (
-            SELECT word, min((rank::BIGINT << 16) + (start << 8) + stop) AS pair
+            SELECT word, min((rank::BIGINT << 32) + place) AS pair
             FROM tokens JOIN merges ON id = left_id AND next_id = right_id
             GROUP BY word
         ), best AS (
-            SELECT
-                word,
-                (pair >> 16)::INTEGER AS rank,
-                ((pair >> 8) & 255)::INTEGER AS left_start,
-                (pair & 255)::INTEGER AS right_start
+            SELECT word, (pair >> 32)::INTEGER AS rank, (pair & 4294967295)::INTEGER AS gone
             FROM least
         )
         SELECT
             word,
-            CASE WHEN start = right_start THEN left_start ELSE start END,
-            stop,
-            CASE WHEN start = right_start THEN rank ELSE id END,
-            CASE WHEN stop = left_start THEN rank ELSE next_id END,
+            CASE WHEN place > gone THEN place - 1 ELSE place END,
+            CASE WHEN place = gone + 1 THEN rank ELSE id END,
+            CASE WHEN place = gone - 1 THEN rank ELSE next_id END,
             rank IS NULL
         FROM tokens LEFT JOIN best USING (word)
-        WHERE NOT final AND start IS DISTINCT FROM left_start
+        WHERE NOT final AND place IS DISTINCT FROM gone
     )
 )
-SELECT word, id FROM tokens WHERE final ORDER BY word, start
+SELECT word, id FROM tokens WHERE final ORDER BY word, place
 """
 
 # Tokens need not be valid text, so they are joined in hexadecimal. EFBFBD is U+FFFD.
@@ -202,14 +201,18 @@ def _distinct(parts: list[pa.Array]) -> tuple[pa.Array, pa.ChunkedArray]:
     return encoded[-1].dictionary if encoded else pa.array([], pa.string()), places
 
 
+def _window_starts(word: bytes) -> range:
+    """Each window begins in the middle of the one before. Nearly every word is a single one."""
+    return range(0, max(len(word) - WINDOW_BYTES // 2, 1), WINDOW_BYTES // 2)
+
+
 class _Codec:
     """One task's in-memory database with the tables of a vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._ranks: dict[tuple[int, int], int] = {}
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._database = duckdb.connect(config={"threads": "1", "temp_directory": ""})
+        self._database = duckdb.connect(config=_DATABASE_SETTINGS)
         for name in ("merges", "spellings"):
             self._database.register("given", getattr(vocabulary, name))
             self._database.execute(f"CREATE TABLE {name} AS FROM given")
@@ -258,47 +261,51 @@ class _Codec:
         return _chained(ids, places.combine_chunks(), np.array(sizes))
 
     def _encode_words(self, words: Sequence[bytes]) -> pa.ListArray:
+        if max(map(len, words)) <= WINDOW_BYTES:
+            return self._contract(words)
+        windows = [word[at : at + WINDOW_BYTES] for word in words for at in _window_starts(word)]
+        windows = list(dict.fromkeys(windows))
+        known = dict(zip(windows, self._contract(windows).to_pylist(), strict=True))
+        ids = [known.get(word) or self._spliced(word, known) for word in words]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    def _contract(self, words: Sequence[bytes]) -> pa.ListArray:
         lengths = np.array([len(word) for word in words])
-        bounds = offsets_of(lengths)
         ids = self._vocabulary.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         next_ids = np.roll(ids, -1)
-        next_ids[bounds[1:] - 1] = -1
+        next_ids[offsets_of(lengths)[1:] - 1] = -1
         owners = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-        starts = places_within(lengths).astype(np.int32)
-        rows = pa.table({"word": owners, "start": starts, "id": ids, "next_id": next_ids})
-
-        is_long = lengths > MAX_QUERY_WORD_BYTES
-        tokens = self._query(CONTRACT_PAIRS, "word_bytes", rows.filter(~is_long[owners]))
-        found, owners = [np.asarray(tokens["id"])], [np.asarray(tokens["word"])]
-        for word in np.flatnonzero(is_long):
-            found.append(self._contract_by_queue(ids[bounds[word] : bounds[word + 1]].tolist()))
-            owners.append(np.full(len(found[-1]), word))
-        found, owners = np.concatenate(found), np.concatenate(owners)
-        return nest(found[np.argsort(owners, kind="stable")], np.bincount(owners))
-
-    def _contract_by_queue(self, ids: list[int | None]) -> np.ndarray:
-        if not self._ranks:
-            left, right, rank = self._vocabulary.merges.to_pydict().values()
-            self._ranks = dict(zip(zip(left, right, strict=True), rank, strict=True))
-        ids = [None, *ids, None]
-        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
-        queue: list[tuple[int, int]] = []
-
-        def rank_at(place: int) -> int | None:
-            return self._ranks.get((ids[place], ids[after[place]]))
-
-        def offer(place: int) -> None:
-            if (rank := rank_at(place)) is not None:
-                heapq.heappush(queue, (rank, place))
-
-        for place in range(1, len(ids) - 1):
-            offer(place)
-        while queue:
-            rank, place = heapq.heappop(queue)
-            if rank_at(place) == rank:
-                ids[place], ids[after[place]] = rank, None
-                after[place] = after[after[place]]
-                before[after[place]] = place
-                offer(before[place])
-                offer(place)
-        return np.array([token for token in ids if token is not None], dtype=np.int32)
+        places = places_within(lengths).astype(np.int32)
+        rows = pa.table({"word": owners, "place": places, "id": ids, "next_id": next_ids})
+        tokens = self._query(CONTRACT_PAIRS, "word_bytes", rows)
+        return nest(np.asarray(tokens["id"]), np.bincount(tokens["word"]))
+
+    def _spliced(self, word: bytes, known: dict[bytes, list[int]]) -> list[int]:
+        """The ids of a word from the ``known`` ids of its windows, joined at tokens they agree on.
+
+        Tokens are a word's encoding exactly if every two neighbors are the encoding of their own
+        bytes. That holds within a window, and so across a token that two windows share. A window
+        that shares none is contracted again from further left, if need be from the very start.
+        """
+
+        def placed(start: int, stop: int) -> list[tuple[int, int]]:
+            window = word[start:stop]
+            if window not in known:
+                (known[window],) = self._contract([window]).to_pylist()
+            starts = accumulate(map(self._token_bytes.get, known[window][:-1]), initial=start)
+            return list(zip(starts, known[window], strict=True))
+
+        tokens = placed(0, WINDOW_BYTES)
+        for start in _window_starts(word)[1:]:
+            later = placed(start, start + WINDOW_BYTES)
+            n_back = max(len(tokens) - bisect_left(tokens, (start,)), 1)
+            while not (shared := set(tokens[-n_back:]).intersection(later)) and later[0][0] > 0:
+                later = placed(tokens[-n_back:][0][0], start + WINDOW_BYTES)
+                n_back *= 2
+            seam = min(shared, default=(0,))
+            tokens[bisect_left(tokens, seam) :] = later[bisect_left(later, seam) :]
+        return [token for _, token in tokens]
+
+    @cached_property
+    def _token_bytes(self) -> dict[int, int]:
+        return dict(self._database.sql("SELECT id, length(hex) // 2 FROM spellings").fetchall())
