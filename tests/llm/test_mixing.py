@@ -1,8 +1,10 @@
 import math
 import random
+import struct
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_ROWS, assert_extras_untouched, documents, prose, words_of
@@ -26,15 +28,33 @@ def sizes_and_targets(rows):
             del weights[name]
 
 
-def assert_follows_targets(ledger, rows, tolerance):
+def copies_of(doc_id, text, rate):
+    """The whole repeats, and one more if the hash of the id, the text and seed 0 is low enough."""
+    digest = 42 if text is None else xxh64_intdigest(text.encode(), 42)
+    lot = 42
+    for value in (2**63 - 1 if doc_id is None else doc_id, digest, 0):
+        lot = xxh64_intdigest(struct.pack("<Q", value % 2**64), lot)
+    return math.floor(rate) + (lot % 2**53 / 2**53 < rate % 1)
+
+
+def assert_follows_targets(ledger, rows):
     sizes, targets = sizes_and_targets(rows)
-    expected = [(n, len(words_of(text)), sizes[name], targets[name]) for n, text, name in rows]
-    assert_rows([row[:4] for row in ledger], expected)
-    taken = Counter()
-    for row in ledger:
-        assert math.floor(row.rate) <= row.n_copies <= math.ceil(row.rate) <= 3
-        taken[row.source] += row.taken
-    assert taken == pytest.approx(targets, rel=tolerance)
+    expected, misses, variances = [], Counter(targets), Counter()
+    for doc_id, text, name in rows:
+        size, rate = len(words_of(text)), targets[name] / max(sizes[name], 1)
+        taken = size * copies_of(doc_id, text, rate)
+        expected.append((doc_id, size, sizes[name], targets[name], taken))
+        misses[name] -= taken
+        variances[name] += size**2 * (rate % 1) * (1 - rate % 1)
+    assert_rows([row[:5] for row in ledger], expected)
+    assert all(math.floor(row.rate) <= row.n_copies <= math.ceil(row.rate) <= 3 for row in ledger)
+    assert all(abs(misses[name]) <= 4 * math.sqrt(variances[name]) for name in targets)
+
+
+def test_a_long_tail_of_tiny_sources_keeps_its_share(spark):
+    rows = [(n, "one two three", f"source {n}") for n in range(900)]
+    mix = plan_mix(documents(spark, rows), cycling_weights([1]), budget=1 / 3)
+    assert mix.documents().count() == pytest.approx(300, abs=45)
 
 
 def test_excess_is_reshared_and_reruns_agree(spark, either_plan):
@@ -45,7 +65,7 @@ def test_excess_is_reshared_and_reruns_agree(spark, either_plan):
     rows += [(5000, "", "wordless"), *ODD_ROWS]
     mix = plan_mix(documents(spark, rows), cycling_weights([1, 2, 3]))
     ledger = mix.ledger().collect()
-    assert_follows_targets(ledger, rows, tolerance=0.02)
+    assert_follows_targets(ledger, rows)
 
     again = plan_mix(documents(spark, rows[::-1]), cycling_weights([1, 2, 3])).documents().collect()
     copies = [(row.doc_id, copy) for row in ledger for copy in range(row.n_copies)]
@@ -61,7 +81,7 @@ def test_a_budget_beyond_all_room_and_unlisted_sources(spark):
 
 def test_sample_documents(spark, medium_dir):
     rows = read_table(spark, medium_dir).select("doc_id", "text", "source").collect()
-    assert_follows_targets(source_mix(spark, medium_dir).collect(), rows, tolerance=0.05)
+    assert_follows_targets(source_mix(spark, medium_dir).collect(), rows)
 
 
 def test_empty_table(spark):

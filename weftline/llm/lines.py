@@ -16,6 +16,10 @@ def trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITE_SPACE))
 
 
+def count_words(text: Column | str) -> Column:
+    return F.zeroifnull(F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+"))).cast("long")
+
+
 def indexes(count: Column) -> Column:
     """The array 0, 1, ..., ``count - 1``; empty unless ``count`` is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

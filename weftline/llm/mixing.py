@@ -14,9 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftline.llm.batches import per_text
 from weftline.llm.corpus import KEY, Corpus, given_id, join_stored, store
-from weftline.llm.lines import indexes
+from weftline.llm.lines import count_words, indexes
 from weftline.operators.ranking import global_rank
 from weftline.sources.scratch import Stored
 
@@ -54,6 +53,7 @@ class Mix:
     corpus: Corpus
     sizes: Stored
     sources: Stored
+    seed: int
 
     def ledger(self) -> DataFrame:
         """``(doc_id, size, source_size, target, taken, source, rate, n_copies)`` for each row."""
@@ -71,7 +71,9 @@ class Mix:
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
         rows = join_stored(rows, self.sources, "source_key", by=KEY)
-        return rows.withColumn("n_copies", _copies(F.col("draw")))
+        rate, lot = F.col("rate"), F.xxhash64(*KEY, F.lit(self.seed).cast("long"))
+        wins = F.pmod(lot, F.lit(_N_LOTS)) < (rate - F.floor(rate)) * _N_LOTS
+        return rows.withColumn("n_copies", F.floor(rate).cast("int") + wins.cast("int"))
 
 
 def plan_mix(
@@ -82,37 +84,29 @@ def plan_mix(
     budget: float = 1.0,
     max_rate: float = 3.0,
     seed: int = 0,
-    n_draws: int = 32,
 ) -> Mix:
     """Share ``budget`` times the corpus's words among its sources by weight.
 
     No target exceeds ``max_rate`` times its source's size; the excess is shared among the others,
     and is left out if they are all full. Sources whose weight is not positive get nothing.
 
-    A draw can miss the target of a source with few or very uneven documents by far. So each source
-    tries ``n_draws`` seeds for the hash and uses the one that comes nearest, the lowest on a tie.
-    Reruns agree, however the rows are partitioned.
+    Each document draws for its extra copy by itself, from its id, its text and the ``seed``. So a
+    source meets its target on average, and the closer the more documents it has. Reruns agree,
+    however the rows are partitioned.
 
     Rows with a null source form one source. Every row counts, and repeated rows are taken equally
     often. A null or empty text has size 0, and a source of only such texts has rate 0.
     """
-    if budget < 0 or not 0 < max_rate < math.inf or n_draws < 1:
-        raise ValueError("budget must not be negative; max_rate and n_draws must be positive")
+    if budget < 0 or not 0 < max_rate < math.inf:
+        raise ValueError("budget must not be negative, and max_rate must be positive and finite")
     corpus = Corpus(documents, source=source, source_key=F.xxhash64(source))
-    size = per_text(lambda texts: {"size": [len(text.split()) for text in texts]}, "size long")
+    size = count_words("text").alias("size")
     sizes = store(
         corpus.rows.select(*KEY, "source", "source_key", size), total=F.zeroifnull(F.sum("size"))
     )
     sources = weigh(sizes.frame.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = _with_targets(sources, budget * sizes.metrics["total"], max_rate)
-    draws = [seed * n_draws + attempt for attempt in range(n_draws)]
-    return Mix(corpus, sizes, _with_nearest_draw(sizes.frame, targets, draws))
-
-
-def _copies(draw: Column) -> Column:
-    rate = F.col("rate")
-    lot = F.pmod(F.xxhash64(*KEY, draw.cast("long")), F.lit(_N_LOTS))
-    return (F.floor(rate) + (lot < (rate - F.floor(rate)) * _N_LOTS).cast("int")).cast("int")
+    return Mix(corpus, sizes, targets, seed)
 
 
 def _with_targets(sources: DataFrame, n_words: float, max_rate: float) -> Stored:
@@ -137,16 +131,3 @@ def _with_targets(sources: DataFrame, n_words: float, max_rate: float) -> Stored
     return store(
         sources.withColumns({"source_key": F.xxhash64("source"), "target": target, "rate": rate})
     )
-
-
-def _with_nearest_draw(sizes: DataFrame, targets: Stored, draws: Sequence[int]) -> Stored:
-    miss = F.abs(F.sum(F.col("size") * _copies(F.col("draw"))) - F.max("target"))
-    nearest = (
-        join_stored(sizes.drop("source"), targets, "source_key", by=KEY)
-        .withColumn("draw", F.explode(F.lit(list(draws))))
-        .groupBy("source_key", "draw")
-        .agg(miss.alias("miss"))
-        .groupBy("source_key")
-        .agg(F.min(F.struct("miss", "draw"))["draw"].alias("draw"))
-    )
-    return store(targets.frame.join(nearest, "source_key"))
