@@ -8,6 +8,7 @@ the sets below the trie node where it stops are its candidates.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -43,36 +44,40 @@ def shingle_sets(texts: Sequence[bytes], n_words: int) -> tuple[np.ndarray, np.n
 class Forest:
     """The shape of a forest that finds pairs with a similarity of at least ``threshold``.
 
-    A set shortens its prefix until a pair right at the threshold is found with a chance of
-    ``target_recall``. Where the next step would put it among more than ``sparse_node`` sets, it
-    stops sooner, but never before it has reached ``min_recall``, however large the node is.
+    Every set shortens its prefixes, always the longest by one label, until a partner right at the
+    threshold is found with a chance of ``target_recall``, however crowded its nodes are by then.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    n_trees: int = 24
+    n_trees: int = 28
     max_depth: int = 8
-    target_recall: float = 0.999_999_9
-    min_recall: float = 0.999_9
-    sparse_node: int = 4
+    target_recall: float = 0.999_99
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"the threshold must be above 0 and at most 1, not {self.threshold}")
         if min(self.shingle_words, self.max_depth) < 1:
             raise ValueError("shingle_words and max_depth must be at least 1")
-        if self.recall_at(1) < self.min_recall:
-            raise ValueError(f"{self.n_trees} trees cannot reach a recall of {self.min_recall}")
+        if self.recall_at([1] * self.n_trees) < self.target_recall:
+            raise ValueError(f"{self.n_trees} trees cannot reach a recall of {self.target_recall}")
 
-    def recall_at(self, depth: int) -> float:
-        """The chance that a pair at the threshold shares ``depth`` labels in at least one tree."""
-        return 1 - (1 - self.threshold**depth) ** self.n_trees
+    def recall_at(self, depths: Sequence[int]) -> float:
+        """The chance that a pair at the threshold shares its prefix in at least one tree."""
+        return 1 - math.prod(1 - self.threshold**depth for depth in depths)
+
+    @property
+    def depths(self) -> list[int]:
+        """The length that the prefix in each tree has when the shortening ends."""
+        depths = [self.max_depth] * self.n_trees
+        while self.recall_at(depths) < self.target_recall:
+            depths[depths.index(max(depths))] -= 1
+        return depths
 
     @property
     def path_length(self) -> int:
-        """The longest prefix that reaches ``min_recall``. Labels below it would never be used."""
-        depths = range(1, self.max_depth + 1)
-        return max(depth for depth in depths if self.recall_at(depth) >= self.min_recall)
+        """The longest prefix that is left. Labels below it would never be used."""
+        return max(self.depths)
 
     def sketch(self, texts: Sequence[bytes]) -> Columns:
         """Per text: ``set``, a hash of its shingle set or null if that is empty; ``signature``."""
@@ -93,7 +98,7 @@ class Forest:
         }
 
     def nodes(self, sets: DataFrame) -> DataFrame:
-        """``(node, set)``: where each distinct ``(set, signature)`` row stops, unless it is alone.
+        """``(node, set)``: where each distinct ``(set, signature)`` row stops, if not surely alone.
 
         The sort goes by ranges and ends in ``set``, so a crowded node spreads over many tasks.
         """
@@ -107,23 +112,12 @@ class Forest:
         )
 
     def _shorten_prefixes(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """A node at either end of a batch may go on in another, and so counts as crowded."""
+        """A node at either end of a batch may go on in another, so its sets are always passed on."""
         labels = np.frombuffer(b"".join(np.asarray(batch["path"])), "<u4").reshape(len(batch), -1)
-        prefixes = [np.asarray(batch["tree"])]
-        for column in labels.T:
-            prefixes.append(scramble(scramble(prefixes[-1]) + column))
-
-        def crowds(depth: int) -> np.ndarray:
-            _, sizes = runs_of(prefixes[depth])
-            padding = np.zeros_like(sizes)
-            padding[[0, -1]] = self.sparse_node + 1
-            return np.repeat(sizes + padding, sizes)
-
-        depth = self.path_length
-        nodes, sizes = prefixes[depth], crowds(depth)
-        while depth > 1 and self.recall_at(depth) < self.target_recall:
-            depth -= 1
-            above = crowds(depth)
-            climbs = above <= self.sparse_node
-            nodes, sizes = np.where(climbs, prefixes[depth], nodes), np.where(climbs, above, sizes)
-        yield {"node": nodes[sizes > 1].view(np.int64), "set": batch["set"].filter(sizes > 1)}
+        trees = np.asarray(batch["tree"])
+        nodes, depths = scramble(trees), np.array(self.depths)[trees]
+        for depth, column in enumerate(labels.T):
+            nodes = np.where(depth < depths, scramble(nodes + column), nodes)
+        shared = (nodes == np.roll(nodes, 1)) | (nodes == np.roll(nodes, -1))
+        shared[[0, -1]] = True
+        yield {"node": nodes[shared].view(np.int64), "set": batch["set"].filter(shared)}
