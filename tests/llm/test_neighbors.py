@@ -5,7 +5,6 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_rows
-from weftline.errors import NotConvergedError
 from weftline.llm import graph_search
 from weftline.llm.graph_search import nearest_neighbors
 from weftline.llm.neighbor_lists import BLOCK_VALUES
@@ -54,7 +53,7 @@ def test_new_queries_cross_blocks_clusters_and_a_flood_of_copies(spark):
         assert recall(result, brute_force(rows, queries, 10)) >= 0.95
 
 
-def test_a_search_that_finds_too_little_is_widened_or_fails(spark, monkeypatch):
+def test_a_search_that_finds_too_little_is_widened_or_made_exact(spark, monkeypatch):
     rows = [(n, [n + 1.0, 1.0]) for n in range(100)]
     queries = [(500, [1.0, 0.0]), (501, [-1.0, 0.0])]
     graph = build_graph(vectors(spark, rows), degree=2, tolerance=1)
@@ -67,8 +66,11 @@ def test_a_search_that_finds_too_little_is_widened_or_fails(spark, monkeypatch):
     assert measure_recall(graph, lists, k=3, n_probes=5) == pytest.approx(5 / 9)
 
     monkeypatch.setattr(graph_search, "MAX_BEAM_WIDTH", 16)
-    with pytest.raises(NotConvergedError, match="recall"):
-        nearest_neighbors(unlinked, vectors(spark, queries), k=10, beam_width=16)
+    queries.append((502, [0.0, 1.0]))
+    in_blocks = replace(unlinked, blocks=replace(graph.blocks, count=3))
+    with overridden(spark, {BLOCK_VALUES.key: 50}):
+        result = nearest_neighbors(in_blocks, vectors(spark, queries), k=10, beam_width=16)
+    assert_rows(result, brute_force(rows, queries, 10))
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):

@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftline.errors import NotConvergedError
 from weftline.functions.numbers import quotient
 from weftline.llm.arrays import nest, runs_of, unnest
 from weftline.llm.batches import Columns, map_batches, map_cogroups, pieces
@@ -46,7 +45,7 @@ from weftline.sources.scratch import Stored
 # A search starts at this many evenly spread nodes, and at twice as many when its beam is doubled.
 ENTRY_NODES = 64
 
-# A search that would need a wider beam than this fails.
+# Queries that would need a wider beam than this are scored against all blocks instead.
 MAX_BEAM_WIDTH = 2**14
 
 # In the load on a block, this many requested nodes or vector components count as one row.
@@ -72,7 +71,8 @@ def nearest_neighbors(
     query whose vector is in the graph also starts at that node.
 
     While a sample of ``n_probes`` queries has found less than ``min_recall`` of its nearest
-    distinct vectors, all queries are searched again with a beam twice as wide.
+    distinct vectors, all queries are searched again with a beam twice as wide. Beyond
+    ``MAX_BEAM_WIDTH`` the graph is of no use to them, and they get their exact neighbors.
 
     Queries are cleaned like the rows of ``build_graph``. One that takes no part has no rows, and if
     the graph has fewer than ``k`` rows, all are returned. Queries with one id share one result.
@@ -85,12 +85,12 @@ def nearest_neighbors(
     width, n_entries = max(beam_width, k + 1), ENTRY_NODES
     beams = _search(graph, asked, width, n_entries)
     while n_entries < graph.n_nodes:
-        recall = measure_recall(graph, beams.frame, k + skip_own_id, n_probes)
-        if recall >= min_recall:
+        if measure_recall(graph, beams.frame, k + skip_own_id, n_probes) >= min_recall:
             break
-        if 2 * width > MAX_BEAM_WIDTH:
-            raise NotConvergedError(f"the recall is still {recall:.3f} with a beam of {width}")
         beams.discard()
+        if 2 * width > MAX_BEAM_WIDTH:
+            beams = _scan(graph, asked, k + 1)
+            break
         width, n_entries = 2 * width, 2 * n_entries
         beams = _search(graph, asked, width, n_entries)
 
@@ -121,6 +121,29 @@ def _search(graph: NeighborGraph, asked: Stored, width: int, n_entries: int) ->
     return stored
 
 
+def _scan(graph: NeighborGraph, asked: Stored, width: int) -> Stored:
+    """The exact beams: each share of the queries meets each block of the graph in one task."""
+    blocks, shares = graph.blocks, blocks_for(asked, graph.blocks.width, 3 * width)
+
+    def best_of(held: pa.Table, queries: pa.Table) -> Columns:
+        held, found = held.sort_by("node"), []
+        targets = blocks.matrix(held["vector"]).astype(np.float64)
+        for part in pieces(np.full(len(queries), len(held))):
+            scores = blocks.matrix(queries["vector"][part]) @ targets.T
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :width]
+            found.append((np.asarray(held["node"])[best], np.take_along_axis(scores, best, 1)))
+        nodes, scores = map(np.concatenate, zip(*found, strict=True))
+        rows = np.arange(len(queries)).repeat(nodes.shape[1])
+        return as_offers(np.asarray(queries["owner"]), rows, nodes.ravel(), scores.ravel(), width)
+
+    every_block, every_share = (F.explode(indexes(F.lit(each.count))) for each in (blocks, shares))
+    nodes = graph.nodes.select("node", "vector", blocks.of("node"), every_share.alias("share"))
+    queries = asked.frame.select("owner", "vector", every_block.alias("block"))
+    queries = queries.withColumn("share", shares.of("owner"))
+    offers = map_cogroups(*(side.groupBy("block", "share") for side in (nodes, queries)), best_of, OFFERS)
+    return improve(empty_lists(asked.frame), offers, shares, width)
+
+
 def _follow_links(beams: Stored, graph: NeighborGraph) -> DataFrame:
     """``(owner, ahead)``: the links of each beam's fresh nodes.
 
