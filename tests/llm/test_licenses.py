@@ -1,5 +1,5 @@
-import math
 import random
+import re
 
 import pytest
 
@@ -9,6 +9,8 @@ from weftline.llm.license_templates import CUE_WORDS, GRANTS, TEMPLATES
 from weftline.llm.licenses import Scanner, scan_licenses
 from weftline.llm.queries import license_notices, read_table
 
+WORK = "This work is licensed under a Creative Commons"
+
 
 @pytest.fixture(scope="module")
 def scanner():
@@ -38,6 +40,15 @@ def test_every_template_wins_against_its_relatives_wherever_it_lies(scanner):
         (GRANTS["MIT"].replace("is hereby", "is not hereby"), []),
         (GRANTS["GPL-3.0"].replace("version 3", "version 1"), []),
         (GRANTS["BSD-2-Clause"].replace("met: ", "met:\n * 1. "), ["BSD-2-Clause"]),
+        (f"{WORK} Attribution-NonCommercial-ShareAlike 4.0 International", ["CC-BY-NC-SA-4.0"]),
+        (f"{WORK} Attribution-NonCommercial-NoDerivatives 4.0 License.", ["CC-BY-NC-ND-4.0"]),
+        (f"{WORK} Attribution Non-Commercial No Derivs 2.5 License.", ["CC-BY-NC-ND-2.5"]),
+        ("Available under the Creative Commons Attribution-ShareAlike 4.0", ["CC-BY-SA-4.0"]),
+        ("Released under the GPLv3. Licensed under CC BY-SA 3.0", ["GPL-3.0", "CC-BY-SA-3.0"]),
+        ("SPDX-License-Identifier: MIT OR apache-2.0\nand more", ["MIT", "Apache-2.0"]),
+        ("/* SPDX-License-Identifier: MIT-0 */", ["MIT-0"]),
+        ("SPDX-License-Identifier: (GPL-2.0+ WITH Some-note) AND ISC.", ["GPL-2.0+", "ISC"]),
+        ("Add an SPDX license identifier or two.", []),
     ],
 )
 def test_winners_are_confirmed_by_their_wording(scanner, text, licenses):
@@ -63,11 +74,42 @@ def test_odd_rows_long_texts_and_own_templates(spark):
         scan_licenses(documents(spark, []), [("Own", "Read this aloud.")])
 
 
-def test_ranking_loses_nothing_that_aligning_every_template_finds(spark, small_dir):
-    exhaustive = Scanner(TEMPLATES, CUE_WORDS, min_reduction=-math.inf, max_difference=0.1)
-    expected = [
-        (doc_id, sorted({notice.license for notice in exhaustive.scan(text)}))
-        for doc_id, text in read_table(spark, small_dir).select("doc_id", "text").collect()
-    ]
+def aligned_licenses(text):
+    """The licenses of a text without negations, by aligning every template with all of it."""
+
+    def words_of(passage):
+        plain = re.sub(r"\bv(?=[.\d])", "version ", passage.lower())
+        return re.findall(r"\b(?!an?\b|the\b)[^\W\d_]+|\d+(?:\.\d+)*", plain)
+
+    words, matches = words_of(text), []
+    present = set(words)
+    for license, template in ((license, words_of(wording)) for license, wording in TEMPLATES):
+        if sum(word not in present for word in template) > len(template) / 10:
+            continue
+        row = [(0, start) for start in range(len(words) + 1)]
+        for wanted in template:
+            above, row = row, [(row[0][0] + 1, 0)]
+            for at, word in enumerate(words):
+                options = [(above[at], word != wanted), (above[at + 1], 1), (row[-1], 1)]
+                row.append(min((n_edits + cost, start) for (n_edits, start), cost in options))
+        for stop, (n_edits, start) in enumerate(row):
+            if n_edits <= len(template) / 10:
+                matches.append((3 * n_edits - len(template), license, set(range(start, stop))))
+    found, taken = set(re.findall(r"SPDX-License-Identifier: (\S*\w)", text)), set()
+    for _, license, span in sorted(matches):
+        if taken.isdisjoint(span):
+            found.add(license)
+            taken |= span
+    return sorted(found)
+
+
+def test_the_scan_equals_aligning_every_template_with_whole_texts(spark, small_dir, scanner):
+    rows = read_table(spark, small_dir).select("doc_id", "text").collect()
+    expected = [(doc_id, aligned_licenses(text)) for doc_id, text in rows]
     assert any(licenses for _, licenses in expected)
     assert_rows(license_notices(spark, small_dir).drop("notices"), expected)
+
+    rng = random.Random(10)
+    for _, wording in TEMPLATES[: len(GRANTS)] + TEMPLATES[len(GRANTS) :: 5]:
+        text = f"{prose(rng, 30)} {wording.replace('obtaining', 'getting')} {prose(rng, 9)}"
+        assert [notice.license for notice in scanner.scan(text)] == aligned_licenses(text)

@@ -9,10 +9,34 @@ CUE_WORDS = frozenset(
 
 # A notice that gains or loses one of these words, or a number, is another license or none.
 NEGATIONS = frozenset("not no never neither nor".split())
-QUALIFIERS = frozenset("non nc nd sa commercial noncommercial lesser library affero only".split())
+QUALIFIERS = frozenset(
+    "non nc nd sa commercial noncommercial noderivatives sharealike lesser library affero only".split()
+)
+
+# These words are left out of templates and texts alike.
+ARTICLES = frozenset(["a", "an", "the"])
 
 # Spellings that count as the same word.
-SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version", "https": "http"}
+SPELLINGS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "v": "version",
+    "https": "http",
+    "noderivs": "noderivatives",
+}
+
+# What follows this tag on its line is an expression of license identifiers.
+SPDX_TAG = "SPDX-License-Identifier:"
+
+# The conditions of Creative Commons licenses, the ways in which they are combined, and the versions.
+_CC_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
+_CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 # The names by which a one-line notice refers to a license, as in "released under ...".
 NAMES = {
@@ -28,12 +52,13 @@ NAMES = {
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
+} | {
+    f"CC-{kind}-{version}": [
+        f"CC {kind} {version}",
+        f"Creative Commons {'-'.join(map(_CC_CONDITIONS.get, kind.split('-')))} {version}",
+    ]
+    for kind in _CC_KINDS
+    for version in _CC_VERSIONS
 }
 
 # The grants and conditions of common licenses, without their disclaimers of warranty.
@@ -82,7 +107,6 @@ GRANTS = {
 # Pairs of a license and one of its wordings.
 TEMPLATES = (
     *GRANTS.items(),
-    *((license, f"SPDX-License-Identifier: {license}") for license in NAMES),
     *(
         (license, f"{lead} {name}")
         for license, names in NAMES.items()

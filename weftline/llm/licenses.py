@@ -21,10 +21,30 @@ from pyspark.sql import functions as F
 
 from weftline.llm.batches import Columns, computed_columns
 from weftline.llm.corpus import Corpus
-from weftline.llm.license_templates import CUE_WORDS, NEGATIONS, QUALIFIERS, SPELLINGS, TEMPLATES
+from weftline.llm.license_templates import (
+    ARTICLES,
+    CUE_WORDS,
+    NEGATIONS,
+    QUALIFIERS,
+    SPDX_TAG,
+    SPELLINGS,
+    TEMPLATES,
+)
 
-# A word is a run of letters, or a number with its dots. Numbers of list items are skipped.
-_WORD = re.compile(r"^[ \t*#/]*\d+[.)][ \t]|(\d+(?:\.\d+)*|[^\W\d_]+)", re.MULTILINE)
+# A word is a number with its dots, a condition that may be spelled as two words, or a run of letters
+# up to any "v" of a version. Numbers of list items are skipped.
+_WORD = re.compile(
+    r"^[ \t*#/]*\d+[.)][ \t]|(\d+(?:\.\d+)*"
+    r"|share[ -]alike|non[ -]commercial|no[ -]deriv[a-z]+|[^\W\d_]+?(?=v\d)|[^\W\d_]+)",
+    re.MULTILINE | re.IGNORECASE,
+)
+
+# One identifier of an SPDX expression, with the colon or the operator before it.
+_SPDX_TERM = re.compile(
+    r"(?:[ \t]*:|[ \t)]+(?P<operator>and|or|with)\b)[ \t(]*"
+    r"(?P<name>[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?\+?)",
+    re.IGNORECASE,
+)
 
 # A negation this many words or fewer before a notice, in the same sentence, cancels it.
 NEGATION_REACH = 3
@@ -45,10 +65,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add each row's ``notices`` in text order, and their distinct ``licenses`` in sorted order.
 
-    ``templates`` are ``(license, wording)`` pairs. Case, punctuation and line breaks are ignored. A
-    notice has the ``license``, its ``start`` and ``stop`` in characters, the template's words that
-    are ``missing``, those that were ``added``, and the ``reduction``: the bytes that the template
-    saves on the block, as a share of what it saves on itself.
+    ``templates`` are ``(license, wording)`` pairs. Case, punctuation, articles and line breaks are
+    ignored. A notice has the ``license``, its ``start`` and ``stop`` in characters, the template's
+    words that are ``missing``, those that were ``added``, and the ``reduction``: the bytes that the
+    template saves on the block, as a share of what it saves on itself. The SPDX tag is always a
+    template too, and gives one notice for each license of its expression, known or not.
 
     A winner needs ``min_reduction``, and may differ in ``max_difference`` of its words. Of notices
     that overlap, the one with the most agreeing words counts, then the first license by name. Both
@@ -59,7 +80,7 @@ def scan_licenses(
         if settings[1].isdisjoint(_words_of(wording)[0]):
             raise ValueError(f"a template of {license} holds none of the cue words")
     cues = [*cue_words, *(variant for variant, word in SPELLINGS.items() if word in cue_words)]
-    has_cue = f"(?:^|[^a-z])(?:{'|'.join(sorted(map(re.escape, cues)))})(?:[^a-z]|$)"
+    has_cue = f"(?:^|[^a-z])(?:{'|'.join(sorted(map(re.escape, cues)))})v?(?:[^a-z]|$)"
 
     def run(batches: Iterator[pa.StructArray]) -> Iterator[Columns]:
         scanner = Scanner(*settings)
@@ -96,7 +117,8 @@ class Notice:
 def _words_of(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     """The words of a text in their standard spelling, and their spans."""
     found = [match for match in _WORD.finditer(text) if match[1]]
-    words = [match[1].lower() for match in found]
+    found = [match for match in found if match[1].lower() not in ARTICLES]
+    words = [match[1].lower().replace(" ", "").replace("-", "") for match in found]
     return [SPELLINGS.get(word, word) for word in words], [match.span() for match in found]
 
 
@@ -152,7 +174,9 @@ class Scanner:
         self._max_difference = max_difference
         self._plain = _Compressor()
         self._by_stride: dict[int, list[_Template]] = {}
-        for license, wording in templates:
+        self._names: dict[str, str] = {}
+        for license, wording in [*templates, (SPDX_TAG, SPDX_TAG)]:
+            self._names[license.lower()] = license
             template = _Template(license, wording, self._plain)
             longest = max(int(len(template.words) * (1 + max_difference)), 8)
             self._by_stride.setdefault(2 ** longest.bit_length(), []).append(template)
@@ -166,10 +190,20 @@ class Scanner:
                 taken[notice.start : notice.stop] = True
                 start, stop = spans[notice.start][0], spans[notice.stop - 1][1]
                 lead_in = text[spans[max(notice.start - NEGATION_REACH, 0)][0] : start]
-                if NEGATIONS.isdisjoint(_words_of(re.split("[.!?;]", lead_in)[-1])[0]):
+                if notice.license == SPDX_TAG:
+                    notices += self._identified(replace(notice, start=start, stop=stop), text)
+                elif NEGATIONS.isdisjoint(_words_of(re.split("[.!?;]", lead_in)[-1])[0]):
                     notices.append(replace(notice, start=start, stop=stop))
         return sorted(notices, key=lambda notice: notice.start)
 
+    def _identified(self, tag: Notice, text: str) -> Iterator[Notice]:
+        """A notice from the tag to each license of its expression. An exception is no license."""
+        stop = tag.stop
+        while (term := _SPDX_TERM.match(text, stop)) and bool(term["operator"]) == (stop > tag.stop):
+            name, stop = term["name"], term.end()
+            if (term["operator"] or "").lower() != "with":
+                yield replace(tag, license=self._names.get(name.lower(), name), stop=stop)
+
     def _all_notices(self, words: list[str]) -> Iterator[Notice]:
         """The confirmed winners of all blocks, with ``start`` and ``stop`` in words."""
         cues = [place for place, word in enumerate(words) if word in self._cue_words]
