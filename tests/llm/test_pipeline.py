@@ -5,9 +5,19 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, assert_extras_untouched, documents, prose
+from tests.llm.test_mixing import copies_of, sizes_and_targets
 from weftline.llm.corpus import store
 
 
+def mixed_ids(rows):
+    sizes, targets = sizes_and_targets(rows)
+    return Counter(
+        doc_id
+        for doc_id, text, source in rows
+        for _ in range(copies_of(doc_id, text, targets[source] / sizes[source]))
+    )
+
+
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     rng = random.Random(17)
     texts = ["\n".join(prose(rng, 30) for _ in range(4)) for _ in range(40)]
@@ -32,19 +42,41 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     left[33] = left[33].removesuffix(f"\n{texts[1]}")
     assert {row.doc_id: row.text for row in shortened} == {n: left[n] for n in left.keys() - {32}}
     assert {row.doc_id for row in distinct} == left.keys() - {32, 34}
-    shares = Counter(row.source for row in mixed)
-    assert shares["b"] == pytest.approx(2 * shares["a"], abs=2)
+    assert Counter(row.doc_id for row in mixed) == mixed_ids([row[:3] for row in distinct])
     assert all(row.n_chars == len(row.text) and row.kept == "own" for row in mixed)
     assert_extras_untouched(mixed)
     assert Counter(row.doc_id for row in tokenized) == Counter(row.doc_id for row in mixed)
     assert all(row.lossless and len(row.packed_ids) == 4 * row.n_tokens for row in tokenized)
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
-def test_later_stages_take_odd_rows_too(spark, name, stage):
-    ids = {row.doc_id for row in stage(spark, documents(spark, ODD_ROWS), "").collect()}
-    given = {doc_id for doc_id, _, _ in ODD_ROWS}
-    assert ids <= given if name == "mix_sources" else ids == given
+def test_a_family_of_near_copies_leaves_exactly_one_whole_document(spark):
+    rng, rows, originals = random.Random(18), [], []
+    for size in (2, 3, 4, 5, 1_000):
+        lines = [prose(rng, 40) for _ in range(10)]
+        for member in range(size):
+            edited = [*lines]
+            edited[member % 10] += f" {prose(rng, 1)}"
+            rows.append((len(rows), "\n".join([*edited, prose(rng, 3)]), "a"))
+        originals.append(rows[-size])
+    docs = documents(spark, rows)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = store(stage(spark, docs, "")).frame
+    assert sorted(row[:3] for row in docs.collect()) == originals
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_every_stage_takes_odd_rows_and_a_very_long_text(spark, name, stage):
+    rng = random.Random(19)
+    rows = [(1, "\n".join(prose(rng, 50, 999) for _ in range(2_000)), "b"), *ODD_ROWS]
+    expected = {
+        "quality_rules": Counter([1]),
+        "near_duplicates": Counter(doc_id for doc_id, _, _ in set(rows)),
+        "mix_sources": mixed_ids(rows),
+    }.get(name, Counter(doc_id for doc_id, _, _ in rows))
+    result = stage(spark, documents(spark, rows), "").collect()
+    assert Counter(row.doc_id for row in result) == expected
+    long = next(row for row in result if row.doc_id == 1)
+    assert long.lossless if name == "tokenize" else long.text == rows[0][1]
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):

@@ -26,11 +26,12 @@ def stripped(rows, rules):
     def normal(line):
         return re.sub("[0-9]+", "0", " ".join(words_of(line.lower())))
 
-    texts, holders = defaultdict(set), defaultdict(set)
-    for _, text, host in rows:
+    texts, holders, firsts = defaultdict(set), defaultdict(set), {}
+    for doc_id, text, host in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         texts[host].add(text)
         for line in filter(None, map(normal, (text or "").split("\n"))):
             holders[host, line].add(text)
+            firsts.setdefault((host, line), doc_id)
 
     def limit(host, line):
         share = rules.max_share if len(words_of(line)) <= rules.max_short_words else 0
@@ -38,8 +39,12 @@ def stripped(rows, rules):
 
     for doc_id, text, host in rows:
         lines = (text or "").split("\n")
-        rest = [line for line in lines if len(holders[host, normal(line)]) <= limit(host, line)]
-        before, after = len(words_of(text)), len(words_of(" ".join(rest)))
+        gone = [line for line in lines if len(holders[host, normal(line)]) > limit(host, line)]
+        own = [line for line in gone if firsts[host, normal(line)] == doc_id]
+        before, n_own = len(words_of(text)), len(words_of(" ".join(own)))
+        is_body = n_own > before / 2 and (n_own >= 50 or n_own >= max(20, 0.8 * before))
+        rest = [line for line in lines if line not in gone or (is_body and line in own)]
+        after = len(words_of(" ".join(rest)))
         kept = after >= max(rules.min_words, rules.min_kept_share * before)
         yield doc_id, text and "\n".join(rest), len(lines) - len(rest), before - after, kept
 

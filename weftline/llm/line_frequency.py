@@ -24,6 +24,10 @@ class LineRules:
     that is. Lines of up to ``max_short_words`` words recur by chance as a host grows, so they must
     also be in more than ``max_share`` of its documents. A document is depleted if it is left with
     fewer than ``min_words`` words, or with less than ``min_kept_share`` of those it had.
+
+    Near copies share their lines too, and would all be depleted. So the first document to hold some
+    frequent lines keeps them if they are its *body*: most of its words, and either ``body_words``
+    or, from ``min_body_words`` on, ``body_share`` of them.
     """
 
     max_documents: int = 3
@@ -31,6 +35,16 @@ class LineRules:
     min_words: int = 20
     min_kept_share: float = 0.5
     max_short_words: int = 2
+    body_words: int = 50
+    min_body_words: int = 20
+    body_share: float = 0.8
+
+    def is_depleted(self, n_left: Column, n_words: Column) -> Column:
+        return n_left < F.greatest(F.lit(self.min_words), self.min_kept_share * n_words)
+
+    def is_body(self, n_shared: Column, n_words: Column) -> Column:
+        by_share = F.greatest(F.lit(self.min_body_words), self.body_share * n_words)
+        return (2 * n_shared > n_words) & (n_shared >= F.least(F.lit(self.body_words), by_share))
 
 
 @dataclass(frozen=True)
@@ -51,14 +65,13 @@ class Boilerplate:
         numbers, n_words = F.col("removed.number"), F.col("n_text_words")
         n_lines = F.zeroifnull(F.array_size(numbers)).cast("long")
         n_lost = F.zeroifnull(_sum(F.col("removed.n_words")))
-        n_needed = F.greatest(F.lit(rules.min_words), rules.min_kept_share * n_words)
         cleaned = once(lines_of("text"), lambda lines: join_lines_except(lines, numbers))
         return corpus.restore(
             join_stored(corpus.rows, self.tallies, [*KEY, "host"], "left"),
             text=F.when(n_lines > 0, cleaned).otherwise(F.col("text")),
             n_removed_lines=n_lines,
             n_removed_words=n_lost,
-            kept=F.coalesce(n_words - n_lost >= n_needed, F.lit(True)),
+            kept=F.coalesce(~rules.is_depleted(n_words - n_lost, n_words), F.lit(True)),
         )
 
 
@@ -75,14 +88,16 @@ def find_boilerplate(
     lines = store(_hashed_lines(corpus.rows))
     frequent = _frequent_lines(lines.frame, rules)
 
-    removed = F.col("n_texts").isNotNull()
+    is_first = (F.col("doc") == F.col("first_doc")).alias("is_first")
+    entry = F.when(is_first.isNotNull(), F.struct("number", "n_words", is_first))
+    firsts = F.filter("frequent", lambda line: line["is_first"])
+    is_original = rules.is_body(_sum(firsts["n_words"]), F.col("n_text_words"))
+    removed = F.when(is_original, F.array_except("frequent", firsts)).otherwise(F.col("frequent"))
     tallies = store(
         join_stored(lines.frame, frequent, "line", "left", by=KEY)
         .groupBy(*KEY, "host")
-        .agg(
-            F.collect_set(F.when(removed, F.struct("number", "n_words"))).alias("removed"),
-            F.max("n_text_words").alias("n_text_words"),
-        )
+        .agg(F.collect_set(entry).alias("frequent"), F.max("n_text_words").alias("n_text_words"))
+        .select(*KEY, "host", "n_text_words", removed.alias("removed"))
         .where((F.size("removed") > 0) | (F.col("n_text_words") < rules.min_words))
     )
     lines.discard()
@@ -119,7 +134,7 @@ def _hashed_lines(rows: DataFrame) -> DataFrame:
 
 
 def _frequent_lines(lines: DataFrame, rules: LineRules) -> Stored:
-    """``(line, n_texts)`` for the lines above the limits.
+    """``(line, first_doc)`` for the lines above the limits.
 
     Distinct counts are shuffled by what they count first, which spreads a hot host or line.
     """
@@ -132,11 +147,11 @@ def _frequent_lines(lines: DataFrame, rules: LineRules) -> Stored:
     shared = store(
         lines.where(F.col("line").isNotNull())
         .groupBy("host", "line", "n_words")
-        .agg(F.count_distinct("digest").alias("n_texts"))
+        .agg(F.count_distinct("digest").alias("n_texts"), F.min("doc").alias("first_doc"))
         .where(n_texts > rules.max_documents)
     )
     return store(
         join_stored(shared.frame, hosts, "host", by=["line"])
         .where(~is_short | (n_texts > rules.max_share * F.col("n_host_texts")))
-        .select("line", "n_texts")
+        .select("line", "first_doc")
     )
