@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All stages
 but the last return the columns that they were given. Null and empty texts are rejected by the
-first stage, and pass through the others; an empty table stays empty.
+first stage, and pass through the others; an empty table stays empty. Every stage takes a text of any
+length whole. Repeated rows are treated alike until the third stage keeps one of them, and of tied
+documents the one with the smallest id stays.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from weftline.commands import run_command
 from weftline.llm.bpe import Vocabulary, encode_and_decode
 from weftline.llm.corpus import Corpus, store
 from weftline.llm.line_dedup import remove_repeated_lines
-from weftline.llm.lines import trimmed
+from weftline.llm.line_frequency import LineRules
+from weftline.llm.lines import count_words
 from weftline.llm.mixing import cycling_weights, plan_mix
 from weftline.llm.near_duplicates import drop_near_duplicates
 from weftline.llm.queries import SOURCE_WEIGHTS, judged_by_rules, read_table
@@ -44,10 +47,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs that reach 3 lines or 50 words, and drop the documents this empties."""
+    """Delete repeated runs that reach 3 lines or 50 words, and drop the documents this depletes."""
     corpus = _set_aside(docs)
-    survives = (F.col("n_removed_lines") == 0) | (trimmed(F.col("text")) != "")
-    return _with_new_texts(docs, corpus, remove_repeated_lines(corpus.rows).where(survives))
+    shortened = remove_repeated_lines(corpus.rows.withColumn("n_words", count_words("text")))
+    depleted = LineRules().is_depleted(count_words("text"), F.col("n_words"))
+    survives = (F.col("n_removed_lines") == 0) | ~depleted
+    return _with_new_texts(docs, corpus, shortened.where(survives))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
