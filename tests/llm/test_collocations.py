@@ -68,7 +68,7 @@ def test_sliced_stripes_and_a_full_filter_change_no_ranking(spark, large, monkey
 
 def test_scores_are_exact_beyond_64_bits(spark):
     count = 10**15
-    phrases = spark.createDataFrame([("en", "a b", count)], "lang string, phrase string, count long")
+    phrases = spark.createDataFrame([("en", "a b", count)], ["lang", "phrase", "count"])
     totals = [("en", "a", count + 1, None), ("en", "b", count, None)]
     totals = store(spark.createDataFrame(totals, "lang string, part string, total long, most long"))
     assert collocations._weakest_cuts(phrases, totals).first().score == 999_999

@@ -103,7 +103,8 @@ def test_empty_table(spark, tokenizer):
 
 def test_sample_documents_are_cut_without_gap_or_overlap(spark, small_dir, tokenizer):
     pieces = sorted(packed_sequences(spark, small_dir).collect(), key=lambda piece: piece[5:7])
-    ids = {row.doc_id: ids_of(tokenizer, row.text) for row in read_table(spark, small_dir).collect()}
+    rows = read_table(spark, small_dir).collect()
+    ids = {row.doc_id: ids_of(tokenizer, row.text) for row in rows}
     n_taken, place = defaultdict(int), 0
     for piece in pieces:
         whole = [*ids[piece.doc_id], 0]

@@ -140,7 +140,8 @@ def _scan(graph: NeighborGraph, asked: Stored, width: int) -> Stored:
     nodes = graph.nodes.select("node", "vector", blocks.of("node"), every_share.alias("share"))
     queries = asked.frame.select("owner", "vector", every_block.alias("block"))
     queries = queries.withColumn("share", shares.of("owner"))
-    offers = map_cogroups(*(side.groupBy("block", "share") for side in (nodes, queries)), best_of, OFFERS)
+    tile = ["block", "share"]
+    offers = map_cogroups(nodes.groupBy(*tile), queries.groupBy(*tile), best_of, OFFERS)
     return improve(empty_lists(asked.frame), offers, shares, width)
 
 

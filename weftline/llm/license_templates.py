@@ -10,7 +10,8 @@ CUE_WORDS = frozenset(
 # A notice that gains or loses one of these words, or a number, is another license or none.
 NEGATIONS = frozenset("not no never neither nor".split())
 QUALIFIERS = frozenset(
-    "non nc nd sa commercial noncommercial noderivatives sharealike lesser library affero only".split()
+    "non nc nd sa commercial noncommercial noderivatives sharealike".split()
+    + "lesser library affero only".split()
 )
 
 # These words are left out of templates and texts alike.
@@ -28,7 +29,7 @@ SPELLINGS = {
 # What follows this tag on its line is an expression of license identifiers.
 SPDX_TAG = "SPDX-License-Identifier:"
 
-# The conditions of Creative Commons licenses, the ways in which they are combined, and the versions.
+# The conditions of Creative Commons licenses, their combinations, and the versions.
 _CC_CONDITIONS = {
     "BY": "Attribution",
     "NC": "NonCommercial",

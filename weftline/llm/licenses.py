@@ -31,8 +31,8 @@ from weftline.llm.license_templates import (
     TEMPLATES,
 )
 
-# A word is a number with its dots, a condition that may be spelled as two words, or a run of letters
-# up to any "v" of a version. Numbers of list items are skipped.
+# A word is a number with its dots, a condition that may be spelled as two words, or a run of
+# letters up to any "v" of a version. Numbers of list items are skipped.
 _WORD = re.compile(
     r"^[ \t*#/]*\d+[.)][ \t]|(\d+(?:\.\d+)*"
     r"|share[ -]alike|non[ -]commercial|no[ -]deriv[a-z]+|[^\W\d_]+?(?=v\d)|[^\W\d_]+)",
@@ -199,7 +199,9 @@ class Scanner:
     def _identified(self, tag: Notice, text: str) -> Iterator[Notice]:
         """A notice from the tag to each license of its expression. An exception is no license."""
         stop = tag.stop
-        while (term := _SPDX_TERM.match(text, stop)) and bool(term["operator"]) == (stop > tag.stop):
+        while term := _SPDX_TERM.match(text, stop):
+            if (term["operator"] is None) != (stop == tag.stop):
+                return
             name, stop = term["name"], term.end()
             if (term["operator"] or "").lower() != "with":
                 yield replace(tag, license=self._names.get(name.lower(), name), stop=stop)

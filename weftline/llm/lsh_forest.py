@@ -112,7 +112,7 @@ class Forest:
         )
 
     def _shorten_prefixes(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """A node at either end of a batch may go on in another, so its sets are always passed on."""
+        """A node at either end of a batch may go on in another, so it is always passed on."""
         labels = np.frombuffer(b"".join(np.asarray(batch["path"])), "<u4").reshape(len(batch), -1)
         trees = np.asarray(batch["tree"])
         nodes, depths = scramble(trees), np.array(self.depths)[trees]

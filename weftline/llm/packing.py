@@ -37,7 +37,7 @@ _PIECES = (
 
 @dataclass(frozen=True)
 class Packing:
-    """The stored ``tokens`` of each row, as ``stored_as`` numbers, and the ``places`` they go to."""
+    """The ``tokens`` of each row, as ``stored_as`` numbers, and the ``places`` they go to."""
 
     tokens: Stored
     places: Stored
