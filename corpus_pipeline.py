@@ -2,9 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All stages
 but the last return the columns that they were given. Null and empty texts are rejected by the
-first stage, and pass through the others; an empty table stays empty. Every stage takes a text of any
-length whole. Repeated rows are treated alike until the third stage keeps one of them, and of tied
-documents the one with the smallest id stays.
+first stage, and pass through the others; an empty table stays empty. Every stage takes a text of
+any length whole. Repeated rows are treated alike until the third stage keeps one of them, and of
+tied documents the one with the smallest id stays.
 """
 
 from __future__ import annotations
