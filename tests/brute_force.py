@@ -124,14 +124,15 @@ def failure_points(edges):
     near = targets_of([*roads, *flipped(roads)])
     for a, b in [*roads, *((node, node) for node in near)]:
         piece = hops_from(near, a).keys()
-        rest = {node: near[node] - {a, b} if a == b or node in (a, b) else near[node] for node in piece}
+        rest = {n: near[n] - {a, b} if a == b or n in (a, b) else near[n] for n in piece}
         unseen, sizes = piece - {a} if a == b else set(piece), []
         while unseen:
             part = hops_from(rest, min(unseen)).keys()
             unseen -= part
             sizes.append(len(part))
         if len(sizes) > 1:
-            yield "node" if a == b else "road", a, b, min(piece), len(sizes), sum(sizes) - max(sizes)
+            kind = "node" if a == b else "road"
+            yield kind, a, b, min(piece), len(sizes), sum(sizes) - max(sizes)
 
 
 def core_numbers(links):

@@ -37,7 +37,8 @@ def test_a_sweep_over_families_equals_listing_their_pairs(spark, monkeypatch):
         reached = [pair[:2] for pair in pairs if pair[2] >= percent / 100]
         expected.append((percent, len(reached), len(set().union(*reached))))
     with overridden(spark, {TILE_ROWS.key: 100}):
-        assert_rows(summaries.threshold_sweep(sets_frame(spark, catalog), range(30, 101, 2)), expected)
+        swept = summaries.threshold_sweep(sets_frame(spark, catalog), range(30, 101, 2))
+        assert_rows(swept, expected)
 
 
 def test_sweeping_a_family_twice_as_large_takes_about_twice_the_work(spark, monkeypatch):
@@ -51,7 +52,8 @@ def test_sweeping_a_family_twice_as_large_takes_about_twice_the_work(spark, monk
     monkeypatch.setattr(Matcher, "_meetings", counting)
     for size in (2_000, 4_000):
         work[size] = 0
-        matches = joins.match_sets(sets_frame(spark, edited_copies(size)), Matcher(Jaccard(0.5), counting=True))
+        family = sets_frame(spark, edited_copies(size))
+        matches = joins.match_sets(family, Matcher(Jaccard(0.5), counting=True))
         work[size] += families.count_partners(matches.near_members, Jaccard(0.5)).count()
     assert work[4_000] < 2.2 * work[2_000] < 200_000
 
@@ -61,15 +63,17 @@ def test_pigeonholes_lose_no_pair_of_any_sizes(spark, threshold):
     rng, catalog = random.Random(5), {}
     for family in range(150):
         pool = [f"e{family % 50}x{n}" for n in range(rng.choice([2, 3, 5, 9, 25, 70]))] + ["all"]
-        catalog |= {5 * family + n: set(rng.sample(pool, rng.randint(1, len(pool)))) for n in range(5)}
+        for key in range(5 * family, 5 * family + 5):
+            catalog[key] = set(rng.sample(pool, rng.randint(1, len(pool))))
     found = joins.similarity_join(sets_frame(spark, catalog), threshold, joins.NATURAL)
     assert_rows(found, similar_pairs(catalog, threshold))
 
 
 def test_an_element_of_every_set_brings_no_two_sets_together(spark):
     own = "transform(sequence(0, int(id % 9)), n -> id || 'x' || n)"
-    sets = spark.range(20_000).selectExpr("id", "true AS probe", f"array_append({own}, '0') AS elements")
-    met = pigeonholes.meetings(encode_naturally(sets).withColumnRenamed("id", "group"), Jaccard(0.5))
+    sets = spark.range(20_000).selectExpr("id", "true", f"array_append({own}, '0')")
+    groups = encode_naturally(sets.toDF("id", "probe", "elements")).withColumnRenamed("id", "group")
+    met = pigeonholes.meetings(groups, Jaccard(0.5))
     assert met.where("group1 != group2").isEmpty()
 
 

@@ -15,6 +15,7 @@ from weftline.operators import phrases
 from weftline.operators.spelling import spelling_variants
 
 LINES = "article long, text string"
+QUERIES = "query long, text string"
 VOCABULARY = "term string, n_lines long"
 
 
@@ -53,7 +54,7 @@ def test_a_pruned_search_equals_scoring_every_article(spark, hot, tmp_path, monk
     queries = [(query, skewed_text(rng, rng.randrange(1, 9))) for query in range(60)]
     queries += [(70, "REPRINT reprint t1"), (71, "unknown"), (72, None)]
     SearchIndex(spark, str(tmp_path)).build(frame(spark, LINES, lines), "article")
-    found = SearchIndex(spark, str(tmp_path)).search(frame(spark, "query long, text string", queries), 3)
+    found = SearchIndex(spark, str(tmp_path)).search(frame(spark, QUERIES, queries), 3)
     assert_rows(found, best_articles(lines, queries, 3))
 
 
@@ -97,7 +98,7 @@ def test_a_long_repeated_line_takes_few_passes_and_linear_work(spark, monkeypatc
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     lines, index = frame(spark, LINES, []), SearchIndex(spark, str(tmp_path))
     index.build(lines, "article")
-    assert index.search(frame(spark, "query long, text string", [(1, "a")]), 3).isEmpty()
+    assert index.search(frame(spark, QUERIES, [(1, "a")]), 3).isEmpty()
     assert phrases.recurring_phrases(lines).isEmpty()
     assert spelling_variants(frame(spark, VOCABULARY, [])).isEmpty()
     with pytest.raises(ValueError):

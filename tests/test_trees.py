@@ -104,7 +104,8 @@ def test_one_route_of_a_deep_tree_takes_about_linear_work(spark, monkeypatch):
 def test_ties_on_a_deep_grid_are_broken_without_a_route_in_any_search(spark, plans):
     cells = list(product(range(7), repeat=2))
     names = dict(zip(cells, random.Random(3).sample(range(-9, 99), 49), strict=True))
-    lines = [[names[cell[::turn]] for cell in cells[at : at + 7]] for at in range(0, 49, 7) for turn in (1, -1)]
+    lines = [[names[x, y] for y in range(7)] for x in range(7)]
+    lines += list(zip(*lines, strict=True))
     edges = list(chain(*map(both_ways, lines)))
     with overridden(spark, {HOT_KEY_ROWS.key: 4}):
         tree = paths.shortest_path_tree(frame(spark, WEIGHTED, edges), names[0, 0])
@@ -137,7 +138,8 @@ def test_shortcuts_equal_following_each_stretch(spark):
     edges, kept = sparse_networks(150), [*range(100, 15_000, 37), None]
     expected = list(brute_force.stretches(edges, kept))
     assert sum(src == dst for src, _, dst, _, _ in expected) > 10
-    assert_rows(shortcut_edges(frame(spark, WEIGHTED, edges), column(spark, "node long", kept)), expected)
+    found = shortcut_edges(frame(spark, WEIGHTED, edges), column(spark, "node long", kept))
+    assert_rows(found, expected)
 
 
 def test_a_chain_of_ten_thousand_edges_takes_tens_of_steps(spark, steps):
@@ -152,21 +154,25 @@ def test_shortcuts_change_no_distance_and_hide_no_negative_cycle(spark):
     for first in range(100, 6_100, 100):
         own = [edge for edge in networks if edge[0] // 100 == first // 100]
         origins = {first, first + 1} & brute_force.nodes_of(own)
-        offers = [(n, d, o) for o in origins for n, (d, *_) in brute_force.best_routes(own, o).items()]
-        expected += {node: (node, o, dist) for node, dist, o in sorted(offers, reverse=True)}.values()
+        routes = {origin: brute_force.best_routes(own, origin) for origin in origins}
+        for node in set().union(*routes.values()):
+            dist, origin = min((best[node][0], o) for o, best in routes.items() if node in best)
+            expected.append((node, origin, dist))
         edges += own
     origins = column(spark, "node long", [n + k for n in range(100, 6_100, 100) for k in (0, 1)])
     with overridden(spark, {STEPS_BEFORE_SHORTCUTS.key: 1}):
         assert_rows(paths.nearest_origin(frame(spark, WEIGHTED, edges), origins), expected)
         with pytest.raises(NegativeCycleError):
-            paths.shortest_distances(frame(spark, WEIGHTED, [*both_ways(range(8)), (4, 3, -2.0)]), 0)
+            with_turn = frame(spark, WEIGHTED, [*both_ways(range(8)), (4, 3, -2.0)])
+            paths.shortest_distances(with_turn, 0)
 
 
 def test_failure_points_equal_trying_every_closure(spark, monkeypatch):
     monkeypatch.setattr(failures, "STEPS_PER_LEVEL", 4)
     rings = [(BIG + n, BIG + n + 3, 1.0) for n in range(0, 140, 7)]
     edges = [*sparse_networks(80), *both_ways(range(BIG, BIG + 150)), *rings, *road_network(6)]
-    assert_rows(failures.failure_points(frame(spark, WEIGHTED, edges)), brute_force.failure_points(edges))
+    found = failures.failure_points(frame(spark, WEIGHTED, edges))
+    assert_rows(found, brute_force.failure_points(edges))
 
 
 def test_a_network_without_usable_roads_has_no_shortcuts_or_failure_points(spark):

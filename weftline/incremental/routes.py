@@ -139,7 +139,7 @@ class RouteTable:
 
 
 def _checked_tour(graph: Network, tree: DataFrame) -> DataFrame:
-    """The tree's ``euler_tour``. A node is ``intact`` if all edges of its route are as they were."""
+    """The tree's ``euler_tour``. A node is ``intact`` if no edge of its route has changed."""
     parents = tree.select("node", "dist").toDF("src", "dist_before")
     last_edges = tree.where(F.col("parent").isNotNull()).select("parent", "node").toDF("src", "dst")
     arrivals = (

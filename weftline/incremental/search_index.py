@@ -39,11 +39,12 @@ class SearchIndex:
         return self._postings.exists()
 
     def build(self, lines: DataFrame, document: str) -> None:
-        """Index the ``text`` of all lines under their integer ``document``, in one atomic commit."""
+        """Index the ``text`` of all lines under their integer ``document``, in one commit."""
         with scratch_scope(self._spark):
             lines = lines.select(F.col(document).alias("document"), "text")
             postings = materialize(_weighed(lines)).frame
-            champions = top_per_group(postings, ["term"], [F.desc("weight"), "document"], N_CHAMPIONS)
+            heaviest_first = [F.desc("weight"), "document"]
+            champions = top_per_group(postings, ["term"], heaviest_first, N_CHAMPIONS)
             marked = postings.join(champions.drop("weight"), ["term", "document"], "left")
             self._postings.replace(marked.withColumn("champion", F.col("place").isNotNull()))
 

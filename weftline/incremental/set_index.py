@@ -38,11 +38,11 @@ class SetIndex:
     def __init__(self, spark: SparkSession, path: str, threshold: float):
         self._threshold = threshold
         self._order = BucketedTable(spark, f"{path}/order", "element string, freq long", "element")
-        self._entries = BucketedTable(spark, f"{path}/entries", "element string, id long", "element")
+        self._entries = BucketedTable(spark, f"{path}/prefix", "element string, id long", "element")
         self._sets = BucketedTable(spark, f"{path}/sets", "id long, elements array<string>", "id")
 
     def prepare(self, sets: DataFrame) -> Arrivals:
-        """Find the prefixes of ``(id, elements)`` rows, once for both ``pairs_with`` and ``add``."""
+        """Find the prefixes of ``(id, elements)`` rows, once for ``pairs_with`` and ``add``."""
         sets = materialize(sets.select("id", "elements")).frame
         memberships = memberships_of(sets)
         self._order.append(element_frequencies(memberships).where(F.col("freq") > 1), "first load")

@@ -21,7 +21,7 @@ from weftline.operators.graph.trees import euler_tour, in_subtree, unfold_routes
 from weftline.settings import HOT_KEY_ROWS
 from weftline.sources.scratch import Stored, materialize
 
-# A closure is named by the tour's number for the road's end. No road of the tree ends at the source.
+# A closure is named by the tour's number for the road's end, which is never that of the source.
 _NO_CLOSURE = 0
 
 
@@ -47,7 +47,8 @@ def alternative_routes(edges: DataFrame, source: int | None) -> DataFrame:
         .groupBy("node")
         .agg(F.min("least").alias("least"), F.max(harm).alias("worst"))
     )
-    seconds = detours.groupBy("node").agg(F.min_by("closed", F.struct(*search.route_order, "closed")))
+    best_first = F.struct(*search.route_order, "closed")
+    seconds = detours.groupBy("node").agg(F.min_by("closed", best_first))
     routes = _routes(tour, detours, seconds.toDF("node", "closed"))
     return worst.join(routes, "node", "left").select(
         "node",
@@ -88,7 +89,8 @@ def _detours(network: Network, tour: DataFrame, closures: Stored) -> RouteSearch
         worthwhile=in_subtree("dst_enter", "closed", "n_affected"),
     )
     roads = Graph(network.with_end_values(tour).drop("src_parent", "dst_dist", "dst_hops"))
-    entrances = branches(tour, roads.edges.where(F.col("src") != F.col("dst_parent")), network.costs)
+    off_the_tree = roads.edges.where(F.col("src") != F.col("dst_parent"))
+    entrances = branches(tour, off_the_tree, network.costs)
     seeds = materialize(
         roads.hubs.join(entrances, closures.frame, "node", by=["src"])
         .where(~in_subtree("src_enter", "closed", "n_affected"))
@@ -104,7 +106,7 @@ def _detours(network: Network, tour: DataFrame, closures: Stored) -> RouteSearch
 
 
 def _routes(tour: DataFrame, detours: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``(node, dist, route)`` of the ``chosen`` detours. The first node of each hangs on the tree."""
+    """``(node, dist, route)`` of the ``chosen`` detours, whose first nodes hang on the tree."""
 
     def under(closed: Column, node: str) -> Column:
         pair = F.struct(F.col(node).alias("node"), closed.alias("closed"))

@@ -14,7 +14,13 @@ from weftline.operators.graph.components import lot, weak_labels
 from weftline.operators.graph.edges import is_usable, symmetric_links
 from weftline.operators.graph.layout import Graph
 from weftline.operators.graph.search import Label, Search
-from weftline.operators.graph.trees import euler_tour, fold_paths, fold_subtrees, in_subtree, topmost
+from weftline.operators.graph.trees import (
+    euler_tour,
+    fold_paths,
+    fold_subtrees,
+    in_subtree,
+    topmost,
+)
 from weftline.operators.skew import balanced_join
 from weftline.sources.scratch import materialize
 
@@ -26,20 +32,21 @@ def failure_points(edges: DataFrame) -> DataFrame:
     """``(kind, node1, node2, component, n_parts, n_cut_off)`` for each closure that splits a piece.
 
     Direction and weight are ignored, all edges between two nodes are one road, and self-loops and
-    unusable edges are skipped. ``kind`` is ``road``, with its ends ascending, or ``node``, with that
-    node twice. ``component`` is the piece's smallest node. The closure leaves ``n_parts`` parts, and
-    ``n_cut_off`` nodes outside one largest of them; a closed node is in no part.
+    unusable edges are skipped. ``kind`` is ``road``, with its ends ascending, or ``node``, with
+    that node twice. ``component`` is the piece's smallest node. The closure leaves ``n_parts``
+    parts, and ``n_cut_off`` nodes outside one largest of them; a closed node is in no part.
     """
     graph = Graph(symmetric_links(edges.where(is_usable() & (F.col("src") != F.col("dst")))))
     forest = _rooted_forest(graph, level=0).withColumn("root", F.col("node"))
     tour = euler_tour(forest, root=topmost)
-    on_forest = F.col("dst").eqNullSafe(F.col("src_parent")) | F.col("src").eqNullSafe(F.col("dst_parent"))
+    on_forest = F.equal_null("dst", "src_parent") | F.equal_null("src", "dst_parent")
     spare = materialize(graph.with_end_values(tour.drop("root")).where(~on_forest)).frame
 
     reach = spare.groupBy("src").agg(F.min("dst_enter"), F.max("dst_enter"))
     own = {"low": F.least("low", "enter"), "high": F.greatest("high", "enter")}
     nodes = tour.join(reach.toDF("node", "low", "high"), "node", "left").withColumns(own)
-    nodes = fold_subtrees(nodes.withColumn("least", F.col("node")), low=F.min, high=F.max, least=F.min)
+    nodes = nodes.withColumn("least", F.col("node"))
+    nodes = fold_subtrees(nodes, low=F.min, high=F.max, least=F.min)
 
     closures = materialize(_bridges(nodes).unionByName(_joints(graph, nodes, spare))).frame
     pieces = nodes.where(F.col("parent").isNull()).select("root", "least", "size")
@@ -108,7 +115,8 @@ def _rooted_forest(graph: Graph, level: int) -> DataFrame:
     A node hangs on the neighbor that told it of the lowest lot. If that leaves several trees in a
     piece, they are the nodes of a smaller graph, whose own forest says how to hang them together.
     """
-    seeds = graph.nodes.select("node", lot(level).alias("lot"), F.lit(None).cast("long").alias("parent"))
+    no_parent = F.lit(None).cast("long").alias("parent")
+    seeds = graph.nodes.select("node", lot(level).alias("lot"), no_parent)
     lowest_lot = Label(rank={"lot": F.col("lot")}, carried={"parent": F.col("node")})
     with graph.walk() as walk:
         search = Search(walk, seeds, lowest_lot)
@@ -126,7 +134,8 @@ def _rooted_forest(graph: Graph, level: int) -> DataFrame:
         .agg(F.min(F.struct("src", "dst")))
         .toDF("src", "dst", "road")
     )
-    chosen = smaller.edges.join(_rooted_forest(smaller, level + 1).toDF("src", "dst"), ["src", "dst"])
+    upper = _rooted_forest(smaller, level + 1).toDF("src", "dst")
+    chosen = smaller.edges.join(upper, ["src", "dst"])
     return _hung_on(trees.drop("root"), chosen.select("road.*").toDF("node", "hook"))
 
 

@@ -47,16 +47,17 @@ def fold_subtrees(forest: DataFrame, **aggregates: Callable[[str], Column]) -> D
     A row covers the descendants within its reach, and hands that on to each row that it jumps over.
     """
     table = _stored(forest.withColumn("above", F.col("parent")))
-    node, above, passed = F.col("node"), F.col("above"), F.col("passed")
-    heirs = F.array_append(F.filter(passed, lambda each: each.isNotNull() & ~each.eqNullSafe(above)), node)
+    node, above, names = F.col("node"), F.col("above"), table.frame.drop("node").columns
+    skipped = F.filter("passed", lambda each: each.isNotNull() & ~each.eqNullSafe(above))
+    heirs, is_own = F.array_append(skipped, node), F.col("heir") == node
     merged = [
-        aggregates[name](name) if name in aggregates else F.max(F.when(F.col("heir") == node, F.col(name)))
-        for name in table.frame.drop("node").columns
+        aggregates[name](name) if name in aggregates else F.max(F.when(is_own, F.col(name)))
+        for name in names
     ]
     while table.metrics["n_open"]:
         rows = table.frame.withColumn("passed", F.array(above))
         rows = _jumped(table, rows, rows, {"passed": F.concat}).withColumn("heir", F.explode(heirs))
-        rows = rows.groupBy("heir").agg(*merged).toDF("node", *table.frame.drop("node").columns)
+        rows = rows.groupBy("heir").agg(*merged).toDF("node", *names)
         table = _stored(rows, replacing=table)
     return table.frame.select(*forest.columns)
 
@@ -87,7 +88,8 @@ def in_subtree(enter: str, top_enter: str, top_size: str) -> Column:
 def with_earlier_siblings(forest: DataFrame) -> DataFrame:
     """Add ``earlier``, the total ``size`` of the smaller nodes with the same parent, or none."""
     large = HotKeys.find(forest, "parent")
-    smaller = Window.partitionBy("parent").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
+    siblings = Window.partitionBy("parent").orderBy("node")
+    smaller = siblings.rowsBetween(Window.unboundedPreceding, -1)
     few = large.other_rows(forest, "parent")
     few = few.withColumn("earlier", F.zeroifnull(F.sum("size").over(smaller)))
     if not large:
@@ -149,12 +151,13 @@ def _jumped(
     combine: Mapping[str, Combine],
     moves: Column | None = None,
 ) -> DataFrame:
-    """One job's jumps of ``rows`` to ``targets``, both parts of ``table``, while ``moves`` holds."""
+    """One job's jumps of ``rows`` to ``targets``, both from ``table``, while ``moves`` holds."""
     above, upper = F.col("above"), F.col("_upper")
     moves = above.isNotNull() if moves is None else moves
     targets = targets.select("node", F.struct(above, *combine)).toDF("above", "_upper")
+    lands = moves & upper.isNotNull()
     updates = {
-        name: F.when(moves & upper.isNotNull(), join(upper[name], F.col(name))).otherwise(F.col(name))
+        name: F.when(lands, join(upper[name], F.col(name))).otherwise(F.col(name))
         for name, join in combine.items()
     }
     updates["above"] = F.when(moves, upper["above"]).otherwise(above)

@@ -47,23 +47,26 @@ def recurring_phrases(lines: DataFrame, min_lines: int = 5) -> DataFrame:
         promising = _promising(_uses(starts, length + 1, longest), min_lines)
         kept = materialize(promising.where(grows | F.col("after_varies")), n_open=F.count_if(grows))
         candidates.append(kept.frame.where("after_varies"))
-        still_open = kept.frame.where(grows).groupBy("line").agg(F.collect_list("start").alias("starts"))
-        starts, length, n_open = distinct.frame.join(still_open, "line"), longest, kept.metrics["n_open"]
+        still_open = kept.frame.where(grows).groupBy("line").agg(F.collect_list("start"))
+        starts = distinct.frame.join(still_open.toDF("line", "starts"), "line")
+        length, n_open = longest, kept.metrics["n_open"]
 
     whole = materialize(_without_fragments(reduce(DataFrame.union, candidates))).frame
     phrase = F.array_join(F.slice("terms", F.col("start"), F.col("n_terms")), " ").alias("phrase")
-    return balanced_join(whole, distinct.frame, "line", by=_PHRASE).select(phrase, "n_terms", "n_lines")
+    spelled = balanced_join(whole, distinct.frame, "line", by=_PHRASE)
+    return spelled.select(phrase, "n_terms", "n_lines")
 
 
 def _uses(lines: DataFrame, shortest: int, longest: int) -> DataFrame:
     """One row per phrase from each of a line's ``starts``, with the terms around it, if any."""
     start, n_terms = F.col("start"), F.col("n_terms")
-    room, codes = F.size("codes") - start + 1, F.slice("codes", start, n_terms)
+    lengths = F.sequence(F.lit(shortest), F.least(F.size("codes") - start + 1, F.lit(longest)))
+    codes = F.slice("codes", start, n_terms)
     return (
         lines.select("line", "weight", "codes", "starts")
         .repartition("line")
         .withColumn("start", F.explode("starts"))
-        .withColumn("n_terms", F.explode(F.sequence(F.lit(shortest), F.least(room, F.lit(longest)))))
+        .withColumn("n_terms", F.explode(lengths))
         .select(
             *(F.xxhash64(F.lit(seed), codes).alias(name) for seed, name in enumerate(_PHRASE)),
             *("line", "weight", start, n_terms),
@@ -102,8 +105,9 @@ def _promising(uses: DataFrame, min_lines: int) -> DataFrame:
 
 def _without_fragments(uses: DataFrame) -> DataFrame:
     """One use of each phrase that no single further term accompanies in all of its lines."""
+    neighbors = F.posexplode(F.array(*_SIDES)).alias("side", "term")
     fragments = (
-        uses.select(*_PHRASE, "n_lines", "line", "weight", F.posexplode(F.array(*_SIDES)).alias("side", "term"))
+        uses.select(*_PHRASE, "n_lines", "line", "weight", neighbors)
         .dropna(subset="term")
         .distinct()
         .groupBy(*_PHRASE, "n_lines", "side", "term")

@@ -102,8 +102,10 @@ def _by_common_edits(members: DataFrame) -> DataFrame:
         lambda known, edit: F.concat(known, F.transform(known, lambda s: F.array_append(s, edit))),
     )
     keys = ["digest", "family", "subset"]
-    held = members.withColumn("subset", F.explode(subsets)).withColumn("digest", F.xxhash64(*keys[1:]))
-    shells = held.groupBy(*keys, *suffixed(["size", "n_missing"], 2)).agg(F.sum("n_copies").alias("n"))
+    held = members.withColumn("subset", F.explode(subsets))
+    held = held.withColumn("digest", F.xxhash64("family", "subset"))
+    shell = suffixed(["size", "n_missing"], 2)
+    shells = held.groupBy(*keys, *shell).agg(F.sum("n_copies").alias("n"))
     held = held.select(*keys, *suffixed(["group", "n_copies", "size", "core_size", "n_missing"], 1))
 
     sizes = range(MAX_COMMON_EDITS + 1)
@@ -115,7 +117,7 @@ def _by_common_edits(members: DataFrame) -> DataFrame:
 
 def _corrections(members: DataFrame) -> DataFrame:
     """Takes out each member's own group, and moves up the pairs that do share rare edits."""
-    first, second = (members.select(suffixed(members.drop("rare").columns, side)) for side in (1, 2))
+    first, second = (members.select(suffixed(members.columns, side)) for side in (1, 2))
     rare = members.select("family", F.explode("rare").alias("edit"), "group")
     pairs = (
         rare.toDF("family", "edit", "group1")

@@ -68,8 +68,8 @@ class Matcher:
     sets without copies can be missed. If ``spanning``, links may be left out between groups that a
     chain of other links connects. With ``shortlist``, a link may be left out if, for either set,
     that many records are more similar than the other, or as similar and with a smaller id. If
-    ``counting``, families of near copies are set apart to be counted. With ``pigeonholes``, sets are
-    not filed under prefixes, so their tokens need not be rarest first.
+    ``counting``, families of near copies are set apart to be counted. With ``pigeonholes``, sets
+    are not filed under prefixes, so their tokens need not be rarest first.
     """
 
     measure: Measure
@@ -149,7 +149,9 @@ class Matcher:
         stars = materialize(self._verify(stars, groups).select("group1", "group2")).frame
         return weak_labels(stars.toDF("src", "dst")).toDF("group", "family"), stars
 
-    def _meetings_across(self, entries: DataFrame, families: DataFrame, crowds: Stored) -> DataFrame:
+    def _meetings_across(
+        self, entries: DataFrame, families: DataFrame, crowds: Stored
+    ) -> DataFrame:
         """``_meetings`` without those within the largest of the ``families`` under each token."""
         entries = materialize(entries.join(families, "group", "left")).frame
         largest = entries.dropna(subset="family").groupBy("token", "family").count()
@@ -179,7 +181,8 @@ class Matcher:
         families = members.select("group", "family")
         pairs = self._candidates(self._meetings_across(entries, families, crowds))
         for side in (1, 2):
-            pairs = pairs.join(families.select(suffixed(families.columns, side)), f"group{side}", "left")
+            own = families.select(suffixed(families.columns, side))
+            pairs = pairs.join(own, f"group{side}", "left")
         counted = (F.col("family1") == F.col("family2")).eqNullSafe(True)
         return pairs.where(~counted).select("group1", "group2"), members
 

@@ -51,11 +51,12 @@ def pigeonhole_candidates(groups: DataFrame, measure: Measure) -> DataFrame:
 
 
 def meetings(groups: DataFrame, measure: Measure) -> DataFrame:
-    """One row per key that two sets share, the first as the smaller and the second as the larger."""
+    """One row per key that two sets share, the first in the role of the smaller."""
     size, level = F.col("size"), F.col("level")
-    smallest, largest = F.ceil(size * measure.threshold - _SLACK), F.floor(size / measure.threshold + _SLACK)
+    smallest = F.ceil(size * measure.threshold - _SLACK)
+    largest = F.floor(size / measure.threshold + _SLACK)
     levels = F.sequence(_level(measure, size + smallest), _level(measure, size + largest))
-    hashes = F.transform("tokens", lambda token: F.shiftrightunsigned(F.xxhash64(token), 64 - _HASH_BITS))
+    hashes = F.transform("tokens", lambda token: F.xxhash64(token).bitwiseAND(2**_HASH_BITS - 1))
     hashed = groups.select(*_SUMMARY, F.sort_array(hashes).alias("hashes"))
     entries = materialize(_entries(hashed.withColumn("level", F.explode(levels)))).frame
 
@@ -85,9 +86,10 @@ def _entries(sets: DataFrame) -> DataFrame:
         lambda stop, run: F.slice(hashes, bounds[run] + 1, stop - bounds[run]),
     )
     doubled = F.transform(hashes, lambda value: F.array(value, value))
+    parts = F.when(level == 0, doubled).otherwise(runs)
     return (
         sets.withColumn("bounds", changes)
-        .select(*_SUMMARY, level, F.explode(F.when(level == 0, doubled).otherwise(runs)).alias("part"))
+        .select(*_SUMMARY, level, F.explode(parts).alias("part"))
         .select("*", F.posexplode(part).alias("place", "one"))
         .withColumn("other", F.explode(F.slice(part, 1, F.col("place"))))
         .select(*_SUMMARY, level, F.xxhash64(level, "one", "other").alias("key"))

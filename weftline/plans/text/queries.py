@@ -101,7 +101,7 @@ def term_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recurring_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The phrases of any length in five lines or more, unless a longer one is in all those lines."""
+    """The phrases of any length in five lines or more, unless a longer one is in all of those."""
     return phrases.recurring_phrases(_each_line_once(_corpus(spark, data_dir)), min_lines=5)
 
 

@@ -31,7 +31,8 @@ class BucketedTable(VersionedTable):
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows whose key is in that column of ``keys``, which are read twice."""
-        keys, head = keys.select(F.col(self._key).cast(self.schema[self._key].dataType)), self.head()
+        keys = keys.select(F.col(self._key).cast(self.schema[self._key].dataType))
+        head = self.head()
         if not head.parts:
             return self.read()
         # Bucket counts are powers of two, so a key's finest bucket tells all its coarser ones.
