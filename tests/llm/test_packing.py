@@ -55,7 +55,7 @@ def encoders(request):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text("  \n\t\x1c\x85\xa0'stlLa1.,é日😀") | st.none(), min_size=1, max_size=20))
+@given(st.lists(st.text("  \n\t\x1c\x85\xa0'stlLa1.,é×÷ж日😀") | st.none(), min_size=1, max_size=20))
 def test_encoding_by_phrases_equals_encoding_whole_texts(encoders, texts):
     whole, by_phrases = encoders
     ((ids, sizes),) = by_phrases.encode(pa.array(texts, pa.string()))

@@ -19,6 +19,9 @@ BATCH_BYTES = 2**25
 # The amount of phrases in one call of the library, whose results are bulky.
 _CALL_BYTES = 2**16
 
+# The most phrases that are handed to the library as one text.
+_JOINED_PHRASES = 64
+
 
 def load_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Tokenizer:
     """Read a tokenizer file. ``folder`` defaults to ``$TOKENIZER_DIR``."""
@@ -28,16 +31,27 @@ def load_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 def _phrase_starts(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Marks places that byte-level splitting never joins across, whatever surrounds them.
 
-    These are white space after visible ASCII, a space before visible ASCII of the same text, and a
-    comma or full stop after an ASCII letter.
+    These are a space or line feed beside a visible character of the same text, a visible character
+    after a line feed, and a comma or full stop after a letter. Only ASCII and the two-byte Latin
+    and Cyrillic letters are recognized; other scripts merely make longer phrases.
     """
-    visible = (codes > 0x20) & (codes < 0x7F)
-    space = codes == 0x20
-    starts = np.roll(visible, 1) & (space | (codes == 0x0A))
-    letter = ((codes | 0x20) >= ord("a")) & ((codes | 0x20) <= ord("z"))
+    leads = ((codes >= 0xC3) & (codes <= 0xC9)) | ((codes | 1) == 0xD1)
+    # The signs for times and divided by lie among the Latin letters.
+    leads &= (codes != 0xC3) | ((np.roll(codes, -1) | 0x20) != 0xB7)
+    letter = ((codes | 0x20) >= ord("a")) & ((codes | 0x20) <= ord("z")) | leads | np.roll(leads, 1)
+    visible = ((codes > 0x20) & (codes < 0x7F)) | letter
+    feed = codes == ord("\n")
+    blank = feed | (codes == ord(" "))
+    starts = (np.roll(visible, 1) & blank) | (np.roll(feed, 1) & visible)
     starts |= np.roll(letter, 1) & ((codes == ord(",")) | (codes == ord(".")))
     visible[bounds] = False
-    return starts | (space & np.roll(visible, -1))
+    return starts | (blank & np.roll(visible, -1))
+
+
+def _strings(buffer: bytes, cuts: np.ndarray) -> pa.Array:
+    """The parts of ``buffer`` between consecutive ``cuts``."""
+    bounds = pa.py_buffer(cuts.astype(np.int32))
+    return pa.StringArray.from_buffers(len(cuts) - 1, bounds, pa.py_buffer(buffer))
 
 
 class Encoder:
@@ -50,13 +64,18 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
+        splitter, vocabulary = self._tokenizer.pre_tokenizer, self._tokenizer.get_vocab()
         self._splits_by_bytes = (
             self._tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and vocabulary.keys() >= set(splitter.alphabet())
+            and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         )
+        # A byte-level vocabulary spells each byte as one character.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For a few texts at a time: their ids end to end, and how many each text has."""
@@ -68,7 +87,8 @@ class Encoder:
         phrases = pa.chunked_array(parts).dictionary_encode().combine_chunks()
         del parts
         pa.default_memory_pool().release_unused()
-        ids, places = self._encode_each(phrases.dictionary), phrases.indices
+        encode = self._encode_joined if self._splits_by_bytes else self._encode_each
+        ids, places = encode(phrases.dictionary), phrases.indices
         for n_phrases in counts:
             taken = ids.take(places[: n_phrases.sum()])
             places = places[n_phrases.sum() :]
@@ -81,9 +101,23 @@ class Encoder:
         codes = np.frombuffer(buffer, np.uint8)
         starts = _phrase_starts(codes, bounds) & self._splits_by_bytes
         starts[bounds] = True
-        cuts = np.flatnonzero(starts).astype(np.int32)
-        phrases = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, buffer)))
-        return phrases, np.diff(np.searchsorted(cuts, bounds))
+        cuts = np.flatnonzero(starts)
+        return _strings(buffer, cuts), np.diff(np.searchsorted(cuts, bounds))
+
+    def _encode_joined(self, phrases: pa.Array) -> pa.ListArray:
+        """Like ``_encode_each``, but phrases that cannot run together share one text.
+
+        The library's cost is largely per text. The tokens' lengths tell where each phrase ends.
+        """
+        whole = pa.ListArray.from_arrays([0, len(phrases)], phrases.cast(pa.binary()))
+        buffer = pc.binary_join(whole, b"")[0].as_py() + b" "
+        bounds = offsets_of(np.asarray(pc.binary_length(phrases)))
+        apart = _phrase_starts(np.frombuffer(buffer, np.uint8), bounds)[bounds]
+        apart &= np.frombuffer(buffer, np.uint8)[bounds] == ord(" ")
+        apart[::_JOINED_PHRASES] = apart[-1] = False
+        ids = self._encode_each(_strings(buffer, bounds[~apart])).flatten()
+        ends = offsets_of(self._token_bytes[ids])
+        return pa.ListArray.from_arrays(np.searchsorted(ends, bounds).astype(np.int32), ids)
 
     def _encode_each(self, phrases: pa.Array) -> pa.ListArray:
         kind, parts = pa.list_(pa.int32()), []
