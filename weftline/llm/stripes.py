@@ -6,6 +6,7 @@ prefix's own count, since the end of a piece and all rare words are counted unde
 
 There is one pass per length of prefix. Each pass knows from the one before which phrases may be
 frequent, and so sends few others, and which prefixes are so hot that their stripes need slicing.
+A stripe crosses the shuffle as one text, such as ``cat:3 dog``, which is far smaller than a map.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftline.llm.arrays import factorize, offsets_of, places_within, runs_of, scramble
+from weftline.llm.arrays import factorize, nest, places_within, runs_of, scramble
 from weftline.llm.batches import Columns, map_batches, pieces, text_pieces
 from weftline.llm.corpus import store
 from weftline.llm.words import Words
@@ -80,7 +81,7 @@ def count_stripes(texts: DataFrame, max_words: int, min_count: int) -> list[Data
     texts = texts.select("lang", F.xxhash64("lang").alias("salt"), "text")
     n_slices = max(VOCABULARY_SLICES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     prefixes = _Prefixes(0, np.array([-1]), pd.Index([], dtype="int64"), np.array([n_slices]))
-    schema = "lang string, prefix string, slice int, counts map<string, int>"
+    schema = "lang string, prefix string, slice int, counts string"
 
     levels, partitioning = [], _STRIPE_KEY
     for length in range(max_words):
@@ -117,8 +118,11 @@ def _merged(stripes: DataFrame, min_count: int) -> DataFrame:
     """Add up stripes that are already partitioned by their key, which takes no further shuffle."""
     count = F.sum("count").alias("count")
     word_or_rest = F.when(F.col("count") >= min_count, F.col("word")).otherwise(REST)
+    entry = F.col("entry")
+    stated = F.when(entry.contains(":"), F.substring_index(entry, ":", -1).cast("int"))
     return (
-        _entries(stripes)
+        stripes.select(*_STRIPE_KEY, F.explode(F.split("counts", " ")).alias("entry"))
+        .withColumns({"word": F.substring_index(entry, ":", 1), "count": stated.otherwise(1)})
         .groupBy(*_STRIPE_KEY, "word")
         .agg(count)
         .groupBy(*_STRIPE_KEY, word_or_rest.alias("word"))
@@ -185,7 +189,7 @@ def _stripes_of(texts: Sequence[bytes], salt: np.int64, prefixes: _Prefixes) ->
     next_keys = np.append(words.hashes.view(np.int64), 0)[nexts]
 
     entries, distinct = factorize(keys[starts] + next_keys)
-    samples = np.empty(len(distinct), dtype=np.int64)
+    counts, samples = np.bincount(entries), np.empty(len(distinct), dtype=np.int64)
     samples[entries] = np.arange(len(entries))
     slices = next_keys[samples] % prefixes.slices_of(keys[starts[samples]])
     stripes = keys[starts[samples]] + slices
@@ -202,9 +206,12 @@ def _stripes_of(texts: Sequence[bytes], salt: np.int64, prefixes: _Prefixes) ->
     return {
         "prefix": pc.binary_join_element_wise(*spelled, " ") if length else [""] * len(firsts),
         "slice": slices[order[firsts]],
-        "counts": pa.MapArray.from_arrays(
-            offsets_of(n_entries).astype(np.int32),
-            spellings.take(2 * nexts[samples]),
-            np.bincount(entries)[order].astype(np.int32),
-        ),
+        "counts": _as_texts(spellings.take(2 * nexts[samples]), counts[order], n_entries),
     }
+
+
+def _as_texts(words: pa.Array, counts: np.ndarray, n_entries: np.ndarray) -> pa.Array:
+    """Consecutive groups of entries, each as one text. No word holds a space or a colon."""
+    stated = pa.array(counts, mask=counts == 1).cast(pa.string())
+    suffixes = pc.binary_join_element_wise("", stated, ":").fill_null("")
+    return pc.binary_join(nest(pc.binary_join_element_wise(words, suffixes, ""), n_entries), " ")
