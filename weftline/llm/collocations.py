@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weftline.functions.numbers import quotient
 from weftline.llm.corpus import join_stored, store
 from weftline.llm.stripes import count_stripes, extensions, summaries
-from weftline.operators.ranking import top_per_group
+from weftline.operators.ranking import global_rank
 from weftline.sources.scratch import Stored
 
 # The score of a phrase whose parts never occur apart.
@@ -55,10 +55,16 @@ def find_collocations(
 
 
 def best_collocations(collocations: DataFrame, k: int) -> DataFrame:
-    """Each language's first ``k`` by score, then count, then phrase, with a ``rank`` from 1."""
-    best = top_per_group(collocations, ["lang"], [F.desc("score"), F.desc("count"), "phrase"], k)
-    others = collocations.drop("lang").columns
-    return best.select("lang", F.col("place").cast("long").alias("rank"), *others)
+    """Each language's first ``k`` by score, then count, then phrase, with a ``rank`` from 1.
+
+    All rows are numbered by one range sort, so a dominant language is spread over many tasks.
+    """
+    order = ["lang", F.desc("score"), F.desc("count"), "phrase"]
+    numbered = global_rank(collocations, order, "_number")
+    firsts = store(numbered.groupBy("lang").agg(F.min("_number").alias("_first")))
+    rank = (F.col("_number") - F.col("_first") + 1).alias("rank")
+    ranked = join_stored(numbered, firsts, "lang", by=["_number"])
+    return ranked.select("lang", rank, *collocations.drop("lang").columns).where(F.col("rank") <= k)
 
 
 def _whole_phrases(stripes: DataFrame, prefixes: DataFrame, fragment_percent: int) -> DataFrame:
