@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm.corpora import ODD_ROWS, assert_extras_untouched, documents, in_corpus_order, prose
 from weftline.llm.line_dedup import remove_repeated_lines
 from weftline.llm.queries import line_dedup, read_table
@@ -62,10 +62,10 @@ def test_a_very_long_copy_is_deleted_whole(spark):
     assert_rows(result.select("doc_id", "text"), [(1, text), (2, "new")])
 
 
-def test_sample_documents_need_no_python(spark, small_dir):
+def test_sample_documents_need_no_python(spark, small_dir, plans):
     result = line_dedup(spark, small_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "Arrow" not in plan
+    assert plans
+    assert not any("Python" in plan or "Arrow" in plan for plan in [*plans, plan_of(result)])
     assert_rows(result, brute_force(read_table(spark, small_dir), 3))
 
 

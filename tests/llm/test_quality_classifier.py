@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -11,6 +12,62 @@ from weftline.llm.queries import document_quality, read_table
 from weftline.llm.site_priors import classify_with_sites, site_of, with_site_rates
 
 
+def moment_estimates(rows):
+    """The global rate and the variances of hosts, paths and documents, from plain lists."""
+    hosts = defaultdict(lambda: defaultdict(list))
+    for host, path, chance in rows:
+        hosts[host][path].append(chance)
+    hosts = [list(paths.values()) for paths in hosts.values()]
+    paths = [path for host in hosts for path in host]
+    noise = sum(np.var(path) * len(path) for path in paths) / (len(rows) - len(paths))
+
+    def spread(means, weights, unit):
+        squares = np.dot(weights, (means - np.average(means, weights=weights)) ** 2)
+        return squares - unit * (len(means) - 1), weights.sum() - weights @ weights / weights.sum()
+
+    means = [np.array([np.mean(path) for path in host]) for host in hosts]
+    sizes = [np.array([len(path) for path in host]) for host in hosts]
+    within = np.sum([spread(*host, noise) for host in zip(means, sizes, strict=True)], axis=0)
+    of_paths = within[0] / within[1]
+    precisions = [1 / (of_paths + noise / size) for size in sizes]
+    rates = np.array([np.average(m, weights=p) for m, p in zip(means, precisions, strict=True)])
+    weights = np.array([precision.sum() for precision in precisions])
+    of_hosts = np.divide(*spread(rates, weights, 1))
+    return np.average(rates, weights=weights), of_hosts, of_paths, noise
+
+
+def test_site_rates_equal_the_gaussian_posterior_given_all_other_rows(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for host in range(8):
+        host_rate = rng.normal(0.5, 0.2)
+        for path in range(3 * host, 3 * host + rng.integers(1, 4)):
+            chances = rng.normal(rng.normal(host_rate, 0.1), 0.05, size=rng.integers(1, 6))
+            rows += [(host, path, chance) for chance in chances.tolist()]
+    rate, of_hosts, of_paths, noise = moment_estimates(rows)
+    assert min(of_hosts, of_paths) > 0
+
+    hosts, paths, chances = np.array(rows).T
+    by_host = of_hosts * (hosts[:, None] == hosts)
+    by_path = by_host + of_paths * (paths[:, None] == paths)
+    expected = []
+    for doc in range(len(rows)):
+        others = np.arange(len(rows)) != doc
+        covariance = by_path[others][:, others] + noise * np.eye(len(rows) - 1)
+        pull = np.linalg.solve(covariance, chances[others] - rate)
+        expected.append((doc, *(rate + level[doc, others] @ pull for level in (by_host, by_path))))
+
+    keyed = [(doc, 0, *row) for doc, row in enumerate(rows)]
+    frame = spark.createDataFrame(keyed, ["doc", "digest", "host", "path", "chance"])
+    assert_rows(with_site_rates(frame).select("doc", "host_rate", "path_rate"), expected)
+
+
+def test_tied_labels_count_as_positive(spark):
+    corpus = documents(spark, [(1, "judged twice", "a")])
+    labels = spark.createDataFrame([(1, 0), (1, 1)], "doc_id long, label int")
+    assert train_classifier(corpus, labels).prior_log_odds > 0
+
+
 def test_site_rates_beat_both_the_raw_means_and_the_global_mean(spark, either_plan):
     rng = np.random.default_rng(11)
     rows, truth, raw = [], {}, {}
