@@ -1,54 +1,159 @@
-"""Core numbers by local estimates (Montresor, De Pellegrini and Miorandi, 2013)."""
+"""Core numbers by local estimates (Montresor, De Pellegrini and Miorandi, 2013).
+
+An estimate starts at the number of neighbors, and falls to the largest k such that k neighbors have
+estimates of k or more, until none falls. The work has three phases:
+
+1. At first most estimates fall, so all are sent over all edges.
+2. Then every node keeps a *tally* of its neighbors' estimates in place. Only the nodes that have
+   fallen since send corrections, and only their neighbors count again.
+3. Once nothing falls but from 2 to 1, all that is left is to strip off the trees that hang on the
+   graph. Each chain goes in one piece, so their depth hardly matters.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weftline.operators.graph.components import weak_labels
 from weftline.operators.graph.edges import symmetric_links
 from weftline.operators.graph.layout import Graph, Walk
+from weftline.operators.skew import balanced_join
 from weftline.settings import STEPS_PER_JOB
-from weftline.sources.scratch import materialize
+from weftline.sources.scratch import Stored, materialize
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(node, n_neighbors, core)`` for every node; direction, repeats and self-loops are ignored.
 
     ``core`` is the largest k for which the node is in a group whose members all have k neighbors
-    inside it. An estimate starts at the number of neighbors, and falls to the largest k such that k
-    neighbors have estimates of k or more, until none falls. All layers are peeled at once.
+    inside it. Edges with a null end are skipped.
     """
     graph = Graph(symmetric_links(edges))
-    n_neighbors = F.count_if(F.col("src") != F.col("dst"))
-    degrees = graph.edges.groupBy(F.col("src").alias("node")).agg(n_neighbors.alias("core"))
-    degrees = estimates = materialize(degrees, n_fallen=F.count("*"))
+    n_neighbors = F.count_if(F.col("src") != F.col("dst")).alias("n_neighbors")
+    degrees = materialize(graph.edges.groupBy(F.col("src").alias("node")).agg(n_neighbors)).frame
     with graph.walk() as walk:
-        while estimates.metrics["n_fallen"]:
-            earlier, lowered = estimates, estimates.frame
-            for _ in range(STEPS_PER_JOB.of(edges.sparkSession)):
-                lowered = _lower(walk, lowered.select("node", "core"))
-            estimates = materialize(lowered, n_fallen=F.count_if("fallen"))
-            if earlier is not degrees:
-                earlier.discard()
+        estimates, fell_from = _lower_all(walk, degrees.toDF("node", "core"))
+        while fell_from > 2:
+            estimates, fell_from = _lower_near_falls(walk, estimates, budget=graph.n_edges)
+
+    cores, core = estimates.frame.select("node", "core"), F.col("core")
+    if fell_from:
+        cores = cores.join(_off_trees(graph, cores), "node", "left")
+        core = F.when((core == 2) & F.col("off_trees").isNull(), 1).otherwise(core)
     graph.discard()
-    cores = estimates.frame.select("node", F.col("core").cast("int"))
-    return degrees.frame.toDF("node", "n_neighbors").join(cores, "node")
+    return degrees.join(cores, "node").select(*degrees.columns, core.cast("int").alias("core"))
+
 
+def _lower_all(walk: Walk, estimates: DataFrame) -> tuple[Stored, int]:
+    """One job of steps over all edges. Also returns the highest estimate that the last lowered."""
+    for _ in range(STEPS_PER_JOB.of(estimates.sparkSession)):
+        tallies = _tallies(walk, estimates, core=1)
+        estimates = tallies.select("node", "earlier", _supported(F.col("tally")))
+    stored = materialize(estimates, fell_from=_highest_fall())
+    return stored, stored.metrics["fell_from"]
 
-def _lower(walk: Walk, estimates: DataFrame) -> DataFrame:
-    """One step. Equal estimates are counted before the shuffle, so a hub receives few rows."""
-    core, stay = F.col("core"), F.col("stay")
-    at_least_as_high = Window.partitionBy("node").orderBy(F.desc("core"))
+
+def _lower_near_falls(walk: Walk, estimates: Stored, budget: int) -> tuple[Stored, int]:
+    """Like ``_lower_all``, but count all tallies once and then send only corrections to them.
+
+    Corrections pile up, so this returns when they have crossed ``budget`` edges in all.
+    """
+    tallies = _tallies(walk, estimates.frame, core=1)
+    tallies = tallies.withColumnsRenamed({"earlier": "counted_as", "tally": "counted"})
+    tallies = walk.cache(tallies.sortWithinPartitions("node"))
+    kept = "node", "n_votes", "counted_as"
+    has_fallen = F.col("core") < F.col("counted_as")
+    earlier = F.coalesce("earlier", "counted_as").alias("earlier")
+
+    fallen, stored = tallies.select(*kept, _supported(F.col("counted"))).where(has_fallen), None
+    n_steps = STEPS_PER_JOB.of(tallies.sparkSession)
+    while stored is None or (stored.metrics["fell_from"] > 2 and budget > 0):
+        for _ in range(n_steps):
+            corrections = _tallies(walk, fallen, core=1, counted_as=-1).drop("n_votes")
+            touched = corrections.join(tallies.hint("merge"), "node")
+            fallen = touched.select(*kept, earlier, _supported(F.concat("counted", "tally")))
+            fallen = fallen.where(has_fallen)
+        replaced = stored
+        stored = materialize(fallen, fell_from=_highest_fall(), n_votes=F.sum("n_votes"))
+        if replaced:
+            replaced.discard()
+        fallen = stored.frame
+        budget -= n_steps * (stored.metrics["n_votes"] or 0)
+
+    both = estimates.frame.select("node", "core").union(fallen.select("node", "core"))
+    lowered = materialize(both.groupBy("node").agg(F.min("core").alias("core")))
+    tallies.unpersist()
+    estimates.discard()
+    stored.discard()
+    return lowered, stored.metrics["fell_from"]
+
+
+def _tallies(walk: Walk, senders: DataFrame, **votes: int) -> DataFrame:
+    """``(node, tally, n_votes, earlier)`` for the ``senders`` and their neighbors.
+
+    Each sender gives each neighbor so many ``votes`` for the value of each named column. Equal
+    values are added up first, so a hub receives few rows. ``earlier`` is a sender's own ``core``.
+    """
+    is_neighbor = (F.col("node") != F.col("dst")).cast("long")
+    ballots = [
+        F.struct(F.col(name).alias("level"), (n * is_neighbor).alias("votes"))
+        for name, n in votes.items()
+    ]
+    own = F.when(F.col("stay"), F.col("core")).alias("earlier")
+    sent = walk.follow(senders).select("dst", own, F.inline(F.array(*ballots)))
+    entry = F.struct((-F.col("level")).alias("depth"), "votes")
+    earlier = F.max("earlier").alias("earlier")
     return (
-        walk.follow(estimates)
-        .groupBy(F.col("dst"), core)
-        .agg(F.count_if(F.col("node") != F.col("dst")).alias("votes"), F.max(stay).alias("own"))
-        .withColumnRenamed("dst", "node")
-        .withColumn("support", F.sum("votes").over(at_least_as_high))
+        walk.gather(sent.withColumnRenamed("dst", "node"), "level")
+        .agg(F.sum("votes").alias("votes"), earlier)
         .groupBy("node")
-        .agg(
-            F.max(F.least(core, F.col("support"))).alias("core"),
-            F.max(F.when(F.col("own"), core)).alias("earlier"),
-        )
-        .select("node", core, (core < F.col("earlier")).alias("fallen"))
+        .agg(F.collect_list(entry).alias("tally"), F.sum("votes").alias("n_votes"), earlier)
     )
+
+
+def _supported(tally: Column) -> Column:
+    """``core``: the largest k with k votes for levels of k or more.
+
+    The highest level sorts first, and within a level the votes that are taken back.
+    """
+
+    def add(so_far: Column, entry: Column) -> Column:
+        votes = so_far["votes"] + entry["votes"]
+        best = F.greatest(so_far["best"], F.least(-entry["depth"], votes))
+        return F.struct(votes.alias("votes"), best.alias("best"))
+
+    start = F.struct(F.lit(0), F.lit(0)).cast("struct<votes: long, best: long>")
+    return F.aggregate(F.sort_array(tally), start, add)["best"].alias("core")
+
+
+def _highest_fall() -> Column:
+    return F.zeroifnull(F.max(F.when(F.col("core") < F.col("earlier"), F.col("earlier"))))
+
+
+def _off_trees(graph: Graph, estimates: DataFrame) -> DataFrame:
+    """``(node, off_trees)`` for the nodes with estimate 2 that lie on a cycle or between two.
+
+    A round removes each chain that ends in a tip, which at least halves the number of tips.
+    """
+    src, dst, n_links = F.col("src"), F.col("dst"), F.col("n_links")
+    undecided = (src != dst) & (F.col("src_core") == 2) & (F.col("dst_core") >= 2)
+    links = materialize(graph.with_end_values(estimates).where(undecided).select(src, dst))
+    beside = F.array(src, F.min(dst), F.max(dst)).alias("beside")
+    while True:
+        nodes = links.frame.groupBy(src).agg(F.count("*").alias("n_links"), beside)
+        thin = materialize(nodes.where(n_links <= 2), n_tips=F.count_if(n_links == 1))
+        if not thin.metrics["n_tips"]:
+            return nodes.select(src.alias("node"), F.lit(True).alias("off_trees"))
+
+        chains = thin.frame.select(src, F.explode("beside").alias("dst"))
+        members = thin.frame.select(src.alias("dst"))
+        chains = weak_labels(graph.hubs.join(chains, members, "dst", "left_semi", by=["src"]))
+        tips = thin.frame.where(n_links == 1).select(src.alias("node"))
+        loose = chains.join(tips, "node").select("label")
+        gone = balanced_join(chains, loose, "label", "left_semi", by=["node"]).select("node")
+        left = graph.hubs.join(links.frame, gone.toDF("src"), "src", "left_anti", by=["dst"])
+        left = materialize(graph.hubs.join(left, gone.toDF("dst"), "dst", "left_anti", by=["src"]))
+        links.discard()
+        thin.discard()
+        links = left
