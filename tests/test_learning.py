@@ -99,8 +99,19 @@ def test_the_matcher_ranks_held_out_pairs_without_seeing_their_verdicts(spark):
     assert all(0 < value < 1 for _, _, value in scored(reports[150:]))
 
 
+def overlapping_directories():
+    """Four long lists of pages that differ in popularity, and readers of any few of the lists."""
+    rng = random.Random(7)
+    lists, pages = range(700, 704), range(1_000, 1_200)
+    links = [(each, page) for each in lists for page in rng.sample(pages, rng.randrange(60, 90))]
+    for reader in range(800, 840):
+        read = rng.sample(lists, rng.randint(1, 4)) + rng.sample(pages, rng.randrange(3))
+        links += [(reader, page) for page in read]
+    return [*links, (1_000, 800), (700, 801)]
+
+
 def test_suggestions_are_the_best_of_all_missing_links(spark, either_way):
-    links = sorted(set(usable(link_graph(seed=3))))
+    links = sorted({*usable(link_graph(seed=3)), *overlapping_directories()})
     targets, sources = targets_of(links), targets_of(flipped(links))
     model = link_prediction.UNTRAINED_MODEL
 
@@ -134,6 +145,21 @@ def test_a_huge_directory_counts_without_being_listed_for_each_of_its_readers(sp
     assert (1, 1_999) in {(row.src, row.dst) for row in missing}
 
 
+def test_several_huge_directories_are_ranked_once_for_all_their_readers(spark):
+    readers = range(10, 110)
+    listed = {0: range(1_000, 2_001), 1: range(2_000, 3_000), 2: range(3_000, 3_900)}
+    links = [(reader, page) for reader in readers for page in listed if page < 2 or reader % 2]
+    links += [(page, dst) for page, ends in listed.items() for dst in ends]
+    links += [(fan, dst) for fan in (5, 6) for dst in [*range(1_000, 1_050), *range(2_900, 2_950)]]
+    table = frame(spark, EDGES, links)
+    missing = link_prediction.missing_links(table, 3, table.limit(0))
+    missing = missing.where("src BETWEEN 10 AND 109").collect()
+    assert len(missing) < 30 * len(readers)
+    weight = math.ceil(1e6 * math.log1p(8 / 1_000)) / 1e6
+    of_second = [(row.src, row.recommended) for row in missing if row.dst == 2_900]
+    assert_rows(of_second, [(reader, math.log1p(weight)) for reader in readers])
+
+
 def test_learned_suggestions_find_links_that_were_held_out(spark):
     rng = random.Random(1)
     sites = [range(start, start + 8) for start in range(0, 320, 8)]
