@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_rows
-from weftline.llm import graph_search
+from weftline.llm import graph_search, nn_descent
 from weftline.llm.graph_search import nearest_neighbors
 from weftline.llm.neighbor_lists import BLOCK_VALUES
 from weftline.llm.nn_descent import build_graph
@@ -53,6 +53,23 @@ def test_new_queries_cross_blocks_clusters_and_a_flood_of_copies(spark):
         assert recall(result, brute_force(rows, queries, 10)) >= 0.95
 
 
+def test_a_vector_travels_to_few_blocks_and_only_for_changed_circles(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    centers = 10 * rng.normal(size=(20, 12))
+    points = (centers[rng.integers(20, size=800)] + rng.normal(size=(800, 12))).tolist()
+    n_visits, visits = [], nn_descent._visits
+
+    def counted(circles):
+        n_visits.append(visits(circles).count())
+        return visits(circles)
+
+    monkeypatch.setattr(nn_descent, "_visits", counted)
+    with overridden(spark, {BLOCK_VALUES.key: 2_400}):
+        graph = build_graph(vectors(spark, list(enumerate(points))), degree=8, tolerance=0)
+    assert graph.blocks.count == 8
+    assert n_visits[3] < 2.5 * len(points) and n_visits[-1] < len(points)
+
+
 def test_a_search_that_finds_too_little_is_widened_or_made_exact(spark, monkeypatch):
     rows = [(n, [n + 1.0, 1.0]) for n in range(100)]
     queries = [(500, [1.0, 0.0]), (501, [-1.0, 0.0])]

@@ -71,7 +71,7 @@ def nearest_neighbors(
     query whose vector is in the graph also starts at that node.
 
     While a sample of ``n_probes`` queries has found less than ``min_recall`` of its nearest
-    distinct vectors, all queries are searched again with a beam twice as wide. Beyond
+    distinct vectors, all beams are made twice as wide and go on from the nodes they hold. Beyond
     ``MAX_BEAM_WIDTH`` the graph is of no use to them, and they get their exact neighbors.
 
     Queries are cleaned like the rows of ``build_graph``. One that takes no part has no rows, and if
@@ -87,19 +87,25 @@ def nearest_neighbors(
     while n_entries < graph.n_nodes:
         if measure_recall(graph, beams.frame, k + skip_own_id, n_probes) >= min_recall:
             break
-        beams.discard()
         if 2 * width > MAX_BEAM_WIDTH:
+            beams.discard()
             beams = _scan(graph, asked, k + 1)
             break
         width, n_entries = 2 * width, 2 * n_entries
-        beams = _search(graph, asked, width, n_entries)
+        narrower, beams = beams, _search(graph, asked, width, n_entries, beams)
+        narrower.discard()
 
     found = beams.frame.join(asked.frame.select("owner", F.col("id").alias("query_id")), "owner")
     return _nearest_rows(found, graph, k, skip_own_id)
 
 
-def _search(graph: NeighborGraph, asked: Stored, width: int, n_entries: int) -> Stored:
-    """The final beams of the queries, as neighbor lists of ``width`` places."""
+def _search(
+    graph: NeighborGraph, asked: Stored, width: int, n_entries: int, narrower: Stored | None = None
+) -> Stored:
+    """The final beams of the queries, as neighbor lists of ``width`` places.
+
+    They start as the ``narrower`` beams, if given, whose links may now find room.
+    """
     blocks = blocks_for(asked, graph.blocks.width, 3 * width)
     n_nodes, n_spread = F.lit(graph.n_nodes).cast("long"), F.lit(n_entries)
     spread = F.transform(indexes(n_spread), lambda index: quotient(index * n_nodes, n_spread))
@@ -108,6 +114,10 @@ def _search(graph: NeighborGraph, asked: Stored, width: int, n_entries: int) ->
     ahead = starts.select("owner", F.array_compact(F.array_append(entries, F.col("node"))))
 
     beams, stored = empty_lists(asked.frame), None
+    if narrower:
+        beams, onward = narrower.frame, _follow_links(narrower, F.col("neighbors"), graph)
+        ahead = _merged_links(ahead.union(onward).toDF("owner", "links"))
+    fresh = F.filter("neighbors", lambda _, place: F.col("fresh")[place])
     while stored is None or stored.metrics["n_fresh"]:
         requests = _requests(beams, ahead.toDF("owner", "ahead"), graph.blocks, width)
         requests = store(requests, largest=_most_load(graph.blocks, asked.rows))
@@ -117,7 +127,7 @@ def _search(graph: NeighborGraph, asked: Stored, width: int, n_entries: int) ->
             table.discard()
         beams = stored.frame
         if stored.metrics["n_fresh"]:
-            ahead = _follow_links(stored, graph)
+            ahead = _follow_links(stored, fresh, graph)
     return stored
 
 
@@ -145,17 +155,19 @@ def _scan(graph: NeighborGraph, asked: Stored, width: int) -> Stored:
     return improve(empty_lists(asked.frame), offers, shares, width)
 
 
-def _follow_links(beams: Stored, graph: NeighborGraph) -> DataFrame:
-    """``(owner, ahead)``: the links of each beam's fresh nodes.
+def _follow_links(beams: Stored, nodes: Column, graph: NeighborGraph) -> DataFrame:
+    """``(owner, ahead)``: the links of some ``nodes`` of each beam.
 
     A beam holds a node once, so the nodes are counted only if enough beams could make one hot.
     """
-    fresh = F.filter("neighbors", lambda _, place: F.col("fresh")[place])
-    frontier = beams.frame.select("owner", F.explode(fresh).alias("node"))
-    may_be_hot = min(beams.rows, beams.metrics["n_fresh"]) > HOT_KEY_ROWS.of(frontier.sparkSession)
+    frontier = beams.frame.select("owner", F.explode(nodes).alias("node"))
+    may_be_hot = beams.rows > HOT_KEY_ROWS.of(frontier.sparkSession)
     hubs = HotKeys.find(frontier, "node") if may_be_hot else HotKeys()
-    followed = hubs.join(frontier, graph.links, "node", by=["owner"])
-    return followed.groupBy("owner").agg(F.flatten(F.collect_list("links")))
+    return _merged_links(hubs.join(frontier, graph.links, "node", by=["owner"]))
+
+
+def _merged_links(links: DataFrame) -> DataFrame:
+    return links.groupBy("owner").agg(F.flatten(F.collect_list("links")))
 
 
 def _requests(beams: DataFrame, ahead: DataFrame, blocks: Blocks, width: int) -> DataFrame:

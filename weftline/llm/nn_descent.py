@@ -4,11 +4,16 @@ A neighbor of a neighbor is likely to be a neighbor. In each iteration a join br
 *circle*: the vectors of the nodes that it lists, and of the nearest of those that list it. The
 members of a circle are compared with each other, and a second join merges the results into their
 lists. Circles have a fixed greatest size, so a hub causes no skew. Nearness is the inner product.
+
+Three things keep the vectors' travel short. They go as *sketches* of one byte per component. The
+circles of nodes that point the same way share a block, so a sketch visits few blocks. And a circle
+without a new member asks for none.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weftline.functions.numbers import quotient
 from weftline.llm.arrays import places_within, runs_of, unnest
-from weftline.llm.batches import Columns, map_groups
+from weftline.llm.batches import Columns, map_batches, map_groups
 from weftline.llm.corpus import join_stored, store
 from weftline.llm.neighbor_lists import (
     OFFERS,
@@ -41,6 +47,11 @@ SHORTCUTS = 4
 # Circles are compared about this many pairs at a time.
 _PAIRS_AT_ONCE = 2**18
 
+# Nodes are sorted by the sides on which they lie of this many random planes.
+_PLANES = 48
+
+_MEMBERS = "array<struct<member: long, fresh: boolean>>"
+
 
 @dataclass(frozen=True)
 class NeighborGraph:
@@ -89,53 +100,84 @@ def build_graph(
         offers = _compare_within(circles, lists, blocks, degree, per_circle)
         return improve(lists, offers, blocks, degree)
 
-    start = empty_lists(nodes.frame.withColumnRenamed("node", "owner"))
-    first = lists = descend(start, _random_circles(start, nodes.rows, 2 * degree), degree)
+    start = empty_lists(_sketches(nodes.frame, nodes.rows, blocks))
+    first = lists = descend(start, _random_circles(start, nodes.rows, 2 * degree, blocks), degree)
     while lists.metrics["n_fresh"] > tolerance * degree * nodes.rows:
         earlier = lists
-        lists = descend(lists.frame, _circles(lists.frame, degree), math.ceil(degree / 4))
+        changed = _circles(lists.frame, degree).where(F.array_contains("members.fresh", True))
+        seats = changed.select("circle", "block", F.inline("members"))
+        lists = descend(lists.frame, seats, math.ceil(degree / 4))
         if earlier is not first:
             earlier.discard()
 
-    shortcuts = first.frame.select("owner", F.explode(F.slice("neighbors", 1, SHORTCUTS)))
-    links = _circles(lists.frame, degree).select("circle", "member").union(shortcuts)
-    links = store(links.groupBy("circle").agg(F.collect_set("member")).toDF("node", "links"))
+    shortcuts = first.frame.select("owner", F.slice("neighbors", 1, SHORTCUTS))
+    links = _circles(lists.frame, degree).join(shortcuts.toDF("circle", "shortcuts"), "circle")
+    links = links.select("circle", F.array_union("members.member", "shortcuts"))
+    links = store(links.toDF("node", "links"))
     first.discard()
     lists.discard()
     return NeighborGraph(members.frame, nodes.frame, links.frame, nodes.rows, blocks)
 
 
-def _random_circles(lists: DataFrame, n_nodes: int, size: int) -> DataFrame:
+def _sketches(nodes: DataFrame, n_nodes: int, blocks: Blocks) -> DataFrame:
+    """``(owner, vector)``, where a vector is ``scale`` times ``codes`` and names its ``block``.
+
+    The blocks are equally long stretches of the nodes in the order of their sides of the planes.
+    """
+
+    def sketch(batch: pa.RecordBatch) -> Iterator[Columns]:
+        matrix = blocks.matrix(batch["vector"]).astype(np.float64)
+        largest = np.abs(matrix).max(axis=1)
+        codes = np.rint(matrix / largest[:, None] * 127)
+        planes = np.random.RandomState(0).randint(-99, 100, size=(blocks.width, _PLANES))
+        yield {
+            "owner": batch["node"],
+            "codes": [row.tobytes() for row in codes.astype(np.int8)],
+            "scale": largest / 127,
+            "sides": (codes @ planes > 0) @ (1 << np.arange(_PLANES)),
+        }
+
+    sketches = map_batches(nodes, sketch, "owner long, codes binary, scale double, sides long")
+    block = quotient(F.col("place"), F.lit(n_nodes // blocks.count + 1)).cast("int").alias("block")
+    placed = global_rank(sketches, ["sides", "owner"], "place")
+    return placed.select("owner", F.struct("codes", "scale", block).alias("vector"))
+
+
+def _random_circles(lists: DataFrame, n_nodes: int, size: int, blocks: Blocks) -> DataFrame:
     n_circles = max(math.ceil(n_nodes / size), 1)
     circles = [
         F.pmod(F.xxhash64("owner", F.lit(deal)), F.lit(n_circles)) + deal * n_circles
         for deal in range(RANDOM_CIRCLES)
     ]
     chosen = lists.select(F.explode(F.array(*circles)), "owner", F.lit(True))
-    return chosen.toDF("circle", "member", "fresh")
+    return chosen.toDF("circle", "member", "fresh").withColumn("block", blocks.of("circle"))
 
 
 def _circles(lists: DataFrame, degree: int) -> DataFrame:
-    """``(circle, member, fresh)``: each node's neighbors, and the nearest nodes that list it."""
+    """``(circle, block, members)``: each node's neighbors, and the nearest nodes that list it."""
     edges = lists.select("owner", F.inline(F.arrays_zip("neighbors", "scores", "fresh")))
-    listers = top_per_group(edges, ["neighbors"], [F.desc("scores"), "owner"], degree)
-    outward = edges.select("owner", "neighbors", "fresh").toDF("circle", "member", "fresh")
-    return outward.union(listers.select("neighbors", "owner", "fresh"))
+    nearest = top_per_group(edges, ["neighbors"], [F.desc("scores"), "owner"], degree)
+    listers = nearest.groupBy("neighbors").agg(F.collect_list(F.struct("owner", "fresh")))
+    inward = F.coalesce(F.col("listers").cast(_MEMBERS), F.array().cast(_MEMBERS))
+    members = F.concat(F.arrays_zip("neighbors", "fresh").cast(_MEMBERS), inward)
+    both = lists.join(listers.toDF("owner", "listers"), "owner", "left")
+    return both.select("owner", "vector.block", members).toDF("circle", "block", "members")
+
+
+def _visits(circles: DataFrame) -> DataFrame:
+    """``(owner, block, seats)`` for each block in which a node is a member of any circles."""
+    seats = F.collect_list(2 * F.col("circle") + (~F.col("fresh")).cast("int")).alias("seats")
+    members = circles.withColumnRenamed("member", "owner").repartition("owner")
+    return members.groupBy("owner", "block").agg(seats)
 
 
 def _compare_within(
     circles: DataFrame, lists: DataFrame, blocks: Blocks, degree: int, per_circle: int
 ) -> DataFrame:
-    """Offers from the circles. A vector travels once to each block of circles that it is in."""
-    seats = F.collect_list(2 * F.col("circle") + (~F.col("fresh")).cast("int")).alias("seats")
-    visits = (
-        circles.withColumnRenamed("member", "owner")
-        .repartition("owner")
-        .groupBy("owner", blocks.of("circle"))
-        .agg(seats)
-        .join(lists.select("owner", "vector", entry_bar(degree)), "owner")
-    )
-    compare = partial(_local_join, blocks, degree, per_circle)
+    """Offers from ``(circle, block, member, fresh)``. A sketch travels once to each block."""
+    sketches = lists.select("owner", "vector.codes", "vector.scale", entry_bar(degree))
+    visits = _visits(circles).join(sketches, "owner")
+    compare = partial(_local_join, degree, per_circle)
     return map_groups(blocks.deal(visits, "block"), compare, OFFERS)
 
 
@@ -156,18 +198,21 @@ def _seating(visits: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return members, fresh
 
 
-def _local_join(blocks: Blocks, degree: int, per_circle: int, visits: pa.Table) -> Columns:
+def _local_join(degree: int, per_circle: int, visits: pa.Table) -> Columns:
     """Offer each member its ``per_circle`` nearest in each circle, if they can enter its list."""
     visits = visits.sort_by("owner")
-    owners, bars = np.asarray(visits["owner"]), np.asarray(visits["bar"])
-    matrix, (members, fresh) = blocks.matrix(visits["vector"]), _seating(visits)
+    owners, bars, scales = (np.asarray(visits[name]) for name in ("owner", "bar", "scale"))
+    codes = np.frombuffer(b"".join(np.asarray(visits["codes"])), np.int8).reshape(len(visits), -1)
+    members, fresh = _seating(visits)
     n_seats = members.shape[1]
     step = max(_PAIRS_AT_ONCE // n_seats**2, 1)
     found = []
     for start in range(0, len(members), step):
         rows, is_fresh = members[start : start + step], fresh[start : start + step]
-        vectors = matrix[rows].astype(np.float64)
+        vectors, factors = codes[rows].astype(np.float64), scales[rows]
         scores = vectors @ vectors.transpose(0, 2, 1)
+        scores *= factors[:, :, None]
+        scores *= factors[:, None, :]
         wanted = (scores >= bars[rows][:, :, None]) & (is_fresh[:, :, None] | is_fresh[:, None, :])
         wanted &= (rows[:, :, None] >= 0) & (rows[:, None, :] >= 0) & ~np.eye(n_seats, dtype=bool)
 
