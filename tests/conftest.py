@@ -45,6 +45,21 @@ def either_way(request):
         request.getfixturevalue("hot")
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """Collects the number of steps of each job of any search."""
+    advance, taken = search.Search.advance, []
+
+    def counting(running, *arguments, **metrics):
+        before = running.steps
+        improved = advance(running, *arguments, **metrics)
+        taken.append(running.steps - before)
+        return improved
+
+    monkeypatch.setattr(search.Search, "advance", counting)
+    return taken
+
+
 def sample_dir(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)

@@ -3,40 +3,24 @@
 import operator
 import random
 import re
-from itertools import chain, pairwise, product
+from itertools import chain, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.build import BIG, WEIGHTED, column, frame, road_network
+from tests.build import BIG, WEIGHTED, both_ways, column, frame, road_network, sparse_networks
 from tests.compare import assert_rows
 from weftline.errors import NegativeCycleError
 from weftline.incremental.routes import RouteTable
 from weftline.operators.graph import failures, paths, trees
 from weftline.operators.graph.chains import shortcut_edges
 from weftline.operators.graph.costs import Network
-from weftline.operators.graph.search import Search
 from weftline.settings import HOT_KEY_ROWS, STEPS_BEFORE_SHORTCUTS, overridden
 
 FOREST = "node long, parent long, hops int"
 
 
-@pytest.fixture
-def steps(monkeypatch):
-    """Collects the number of steps of each job of any search."""
-    advance, taken = Search.advance, []
-
-    def counting(search, *arguments, **metrics):
-        before = search.steps
-        improved = advance(search, *arguments, **metrics)
-        taken.append(search.steps - before)
-        return improved
-
-    monkeypatch.setattr(Search, "advance", counting)
-    return taken
-
-
 def random_routes():
     """The path to each node of a forest with many roots, a hub and a long branch."""
     rng = random.Random(2)
@@ -52,23 +36,6 @@ def forest_of(spark, routes):
     return frame(spark, FOREST, [(path[-1], (None, *path)[-2], len(path) - 1) for path in routes])
 
 
-def both_ways(nodes, weight=1.0):
-    return [edge for a, b in pairwise(nodes) for edge in ((a, b, weight), (b, a, weight))]
-
-
-def sparse_networks(n_networks):
-    """Small separate networks that are rich in chains, rings, one-way roads and dead ends."""
-    rng, edges = random.Random(5), [(1, 1, -1.0), (2, None, 1.0), (2, 3, None)]
-    for first in range(100, 100 * n_networks + 100, 100):
-        nodes = range(first, first + rng.randrange(3, 14))
-        for _ in range(rng.randrange(1, 4)):
-            stops = rng.sample(nodes, rng.randrange(2, min(len(nodes), 7) + 1))
-            stops += stops[:1] * rng.randrange(2)
-            roads = [road for road in both_ways(stops) if rng.random() < 0.85]
-            edges += [(a, b, rng.choice([0.0, 0.5, 1.0]) + b % 3 - a % 3) for a, b, _ in roads]
-    return edges
-
-
 def test_a_tour_numbers_the_routes_in_order(spark, either_way):
     routes = random_routes()
     expected = [

@@ -6,26 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.numbers import quotient
+from weftline.operators.graph.chains import Shortcuts
+from weftline.operators.graph.costs import Network, distance_label
 from weftline.operators.graph.edges import complete_links, undirected_links
 from weftline.operators.graph.layout import Graph, each_direction, side_by_side
 from weftline.operators.graph.search import Label, Search
+from weftline.settings import STEPS_BEFORE_SHORTCUTS
 from weftline.sources.scratch import materialize
 
 
 def hop_distances(edges: DataFrame, start: int | None = None) -> DataFrame:
     """``(node, hops_from, hops_to)``: the fewest links from ``start`` to each node, and back.
 
-    A count is null where there is no route. ``start`` defaults to the smallest node.
+    A count is null where there is no route. ``start`` defaults to the smallest node. A deep search
+    crosses each chain of pages, such as those of a long archive, in one step.
     """
     graph = Graph(complete_links(edges).distinct())
     is_start = F.col("node") == F.lit(graph.first_node if start is None else start)
     seeds = graph.nodes.where(is_start).select("node", F.lit(0).alias("hops"))
+    patience = STEPS_BEFORE_SHORTCUTS.of(edges.sparkSession)
     with graph.walk(two_way=True) as walk:
-        reached = Search(walk, each_direction(seeds), Label({"hops": F.col("hops") + 1})).finish()
+        search = Search(walk, each_direction(seeds), Label({"hops": F.col("hops") + 1}))
+        while not search.settled and search.steps < patience:
+            search.advance(patience - search.steps)
+        reached = search.labels() if search.settled else _finish_deep(search, graph, seeds)
     with_unreached = reached.unionByName(graph.nodes.select("node"), allowMissingColumns=True)
     return side_by_side(with_unreached, "hops", forward="hops_from", backward="hops_to")
 
 
+def _finish_deep(search: Search, graph: Graph, starts: DataFrame) -> DataFrame:
+    network = Network(graph.edges.withColumn("weight", F.lit(1.0)))
+    shortcuts = Shortcuts(network, starts)
+    if not shortcuts.save_steps():
+        return search.finish()
+    reached = search.labels().withColumn("dist", F.col("hops").cast("double"))
+    reached = reached.withColumn("dist", network.costs.of("dist"))
+    return shortcuts.settle(reached, distance_label(network.costs))
+
+
 def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """``(node, score)`` after a fixed number of iterations from equal scores. Scores add up to 1.
 

@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftline.functions.exact import Exact
-from weftline.operators.graph.costs import Network, relax, tie_broken_label
+from weftline.operators.graph.chains import relax_or_contract
+from weftline.operators.graph.costs import Network, distance_label, tie_broken_label
 from weftline.operators.graph.layout import Walk
 from weftline.operators.graph.search import Label, Search
+from weftline.operators.graph.ties import numbered, with_parents
 from weftline.operators.graph.trees import with_earlier_siblings
-from weftline.settings import HOT_KEY_ROWS, STEPS_PER_JOB
+from weftline.settings import STEPS_PER_JOB
 from weftline.sources.scratch import Stored
 
 # The columns of a tree of cheapest routes. The source has no parent.
@@ -56,24 +58,33 @@ class RouteSearch(Search):
         return self.state().where(~F.col("fresh")).unionByName(self.frontier)
 
     def _renumbered(self, frontier: DataFrame, n_rows: int) -> DataFrame:
-        """Serials rise from one range to the next, and may leave gaps. Equal routes share one."""
+        """Equal routes of different searches share one number."""
         route = [*self._label.tie_breaks, "node"]
-        if n_rows > HOT_KEY_ROWS.of(self._spark):
-            ranges = frontier.repartitionByRange(self._walk.n_partitions, *route)
-        else:
-            ranges = frontier.coalesce(1)
-        serial = F.monotonically_increasing_id()
-        numbered = ranges.sortWithinPartitions(*route).withColumn("serial", serial)
         order = F.min("serial").over(Window.partitionBy(*route)) if self._by else F.col("serial")
-        return numbered.withColumn("order", order).drop("serial")
+        frontier = numbered(frontier, route, n_rows, self._walk)
+        return frontier.withColumn("order", order).drop("serial")
+
+
+def route_trees(
+    network: Network, seeds: DataFrame, *, by: Sequence[str] = (), searches: int = 1
+) -> DataFrame:
+    """The ``TREE`` of cheapest routes, with exact costs, of ``searches`` told apart ``by``.
+
+    Deep searches settle only their costs, over shortcuts, and leave the parents to ``ties``.
+    """
+    with network.walk(searches=searches) as walk:
+        search = RouteSearch(walk, seeds, tie_broken_label(network.costs), by)
+        shortcuts = relax_or_contract(search, network, seeds)
+    labels = search.labels()
+    if shortcuts is not None:
+        labels = shortcuts.settle(labels, distance_label(network.costs), by=by, searches=searches)
+        labels = with_parents(network, labels, by)
+    return labels.select(*TREE, *by)
 
 
 def route_tree(network: Network, source: int | None) -> DataFrame:
-    """The ``TREE`` of the cheapest routes from ``source``, with exact costs."""
-    with network.walk() as walk:
-        search = RouteSearch(walk, network.start_at(source), tie_broken_label(network.costs))
-        relax(search, network)
-    return search.labels().select(*TREE)
+    """``route_trees`` from one ``source``."""
+    return route_trees(network, network.start_at(source))
 
 
 def branching_label(costs: Exact) -> Label:

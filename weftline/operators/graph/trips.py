@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftline.operators.graph.costs import Network, empty_routes, relax, tie_broken_label
-from weftline.operators.graph.predecessors import RouteSearch
+from weftline.operators.graph.costs import Network, empty_routes
+from weftline.operators.graph.predecessors import route_trees
 from weftline.operators.graph.trees import unfold_routes
 from weftline.sources.scratch import materialize
 
@@ -22,15 +22,13 @@ def routes_between(edges: DataFrame, trips: DataFrame) -> DataFrame:
     trips = materialize(trips.select("origin", "node").distinct()).frame
     origins = materialize(trips.select(F.col("origin").alias("node")).distinct())
     seeds = empty_routes(origins.frame, network.costs.zero())
-    with network.walk(searches=origins.rows) as walk:
-        search = RouteSearch(walk, seeds, tie_broken_label(network.costs), by=["origin"])
-        relax(search, network)
+    labels = route_trees(network, seeds, by=["origin"], searches=origins.rows)
 
     def visit(node: str) -> Column:
         pair = F.struct("origin", F.col(node).alias("node"))
         return F.when(F.col(node).isNotNull(), pair).alias(node)
 
-    visits = search.labels().join(trips.withColumn("end", F.lit(True)), ["node", "origin"], "left")
+    visits = labels.join(trips.withColumn("end", F.lit(True)), ["node", "origin"], "left")
     forest = visits.select(visit("node"), visit("parent"), "dist", "hops", "end")
     routes = unfold_routes(forest, stop="node.node", wanted=F.col("end").isNotNull())
     network.discard()
