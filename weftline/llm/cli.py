@@ -9,7 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from weftline.commands import run_command
+from weftline.errors import WeftlineError
 from weftline.llm import queries
+from weftline.llm.audit import audit_copy
 from weftline.sources.files import Files
 from weftline.sources.scratch import scratch_scope
 
@@ -39,14 +41,37 @@ def write_query(spark: SparkSession, input_path: str, output_path: str, query: Q
         query(spark, input_path).write.parquet(output_path)
 
 
+def write_audit(
+    spark: SparkSession, input_path: str, output_path: str, manifest_path: str, root: str
+) -> None:
+    """Check that a copy of the documents is whole and unchanged, and write what differs."""
+    Files(spark).require_absent(output_path)
+    documents, entries = queries.read_table(spark, input_path), spark.read.parquet(manifest_path)
+    with scratch_scope(spark):
+        audit = audit_copy(documents, entries, root)
+        audit.findings.write.parquet(output_path)
+    if not audit.passed:
+        raise WeftlineError(
+            f"ids that differ: {audit.n_findings}; gaps in the manifest: {audit.n_gaps}"
+        )
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one operator with production parameters over a folder of tables."""
     parser = argparse.ArgumentParser(prog="weftline.llm", description=main.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, described: Callable, **defaults: Callable) -> argparse.ArgumentParser:
+        about = inspect.getdoc(described).replace("``", "")
+        sub = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        sub.set_defaults(**defaults)
+        sub.add_argument("input_path", help="a folder of Parquet tables")
+        sub.add_argument("output_path", help="a folder that does not exist yet")
+        return sub
+
     for query in QUERIES:
-        name, about = query.__name__.replace("_", "-"), inspect.getdoc(query).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.set_defaults(job=write_query, query=query)
-        command.add_argument("input_path", help="a folder of Parquet tables")
-        command.add_argument("output_path", help="a folder that does not exist yet")
+        command(query.__name__.replace("_", "-"), query, job=write_query, query=query)
+    audit = command("audit-copy", write_audit, job=write_audit)
+    audit.add_argument("manifest_path", help="the result of dataset-manifest")
+    audit.add_argument("root", help="the dataset's hash, from a source that you trust")
     return run_command(parser, arguments)
