@@ -1,20 +1,23 @@
 import random
 from datetime import date, datetime
+from os.path import dirname
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.brute_force import best_routes, similar_pairs, usable
 from tests.build import EDGES, WEIGHTED, frame, link_graph, road_network, set_catalog
 from tests.compare import assert_rows
 from weftline.errors import OutputExistsError, WeftlineError
-from weftline.incremental.catalog import SimilarPairs
+from weftline.incremental.catalog import SetCatalog, SimilarPairs
 from weftline.incremental.components import Components
 from weftline.incremental.inlinks import InlinkLists
 from weftline.incremental.network import EDGE, RoadNetwork
 from weftline.incremental.routes import ResumableSearch, RouteTable
 from weftline.incremental.vocabulary import Vocabulary
 from weftline.plans.inputs import loads_by_day
+from weftline.settings import BUCKET_ROWS, overridden
 from weftline.sources.tables import SCHEMAS
 
 
@@ -143,6 +146,35 @@ def test_refreshed_pairs_equal_a_fresh_join(spark, tmp_path):
         assert_rows(pairs.read(), similar_pairs(catalog, 0.5))
 
 
+def test_feeds_meet_each_other_through_a_few_buckets(spark, tmp_path, monkeypatch):
+    records = spark.range(3_000).selectExpr("id", "array('all', 'a' || id, 'b' || id)")
+    with overridden(spark, {BUCKET_ROWS.key: 200}):
+        SimilarPairs(spark, str(tmp_path), 0.7).create(records.toDF("set_id", "elements"))
+    buckets = {str(folder) for folder in tmp_path.rglob("bucket=*")}
+    parquet, opened = DataFrameReader.parquet, set()
+
+    def recording(reader, *folders):
+        opened.update(bucket for bucket in buckets if {bucket, dirname(bucket)} & set(folders))
+        return parquet(reader, *folders)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    edited, like_it, like_its_past = ["all", "a7", "b7", "x"], ["a7", "b7", "x"], ["all", "a5", "b5"]
+    for feed in ([(5, edited)], [(-1, like_it), (-2, like_its_past)]):
+        pairs = SimilarPairs(spark, str(tmp_path), 0.7)
+        changes = [(set_id, set_id, False, elements, march(1)) for set_id, elements in feed]
+        pairs.apply(frame(spark, SCHEMAS["set_changes"], changes))
+    assert_rows(pairs.read(), [(5, 7, 0.75), (-1, 5, 0.75)])
+    assert 0 < len(opened) < len(buckets) / 3
+
+
+def test_a_bucketed_catalog_drops_superseded_rows_and_keeps_its_layout(spark, tmp_path):
+    for day in (2, 3, 1):
+        catalog = SetCatalog(spark, str(tmp_path), bucketed=day == 2)
+        catalog.apply(frame(spark, SCHEMAS["set_changes"], [(day, 8, False, ["a"], march(day))]))
+    assert_rows(catalog.read(), [(8, ["a"], 3)])
+    assert spark.read.parquet(*catalog.read().inputFiles()).count() == 1
+
+
 def test_small_changes_write_few_rows(spark, tmp_path):
     def n_rows():
         return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from weftline.functions.sets import as_set
 from weftline.incremental import CHANGE_ORDER
+from weftline.incremental.set_index import PrefixIndex
 from weftline.operators.ranking import latest_per_key
-from weftline.operators.similarity.joins import (
-    pairs_with_partners,
-    possible_partners,
-    similarity_join,
-)
+from weftline.operators.similarity.joins import pairs_with_partners, similarity_join
+from weftline.sources.bucketed import BucketedTable
 from weftline.sources.scratch import materialize, scratch_scope
 from weftline.sources.versioned import LoadId, UpsertTable, VersionedTable
 
@@ -25,16 +23,21 @@ class SetCatalog:
     """Sets by ``set_id``, cleaned and sorted.
 
     Rows remember the change that wrote them and removals are kept as markers, so a change that
-    arrives late never overrides a newer one or revives a record.
+    arrives late never overrides a newer one or revives a record. A ``bucketed`` catalog costs more
+    to write, and fetches given records without a scan.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, *, bucketed: bool = False):
         schema = (
             "set_id long, elements array<string>, removed boolean, "
             "changed_at timestamp_ntz, change_id long"
         )
         newest = partial(latest_per_key, key="set_id", version=CHANGE_ORDER)
-        self._table = UpsertTable(VersionedTable(spark, path, schema), newest)
+        table = VersionedTable(spark, path, schema)
+        # A catalog that exists keeps its layout.
+        if table.head().layouts or (bucketed and not table.exists()):
+            table = BucketedTable(spark, path, schema, "set_id", newest)
+        self._table = UpsertTable(table, newest)
 
     def create(self, records: DataFrame) -> None:
         """Store the initial ``(set_id, elements)`` rows. Does nothing if that was done before."""
@@ -52,15 +55,7 @@ class SetCatalog:
     def sets(self, ids: DataFrame | None = None) -> DataFrame:
         """The current ``(id, elements)`` of all records, or only of those with a given ``id``."""
         rows = self._table.read(None if ids is None else ids.toDF("set_id"))
-        return materialize(_as_sets(rows)).frame
-
-    def all_versions(self) -> DataFrame:
-        """``(id, elements)`` as stored, superseded ones too, which takes no shuffle."""
-        return _as_sets(self._table.table.read())
-
-
-def _as_sets(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("removed")).select(F.col("set_id").alias("id"), "elements")
+        return rows.where(~F.col("removed")).select(F.col("set_id").alias("id"), "elements")
 
 
 def _valid_pairs(rows: DataFrame) -> DataFrame:
@@ -79,7 +74,8 @@ class SimilarPairs:
     """A catalog together with its Jaccard join, of which only the changed part is rewritten."""
 
     def __init__(self, spark: SparkSession, path: str, threshold: float):
-        self.catalog = SetCatalog(spark, f"{path}/catalog")
+        self.catalog = SetCatalog(spark, f"{path}/catalog", bucketed=True)
+        self._index = PrefixIndex(spark, f"{path}/index", threshold)
         self._spark = spark
         self._threshold = threshold
         table = VersionedTable(spark, f"{path}/pairs", f"{PAIR_SCHEMA}, version long")
@@ -91,24 +87,34 @@ class SimilarPairs:
         if self._pairs.table.exists():
             return
         with scratch_scope(self._spark):
-            pairs = similarity_join(self.catalog.sets(), self._threshold)
+            pairs = similarity_join(self._file_all_sets(), self._threshold)
             self._pairs.table.append(pairs.withColumn("version", F.lit(0)))
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a feed into the catalog, and replace the pairs of every record that it names.
 
-        The catalog is scanned, but only the named records and their possible partners are compared.
-        If a run stops between the two tables, applying the same feed again completes it.
+        Their possible partners come from a stored index, so a small feed reads only a few buckets
+        of that and of the catalog. If a run stops between the tables, applying the same feed again
+        completes it.
         """
-        self.catalog.apply(changes)
         with scratch_scope(self._spark):
+            self.catalog.apply(changes)
+            if not self._index.exists():
+                self._file_all_sets()
             named = materialize(changes.select(F.col("set_id").alias("id")).distinct()).frame
-            changed = self.catalog.sets(named)
-            related = possible_partners(changed, self.catalog.all_versions(), self._threshold)
-            nearby = self.catalog.sets(related.join(named, "id", "left_anti"))
-            gained = pairs_with_partners(changed, nearby, self._threshold)
+            changed = self._index.prepare(self.catalog.sets(named))
+            met = materialize(self._index.met_by(changed).join(named, "id", "left_anti")).frame
+            nearby = materialize(self.catalog.sets(met)).frame
+            gained = pairs_with_partners(changed.sets, nearby, self._threshold)
+            self._index.add(changed)
             rows = gained.unionByName(named.toDF("id1"), allowMissingColumns=True)
             self._pairs.upsert(rows.withColumn("version", F.lit(self._pairs.table.head().version)))
 
     def read(self) -> DataFrame:
         return self._pairs.read().where(F.col("id2").isNotNull()).drop("version")
+
+    def _file_all_sets(self) -> DataFrame:
+        """Start the index with the whole catalog, and return its sets."""
+        everything = self._index.prepare(self.catalog.sets())
+        self._index.add(everything, "whole catalog")
+        return everything.sets

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,39 +28,58 @@ class Arrivals:
     prefixes: DataFrame
 
 
-class SetIndex:
-    """Sets with unique ids, each filed once under its prefix for a Jaccard ``threshold``.
+class PrefixIndex:
+    """The ids of sets, filed under their prefixes for a Jaccard ``threshold``.
 
     The first load's element counts fix the order of elements for good; any order finds all pairs.
-    That order, the entries and the sets are bucketed tables, so a load reads only the buckets of
-    its own elements and of the sets that it meets there.
+    That order and the entries are bucketed tables, so a load reads only the buckets of its own
+    elements. An id may be filed again when its set changes. Its old entries stay, and can then
+    bring it up in vain, but hide no pair.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: float):
         self._threshold = threshold
         self._order = BucketedTable(spark, f"{path}/order", "element string, freq long", "element")
-        self._entries = BucketedTable(spark, f"{path}/prefix", "element string, id long", "element")
-        self._sets = BucketedTable(spark, f"{path}/sets", "id long, elements array<string>", "id")
+        self._entries = BucketedTable(
+            spark, f"{path}/prefix", "element string, id long", "element", methodcaller("distinct")
+        )
+
+    def exists(self) -> bool:
+        return self._entries.exists()
 
     def prepare(self, sets: DataFrame) -> Arrivals:
-        """Find the prefixes of ``(id, elements)`` rows, once for ``pairs_with`` and ``add``."""
+        """Find the prefixes of ``(id, elements)`` rows, once for matching and filing them."""
         sets = materialize(sets.select("id", "elements")).frame
         memberships = memberships_of(sets)
         self._order.append(element_frequencies(memberships).where(F.col("freq") > 1), "first load")
         ordered = order_by_rarity(sets, self._order.lookup(memberships))
         return Arrivals(sets, materialize(prefix_index(ordered, self._threshold)).frame)
 
+    def met_by(self, arrivals: Arrivals) -> DataFrame:
+        """Each filed ``id`` that shares an entry with any of the arrivals."""
+        return self._entries.lookup(arrivals.prefixes).select("id").distinct()
+
+    def add(self, arrivals: Arrivals, load: LoadId | None = None) -> None:
+        """File the arrivals. Adding a ``load`` again only completes it, if it was cut off."""
+        self._entries.append(arrivals.prefixes, load)
+
+
+class SetIndex(PrefixIndex):
+    """A ``PrefixIndex`` that also keeps the sets, by bucket. Each id may be filed only once."""
+
+    def __init__(self, spark: SparkSession, path: str, threshold: float):
+        super().__init__(spark, path, threshold)
+        self._sets = BucketedTable(spark, f"{path}/sets", "id long, elements array<string>", "id")
+
     def partners_of(self, arrivals: Arrivals) -> DataFrame:
         """``(id, elements)`` of the stored sets that share an entry with any of the arrivals."""
-        met = self._entries.lookup(arrivals.prefixes).select("id").distinct()
-        return self._sets.lookup(materialize(met).frame)
+        return self._sets.lookup(materialize(self.met_by(arrivals)).frame)
 
     def pairs_with(self, arrivals: Arrivals) -> DataFrame:
         """``(id1, id2, similarity)`` for the pairs that the index would gain by these arrivals."""
         partners = materialize(self.partners_of(arrivals)).frame
         return pairs_with_partners(arrivals.sets, partners, self._threshold)
 
-    def add(self, arrivals: Arrivals, load: LoadId) -> None:
-        """File the arrivals. Adding a ``load`` again only completes it, if it was cut off."""
-        self._entries.append(arrivals.prefixes, load)
+    def add(self, arrivals: Arrivals, load: LoadId | None = None) -> None:
+        super().add(arrivals, load)
         self._sets.append(arrivals.sets, load)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,11 +23,20 @@ class BucketedTable(VersionedTable):
     A part has as many buckets as keep them small, so a lookup reads about the same however large
     the table has grown. An append takes in the newest parts unless they are much larger than
     itself. The parts, and the times that a row is rewritten, thus stay logarithmic in number.
+    ``compact`` may drop the rows that are superseded among those of such a merge.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        compact: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         super().__init__(spark, path, schema)
         self._key = key
+        self._compact = compact
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows whose key is in that column of ``keys``, which are read twice."""
@@ -63,14 +72,19 @@ class BucketedTable(VersionedTable):
         while kept and head.layouts[kept[-1]]["n_rows"] <= 2 * n_rows:
             merged.append(kept.pop())
             n_rows += head.layouts[merged[-1]]["n_rows"]
+        rows, drafts = arrivals.frame.union(self._read_folders(merged)), [arrivals]
+        if merged and self._compact:
+            drafts.append(materialize(self._compact(rows)))
+            rows, n_rows = drafts[-1].frame, drafts[-1].rows
         n_buckets = min(2 ** (n_rows // BUCKET_ROWS.of(self.spark)).bit_length(), MAX_BUCKETS)
 
         # Ranges that end in a hash of the whole row share a hot key among several tasks and files.
         folder = self._new_part()
-        rows = arrivals.frame.union(self._read_folders(merged)).select("*", self._bucket(n_buckets))
+        rows = rows.select("*", self._bucket(n_buckets))
         rows = rows.orderBy("bucket", self._key, F.xxhash64(*self.schema.names))
         rows.write.partitionBy("bucket").parquet(folder.path)
-        arrivals.discard()
+        for draft in drafts:
+            draft.discard()
 
         filled = set(self._files.names_in(folder.path))
         empty = [bucket for bucket in range(n_buckets) if f"bucket={bucket}" not in filled]

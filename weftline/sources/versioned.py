@@ -84,6 +84,10 @@ class VersionedTable:
         """The current rows. The DataFrame stays readable across one further write."""
         return self._read_folders(self.head().parts)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``keys`` in all of its columns."""
+        return self.read().join(keys, keys.columns, "left_semi")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in the table's types."""
         return rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
@@ -160,5 +164,4 @@ class UpsertTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """One row per key. Given a table of ``keys``, only their rows are resolved."""
-        rows = self.table.read()
-        return self._resolve(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+        return self._resolve(self.table.read() if keys is None else self.table.lookup(keys))
