@@ -81,9 +81,8 @@ def _genuine(entries: DataFrame, root: str | None) -> DataFrame:
         return is_aligned & ~siblings.contains(":") & ~siblings.contains("-")
 
     def seat(step: Column) -> Column:
-        before, after = (
-            quotient(F.octet_length(step[side]), F.lit(_HASH_LENGTH)) for side in ("before", "after")
-        )
+        lengths = F.octet_length(step["before"]), F.octet_length(step["after"])
+        before, after = (quotient(length, F.lit(_HASH_LENGTH)) for length in lengths)
         return F.struct(before.alias("slot"), (before + 1 + after).alias("width"))
 
     leads_to_root = folded_root(F.col("leaf")) == F.lit(root)
