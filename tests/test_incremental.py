@@ -158,8 +158,8 @@ def test_feeds_meet_each_other_through_a_few_buckets(spark, tmp_path, monkeypatc
         return parquet(reader, *folders)
 
     monkeypatch.setattr(DataFrameReader, "parquet", recording)
-    edited, like_it, like_its_past = ["all", "a7", "b7", "x"], ["a7", "b7", "x"], ["all", "a5", "b5"]
-    for feed in ([(5, edited)], [(-1, like_it), (-2, like_its_past)]):
+    like_it, like_its_past = ["a7", "b7", "x"], ["all", "a5", "b5"]
+    for feed in ([(5, ["all", *like_it])], [(-1, like_it), (-2, like_its_past)]):
         pairs = SimilarPairs(spark, str(tmp_path), 0.7)
         changes = [(set_id, set_id, False, elements, march(1)) for set_id, elements in feed]
         pairs.apply(frame(spark, SCHEMAS["set_changes"], changes))
