@@ -33,7 +33,7 @@ TILE_ROWS = Setting("spark.weftline.tileRows", 1_000)
 # Edges that a graph search follows in one Spark job before it writes down its progress.
 STEPS_PER_JOB = Setting("spark.weftline.stepsPerJob", 4)
 
-# Steps after which a search for distances contracts the graph's chains and goes on over shortcuts.
+# Steps after which a search contracts the graph's chains and goes on over shortcuts.
 STEPS_BEFORE_SHORTCUTS = Setting("spark.weftline.stepsBeforeShortcuts", 40)
 
 # Rows per bucket of a stored index, which is about what looking up one key reads.
