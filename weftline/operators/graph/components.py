@@ -6,17 +6,23 @@ named after its smallest node.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftline.operators.graph.edges import complete_links, symmetric_links
+from weftline.operators.graph.edges import complete_links, reversed_edges, symmetric_links
 from weftline.operators.graph.layout import Graph, each_direction, side_by_side
 from weftline.operators.graph.search import Label, Search
 from weftline.operators.skew import HotKeys, balanced_join
+from weftline.settings import STEPS_BEFORE_SHORTCUTS
 from weftline.sources.scratch import materialize
 
+# A deep graph is reduced again as long as the last reduction left at most this share of its nodes.
+WORTHWHILE_SHARE = 0.75
+
 
 def name_groups(labels: DataFrame) -> DataFrame:
     """Turn ``(node, label)`` rows, which are read twice, into a table of components."""
@@ -75,10 +81,71 @@ def weak_components(edges: DataFrame) -> DataFrame:
     return name_groups(weak_labels(edges))
 
 
-def _leaders(graph: Graph, attempt: int) -> DataFrame:
+def _or_own_label(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(node, label)`` for all ``nodes``, where one that ``labels`` lacks is a group by itself."""
+    labeled = nodes.join(labels, "node", "left")
+    return materialize(labeled.select("node", F.coalesce("label", "node").alias("label"))).frame
+
+
+class _Reduction:
+    """A ``smaller`` graph whose strong components tell those of a given one.
+
+    Nodes that link to each other become one. Nodes without a way in or out lie on no cycle, and go.
+    A *chain* of nodes with one way in and one way out becomes an edge between its two ends.
+    """
+
+    def __init__(self, graph: Graph):
+        moves_on = F.col("src") != F.col("dst")
+        links = graph.edges.where(moves_on)
+        mutual = links.join(reversed_edges(links), ["src", "dst"], "left_semi")
+        self._groups = _or_own_label(graph.nodes, weak_labels(mutual))
+        ends = graph.with_end_values(self._groups).select("src_label", "dst_label")
+        merged = Graph(ends.toDF("src", "dst").where(moves_on).distinct())
+
+        kinds = merged.nodes.select(
+            "node",
+            ((F.col("in_degree") == 1) & (F.col("out_degree") == 1)).alias("chained"),
+            (F.least("in_degree", "out_degree") > 0).alias("passable"),
+        )
+        edges = materialize(merged.with_end_values(kinds)).frame
+        leaves, enters = F.col("src_chained"), F.col("dst_chained")
+        chains = _or_own_label(kinds.where("chained"), weak_labels(edges.where(leaves & enters)))
+        self._chains = chains.toDF("node", "chain")
+
+        columns = ["src", "src_passable", "dst", "dst_passable"]
+        firsts = edges.where(~leaves & enters).select(F.col("dst").alias("node"), *columns[:2])
+        lasts = edges.where(leaves & ~enters).select(F.col("src").alias("node"), *columns[2:])
+        self._shortcuts = materialize(
+            self._chains.join(firsts, "node", "left")
+            .join(lasts, "node", "left")
+            .groupBy("chain")
+            .agg(*(F.max(name).alias(name) for name in columns))
+        ).frame
+        kept = edges.where(~leaves & ~enters).select(*columns).union(self._shortcuts.drop("chain"))
+        kept = kept.where(F.col("src_passable") & F.col("dst_passable") & moves_on)
+        self.smaller = Graph(kept.select("src", "dst").distinct())
+        merged.discard()
+
+    def labels(self, found: DataFrame) -> DataFrame:
+        """``(node, label)`` for the given graph, from the labels ``found`` in the smaller one.
+
+        A chain belongs to the component that holds both its ends. One without ends is a ring.
+        """
+        shortcuts = self._shortcuts
+        for end in ("src", "dst"):
+            known = found.toDF(end, f"{end}_label")
+            shortcuts = balanced_join(shortcuts, known, end, "left", by=["chain"])
+        first, last = (F.coalesce(f"{end}_label", end, "chain") for end in ("src", "dst"))
+        cyclic = shortcuts.where(first == last).select("chain", first.alias("label"))
+        members = balanced_join(self._chains, materialize(cyclic).frame, "chain", by=["node"])
+        return merge_groups(self._groups, found.union(members.select("node", "label")))
+
+
+def _leaders(graph: Graph, attempt: int, max_steps: float) -> DataFrame | None:
     """Per node, the foremost node that reaches it (``above``) and that it reaches (``below``).
 
     Well-connected nodes come first, since they are the likeliest to lie in a large component.
+    The result is None if finding them takes more than ``max_steps``.
     """
     reach = F.least("in_degree", "out_degree")
     seeds = graph.nodes.select(
@@ -91,18 +158,21 @@ def _leaders(graph: Graph, attempt: int) -> DataFrame:
         rank={"tier": F.col("tier"), "lot": F.col("lot")}, carried={"leader": F.col("leader")}
     )
     with graph.walk(two_way=True) as walk:
-        found = Search(walk, each_direction(seeds), label).finish()
-    return side_by_side(found, "leader", forward="above", backward="below")
+        search = Search(walk, each_direction(seeds), label)
+        while not search.settled and search.steps < max_steps:
+            search.advance(max_steps - search.steps)
+    if not search.settled:
+        return None
+    return materialize(side_by_side(search.labels(), "leader", "above", "below")).frame
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """The groups of nodes that can all reach each other along the edges.
+def _strong_labels(whole: Graph, attempts: Iterator[int], *, reduced: bool = False) -> DataFrame:
+    """``(node, label)``, where the label is a node of the same component. Lone nodes may lack one.
 
     A node whose two leaders are the same node is in that node's component. The nodes of any
     component agree on both leaders, so edges between nodes that disagree are cut, and the pieces
     that remain are searched again, all at once, until no edge is left.
     """
-    graph = whole = Graph(complete_links(edges).distinct())
     resolved = F.col("above") == F.col("below")
     still_open = (
         (F.col("src_above") == F.col("dst_above"))
@@ -110,16 +180,34 @@ def strong_components(edges: DataFrame) -> DataFrame:
         & (F.col("src_above") != F.col("src_below"))
         & (F.col("src") != F.col("dst"))
     )
-    placed = whole.nodes.select("node", F.col("node").alias("above")).limit(0)
-    attempts = count()
+    graph, placed = whole, whole.nodes.select("node", F.col("node").alias("label")).limit(0)
+    patience = STEPS_BEFORE_SHORTCUTS.of(placed.sparkSession)
     while graph.n_edges:
-        leaders = materialize(_leaders(graph, next(attempts))).frame
-        placed = placed.unionByName(leaders.where(resolved).select("node", "above"))
+        max_steps = math.inf if reduced and graph is whole else patience
+        leaders = _leaders(graph, next(attempts), max_steps)
+        if leaders is None:
+            return placed.union(_labels_by_reduction(graph, attempts))
+        placed = placed.union(leaders.where(resolved).select("node", "above"))
         searched = graph
         graph = Graph(graph.with_end_values(leaders).where(still_open).select("src", "dst"))
         if searched is not whole:
             searched.discard()
+    return placed
 
-    labels = whole.nodes.join(placed, "node", "left")
-    labels = labels.select("node", F.coalesce("above", "node").alias("label"))
-    return name_groups(materialize(labels).frame)
+
+def _labels_by_reduction(graph: Graph, attempts: Iterator[int]) -> DataFrame:
+    reduction = _Reduction(graph)
+    smaller = reduction.smaller
+    if 0 < smaller.n_nodes <= WORTHWHILE_SHARE * graph.n_nodes:
+        return reduction.labels(_labels_by_reduction(smaller, attempts))
+    return reduction.labels(_strong_labels(smaller, attempts, reduced=True))
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """The groups of nodes that can all reach each other along the edges.
+
+    A graph that turns out to be deep is first rid of its chains, rings and trees, in a number of
+    jobs that grows only with the logarithm of their size.
+    """
+    graph = Graph(complete_links(edges).distinct())
+    return name_groups(_or_own_label(graph.nodes, _strong_labels(graph, count())))
