@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.build import EDGES, WEIGHTED, both_ways, column, frame
 from tests.compare import assert_rows
 from weftline.errors import NegativeCycleError
+from weftline.incremental.routes import ResumableSearch, RouteTable
 from weftline.operators.graph import paths, ties
 from weftline.operators.graph.chains import Shortcuts
 from weftline.operators.graph.costs import Network
@@ -21,13 +22,13 @@ from weftline.settings import STEPS_BEFORE_SHORTCUTS, overridden
 @pytest.fixture
 def impatient(spark, monkeypatch):
     """Makes searches turn to shortcuts after two steps, and fails a test in which none did."""
-    settle, calls = Shortcuts.settle, []
+    crossing, calls = Shortcuts.crossing, []
 
     def recording(*arguments, **options):
         calls.append(arguments)
-        return settle(*arguments, **options)
+        return crossing(*arguments, **options)
 
-    monkeypatch.setattr(Shortcuts, "settle", recording)
+    monkeypatch.setattr(Shortcuts, "crossing", recording)
     with overridden(spark, {STEPS_BEFORE_SHORTCUTS.key: 2}):
         yield
     assert calls
@@ -145,3 +146,42 @@ def test_a_grid_is_not_worth_contracting(spark):
     edges = [edge for line in [*lines, *zip(*lines, strict=True)] for edge in both_ways(line)]
     network = Network(frame(spark, WEIGHTED, edges))
     assert not Shortcuts(network, network.start_at(0)).save_steps()
+
+
+def test_a_search_is_resumed_among_the_junctions(spark, impatient, tmp_path):
+    edges, path = braided_roads(5), str(tmp_path)
+    ResumableSearch(spark, path).begin(frame(spark, WEIGHTED, edges), 0)
+    for _ in range(2):
+        ResumableSearch(spark, path).run(max_steps=2)
+    assert (tmp_path / "junctions").exists()
+    assert not ResumableSearch(spark, path).is_finished()
+
+    with overridden(spark, {STEPS_BEFORE_SHORTCUTS.key: 1000}):
+        ResumableSearch(spark, path).run()
+    expected = [(node, *best) for node, best in brute_force.best_routes(edges, 0).items()]
+    assert_rows(ResumableSearch(spark, path).routes(), expected)
+
+
+def test_a_resumed_search_notices_a_negative_ring_through_its_source(spark, impatient, tmp_path):
+    ring = [(a, b, -1.0) for a, b in pairwise([*range(5), 0])]
+    search = ResumableSearch(spark, str(tmp_path))
+    search.begin(frame(spark, WEIGHTED, ring), 0)
+    with overridden(spark, {STEPS_BEFORE_SHORTCUTS.key: 1000}):
+        search.run(max_steps=6)
+    with pytest.raises(NegativeCycleError):
+        search.run()
+
+
+def test_a_change_far_up_a_long_road_is_refreshed_in_a_few_steps(spark, impatient, steps, tmp_path):
+    """The road gets dearer, gains a bypass that wins a tie, and loses its end. A spur stays."""
+    spur = both_ways([0, *range(1000, 1020)])
+    before = both_ways(range(200)) + spur
+    after = both_ways(range(4)) + both_ways([3, 4], 2.5) + both_ways(range(4, 190)) + spur
+    after += both_ways([50, *range(-1, -30, -1), 80])
+    table = RouteTable(spark, str(tmp_path), 0)
+    table.refresh(frame(spark, WEIGHTED, before))
+    steps.clear()
+    table.refresh(frame(spark, WEIGHTED, after))
+    assert sum(steps) < 20
+    expected = [(node, *best) for node, best in brute_force.best_routes(after, 0).items()]
+    assert_rows(table.read(), expected)

@@ -7,20 +7,25 @@ from __future__ import annotations
 
 import math
 import operator
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.errors import OutputExistsError, WeftlineError
+from weftline.functions.exact import Exact
+from weftline.operators.graph.chains import Shortcuts, relax_or_contract
 from weftline.operators.graph.costs import (
     Network,
+    distance_label,
     empty_routes,
     relax,
     tie_broken_label,
     watching_for_cycles,
 )
 from weftline.operators.graph.edges import cheapest_edges, edge_ends
+from weftline.operators.graph.layout import Graph
 from weftline.operators.graph.predecessors import (
     TREE,
     RouteSearch,
@@ -29,17 +34,20 @@ from weftline.operators.graph.predecessors import (
     on_tree,
     route_tree,
 )
+from weftline.operators.graph.search import Search
+from weftline.operators.graph.ties import with_parents
 from weftline.operators.graph.trees import euler_tour, unfold_routes
 from weftline.operators.ranking import latest_per_key
 from weftline.operators.skew import balanced_join
+from weftline.settings import STEPS_BEFORE_SHORTCUTS
 from weftline.sources.scratch import materialize, scratch_scope
 from weftline.sources.versioned import UpsertTable, VersionedTable
 
 # Distances are stored as exact decimal text, so that a later run can go on adding to them.
 TREE_SCHEMA = "node long, parent long, dist string, hops int"
-PROGRESS_SCHEMA = (
-    f"{TREE_SCHEMA}, order long, looped boolean, anchor long, anchor_dist string, fresh boolean"
-)
+_UNDER_WAY = "looped boolean, anchor long, anchor_dist string, fresh boolean"
+PROGRESS_SCHEMA = f"{TREE_SCHEMA}, order long, {_UNDER_WAY}"
+JUNCTIONS_SCHEMA = f"node long, dist string, length int, hops int, {_UNDER_WAY}"
 _DISTANCES = ("dist", "anchor_dist")
 
 
@@ -48,17 +56,42 @@ def _with_routes(tree: DataFrame) -> DataFrame:
     return routes.select("node", F.col("dist").cast("double"), "hops", "route")
 
 
+@dataclass(frozen=True)
+class _Saves:
+    """Keeps the progress of a search in a ``table``, written after ``every`` so many steps."""
+
+    table: VersionedTable
+    costs: Exact
+    every: int
+
+    def load(self) -> DataFrame:
+        return self.table.read().withColumns({name: self.costs.of(name) for name in _DISTANCES})
+
+    def save(self, labels: DataFrame) -> None:
+        as_text = {name: self.costs.text(F.col(name)) for name in _DISTANCES}
+        self.table.replace(labels.withColumns(as_text))
+
+    def advance(self, search: Search, graph: Graph, until_step: float) -> None:
+        while not search.settled and search.steps < until_step:
+            relax(search, graph, min(search.steps + self.every, until_step))
+            self.save(search.progress())
+
+
 class ResumableSearch:
     """A ``shortest_paths`` search that saves its graph and its progress in a folder.
 
     Any later process can finish it from that folder alone. A save that was cut off is ignored, and
     an older one is dropped only after a newer one is complete.
+
+    A search that turns out to be deep, over however many runs, goes on over shortcuts. From then
+    on it saves only the costs of the junctions, and writes the whole tree once these have settled.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._edges = VersionedTable(spark, f"{path}/edges", "src long, dst long, weight double")
         self._progress = VersionedTable(spark, f"{path}/progress", PROGRESS_SCHEMA)
+        self._junctions = VersionedTable(spark, f"{path}/junctions", JUNCTIONS_SCHEMA)
 
     def has_begun(self) -> bool:
         return self._progress.exists()
@@ -79,15 +112,28 @@ class ResumableSearch:
         """Go on from the last save until the search is finished or has taken ``max_steps`` more."""
         if not self.has_begun():
             raise WeftlineError(f"{self._progress.path} holds no search")
+        if steps_per_save < 1:
+            raise ValueError(f"steps_per_save must be at least 1, not {steps_per_save}")
+        (depth,) = self._progress.read().where("fresh").agg(F.max("hops")).first()
+        if depth is None:
+            return
+        contracted = self._junctions.exists()
+        patience = 0 if contracted else STEPS_BEFORE_SHORTCUTS.of(self._spark) - depth
         with scratch_scope(self._spark):
             graph = Network(self._edges.read())
-            saved = self._progress.read().withColumns({n: graph.costs.of(n) for n in _DISTANCES})
-            as_text = {name: graph.costs.text(F.col(name)) for name in _DISTANCES}
+            saves = _Saves(self._progress, graph.costs, steps_per_save)
             with graph.walk() as walk:
-                search = RouteSearch(walk, saved, tie_broken_label(graph.costs))
-                while not search.settled and search.steps < max_steps:
-                    relax(search, graph, until_step=min(search.steps + steps_per_save, max_steps))
-                    self._progress.replace(search.progress().withColumns(as_text))
+                search = RouteSearch(walk, saves.load(), tie_broken_label(graph.costs))
+                saves.advance(search, graph, min(patience, max_steps))
+                if search.settled or search.steps >= max_steps:
+                    return
+                # A negative ring that has overwritten the source still has a fresh node.
+                starts = saves.load().where(F.col("parent").isNull() | F.col("fresh"))
+                shortcuts = Shortcuts(graph, starts)
+                if not (contracted or shortcuts.save_steps()):
+                    saves.advance(search, graph, max_steps)
+                    return
+            self._cross(graph, shortcuts, saves, max_steps - search.steps)
 
     def routes(self) -> DataFrame:
         """``(node, dist, hops, route)``, exactly as an unbroken search gives them."""
@@ -95,6 +141,18 @@ class ResumableSearch:
             raise WeftlineError(f"the search in {self._progress.path} is not finished")
         return _with_routes(self._progress.read())
 
+    def _cross(self, graph: Network, shortcuts: Shortcuts, tree: _Saves, max_steps: float) -> None:
+        """Go on among the junctions. The ``tree`` stays as it is until they have settled."""
+        way = shortcuts.crossing(distance_label(graph.costs))
+        saves = _Saves(self._junctions, graph.costs, tree.every)
+        seeds = saves.load() if self._junctions.exists() else way.seeds(tree.load())
+        with way.graph.walk() as walk:
+            search = Search(walk, seeds, way.label)
+            saves.advance(search, way.graph, max_steps)
+        if search.settled:
+            routes = watching_for_cycles(with_parents(graph, way.labels(search.labels())))
+            tree.save(routes.withColumns({"order": F.lit(0), "fresh": F.lit(False)}))
+
 
 class RouteTable:
     """The cheapest routes from one source, brought up to date whenever the graph has changed."""
@@ -110,7 +168,8 @@ class RouteTable:
 
         The subtrees below edges that have changed or gone are given up. The search then starts only
         at edges that lead into those or better a stored route, and takes as many steps as the
-        changes reach. Only changed rows are written, and a marker for each lost node.
+        changes reach, or goes on over shortcuts if that is far. Only changed rows are written, and
+        a marker for each lost node.
         """
         with scratch_scope(self._spark):
             root = F.max(F.when(F.col("parent").isNull(), F.col("node")))
@@ -176,5 +235,8 @@ def _new_routes(graph: Network, tour: DataFrame) -> DataFrame:
     )
     with graph.walk() as walk:
         search = RouteSearch(walk, watching_for_cycles(seeds), label)
-        relax(search, graph)
-    return search.labels().where(F.col("branch.height") <= 0).select(*TREE)
+        shortcuts = relax_or_contract(search, graph, intact.where(F.col("parent").isNull()))
+    if shortcuts is None:
+        return search.labels().where(F.col("branch.height") <= 0).select(*TREE)
+    settled = shortcuts.settle(search.labels(), distance_label(graph.costs))
+    return with_parents(graph, settled).select(*TREE).subtract(intact.select(*TREE))

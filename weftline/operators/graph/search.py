@@ -146,6 +146,10 @@ class Search:
             logged = logged.join(ends.select("node").distinct(), "node", "left_semi")
         return self._best_of(logged.groupBy(*self._keys)) if earlier else logged
 
+    def progress(self) -> DataFrame:
+        """The seeds with which another search goes on where this one is."""
+        return self.state()
+
     def labels(self, ends: DataFrame | None = None) -> DataFrame:
         return self.state(ends).drop("fresh")
 
