@@ -50,3 +50,12 @@ def test_an_operator_command_writes_its_result_and_refuses_a_taken_path(spark, d
     removed = dict(spark.read.parquet(arguments[-1]).select("doc_id", "n_removed_lines").collect())
     assert removed == {number: 3 * (number == 6) for number in range(8)}
     assert cli.main(arguments) == 1
+
+
+def test_the_shard_command_writes_full_sequences(spark, data_dir, tmp_path):
+    options = ["--sequence-length", "64", "--shard-sequences", "5"]
+    assert cli.main(["training-shards", data_dir, f"{tmp_path}/out", *options]) == 0
+    *full, last = spark.read.parquet(f"{tmp_path}/out").orderBy("sequence_id").collect()
+    assert {len(row.packed_ids) for row in full} == {4 * 64}
+    assert last.sequence_id == len(full)
+    assert max(row.shard for row in [*full, last]) == len(full) // 5

@@ -6,6 +6,7 @@ from itertools import chain, pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -97,8 +98,31 @@ def test_only_a_power_of_two_goes_unpadded(spark, tokenizer, text, n_padded):
     assert sequence.packed_ids == packed([*ids_of(tokenizer, text), 70_000, *[0] * n_padded])
 
 
-def test_empty_table(spark, tokenizer):
-    assert pack_documents(documents(spark, []), tokenizer).sequences().isEmpty()
+def test_shards_hold_every_sequence_once_in_a_seeded_order(spark, tokenizer, tmp_path, plans):
+    rng = random.Random(6)
+    rows = [(n, prose(rng, 40), "a") for n in range(30)] + ODD_ROWS
+    packing = pack_documents(documents(spark, rows), tokenizer, 32)
+
+    def orders(name, seed):
+        n_shards = packing.write_shards(f"{tmp_path}/{name}", 25, seed=seed)
+        files = sorted((tmp_path / name).glob("shard=*/*.parquet"))
+        assert len(files) == n_shards > 1
+        return [pq.ParquetFile(file).read()["sequence_id"].to_pylist() for file in files]
+
+    plans.clear()
+    first = orders("first", 0)
+    assert plans[0].count("Exchange") - plans[0].count("BroadcastExchange") == 1
+    assert first == orders("again", 0) != orders("other", 1)
+    assert max(map(len, first)) <= min(25, min(map(len, first)) + 1)
+    assert all(order != sorted(order) for order in first)
+    written = spark.read.parquet(f"{tmp_path}/first").drop("shard")
+    assert_rows(written, packing.sequences().collect())
+
+
+def test_empty_table(spark, tokenizer, tmp_path):
+    packing = pack_documents(documents(spark, []), tokenizer)
+    assert packing.sequences().isEmpty()
+    assert packing.write_shards(f"{tmp_path}/shards") == 0
 
 
 def test_sample_documents_are_cut_without_gap_or_overlap(spark, small_dir, tokenizer):

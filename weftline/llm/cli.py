@@ -12,6 +12,8 @@ from weftline.commands import run_command
 from weftline.errors import WeftlineError
 from weftline.llm import queries
 from weftline.llm.audit import audit_copy
+from weftline.llm.packing import pack_documents
+from weftline.llm.token_ids import load_tokenizer
 from weftline.sources.files import Files
 from weftline.sources.scratch import scratch_scope
 
@@ -41,6 +43,22 @@ def write_query(spark: SparkSession, input_path: str, output_path: str, query: Q
         query(spark, input_path).write.parquet(output_path)
 
 
+def write_training_shards(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    sequence_length: int,
+    shard_sequences: int,
+    seed: int,
+) -> None:
+    """Pack the documents, and write the sequences' token ids as shuffled shards of equal size."""
+    Files(spark).require_absent(output_path)
+    documents = queries.read_table(spark, input_path)
+    with scratch_scope(spark):
+        packing = pack_documents(documents, load_tokenizer(), sequence_length)
+        packing.write_shards(output_path, shard_sequences, seed=seed)
+
+
 def write_audit(
     spark: SparkSession, input_path: str, output_path: str, manifest_path: str, root: str
 ) -> None:
@@ -71,6 +89,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     for query in QUERIES:
         command(query.__name__.replace("_", "-"), query, job=write_query, query=query)
+    shards = command("training-shards", write_training_shards, job=write_training_shards)
+    shards.add_argument("--sequence-length", type=int, default=1024, help="tokens per sequence")
+    shards.add_argument("--shard-sequences", type=int, default=2**16, help="most rows of a shard")
+    shards.add_argument("--seed", type=int, default=0, help="decides the order within each shard")
     audit = command("audit-copy", write_audit, job=write_audit)
     audit.add_argument("manifest_path", help="the result of dataset-manifest")
     audit.add_argument("root", help="the dataset's hash, from a source that you trust")

@@ -24,6 +24,7 @@ from weftline.llm.corpus import KEY, Corpus, given_id, join_stored, store
 from weftline.llm.hilbert import Curve
 from weftline.llm.token_ids import Encoder
 from weftline.operators.ranking import running_total
+from weftline.sources.files import Files
 from weftline.sources.scratch import Stored
 
 # Results hold ids as little-endian unsigned 32-bit integers.
@@ -60,16 +61,41 @@ class Packing:
         ``offsets`` tells where each of the ``doc_ids`` begins. A sequence is padded to full length,
         unless its number of tokens is a power of two.
         """
+        return self._assembled(self.pieces(), padding_id)
+
+    def write_shards(
+        self, path: str, shard_sequences: int = 2**16, *, seed: int = 0, padding_id: int = 0
+    ) -> int:
+        """Write the ``sequences`` in training order, one file per shard. Returns how many shards.
+
+        Neighbors on the curve should share a sequence, but not a batch. So the sequences are dealt
+        to the shards in turn, and shuffled within each by ``seed``. Every shard is then a sample of
+        the whole curve, with at most ``shard_sequences`` rows and at most one more than another.
+        The tokens cross the network once for all of this. An existing ``path`` is refused.
+        """
+        if shard_sequences < 1:
+            raise ValueError(f"shard_sequences must be at least 1, not {shard_sequences}")
+        Files(self.tokens.frame.sparkSession).require_absent(path)
+        (n_tokens,) = self.tokens.frame.agg(F.zeroifnull(F.sum("n_tokens"))).first()
+        n_shards = -(-n_tokens // (self.sequence_length * shard_sequences))
+        n_tasks = max(n_shards, 1)
+        dealt = self.pieces().withColumn("shard", (F.col("sequence_id") % n_tasks).cast("int"))
+        shards = self._assembled(dealt.repartitionById(n_tasks, "shard"), padding_id, "shard")
+        shuffled = shards.sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "sequence_id"))
+        shuffled.write.partitionBy("shard").parquet(path)
+        return n_shards
+
+    def _assembled(self, pieces: DataFrame, padding_id: int, *by: str) -> DataFrame:
         parts, n_tokens = F.col("parts"), F.col("n_tokens")
         ids = F.aggregate(parts["packed_ids"], F.lit(b""), lambda done, part: F.concat(done, part))
         length = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(self.sequence_length)
         padding = F.lit(np.array(padding_id, _ID).tobytes())
         in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "packed_ids")))
         return (
-            self.pieces()
-            .groupBy("sequence_id")
+            pieces.groupBy(*by, "sequence_id")
             .agg(F.sum("length").alias("n_tokens"), in_order.alias("parts"))
             .select(
+                *by,
                 "sequence_id",
                 n_tokens,
                 parts["doc_id"].alias("doc_ids"),
