@@ -11,7 +11,7 @@ from tests.build import EDGES, WEIGHTED, both_ways, column, frame
 from tests.compare import assert_rows
 from weftline.errors import NegativeCycleError
 from weftline.incremental.routes import ResumableSearch, RouteTable
-from weftline.operators.graph import paths, ties
+from weftline.operators.graph import detours, paths, ties
 from weftline.operators.graph.chains import Shortcuts
 from weftline.operators.graph.costs import Network
 from weftline.operators.graph.links import hop_distances
@@ -185,3 +185,19 @@ def test_a_change_far_up_a_long_road_is_refreshed_in_a_few_steps(spark, impatien
     assert sum(steps) < 20
     expected = [(node, *best) for node, best in brute_force.best_routes(after, 0).items()]
     assert_rows(table.read(), expected)
+
+
+def test_detours_close_one_road_of_each_stretch(spark, monkeypatch):
+    """A ring through the source, with a one-way bypass, a dead end and a self-loop."""
+    closures, stored = detours._closures, []
+
+    def recording(*arguments):
+        stored.append(closures(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(detours, "_closures", recording)
+    edges = both_ways([*range(20), 0]) + both_ways([4, *range(100, 112)]) + [(2, 2, 1.0)]
+    edges += [(a, b, 1.0) for a, b in pairwise([4, -1, -2, -3, 8])]
+    found = detours.alternative_routes(frame(spark, WEIGHTED, edges), 0)
+    assert_rows(found, brute_force.alternative_routes(edges, 0))
+    assert stored[0].rows < 2 * len(brute_force.nodes_of(edges))

@@ -2,8 +2,9 @@
 
 The cheapest routes from one source form a tree. Closing the tree's road into some node affects only
 the nodes below that one, which are one interval of an Euler tour. So one search per road, kept
-within its interval, gives every *detour*. All these searches advance together, with one label of
-fixed size per node and road above it. Any second route avoids some road of the first, and so is the
+within its interval, gives every *detour*. The roads of one stretch between junctions have the same
+detours, so only its first is closed. All these searches advance together, with one label of fixed
+size per node and stretch above it. Any second route avoids some road of the first, and so is the
 best of a node's detours. Only that one is unfolded into a route.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.operators.graph.costs import Network
+from weftline.operators.graph.edges import symmetric_links
 from weftline.operators.graph.layout import Graph
 from weftline.operators.graph.predecessors import RouteSearch, branches, branching_label, route_tree
 from weftline.operators.graph.trees import euler_tour, in_subtree, unfold_routes
@@ -36,7 +38,7 @@ def alternative_routes(edges: DataFrame, source: int | None) -> DataFrame:
     network = Network(edges)
     costs = network.costs
     tour = euler_tour(route_tree(network, source))
-    closures = _closures(tour)
+    closures = _closures(tour, _first_roads(network, tour))
     search = _detours(network, tour, closures)
     detours = materialize(search.labels()).frame
 
@@ -61,13 +63,21 @@ def alternative_routes(edges: DataFrame, source: int | None) -> DataFrame:
     )
 
 
-def _closures(tour: DataFrame) -> Stored:
-    """One row per ``node`` and road above it. Long intervals are spelled out by several tasks."""
+def _first_roads(network: Network, tour: DataFrame) -> DataFrame:
+    """The rows of the tour whose ``parent`` is the source, or has other than two neighbors."""
+    roads = tour.where(F.col("parent").isNotNull())
+    neighbors = symmetric_links(network.edges.where(F.col("src") != F.col("dst")))
+    passages = neighbors.groupBy(F.col("src").alias("node")).count().where(F.col("count") == 2)
+    passages = passages.join(roads, "node", "left_semi").select(F.col("node").alias("parent"))
+    return network.hubs.join(roads, passages, "parent", "left_anti", by=["node"])
+
+
+def _closures(tour: DataFrame, roads: DataFrame) -> Stored:
+    """One row per ``node`` and each of the ``roads`` above it. Tasks share long intervals."""
     start, stride = F.col("start"), HOT_KEY_ROWS.of(tour.sparkSession)
     last = F.col("closed") + F.col("n_affected") - 1
     return materialize(
-        tour.where(F.col("parent").isNotNull())
-        .select("parent", "node", "enter", "size")
+        roads.select("parent", "node", "enter", "size")
         .toDF("worst_src", "worst_dst", "closed", "n_affected")
         .withColumn("start", F.explode(F.sequence("closed", last, F.lit(stride))))
         .repartition("closed", "start")
