@@ -11,7 +11,7 @@ from tests.llm.corpora import ODD_ROWS, documents, folded_words, prose
 from weftline.llm import lookup, ppm
 from weftline.llm.lookup import Entries
 from weftline.llm.queries import language_model_scores, read_table
-from weftline.llm.unigram import baseline_scores
+from weftline.llm.unigram import baseline_scorer, baseline_scores
 
 START, END = 254, 255
 
@@ -70,6 +70,21 @@ def test_scores_equal_those_of_sequential_models(spark, either_plan):
     assert_rows(baseline_scores(corpus, training).drop("digest"), expected)
 
 
+def test_two_models_share_one_pass_over_the_texts(spark, either_plan):
+    rng = random.Random(2)
+    rows = [(n, prose(rng, 50, 300), "a") for n in range(30)] + ODD_ROWS + [(7, "again", "a")] * 200
+    training, texts = documents(spark, rows[:20]), [text for _, text, _ in rows[:20]]
+    model = ppm.train_ppm(training)
+    scores = lookup.score_texts(documents(spark, rows), baseline_scorer(training), model.scorer())
+
+    trie = train_in_sequence(texts, model.order)
+    expected = [
+        (n, *baseline(texts, text), score_in_sequence(trie, text, model.order))
+        for n, text, _ in rows
+    ]
+    assert_rows(scores.drop("digest", "n_bytes", "bits_per_byte"), expected)
+
+
 def test_a_flood_of_equal_rows_does_not_gather_in_one_block(spark, large, monkeypatch):
     block_rows, map_groups = [], lookup.map_groups
 

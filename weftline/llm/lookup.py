@@ -3,22 +3,25 @@
 A language model is a table with a ``key`` column. It grows with its corpus, so it is never
 broadcast. Instead the texts are dealt into blocks, each block asks for its distinct keys once, and
 a join delivers just those entries. A key that every text holds is thus asked for once per block,
-and is not hot.
+and is not hot. Several models share the blocks, so the texts are shuffled only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from weftline.llm.arrays import factorize
 from weftline.llm.batches import Columns, map_batches, map_cogroups, map_groups, text_pieces
-from weftline.llm.corpus import KEY, join_stored, store
+from weftline.llm.corpus import KEY, Corpus, given_id, join_stored, store
 from weftline.operators.skew import HotKeys
 from weftline.settings import HOT_KEY_ROWS, Setting
 
@@ -37,7 +40,8 @@ class Entries:
 
     def __init__(self, table: pa.Table):
         self._keys = pd.Index(np.asarray(table["key"]))
-        self._counts = {name: np.append(table[name], 0) for name in table.column_names}
+        names = table.drop_columns("key").column_names
+        self._counts = {name: np.append(table[name], 0) for name in names}
 
     def get(self, keys: np.ndarray, *names: str) -> list[np.ndarray]:
         rows = self._keys.get_indexer(keys)
@@ -67,36 +71,63 @@ def count_keys(documents: DataFrame, cut: Cutter) -> DataFrame:
     return tallies.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def sum_values(
-    texts: DataFrame,
-    table: DataFrame,
-    cut: Cutter,
-    value: Valuer,
-    names: Sequence[str],
-    needed: Callable[[np.ndarray], np.ndarray] = np.asarray,
-) -> DataFrame:
-    """``(*KEY, *names)`` for each row of ``texts``: the sums of the values of its keys.
+@dataclass(frozen=True)
+class Scorer:
+    """A model's ``table``, and how a text is scored by it.
 
-    ``needed`` tells which entries ``value`` may look up for some keys; by default just their own.
-    Equal rows fall into one block, so a row whose repeats would fill a block is valued just once.
+    The text is ``cut`` into keys, and their values are summed under the given ``names``, from which
+    the ``results`` follow. ``needed`` tells which entries ``value`` may look up for some keys; by
+    default just their own.
     """
-    schema = ", ".join([*(f"{name} long" for name in KEY), *(f"{name} double" for name in names)])
 
-    def summed(rows: pa.Table | pa.RecordBatch, found: pa.Table) -> Columns:
-        entries, sums = Entries(found), np.zeros((len(names), rows.num_rows))
-        for part, piece in text_pieces(rows["text"], CUT_BYTES):
-            for keys, owners in cut(piece):
-                codes, distinct = factorize(keys)
-                for total, values in zip(sums, value(entries, distinct), strict=True):
-                    total[part] += np.bincount(owners, values[codes], minlength=len(piece))
-        return {**{name: rows[name] for name in KEY}, **dict(zip(names, sums, strict=True))}
+    table: DataFrame
+    cut: Cutter
+    value: Valuer
+    names: Sequence[str]
+    results: Sequence[Column | str]
+    needed: Callable[[np.ndarray], np.ndarray] = np.asarray
 
-    def requests(block: pa.Table) -> Columns:
-        keys = needed(_tally(block["text"], cut)["key"])
-        return {"block": np.full(len(keys), block["block"][0].as_py()), "key": keys}
+    def deliveries(self, blocks: GroupedData) -> DataFrame:
+        """The rows of the table that each ``block`` needs."""
+        cut, needed = self.cut, self.needed
 
-    spark = texts.sparkSession
-    texts = texts.withColumn("lot", F.xxhash64(*KEY))
+        def requests(block: pa.Table) -> Columns:
+            keys = needed(_tally(block["text"], cut)["key"])
+            return {"block": np.full(len(keys), block["block"][0].as_py()), "key": keys}
+
+        return map_groups(blocks, requests, "block int, key long").join(self.table, "key")
+
+
+def _sums(
+    cut: Cutter, value: Valuer, names: Sequence[str], texts: pa.ChunkedArray, entries: Entries
+) -> Columns:
+    sums = np.zeros((len(names), len(texts)))
+    for part, piece in text_pieces(texts, CUT_BYTES):
+        for keys, owners in cut(piece):
+            codes, distinct = factorize(keys)
+            for total, values in zip(sums, value(entries, distinct), strict=True):
+                total[part] += np.bincount(owners, values[codes], minlength=len(piece))
+    return dict(zip(names, sums, strict=True))
+
+
+def score_texts(documents: DataFrame, *scorers: Scorer) -> DataFrame:
+    """``doc_id``, ``digest`` and the results of all ``scorers``, for each row.
+
+    Equal rows fall into one block, so a row whose repeats would fill a block is valued just once.
+    """
+    sums = [f"{name} double" for scorer in scorers for name in scorer.names]
+    schema = ", ".join([*(f"{name} long" for name in KEY), *sums])
+    models = [(partial(_sums, by.cut, by.value, by.names), by.table.columns) for by in scorers]
+
+    def summed(rows: pa.Table, found: pa.Table) -> Columns:
+        columns = {name: rows[name] for name in KEY}
+        for number, (sums_of, fields) in enumerate(models):
+            is_own = pc.equal(found["model"], number)
+            columns |= sums_of(rows["text"], Entries(found.select(fields).filter(is_own)))
+        return columns
+
+    spark = documents.sparkSession
+    texts = Corpus(documents).texts.withColumn("lot", F.xxhash64(*KEY))
     n_bytes, floods = _measure(texts)
     one_per_core = min(spark.sparkContext.defaultParallelism, n_bytes // CUT_BYTES)
     n_blocks = max(n_bytes // BLOCK_BYTES.of(spark) + 1, one_per_core)
@@ -107,14 +138,19 @@ def sum_values(
     def valued(rows: DataFrame) -> DataFrame:
         block = F.pmod("lot", F.lit(n_blocks)).cast("int").alias("block")
         blocks = by_block(rows.select(*KEY, "text", block))
-        delivered = map_groups(blocks, requests, "block int, key long").join(table, "key")
+        parts = [
+            scorer.deliveries(blocks).withColumn("model", F.lit(number))
+            for number, scorer in enumerate(scorers)
+        ]
+        delivered = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         return map_cogroups(blocks, by_block(delivered), summed, schema)
 
-    if not floods:
-        return valued(texts)
-    repeats = floods.hot_rows(texts, "lot")
-    answered = join_stored(repeats.select(*KEY), store(valued(repeats.distinct())), KEY)
-    return valued(floods.other_rows(texts, "lot")).unionByName(answered)
+    scored = valued(floods.other_rows(texts, "lot"))
+    if floods:
+        repeats = floods.hot_rows(texts, "lot")
+        answered = join_stored(repeats.select(*KEY), store(valued(repeats.distinct())), KEY)
+        scored = scored.unionByName(answered)
+    return scored.select(given_id(), "digest", *(each for by in scorers for each in by.results))
 
 
 def _measure(texts: DataFrame) -> tuple[int, HotKeys]:

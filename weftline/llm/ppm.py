@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from weftline.functions.numbers import bit_length
 from weftline.llm.arrays import offsets_of
-from weftline.llm.corpus import Corpus, given_id, store
-from weftline.llm.lookup import CUT_BYTES, Entries, count_keys, sum_values
+from weftline.llm.corpus import store
+from weftline.llm.lookup import CUT_BYTES, Entries, Scorer, count_keys, score_texts
 
 # A key has room for this many bytes of context beside the predicted one.
 MAX_ORDER = 6
@@ -51,6 +51,18 @@ class PpmModel:
     trie: DataFrame
     order: int
 
+    def scorer(self) -> Scorer:
+        """Gives ``score_texts`` the columns of ``ppm_scores``."""
+        bits = -F.col("score") * math.log2(10) / F.col("n_bytes")
+        return Scorer(
+            self.trie,
+            partial(_grams, self.order),
+            partial(_code, self.order),
+            names=["n_bytes", "score"],
+            results=[F.col("n_bytes").cast("long"), "score", bits.alias("bits_per_byte")],
+            needed=partial(_nodes_on_the_way, self.order),
+        )
+
 
 def train_ppm(documents: DataFrame, order: int = 4) -> PpmModel:
     """Count every byte of every row's ``text``. With no rows, all symbols are equally likely."""
@@ -86,18 +98,7 @@ def ppm_scores(documents: DataFrame, model: PpmModel) -> DataFrame:
     ``score`` is the log10 probability of the text, and ``bits_per_byte`` its code length divided by
     the ``n_bytes`` that were coded. These include the end mark, so a null or empty text has one.
     """
-    sums = sum_values(
-        Corpus(documents).texts,
-        model.trie,
-        partial(_grams, model.order),
-        partial(_code, model.order),
-        ["n_bytes", "score"],
-        needed=partial(_nodes_on_the_way, model.order),
-    )
-    bits = -F.col("score") * math.log2(10) / F.col("n_bytes")
-    return sums.select(
-        given_id(), "digest", F.col("n_bytes").cast("long"), "score", bits.alias("bits_per_byte")
-    )
+    return score_texts(documents, model.scorer())
 
 
 def _ending(keys: Column | np.ndarray, length: int) -> Column | np.ndarray:

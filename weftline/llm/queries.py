@@ -16,17 +16,18 @@ from weftline.llm.graph_search import nearest_neighbors
 from weftline.llm.licenses import scan_licenses
 from weftline.llm.line_dedup import remove_repeated_lines
 from weftline.llm.line_frequency import find_boilerplate
+from weftline.llm.lookup import score_texts
 from weftline.llm.manifest import FIELDS, build_manifest, folded_root, leaf_hash, proof_hash
 from weftline.llm.mixing import cycling_weights, plan_mix
 from weftline.llm.near_duplicates import jaccard_classes
 from weftline.llm.nn_descent import build_graph
 from weftline.llm.packing import pack_documents
-from weftline.llm.ppm import ppm_scores, train_ppm
+from weftline.llm.ppm import train_ppm
 from weftline.llm.site_priors import classify_with_sites
 from weftline.llm.suffix_dedup import remove_repeated_passages
 from weftline.llm.text_figures import FIGURES, is_short_or_repetitive, with_text_figures
 from weftline.llm.token_ids import load_tokenizer
-from weftline.llm.unigram import baseline_scores
+from weftline.llm.unigram import baseline_scorer
 
 # The weights that the sources of a mix get in turn.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -52,8 +53,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
     training = documents.where(~held_out)
-    scores = ppm_scores(documents, train_ppm(training))
-    return _side_by_side(baseline_scores(documents, training), scores).select(
+    return score_texts(documents, baseline_scorer(training), train_ppm(training).scorer()).select(
         "doc_id",
         held_out.alias("held_out"),
         *("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"),

@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftline.llm.corpus import Corpus, given_id, store
-from weftline.llm.lookup import Entries, count_keys, sum_values
+from weftline.llm.corpus import store
+from weftline.llm.lookup import Entries, Scorer, count_keys, score_texts
 from weftline.llm.words import Words
 
 # The key of the token that ends every text.
@@ -29,6 +29,11 @@ def baseline_scores(documents: DataFrame, training: DataFrame, smoothing: float
     text has one. ``base_score`` sums ``log10((c + smoothing) / (N + smoothing * (V + 1)))`` over
     them, where the ``training`` texts hold the token c times among N tokens, V of them distinct.
     """
+    return score_texts(documents, baseline_scorer(training, smoothing))
+
+
+def baseline_scorer(training: DataFrame, smoothing: float = 0.1) -> Scorer:
+    """Gives ``score_texts`` the columns of ``baseline_scores``."""
     vocabulary = store(count_keys(training, _tokens), n_tokens=F.zeroifnull(F.sum("count")))
     n_tokens = vocabulary.metrics["n_tokens"]
     mass = n_tokens + smoothing * (vocabulary.rows + 1)
@@ -38,11 +43,10 @@ def baseline_scores(documents: DataFrame, training: DataFrame, smoothing: float
         return [np.ones(len(keys)), counts > 0, np.log10((counts + smoothing) / mass)]
 
     names = ["n_tokens", "n_known", "base_score"]
-    return sum_values(Corpus(documents).texts, vocabulary.frame, _tokens, value, names).select(
-        given_id(),
-        "digest",
+    results = [
         F.col("n_tokens").cast("long"),
         F.col("n_known").cast("long"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
         "base_score",
-    )
+    ]
+    return Scorer(vocabulary.frame, _tokens, value, names, results)
