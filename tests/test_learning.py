@@ -173,3 +173,22 @@ def test_learned_suggestions_find_links_that_were_held_out(spark):
     pairs = {(row.src, row.dst) for row in suggested.collect()}
     assert not pairs & set(known)
     assert len(pairs & held_out) >= 80
+
+
+def test_links_that_no_directory_can_list_are_not_looked_up(spark, monkeypatch):
+    add_weights, asked = link_prediction._Listings.add_weights, {}
+
+    def recording(listings, rows, by):
+        asked[by] = rows
+        return add_weights(listings, rows, by)
+
+    monkeypatch.setattr(link_prediction._Listings, "add_weights", recording)
+    readers, nearby = range(10, 60), range(500, 510)
+    links = [(reader, page) for reader in readers for page in (0, 1)]
+    links += [(0, dst) for dst in range(1_000, 1_200)] + [(1, dst) for dst in [*nearby, 1_199]]
+    table = frame(spark, EDGES, links)
+    missing = link_prediction.missing_links(table, 3, table.limit(0)).where("src = 10").collect()
+    weights = {row.dst: row.weight for row in missing}
+    short, long = (math.ceil(1e6 * math.log1p(8 / n_links)) for n_links in (11, 200))
+    assert [weights[dst] for dst in [*nearby, 1_199]] == [short] * 10 + [short + long]
+    assert asked["src"].where("dst BETWEEN 500 AND 509").isEmpty()
