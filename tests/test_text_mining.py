@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.build import column, frame
@@ -13,6 +14,7 @@ from weftline.incremental import search_index
 from weftline.incremental.search_index import SearchIndex
 from weftline.operators import phrases
 from weftline.operators.spelling import spelling_variants
+from weftline.settings import TASK_ROWS, overridden
 
 LINES = "article long, text string"
 QUERIES = "query long, text string"
@@ -103,3 +105,19 @@ def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert spelling_variants(frame(spark, VOCABULARY, [])).isEmpty()
     with pytest.raises(ValueError):
         spelling_variants(frame(spark, VOCABULARY, []), chars_per_edit=1)
+
+
+def test_tasks_are_sized_by_the_uses_of_phrases_and_not_by_the_lines(spark, monkeypatch):
+    uses, per_task = phrases._uses, []
+
+    def counting(*arguments):
+        tasks = uses(*arguments).select(F.spark_partition_id()).collect()
+        per_task.extend(Counter(tasks).values())
+        return uses(*arguments)
+
+    monkeypatch.setattr(phrases, "_uses", counting)
+    texts = [f"first{n} second{n} third{n} good day" for n in range(200)]
+    with overridden(spark, {TASK_ROWS.key: 400}):
+        found = phrases.recurring_phrases(column(spark, "text string", texts))
+    assert_rows(found, [("good day", 2, 200)])
+    assert max(per_task) <= 400

@@ -14,12 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.text import terms
+from weftline.operators.sizing import sized_for
 from weftline.operators.skew import HotKeys, balanced_join
 from weftline.sources.scratch import materialize
 
 _PHRASE = ["hash1", "hash2"]
 _SIDES = ("before", "after")
 
+# While it is counted, the use of a phrase takes the memory of this many narrow rows.
+_USE_WIDTH = 4
+
 
 def recurring_phrases(lines: DataFrame, min_lines: int = 5) -> DataFrame:
     """``(phrase, n_terms, n_lines)`` for the runs of two or more terms in ``min_lines`` lines.
@@ -40,18 +44,20 @@ def recurring_phrases(lines: DataFrame, min_lines: int = 5) -> DataFrame:
     n_starts = n_open = distinct.metrics["n_starts"] or 1
 
     # A pass may list as many uses as the first did, so the last few phrases grow in large strides.
-    length, candidates = 1, []
+    length, candidates, n_kept = 1, [], 0
     while n_open:
         longest = min(length + max(length, n_starts // n_open), 2**30)
         grows = (F.col("n_terms") == longest) & F.col("after").isNotNull()
-        promising = _promising(_uses(starts, length + 1, longest), min_lines)
+        uses = _uses(sized_for(starts, _USE_WIDTH * n_starts), length + 1, longest)
+        promising = _promising(uses, min_lines)
         kept = materialize(promising.where(grows | F.col("after_varies")), n_open=F.count_if(grows))
         candidates.append(kept.frame.where("after_varies"))
         still_open = kept.frame.where(grows).groupBy("line").agg(F.collect_list("start"))
         starts = distinct.frame.join(still_open.toDF("line", "starts"), "line")
-        length, n_open = longest, kept.metrics["n_open"]
+        length, n_open, n_kept = longest, kept.metrics["n_open"], n_kept + kept.rows
 
-    whole = materialize(_without_fragments(reduce(DataFrame.union, candidates))).frame
+    uses = sized_for(reduce(DataFrame.union, candidates), _USE_WIDTH * n_kept)
+    whole = materialize(_without_fragments(uses)).frame
     phrase = F.array_join(F.slice("terms", F.col("start"), F.col("n_terms")), " ").alias("phrase")
     spelled = balanced_join(whole, distinct.frame, "line", by=_PHRASE)
     return spelled.select(phrase, "n_terms", "n_lines")
