@@ -3,14 +3,19 @@
 Documents and terms each get one loading per topic, and take turns to fit theirs to the other side's
 by least squares, with negative loadings set to 0 (Berry et al., 2007). Both sides stay tables, so
 every document and the whole vocabulary take part; only a topics-by-topics matrix is collected.
+
+Much of a vocabulary is *private*: held by a single document. The loadings of a document's private
+terms are all multiples of one vector, so one of them stands in for the rest during the fit, with
+the length of their weights as its own. That is the same fit, and each gets its part back after it.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.operators.graph.layout import Graph, Walk
@@ -38,41 +43,63 @@ def topics(
     if n_topics < 1 or not tolerance > 0:
         raise ValueError("n_topics and tolerance must be positive")
     uses, vocabulary = weighed_terms(lines, document)
-    graph = Graph(_unit_vectors(uses, document))
-    with graph.walk(two_way=True) as walk:
+    matrix = _Matrix(uses, document)
+    graph = Graph(matrix.unit_vectors())
+    with graph.walk(two_way=True, summing=True) as walk:
         fit = _Factorization(walk, n_topics)
         start = fit.random_loadings(graph.nodes.where(F.col("out_degree") > 0))
         loadings = fit.converge(start, tolerance)
 
     lengths = np.sqrt(fit.gram(loadings).diagonal()).tolist()
     weights = (
-        loadings.frame.select("node", F.posexplode(F.array(*fit.columns)).alias("topic", "loading"))
+        matrix.for_each_term(loadings.frame, vocabulary)
+        .select("term", "part", F.posexplode(F.array(*fit.columns)).alias("topic", "loading"))
         .where(F.col("loading") > 0)
-        .join(vocabulary, F.col("node") == F.col("term_id"))
-        .withColumn("weight", F.col("loading") / F.get(F.lit(lengths), "topic"))
+        .withColumn("weight", F.col("part") * F.col("loading") / F.get(F.lit(lengths), "topic"))
     )
     best = top_per_group(weights, ["topic"], [F.desc("weight"), "term"], n_terms)
     return best.select("topic", "place", "term", "weight")
 
 
-def _unit_vectors(uses: DataFrame, document: str) -> DataFrame:
-    """Edges from documents to terms, weighted so that a giant document counts like any other.
+class _Matrix:
+    """The weight of each term in each document, whether one document holds the term or all do."""
+
+    def __init__(self, uses: DataFrame, document: str):
+        weight = (1 + F.ln("n_uses")) * F.greatest("rarity", F.lit(MIN_RARITY))
+        cells = uses.select(document, "term_id", weight, F.col("n_holders") == 1)
+        self._cells = materialize(cells.toDF("src", "dst", "weight", "private")).frame
+        square, private = F.col("weight") ** 2, F.col("private")
+        documents = materialize(
+            self._cells.groupBy("src").agg(
+                F.sqrt(F.sum(square)).alias("length"),
+                F.sqrt(F.sum(F.when(private, square))).alias("private_length"),
+                F.min(F.when(private, F.col("dst"))).alias("stand_in"),
+                F.count("*").alias("n_terms"),
+            ),
+            largest=F.max("n_terms"),
+        )
+        self._documents = documents.frame
+        self._giants = HotKeys.from_counts(documents, "src", "n_terms")
+
+    def unit_vectors(self) -> DataFrame:
+        """Edges from documents to terms, weighted so that a giant one counts like any other."""
+        private = F.col("private")
+        weight = F.when(private, F.col("private_length")).otherwise(F.col("weight"))
+        return (
+            self._giants.join(self._cells, self._documents, "src", by=["dst"])
+            .where(~private | (F.col("dst") == F.col("stand_in")))
+            .select("src", "dst", (weight / F.col("length")).alias("weight"))
+        )
 
-    Every term takes part, whether one document holds it or all do.
-    """
-    weight = (1 + F.ln("n_uses")) * F.greatest("rarity", F.lit(MIN_RARITY))
-    edges = materialize(uses.select(document, "term_id", weight).toDF("src", "dst", "weight")).frame
-    lengths = materialize(
-        edges.groupBy("src").agg(
-            F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"), F.count("*").alias("n_terms")
-        ),
-        largest=F.max("n_terms"),
-    )
-    return (
-        HotKeys.from_counts(lengths, "src", "n_terms")
-        .join(edges, lengths.frame, "src", by=["dst"])
-        .select("src", "dst", (F.col("weight") / F.col("length")).alias("weight"))
-    )
+    def for_each_term(self, loadings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+        """Each ``term`` with the loadings that were fitted for it, and its ``part`` of those."""
+        fitted = loadings.drop("node").columns
+        by_document = self._documents.join(loadings, F.col("stand_in") == F.col("node"))
+        private = self._giants.join(self._cells.where("private"), by_document, "src", by=["dst"])
+        private = private.select("dst", F.col("weight") / F.col("private_length"), *fitted)
+        shared = loadings.join(self._documents, F.col("stand_in") == F.col("node"), "left_anti")
+        terms = shared.select("node", F.lit(1.0), *fitted).union(private)
+        return terms.toDF("term_id", "part", *fitted).join(vocabulary, "term_id")
 
 
 class _Factorization:
@@ -91,7 +118,13 @@ class _Factorization:
         """A repeatable start in which each document leans towards a few topics."""
         draws = {name: F.abs(F.hash("node", F.lit(name)) / 2**31) ** 3 for name in self.columns}
         start = documents.select("node", F.lit(False).alias("backward")).withColumns(draws)
-        return materialize(start, **self._products)
+        return self._stored(start)
+
+    def _stored(self, loadings: DataFrame, **metrics: Column) -> Stored:
+        """Observed metrics are interpreted row by row, so the many products get their own job."""
+        stored = materialize(loadings, **metrics)
+        products = stored.frame.agg(*self._products.values()).first()
+        return replace(stored, metrics=dict(zip(self._products, products), **stored.metrics))
 
     def gram(self, loadings: Stored) -> np.ndarray:
         """The dot products of all pairs of loading columns."""
@@ -127,7 +160,7 @@ class _Factorization:
         ]
         products = (f"sums[{index}] * {name}" for index, name in enumerate(self.columns))
         sums = f"array({', '.join(self.columns)}) AS sums"
-        return materialize(
+        return self._stored(
             self._walk.follow(loadings.frame)
             .where(~F.col("stay"))
             .groupBy("dst", "backward")
@@ -135,7 +168,6 @@ class _Factorization:
             .selectExpr("dst AS node", "NOT backward AS backward", sums, *solved)
             .select("node", "backward", *self.columns, F.expr(" + ".join(products)).alias("share")),
             agreement=F.sum("share"),
-            **self._products,
         )
 
     def _weighted_sum(self, factors: list[float]) -> str:
