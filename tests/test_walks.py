@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.build import WEIGHTED, column, frame
+from tests.build import EDGES, WEIGHTED, column, frame
 from tests.compare import assert_rows
-from weftline.operators.graph import routing
+from weftline.operators.graph import components, routing
 from weftline.operators.graph.search import Search
 from weftline.settings import TASK_ROWS, overridden
 
@@ -35,3 +35,9 @@ def test_partitions_grow_with_the_searches_from_landmarks(spark, partitions):
     found = routing.landmark_estimates(roads, column(spark, "node long", [0, 2]), requests)
     assert_rows(found, [(1, 3.0, 2), (2, None, None)])
     assert partitions[0] >= 4 * 80 / ROWS_PER_TASK
+
+
+def test_partitions_grow_with_the_links_of_strong_components(spark, partitions):
+    found = components.strong_components(frame(spark, EDGES, two_way_pairs(200)))
+    assert_rows(found, [(node, node & ~1, 2) for node in range(200)])
+    assert partitions[0] >= 2 * 400 / ROWS_PER_TASK
