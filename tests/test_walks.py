@@ -41,3 +41,9 @@ def test_partitions_grow_with_the_links_of_strong_components(spark, partitions):
     found = components.strong_components(frame(spark, EDGES, two_way_pairs(200)))
     assert_rows(found, [(node, node & ~1, 2) for node in range(200)])
     assert partitions[0] >= 2 * 400 / ROWS_PER_TASK
+
+
+def test_partitions_grow_with_the_links_of_weak_components(spark, partitions):
+    found = components.weak_components(frame(spark, EDGES, two_way_pairs(200)))
+    assert_rows(found, [(node, node & ~1, 2) for node in range(200)])
+    assert partitions[0] >= 400 / ROWS_PER_TASK
