@@ -68,6 +68,20 @@ def test_one_route_of_a_deep_tree_takes_about_linear_work(spark, monkeypatch):
     assert len(n_stops) <= 5 and max(n_stops) < 2 * 3000
 
 
+def test_a_jump_fetches_only_the_levels_that_it_can_land_on(spark, hot, monkeypatch):
+    jumped, n_targets = trees._jumped, []
+
+    def counting(table, rows, targets, *others):
+        n_targets.append(targets.count())
+        return jumped(table, rows, targets, *others)
+
+    monkeypatch.setattr(trees, "_jumped", counting)
+    line = spark.range(16).selectExpr("id AS node", "nullif(id - 1, -1) AS parent", "id AS hops")
+    routes = trees.unfold_routes(line).select("node", "route")
+    assert_rows(routes, [(node, list(range(node + 1))) for node in range(16)])
+    assert n_targets == [8, 4, 2, 1]
+
+
 def test_ties_on_a_deep_grid_are_broken_without_a_route_in_any_search(spark, plans):
     cells = list(product(range(7), repeat=2))
     names = dict(zip(cells, random.Random(3).sample(range(-9, 99), 49), strict=True))
