@@ -7,7 +7,7 @@ of jobs, however long the network's chains are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.operators.graph.components import lot, weak_labels
@@ -116,7 +116,7 @@ def _rooted_forest(graph: Graph, level: int) -> DataFrame:
     piece, they are the nodes of a smaller graph, whose own forest says how to hang them together.
     """
     no_parent = F.lit(None).cast("long").alias("parent")
-    seeds = graph.nodes.select("node", lot(level).alias("lot"), no_parent)
+    seeds = graph.nodes.select("node", _busiest_first(graph, level).alias("lot"), no_parent)
     lowest_lot = Label(rank={"lot": F.col("lot")}, carried={"parent": F.col("node")})
     with graph.walk() as walk:
         search = Search(walk, seeds, lowest_lot)
@@ -139,6 +139,16 @@ def _rooted_forest(graph: Graph, level: int) -> DataFrame:
     return _hung_on(trees.drop("root"), chosen.select("road.*").toDF("node", "hook"))
 
 
+def _busiest_first(graph: Graph, level: int) -> Column:
+    """Lots of which the node with most roads has the lowest. Flipping the same bits makes no tie.
+
+    That node is likely to be central. Its tree is then shallow, which saves steps of the search and
+    jumps of every fold.
+    """
+    (busiest,) = graph.nodes.agg(F.max_by(lot(level), F.struct("out_degree", "node"))).first()
+    return lot(level).bitwiseXOR(F.lit((busiest or 0) ^ -(2**63)))
+
+
 def _hung_on(trees: DataFrame, hooks: DataFrame) -> DataFrame:
     """Give each ``node`` of ``hooks`` its ``hook`` as parent, by turning its path to the root."""
     turns, hook = F.col("turns"), F.col("hook")
