@@ -58,3 +58,17 @@ def test_long_chains_go_in_one_piece_unless_they_join_two_cycles(spark, written)
 
 def test_no_links_give_no_rows(spark):
     assert_cores(spark, [(None, 1)])
+
+
+def test_a_fall_makes_only_the_neighbors_above_it_count_again(spark, monkeypatch):
+    tallies, corrections = cores._tallies, []
+
+    def recording(*given, **votes):
+        if "counted_as" in votes and not corrections:
+            corrections.extend(tallies(*given, **votes).select("node").collect())
+        return tallies(*given, **votes)
+
+    monkeypatch.setattr(cores, "_tallies", recording)
+    leaves = [(node, 1_000 + 10 * node + leaf) for node in range(32) for leaf in range(5)]
+    assert_cores(spark, [*ladder(0, 16), *leaves])
+    assert corrections and all(row.node < 1_000 for row in corrections)

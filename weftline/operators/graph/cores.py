@@ -5,14 +5,14 @@ estimates of k or more, until none falls. The work has three phases:
 
 1. At first most estimates fall, so all are sent over all edges.
 2. Then every node keeps a *tally* of its neighbors' estimates in place. Only the nodes that have
-   fallen since send corrections, and only their neighbors count again.
+   fallen since send corrections, and only the neighbors that they fell below count again.
 3. Once nothing falls but from 2 to 1, all that is left is to strip off the trees that hang on the
    graph. Each chain goes in one piece, so their depth hardly matters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftline.operators.graph.components import weak_labels
@@ -47,9 +47,15 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
 def _lower_all(walk: Walk, estimates: DataFrame) -> tuple[Stored, int]:
     """One job of steps over all edges. Also returns the highest estimate that the last lowered."""
+    highest_first = Window.partitionBy("node").orderBy(F.desc("core"))
+    so_far = F.sum("votes").over(highest_first.rowsBetween(Window.unboundedPreceding, 0))
     for _ in range(STEPS_PER_JOB.of(estimates.sparkSession)):
-        tallies = _tallies(walk, estimates, core=1)
-        estimates = tallies.select("node", "earlier", _supported(F.col("tally")))
+        estimates = (
+            _delivered(walk, estimates, "core")
+            .withColumn("core", F.least("core", so_far))
+            .groupBy("node")
+            .agg(F.max("earlier").alias("earlier"), F.max("core").alias("core"))
+        )
     stored = materialize(estimates, fell_from=_highest_fall())
     return stored, stored.metrics["fell_from"]
 
@@ -59,9 +65,10 @@ def _lower_near_falls(walk: Walk, estimates: Stored, budget: int) -> tuple[Store
 
     Corrections pile up, so this returns when they have crossed ``budget`` edges in all.
     """
-    tallies = _tallies(walk, estimates.frame, core=1)
+    tallies = _tallies(_delivered(walk, estimates.frame, "core"), core=1)
     tallies = tallies.withColumnsRenamed({"earlier": "counted_as", "tally": "counted"})
     tallies = walk.cache(tallies.sortWithinPartitions("node"))
+    ceilings = tallies.select("node", F.col("counted_as").alias("ceiling")).hint("merge")
     kept = "node", "n_votes", "counted_as"
     has_fallen = F.col("core") < F.col("counted_as")
     earlier = F.coalesce("earlier", "counted_as").alias("earlier")
@@ -70,7 +77,10 @@ def _lower_near_falls(walk: Walk, estimates: Stored, budget: int) -> tuple[Store
     n_steps = STEPS_PER_JOB.of(tallies.sparkSession)
     while stored is None or (stored.metrics["fell_from"] > 2 and budget > 0):
         for _ in range(n_steps):
-            corrections = _tallies(walk, fallen, core=1, counted_as=-1).drop("n_votes")
+            falls = _delivered(walk, fallen, "core", "counted_as").join(ceilings, "node")
+            # A neighbor that is still as high as a node's own estimate supports it as before.
+            falls = falls.where(F.col("core") < F.col("ceiling"))
+            corrections = _tallies(falls, core=1, counted_as=-1).drop("n_votes")
             touched = corrections.join(tallies.hint("merge"), "node")
             fallen = touched.select(*kept, earlier, _supported(F.concat("counted", "tally")))
             fallen = fallen.where(has_fallen)
@@ -89,23 +99,35 @@ def _lower_near_falls(walk: Walk, estimates: Stored, budget: int) -> tuple[Store
     return lowered, stored.metrics["fell_from"]
 
 
-def _tallies(walk: Walk, senders: DataFrame, **votes: int) -> DataFrame:
-    """``(node, tally, n_votes, earlier)`` for the ``senders`` and their neighbors.
+def _delivered(walk: Walk, senders: DataFrame, *values: str) -> DataFrame:
+    """``(node, *values, votes, earlier)``: what the ``senders`` tell their neighbors, by receiver.
 
-    Each sender gives each neighbor so many ``votes`` for the value of each named column. Equal
-    values are added up first, so a hub receives few rows. ``earlier`` is a sender's own ``core``.
+    A sender also gets a row without a vote, whose ``earlier`` is its own ``core``. If there are
+    hubs, equal values are added up first, so that they receive few rows.
+    """
+    votes = (F.col("node") != F.col("dst")).cast("long").alias("votes")
+    own = F.when(F.col("stay"), F.col("core")).alias("earlier")
+    sent = walk.follow(senders).select("dst", *values, votes, own).withColumnRenamed("dst", "node")
+    if walk.hubs:
+        sums = F.sum("votes").alias("votes"), F.max("earlier").alias("earlier")
+        sent = walk.gather(sent, *values).agg(*sums)
+    return sent.repartition(walk.n_partitions, "node")
+
+
+def _tallies(delivered: DataFrame, **votes: int) -> DataFrame:
+    """``(node, tally, n_votes, earlier)`` for each node to which rows were ``delivered``.
+
+    Each sender gives so many ``votes`` for the value of each named column.
     """
-    is_neighbor = (F.col("node") != F.col("dst")).cast("long")
     ballots = [
-        F.struct(F.col(name).alias("level"), (n * is_neighbor).alias("votes"))
+        F.struct(F.col(name).alias("level"), (n * F.col("votes")).alias("votes"))
         for name, n in votes.items()
     ]
-    own = F.when(F.col("stay"), F.col("core")).alias("earlier")
-    sent = walk.follow(senders).select("dst", own, F.inline(F.array(*ballots)))
     entry = F.struct((-F.col("level")).alias("depth"), "votes")
     earlier = F.max("earlier").alias("earlier")
     return (
-        walk.gather(sent.withColumnRenamed("dst", "node"), "level")
+        delivered.select("node", "earlier", F.inline(F.array(*ballots)))
+        .groupBy("node", "level")
         .agg(F.sum("votes").alias("votes"), earlier)
         .groupBy("node")
         .agg(F.collect_list(entry).alias("tally"), F.sum("votes").alias("n_votes"), earlier)
