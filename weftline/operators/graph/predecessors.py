@@ -57,6 +57,15 @@ class RouteSearch(Search):
         """A ``state`` that resumes the search with no tie-break but ``order`` and ``parent``."""
         return self.state().where(~F.col("fresh")).unionByName(self.frontier)
 
+    def trees(self) -> DataFrame:
+        """The rank and ``parent`` of all ``labels``, for seeds that start at the same step.
+
+        Ties were broken within one job then, so the log is merged without its bulky columns.
+        """
+        best = F.min(F.struct(*self._label.rank, "parent")).alias("best")
+        logged = self._read(self._older + self._recent)
+        return logged.groupBy(*self._keys).agg(best).select(*self._keys, "best.*")
+
     def _renumbered(self, frontier: DataFrame, n_rows: int) -> DataFrame:
         """Equal routes of different searches share one number."""
         route = [*self._label.tie_breaks, "node"]
@@ -75,7 +84,7 @@ def route_trees(
     with network.walk(searches=searches) as walk:
         search = RouteSearch(walk, seeds, tie_broken_label(network.costs), by)
         shortcuts = relax_or_contract(search, network, seeds)
-    labels = search.labels()
+    labels = search.trees()
     if shortcuts is not None:
         labels = shortcuts.settle(labels, distance_label(network.costs), by=by, searches=searches)
         labels = with_parents(network, labels, by)
