@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weftline.functions.sets import as_set
 from weftline.incremental import CHANGE_ORDER
-from weftline.incremental.set_index import PrefixIndex
+from weftline.incremental.set_index import Arrivals, PrefixIndex
 from weftline.operators.ranking import latest_per_key
 from weftline.operators.similarity.joins import pairs_with_partners, similarity_join
 from weftline.sources.bucketed import BucketedTable
@@ -54,7 +54,12 @@ class SetCatalog:
 
     def sets(self, ids: DataFrame | None = None) -> DataFrame:
         """The current ``(id, elements)`` of all records, or only of those with a given ``id``."""
-        rows = self._table.read(None if ids is None else ids.toDF("set_id"))
+        stored = self._table.table
+        # Each part of a bucketed table has one row per record, so a lone part needs no merge.
+        if ids is None and len(stored.head().layouts) == 1:
+            rows = stored.read()
+        else:
+            rows = self._table.read(None if ids is None else ids.toDF("set_id"))
         return rows.where(~F.col("removed")).select(F.col("set_id").alias("id"), "elements")
 
 
@@ -87,7 +92,8 @@ class SimilarPairs:
         if self._pairs.table.exists():
             return
         with scratch_scope(self._spark):
-            pairs = similarity_join(self._file_all_sets(), self._threshold)
+            filed = self._file_all_sets()
+            pairs = similarity_join(filed.sets, self._threshold, vocabulary=filed.vocabulary)
             self._pairs.table.append(pairs.withColumn("version", F.lit(0)))
 
     def apply(self, changes: DataFrame) -> None:
@@ -113,8 +119,8 @@ class SimilarPairs:
     def read(self) -> DataFrame:
         return self._pairs.read().where(F.col("id2").isNotNull()).drop("version")
 
-    def _file_all_sets(self) -> DataFrame:
-        """Start the index with the whole catalog, and return its sets."""
+    def _file_all_sets(self) -> Arrivals:
+        """Start the index with the whole catalog."""
         everything = self._index.prepare(self.catalog.sets())
         self._index.add(everything, "whole catalog")
-        return everything.sets
+        return everything

@@ -8,24 +8,21 @@ from operator import methodcaller
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weftline.operators.similarity.encoding import count_elements
 from weftline.operators.similarity.joins import pairs_with_partners
-from weftline.operators.similarity.stages import (
-    element_frequencies,
-    memberships_of,
-    order_by_rarity,
-    prefix_index,
-)
+from weftline.operators.similarity.stages import memberships_of, order_by_rarity, prefix_index
 from weftline.sources.bucketed import BucketedTable
-from weftline.sources.scratch import materialize
+from weftline.sources.scratch import Stored, materialize
 from weftline.sources.versioned import LoadId
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """New ``sets`` with their ``prefixes`` in the order of an index, both in shared storage."""
+    """New ``sets``, their ``prefixes`` in the order of an index and their counts, all stored."""
 
     sets: DataFrame
     prefixes: DataFrame
+    vocabulary: Stored
 
 
 class PrefixIndex:
@@ -50,10 +47,10 @@ class PrefixIndex:
     def prepare(self, sets: DataFrame) -> Arrivals:
         """Find the prefixes of ``(id, elements)`` rows, once for matching and filing them."""
         sets = materialize(sets.select("id", "elements")).frame
-        memberships = memberships_of(sets)
-        self._order.append(element_frequencies(memberships).where(F.col("freq") > 1), "first load")
-        ordered = order_by_rarity(sets, self._order.lookup(memberships))
-        return Arrivals(sets, materialize(prefix_index(ordered, self._threshold)).frame)
+        vocabulary = count_elements(memberships_of(sets), min_freq=1)
+        self._order.append(vocabulary.frame.where(F.col("freq") > 1), "first load")
+        ordered = order_by_rarity(sets, self._order.lookup(vocabulary.frame), vocabulary)
+        return Arrivals(sets, materialize(prefix_index(ordered, self._threshold)).frame, vocabulary)
 
     def met_by(self, arrivals: Arrivals) -> DataFrame:
         """Each filed ``id`` that shares an entry with any of the arrivals."""
