@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftline.functions.numbers import quotient
+from weftline.functions.numbers import quotient, single_bit
 from weftline.operators.graph.chains import Shortcuts
 from weftline.operators.graph.costs import Network, distance_label
 from weftline.operators.graph.edges import complete_links, undirected_links
@@ -14,6 +14,10 @@ from weftline.operators.graph.search import Label, Search
 from weftline.settings import STEPS_BEFORE_SHORTCUTS
 from weftline.sources.scratch import materialize
 
+# Bound the sketches of portals that ``approx_reach_counts`` puts in its plan.
+MAX_PORTALS = 256
+MAX_PORTAL_BYTES = 2**20
+
 
 def hop_distances(edges: DataFrame, start: int | None = None) -> DataFrame:
     """``(node, hops_from, hops_to)``: the fewest links from ``start`` to each node, and back.
@@ -81,16 +85,47 @@ def approx_reach_counts(edges: DataFrame, max_hops: int, precision: int = 10) ->
     Each node merges the HyperLogLog sketches of the nodes it links to, once per hop, so no
     neighborhood is ever listed (Boldi, Rosa and Vigna, "HyperANF", 2011). The standard error is
     ``1.04 / sqrt(2 ** precision)``, or 3% by default.
+
+    A *portal* has a full sketch that much of the graph would pass on. It travels as a single bit
+    instead, and its sketch is merged in once per node at the end.
     """
     if max_hops < 1:
         raise ValueError(f"max_hops must be at least 1, not {max_hops}")
     graph = Graph(complete_links(edges).distinct())
     moves = graph.edges.unionByName(graph.nodes.select("node", "node").toDF("src", "dst"))
-    sketches = moves.groupBy("src").agg(F.hll_sketch_agg("dst", precision).alias("sketch"))
+    portals = _portals(graph, precision)
+    is_portal = F.col("src").isin(portals)
+    own_links = F.hll_sketch_agg("dst", precision).alias("sketch")
+    full = dict(moves.where(is_portal).groupBy("src").agg(own_links).collect())
+    words = {f"portals{at}": portals[at : at + 64] for at in range(0, len(portals), 64)}
+
+    first_moves = moves.where(~is_portal | (F.col("src") == F.col("dst")))
+    sketches = first_moves.groupBy("src").agg(own_links)
+    for word, members in words.items():
+        place = F.array_position(F.lit(members), F.col("src"))
+        sketches = sketches.withColumn(word, F.when(place > 0, single_bit(place - 1)).otherwise(0))
+    merged = [F.hll_union_agg("sketch").alias("sketch"), *(F.bit_or(w).alias(w) for w in words)]
     for _ in range(max_hops - 1):
-        onward = graph.hubs.join(moves, sketches.toDF("dst", "sketch"), "dst", by=["src"])
-        sketches = onward.groupBy("src").agg(F.hll_union_agg("sketch").alias("sketch"))
-    return sketches.select("src", F.hll_sketch_estimate("sketch")).toDF("node", "n_reached")
+        onward = graph.hubs.join(moves, sketches.withColumnRenamed("src", "dst"), "dst", by=["src"])
+        sketches = onward.groupBy("src").agg(*merged)
+
+    sketch = F.col("sketch")
+    for word, members in words.items():
+        sketch = _merged_with(sketch, [full[portal] for portal in members], F.col(word))
+    return sketches.select("src", F.hll_sketch_estimate(sketch)).toDF("node", "n_reached")
+
+
+def _portals(graph: Graph, precision: int) -> list[int]:
+    """The most linked-to of the nodes whose own links make a sketch grow to its full size."""
+    n_portals = min(MAX_PORTALS, MAX_PORTAL_BYTES // 2**precision)
+    wide = graph.nodes.where(F.col("out_degree") > 2**precision // 8)
+    return [row.node for row in wide.orderBy(F.desc("in_degree"), "node").take(n_portals)]
+
+
+def _merged_with(sketch: Column, others: list[bytes], chosen: Column) -> Column:
+    """The union of a sketch with each of up to 64 ``others`` whose bit is on in ``chosen``."""
+    held = F.filter(F.array(*map(F.lit, others)), lambda _, bit: F.getbit(chosen, bit) == 1)
+    return F.aggregate(held, sketch, lambda so_far, other: F.hll_union(so_far, other))
 
 
 def neighbor_overlap(edges: DataFrame) -> DataFrame:
