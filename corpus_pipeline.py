@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from weftline.commands import run_command
 from weftline.llm.bpe import Vocabulary, encode_and_decode
-from weftline.llm.corpus import Corpus, store
+from weftline.llm.corpus import Corpus, in_small_batches, store
 from weftline.llm.line_dedup import remove_repeated_lines
 from weftline.llm.line_frequency import LineRules
 from weftline.llm.lines import count_words
@@ -42,7 +42,7 @@ def _with_new_texts(docs: DataFrame, corpus: Corpus, rows: DataFrame) -> DataFra
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip each source's boilerplate, and drop short, repetitive and depleted documents."""
-    corpus = _set_aside(docs)
+    corpus = _set_aside(in_small_batches(docs))
     return _with_new_texts(docs, corpus, judged_by_rules(corpus.rows).where("kept"))
 
 
@@ -57,7 +57,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each class of copies and near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids as 32-bit integers, and whether they decode to its text again."""
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return encode_and_decode(docs, Vocabulary.load()).select(
+    return encode_and_decode(in_small_batches(docs), Vocabulary.load()).select(
         "doc_id", "source", "n_tokens", "packed_ids", lossless.alias("lossless")
     )
 

@@ -6,7 +6,9 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, assert_extras_untouched, documents, prose
 from tests.llm.test_mixing import copies_of, sizes_and_targets
-from weftline.llm.corpus import store
+from weftline.llm.batches import map_batches
+from weftline.llm.corpus import ARROW_BATCH_BYTES, store
+from weftline.settings import overridden
 
 
 def mixed_ids(rows):
@@ -82,3 +84,17 @@ def test_every_stage_takes_odd_rows_and_a_very_long_text(spark, name, stage):
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_tokenizer_is_handed_a_bounded_amount_of_text_at_a_time(spark, monkeypatch):
+    encode, given = corpus_pipeline.encode_and_decode, []
+    monkeypatch.setattr(
+        corpus_pipeline, "encode_and_decode", lambda *both: given.append(both[0]) or encode(*both)
+    )
+    docs = spark.range(0, 200, 1, 1).selectExpr(
+        "id AS doc_id", "repeat('word ', 400) AS text", "'web' AS source"
+    )
+    with overridden(spark, {ARROW_BATCH_BYTES.key: 20_000}):
+        assert corpus_pipeline.tokenize(spark, docs, "").where("lossless").count() == 200
+    batches = map_batches(given[0], lambda batch: [{"n_rows": [batch.num_rows]}], "n_rows long")
+    assert max(row.n_rows for row in batches.collect()) <= 11
