@@ -1,10 +1,11 @@
 """A walk has as many partitions as keep its tasks small, however few cores there are."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.build import EDGES, WEIGHTED, column, frame
 from tests.compare import assert_rows
-from weftline.operators.graph import components, routing
+from weftline.operators.graph import components, layout, routing
 from weftline.operators.graph.search import Search
 from weftline.settings import TASK_ROWS, overridden
 
@@ -25,6 +26,22 @@ def partitions(spark, monkeypatch):
         yield found
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """Makes tasks small, and collects the rows that each task writes to a graph's tables."""
+    materialize, found = layout.materialize, []
+
+    def recording(rows, **metrics):
+        stored = materialize(rows, **metrics)
+        files = stored.frame.select(F.input_file_name().alias("file"))
+        found.extend(row["count"] for row in files.groupBy("file").count().collect())
+        return stored
+
+    monkeypatch.setattr(layout, "materialize", recording)
+    with overridden(spark, {TASK_ROWS.key: ROWS_PER_TASK, "spark.sql.shuffle.partitions": 1}):
+        yield found
+
+
 def two_way_pairs(n_nodes):
     return [(node, node ^ 1) for node in range(n_nodes)]
 
@@ -47,3 +64,18 @@ def test_partitions_grow_with_the_links_of_weak_components(spark, partitions):
     found = components.weak_components(frame(spark, EDGES, two_way_pairs(200)))
     assert_rows(found, [(node, node & ~1, 2) for node in range(200)])
     assert partitions[0] >= 400 / ROWS_PER_TASK
+
+
+def test_steps_around_the_search_for_strong_components_have_small_tasks(spark, written):
+    found = components.strong_components(frame(spark, EDGES, 2 * two_way_pairs(300)))
+    assert_rows(found, [(node, node & ~1, 2) for node in range(300)])
+    assert max(written) <= 2 * ROWS_PER_TASK
+
+
+def test_edges_meet_the_values_of_their_ends_in_small_tasks(spark, written):
+    graph = layout.Graph(frame(spark, EDGES, two_way_pairs(300)).repartition(8))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = layout.Graph(graph.with_end_values(graph.nodes.drop("in_degree")))
+    found = joined.edges.select("src", "dst", "src_out_degree", "dst_out_degree")
+    assert_rows(found, [(*link, 1, 1) for link in two_way_pairs(300)])
+    assert max(written) <= 2 * ROWS_PER_TASK
