@@ -79,3 +79,9 @@ def test_edges_meet_the_values_of_their_ends_in_small_tasks(spark, written):
     found = joined.edges.select("src", "dst", "src_out_degree", "dst_out_degree")
     assert_rows(found, [(*link, 1, 1) for link in two_way_pairs(300)])
     assert max(written) <= 2 * ROWS_PER_TASK
+
+
+def test_steps_around_the_search_for_weak_components_have_small_tasks(spark, written):
+    found = components.weak_components(frame(spark, EDGES, two_way_pairs(300)))
+    assert_rows(found, [(node, node & ~1, 2) for node in range(300)])
+    assert max(written) <= 2 * ROWS_PER_TASK

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.operators.graph.components import merge_groups, name_groups, weak_components
-from weftline.operators.graph.edges import complete_links
-from weftline.operators.graph.layout import Graph
+from weftline.operators.graph.layout import Graph, sized_links
 from weftline.operators.skew import balanced_join
 from weftline.sources.scratch import materialize, scratch_scope
 from weftline.sources.versioned import UpsertTable, VersionedTable
@@ -36,13 +35,13 @@ class Components:
         if self._rows.table.head().includes(load):
             return
         with scratch_scope(self._spark):
-            graph = Graph(complete_links(links).distinct())
+            graph = Graph(sized_links(links).distinct())
             arrivals, forwards = self._stored()
             ends = materialize(graph.nodes.select("node").join(arrivals, "node", "left")).frame
             known = merge_groups(ends.withColumn("label", F.coalesce("label", "node")), forwards)
             touched = graph.with_end_values(known).select("src_label", "dst_label")
-            merged = weak_components(touched.toDF("src", "dst")).select("node", "component")
-            merged = materialize(merged).frame
+            merged = weak_components(touched.toDF("src", "dst"), graph.n_edges)
+            merged = materialize(merged.select("node", "component")).frame
 
             new_nodes = ends.where(F.col("label").isNull())
             added = merged.join(new_nodes, "node", "semi")
